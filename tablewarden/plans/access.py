@@ -80,11 +80,19 @@ def secure_departments(spark: SparkSession, source: str) -> DataFrame:
     return reads.selectExpr("login_name", "request", *shown)
 
 
-def secure_table(
+def secure_employees(spark: SparkSession, source: str) -> DataFrame:
+    """Every person of the directory that each login can read, with all policies combined."""
+    tables = _without_owner(Store(spark, source))
+    return policies.visible_people(tables).selectExpr("login_name", "fio").union(
+        tables["employees"].selectExpr(f"'{OWNER}'", "fio")
+    )
+
+
+def read_table(
     spark: SparkSession,
     source: str,
-    login: str = CHIEF_LOGIN,
-    table: str = "employment",
+    login: str,
+    table: str,
     columns: Sequence[str] | None = None,
     where: Column | str | None = None,
 ) -> DataFrame:
@@ -119,7 +127,7 @@ def policy_store_build(spark: SparkSession, source: str, target: str | None = No
 
     The four core tables and the role memberships are written as one release, which replaces an earlier build.
     Rows that break a rule are kept and listed in ``violations``. Counts are null for a login with no policy
-    role. ``secure_table`` reads the built store as a given login.
+    role. ``read_table`` reads the built store as a given login.
     """
     store = Store(spark, source)
     report = union_all(violations(store[table.name], table, store) for table in CORE_TABLES)
@@ -166,18 +174,18 @@ def view_departments_for_employee(spark: SparkSession, source: str, login: str |
     return _view(spark, source, "v_departments_for_employee", login)
 
 
-def view_departments_for_head(spark: SparkSession, source: str, login: str | None = CHIEF_LOGIN) -> DataFrame:
-    """A head's view of their departments with all figures; for every head if ``login`` is None."""
+def view_departments_for_head(spark: SparkSession, source: str, login: str | None = None) -> DataFrame:
+    """A head's view of their departments with all figures, for ``login`` or else for every login."""
     return _view(spark, source, "v_departments_for_head", login)
 
 
-def view_employment_head_edit(spark: SparkSession, source: str, login: str | None = CHIEF_LOGIN) -> DataFrame:
-    """The assignments that a head can edit; for every head if ``login`` is None."""
+def view_employment_head_edit(spark: SparkSession, source: str, login: str | None = None) -> DataFrame:
+    """The assignments that a head can edit, for ``login`` or else for every login."""
     return _view(spark, source, WRITABLE_VIEW, login)
 
 
-def view_employees_for_head(spark: SparkSession, source: str, login: str | None = CHIEF_LOGIN) -> DataFrame:
-    """The names of a head's staff, each once; for every head if ``login`` is None."""
+def view_employees_for_head(spark: SparkSession, source: str, login: str | None = None) -> DataFrame:
+    """The names of a head's staff, each once, for ``login`` or else for every login."""
     return _view(spark, source, "v_employees_for_head", login)
 
 

@@ -37,7 +37,7 @@ def column_grant_projection(
 ) -> DataFrame:
     """For every login and each of ``reads``, whether its grants allow it and which columns it lacks.
 
-    This is the report; ``access.secure_table`` enforces the same grants and raises on a read that is refused.
+    This is the report; ``access.read_table`` enforces the same grants and raises on a read that is refused.
     """
     store = Store(spark, source)
     used = sorted({column for columns in reads.values() for column in columns})
