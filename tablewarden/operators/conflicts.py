@@ -28,6 +28,8 @@ def mark_conflicts(rows: DataFrame, stored: DataFrame, table: Table, eligible: s
     blocks nothing: if B clashes with A, and C only with B, then A and C go in.
     """
     columns = rows.columns
+    if len(table.unique) == 1:
+        return _mark_on_one_key(checkpoint(rows), stored, table, eligible)
     for name, key in table.unique.items():
         rows = flag_members(rows, stored.selectExpr(*key).distinct(), f"_{name}_stored")
     rows = checkpoint(rows)
@@ -43,6 +45,18 @@ def mark_conflicts(rows: DataFrame, stored: DataFrame, table: Table, eligible: s
     )
 
 
+def _mark_on_one_key(rows: DataFrame, stored: DataFrame, table: Table, eligible: str) -> DataFrame:
+    """With one key no chains arise: the first eligible row of each key that is not stored goes in."""
+    [(name, key)] = table.unique.items()
+    claims = rows.groupBy(*key).agg(F.expr(f"min(IF({eligible}, seq, NULL)) AS _first"))
+    claims = claims.join(stored.selectExpr(*key, "true AS _stored"), list(key), "left")
+    return lookup(rows, claims, key).selectExpr(
+        *rows.columns,
+        f"nvl(_stored OR _first < seq, false) AS {name}_taken",
+        "_stored IS NULL AND _first <=> seq AS inserted",
+    )
+
+
 def _first_comers(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """The ``seq`` and key columns of the rows that find all their keys free.
 
@@ -50,9 +64,6 @@ def _first_comers(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     stays out. Only the rows left over, the links of longer chains, are replayed in order.
     """
     columns = ["seq", *dict.fromkeys(column for key in keys for column in key)]
-    if len(keys) == 1:
-        return rows.groupBy(*keys[0]).agg(F.expr("min(seq) AS seq"))
-
     cells = ", ".join(key_text(str(i), *key) for i, key in enumerate(keys))
     rows = rows.selectExpr(*columns, f"array({cells}) AS cells")
     claims = rows.selectExpr("seq", "explode(cells) AS cell")

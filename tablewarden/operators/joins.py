@@ -19,10 +19,11 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. Neither holds next to an aggregate on the same keys, so the
-    join gets one more key, derived from the others, which gives it shuffles of its own.
+    join gets one more key, a hash of the others, which gives it shuffles of its own and is quick to sort by.
+    The keys must have the same types on both sides.
     """
-    spread = f"hash({', '.join(keys)}) AS _spread"
-    joined = rows.selectExpr("*", spread).join(dimension.selectExpr("*", spread), [*keys, "_spread"], how)
+    spread = f"xxhash64({', '.join(keys)}) AS _spread"
+    joined = rows.selectExpr("*", spread).join(dimension.selectExpr("*", spread), ["_spread", *keys], how)
     return joined.drop("_spread")
 
 
@@ -34,7 +35,7 @@ def attach(rows: DataFrame, dimension: DataFrame, on: Mapping[str, str], *values
     keys = [f"_key{i}" for i in range(len(on) + 1)]
 
     def as_keys(parts: Collection[str]) -> list[str]:
-        return [f"{sql} AS {key}" for sql, key in zip([*parts, f"hash({', '.join(parts)})"], keys)]
+        return [f"{sql} AS {key}" for sql, key in zip([f"xxhash64({', '.join(parts)})", *parts], keys)]
 
     wanted = dimension.selectExpr(*as_keys(on.keys()), *values)
     return rows.selectExpr("*", *as_keys(on.values())).join(wanted, keys, "left").drop(*keys)
@@ -73,7 +74,7 @@ def among(table: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
     A left or anti join cannot broadcast its left side, however small, and would shuffle the whole table.
     Joining to this instead only scans it.
     """
-    wanted = broadcast_if_small(keys.distinct(), n_keys)
+    wanted = F.broadcast(keys) if n_keys <= max_group_rows(keys.sparkSession) else keys.distinct()
     return table.selectExpr(*keys.columns).join(wanted, keys.columns, "semi")
 
 

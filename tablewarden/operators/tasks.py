@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -21,4 +23,23 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 def tuples(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
     """The named columns of a batch, row by row. Other columns are never converted to Python objects."""
-    return zip(*(batch.column(name).to_pylist() for name in columns))
+    return zip(*(python_values(batch.column(name)) for name in columns))
+
+
+def python_values(array: pa.Array) -> list:
+    """What ``array.to_pylist()`` gives, several times faster: it converts whole columns, not single scalars."""
+    if pa.types.is_string(array.type):
+        return array.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_list(array.type):
+        items = python_values(array.values)
+        values = [items[start:end] for start, end in pairwise(array.offsets.to_numpy().tolist())]
+    elif pa.types.is_struct(array.type):
+        names = array.type.names
+        values = [dict(zip(names, row)) for row in zip(*map(python_values, array.flatten()))]
+    else:
+        encoded = array.dictionary_encode(null_encoding="encode")
+        distinct = encoded.dictionary.to_pylist()
+        return [distinct[index] for index in encoded.indices.to_numpy().tolist()]
+    for index in np.flatnonzero(array.is_null()).tolist():
+        values[index] = None
+    return values

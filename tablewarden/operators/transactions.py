@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tablewarden.errors import ConstraintViolation
 from tablewarden.functions.predicates import is_true
 from tablewarden.model import ForeignKey, Table
 from tablewarden.operators import changes
 from tablewarden.operators.constraints import duplicate_keys, parent_keys, row_violations
-from tablewarden.operators.joins import among, broadcast_if_small, flag_members, lookup, union_all
-from tablewarden.session import checkpoint_and_count
+from tablewarden.operators.joins import among, broadcast_if_small, lookup, union_all
+from tablewarden.session import checkpoint_and_count, in_background
 from tablewarden.sources.store import Store
 
+Selection = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Step:
@@ -31,140 +33,164 @@ class Step:
         return {"insert": 1, "update": 0, "delete": -1}[self.action] * self.rows_affected
 
 
+@dataclass(frozen=True)
+class _Draft:
+    """A table within a transaction: what is ``kept`` of its stored rows, and the rows ``added`` since."""
+
+    kept: DataFrame
+    is_rewritten: bool = False
+    added: DataFrame | None = None
+    n_added: int = 0
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.kept.unionByName(self.added) if self.n_added else self.kept
+
+    def plus(self, rows: DataFrame, n_rows: int) -> _Draft:
+        added = self.added.unionByName(rows) if self.n_added else rows
+        return replace(self, added=added, n_added=self.n_added + n_rows)
+
+    def split(self, chosen: Selection, rest: Selection) -> tuple[_Draft, DataFrame, int]:
+        """The draft without the ``chosen`` rows, those rows checkpointed, and their number."""
+        parts = [self.kept, self.added] if self.n_added else [self.kept]
+        tagged = union_all(part.selectExpr("*", f"{i} AS _part") for i, part in enumerate(parts))
+        taken, n_kept, n_added = checkpoint_and_count(chosen(tagged), "count_if(_part = 0)", "count_if(_part = 1)")
+        left = self
+        if n_kept:
+            left = replace(left, kept=rest(self.kept), is_rewritten=True)
+        if n_added:
+            left = replace(left, added=rest(self.added), n_added=self.n_added - n_added)
+        return left, taken.drop("_part"), n_kept + n_added
+
+
 class Transaction:
     """Inserts, updates and deletes under the store's declared rules, each seeing those before it.
 
-    A statement checkpoints only the rows that it affects, and its checks start from those, so the other
-    tables are scanned but not shuffled while the statement is small. Each check is against the state right
-    after its statement; ``commit`` evaluates them all in one job. A table is rewritten only if stored rows of
-    it changed, and new rows alone are appended.
+    After every statement its rows are checked against the state that it left, while the next one goes ahead.
+    The checks start from the affected rows, so a small statement scans the other tables but shuffles none.
+    ``commit`` rewrites a table only if stored rows of it changed; new rows alone are appended.
     """
 
     def __init__(self, store: Store):
         self.store = store
         self.steps: list[Step] = []
-        self._rewritten: dict[str, DataFrame] = {}
-        self._added: dict[str, tuple[DataFrame, int]] = {}
-        self._breaches: list[DataFrame] = []
+        self._drafts: dict[str, _Draft] = {}
+        self._checks: list[Future[dict[str, int]]] = []
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as the statements so far leave it."""
-        return self._tagged(name).drop("_added")
-
-    def insert(self, name: str, rows: DataFrame, skip_stored: bool = False) -> None:
-        """Add rows. With ``skip_stored`` one whose primary key is present is left out, but must be valid."""
-        table = self.store.declared[name]
-        rows, present = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in table.types.items())), self[name]
+        return self._draft(name).rows
+
+    def insert(self, name: str, rows: DataFrame, skip_stored: bool = False, n_rows: int | None = None) -> None:
+        """Add rows. With ``skip_stored`` one whose primary key is present is left out, but must be valid.
+
+        ``rows`` are checkpointed and counted, unless ``n_rows`` is given for rows that are simply generated.
+        """
+        table, before = self.store.declared[name], self._draft(name)
+        rows = rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()))
+        if n_rows is None:
+            rows, n_rows = checkpoint_and_count(rows)
+        self._check_written(table, rows, n_rows, before.rows, skipped_key=table.key if skip_stored else None)
         if skip_stored:
-            taken = present.selectExpr(*table.key).join(rows, list(table.key), "semi")
-            rows = flag_members(rows, taken, "_skipped")
-        else:
-            rows = rows.selectExpr("*", "false AS _skipped")
-        rows, n_offered, n_new = checkpoint_and_count(rows, "count(*)", "count_if(NOT _skipped)")
-        new = rows.filter("NOT _skipped").drop("_skipped")
-
-        self.steps.append(Step(name, "insert", n_new))
-        self._check_rows(table, rows, n_offered)
-        self._check_keys(table, new, n_new, present, known_free=table.key if skip_stored else None)
-        self._add(name, new, n_new)
+            taken, n_taken = checkpoint_and_count(among(before.rows, rows.selectExpr(*table.key), n_rows))
+            if n_taken:
+                rows, n_rows = _joined(broadcast_if_small(taken, n_taken), "anti")(rows), n_rows - n_taken
+        self._drafts[name] = before.plus(rows, n_rows)
+        self.steps.append(Step(name, "insert", n_rows))
 
     def update(self, name: str, condition: Column | str, assignments: changes.Assignments) -> None:
         """Set columns where ``condition`` is true. A key that other tables point to cannot be assigned."""
         table = self.store.declared[name]
         if set(assignments) & set(table.key) and any(self._children(name)):
-            raise ValueError(f"other tables point to the key of {name}; rename rows with cascade_update")
-        matched, n_matched = self._take(name, self._tagged(name).filter(condition), _unless(condition))
+            raise ValueError(f"other tables point to the key of {name}; rename its rows with cascade_update")
+        others, matched, n_matched = self._draft(name).split(*_where(condition))
         new = changes.update(matched, table, "true", assignments).rows.drop("updated")
-
+        self._check_written(table, new, n_matched, others.rows)
+        self._drafts[name] = others.plus(new, n_matched)
         self.steps.append(Step(name, "update", n_matched))
-        self._check_rows(table, new, n_matched)
-        self._check_keys(table, new, n_matched, self[name])
-        self._add(name, new, n_matched)
 
     def delete(self, name: str, condition: Column | str) -> None:
         """Remove rows where ``condition`` is true. Cascading children go with them; others must be gone."""
-        self._after_delete(name, *self._take(name, self._tagged(name).filter(condition), _unless(condition)))
+        self._delete(name, *_where(condition))
+
+    def delete_keys(self, name: str, keys: DataFrame) -> None:
+        """``delete`` for the rows whose values in the columns of ``keys`` occur there."""
+        keys, n_keys = checkpoint_and_count(keys.distinct())
+        keys = broadcast_if_small(keys, n_keys)
+        self._delete(name, _joined(keys, "semi"), _joined(keys, "anti"))
 
     def violations(self) -> dict[str, int]:
         """The number of offenders for each broken rule, named ``step <n>: <table>.<rule>``."""
-        if not self._breaches:
-            return {}
-        return dict(union_all(self._breaches).groupBy("breach").count().collect())
+        return {rule: n for check in self._checks for rule, n in check.result().items()}
 
     def commit(self, target: str | None = None) -> Store:
         """Publish all changed tables as one release, or raise ``ConstraintViolation`` and publish nothing."""
         if broken := self.violations():
             raise ConstraintViolation(broken)
+        drafts = self._drafts.items()
         return self.store.publish(
             target,
-            replace={name: self[name] for name in self._rewritten},
-            append={name: rows for name, (rows, _) in self._added.items() if name not in self._rewritten},
+            replace={name: draft.rows for name, draft in drafts if draft.is_rewritten},
+            append={name: draft.added for name, draft in drafts if draft.n_added and not draft.is_rewritten},
         )
 
-    def _tagged(self, name: str) -> DataFrame:
-        rows = self._rewritten.get(name, self.store[name]).selectExpr("*", "false AS _added")
-        if name in self._added:
-            rows = rows.unionByName(self._added[name][0].selectExpr("*", "true AS _added"))
-        return rows
+    def _draft(self, name: str) -> _Draft:
+        return self._drafts.get(name) or _Draft(self.store[name])
 
-    def _add(self, name: str, rows: DataFrame, n_rows: int) -> None:
-        if name in self._added:
-            earlier, n_earlier = self._added[name]
-            rows, n_rows = earlier.unionByName(rows), n_earlier + n_rows
-        if n_rows:
-            self._added[name] = rows, n_rows
-
-    def _take(self, name: str, chosen: DataFrame, rest) -> tuple[DataFrame, int]:
-        """Remove the ``chosen`` rows of ``_tagged``; ``rest`` maps any part of the table to what stays of it."""
-        chosen, n_stored, n_added = checkpoint_and_count(chosen, "count_if(NOT _added)", "count_if(_added)")
-        if n_stored:
-            self._rewritten[name] = rest(self._rewritten.get(name, self.store[name]))
-        if n_added:
-            rows, n_rows = self._added.pop(name)
-            self._add(name, rest(rows), n_rows - n_added)
-        return chosen.drop("_added"), n_stored + n_added
-
-    def _after_delete(self, name: str, removed: DataFrame, n_removed: int) -> None:
-        self.steps.append(Step(name, "delete", n_removed))
-        for child, rule, foreign_key in sorted(self._children(name), key=lambda link: link[2].cascade):
-            gone = broadcast_if_small(parent_keys(removed, foreign_key), n_removed)
-            pointing = lookup(self._tagged(child.name), gone, foreign_key.columns, "semi")
-            if foreign_key.cascade:
-                self._after_delete(child.name, *self._take(child.name, pointing, _without(gone)))
+    def _children(self, name: str) -> Iterator[tuple[str, str, ForeignKey]]:
+        for child in self.store.declared.values():
+            for rule, link in child.foreign_keys.items():
+                if link.parent.name == name and child.name in self.store:
+                    yield child.name, rule, link
+
+    def _delete(self, name: str, chosen: Selection, rest: Selection) -> None:
+        self._drafts[name], removed, n_removed = self._draft(name).split(chosen, rest)
+        blocking, cascades = [], []
+        for child, rule, link in self._children(name):
+            gone = broadcast_if_small(parent_keys(removed, link), n_removed)
+            if link.cascade:
+                cascades.append((child, gone))
             elif n_removed:
-                self._record(child, pointing, f"'{rule}'")
+                blocking.append(_joined(gone, "semi")(self[child]).selectExpr(f"'{child}.{rule}' AS rule"))
+        if blocking:
+            self._check(lambda: union_all(blocking))
+        self.steps.append(Step(name, "delete", n_removed))
+        for child, gone in cascades:
+            self._delete(child, _joined(gone, "semi"), _joined(gone, "anti"))
 
-    def _children(self, name: str) -> Iterator[tuple[Table, str, ForeignKey]]:
-        for child in self.store.declared.values():
-            for rule, foreign_key in child.foreign_keys.items():
-                if foreign_key.parent.name == name and child.name in self.store:
-                    yield child, rule, foreign_key
-
-    def _check_rows(self, table: Table, rows: DataFrame, n_rows: int) -> None:
-        if not n_rows:
-            return
-        wanted: dict[str, list[DataFrame]] = {}
-        for link in table.foreign_keys.values():
-            wanted.setdefault(link.parent.name, []).append(rows.selectExpr(*link.columns).toDF(*link.parent.key))
-        parents = {name: among(self[name], union_all(keys), n_rows) for name, keys in wanted.items()}
-        self._record(table, row_violations(rows, table, parents), "rule_name")
-
-    def _check_keys(
-        self, table: Table, rows: DataFrame, n_rows: int, others: DataFrame, known_free: Sequence[str] | None = None
+    def _check_written(
+        self, table: Table, rows: DataFrame, n_rows: int, others: DataFrame, skipped_key: tuple[str, ...] | None = None
     ) -> None:
-        for name, key in table.unique.items() if n_rows else ():
-            keys = rows.selectExpr(*key)
-            pooled = keys if key == known_free else keys.unionByName(among(others, keys, n_rows))
-            self._record(table, duplicate_keys(pooled, key), f"'{name}_key'")
+        parents = {link.parent.name: self[link.parent.name] for link in table.foreign_keys.values()}
+
+        def breaches() -> DataFrame:
+            wanted = {name: [] for name in parents}
+            for link in table.foreign_keys.values():
+                wanted[link.parent.name].append(rows.selectExpr(*link.columns).toDF(*link.parent.key))
+            near = {name: among(parents[name], union_all(keys), n_rows * len(keys)) for name, keys in wanted.items()}
+            found = [row_violations(rows, table, near).selectExpr("rule_name")]
+            for name, key in table.unique.items():
+                keys = rows.selectExpr(*key)
+                pooled = keys if key == skipped_key else keys.unionByName(among(others, keys, n_rows))
+                found.append(duplicate_keys(pooled, key).selectExpr(f"'{name}_key' AS rule_name"))
+            return union_all(found).selectExpr(f"'{table.name}.' || rule_name AS rule")
+
+        if n_rows:
+            self._check(breaches)
+
+    def _check(self, breaches: Callable[[], DataFrame]) -> None:
+        """Start counting the breaches of the statement that is about to be added to ``steps``."""
+        number = len(self.steps) + 1
+
+        def count() -> dict[str, int]:
+            return {f"step {number}: {rule}": n for rule, n in breaches().groupBy("rule").count().collect()}
 
-    def _record(self, table: Table, offenders: DataFrame, rule: str) -> None:
-        label = F.concat(F.lit(f"step {len(self.steps)}: {table.name}."), F.expr(rule))
-        self._breaches.append(offenders.select(label.alias("breach")))
+        self._checks.append(in_background(self.store.spark, count))
 
 
-def _unless(condition: Column | str):
-    return lambda rows: rows.filter(~is_true(condition))
+def _where(condition: Column | str) -> tuple[Selection, Selection]:
+    return (lambda rows: rows.filter(condition)), (lambda rows: rows.filter(~is_true(condition)))
 
 
-def _without(keys: DataFrame):
-    return lambda rows: lookup(rows, keys, keys.columns, "anti").selectExpr(*rows.columns)
+def _joined(keys: DataFrame, how: str) -> Selection:
+    return lambda rows: lookup(rows, keys, keys.columns, how).selectExpr(*rows.columns)

@@ -23,10 +23,10 @@ DEPARTMENT_READS = {
 def effective_privileges(spark: SparkSession, source: str) -> DataFrame:
     """The privileges that every login holds now. ``column_name`` is ``*`` for a whole object."""
     store = Store(spark, source)
+    grants = standing_grants(store["grant_statements"]).withColumn("column_name", F.expr("nvl(column_name, '*')"))
     # Partitioning the memberships by login lets the much larger joined result be deduplicated in place.
     memberships = store["role_members"].distinct().repartition("login_name")
-    held = held_by_logins(memberships, standing_grants(store["grant_statements"]))
-    return held.selectExpr("login_name", "object_name", "privilege", "nvl(column_name, '*') AS column_name").distinct()
+    return held_by_logins(memberships, grants).distinct()
 
 
 def column_grant_projection(

@@ -56,9 +56,9 @@ def bulk_series_load(
     """
     series = replace(BULK_STAFF, prefix=prefix, count=count)
     transaction = Transaction(Store(spark, source))
-    transaction.insert("employees", series.people(spark), skip_stored=True)
+    transaction.insert("employees", series.people(spark), skip_stored=True, n_rows=count)
     if series.has_departments(transaction["departments"]):
-        transaction.insert("employment", series.assignments(spark), skip_stored=True)
+        transaction.insert("employment", series.assignments(spark), skip_stored=True, n_rows=count)
     else:
         log.warning("no assignments added: %s lacks one of the departments %s", series.dept_name, series.dept_nos)
     return transaction.commit(target)["employment"]
@@ -92,8 +92,9 @@ def contractor_insert_delete(
     if login != OWNER:
         raise PermissionDenied(f"{login} may not insert or delete people and assignments")
     store = Store(spark, source)
-    sizes = _sizes(store)
-    committed, steps = _contractor_spell(store, target, count)
+    sizes, (committed, steps) = concurrently(
+        spark, [lambda: _sizes(store), lambda: _contractor_spell(store, target, count)]
+    )
     report = []
     for number, step in enumerate(steps, start=1):
         sizes[step.table] += step.growth
@@ -157,8 +158,8 @@ def _contractor_spell(store: Store, target: str | None, count: int) -> tuple[Sto
     """The store after the transaction, or None if it was rolled back, and its steps either way."""
     series = replace(CONTRACTORS, count=count)
     transaction = Transaction(store)
-    transaction.insert("employees", series.people(store.spark), skip_stored=True)
-    transaction.insert("employment", series.assignments(store.spark), skip_stored=True)
+    transaction.insert("employees", series.people(store.spark), skip_stored=True, n_rows=count)
+    transaction.insert("employment", series.assignments(store.spark), skip_stored=True, n_rows=count)
     transaction.delete("employment", F.col("descriptor") == series.descriptor)
     transaction.delete("employees", like("fio", TEMPORARY_STAFF))
     try:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 import pyarrow as pa
@@ -28,6 +28,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -77,13 +78,22 @@ def checkpoint_and_count(rows: DataFrame, *aggregates: str) -> tuple[DataFrame,
     return saved, *(values[f"m{i}"] for i in range(len(measures)))
 
 
+def in_background(spark: SparkSession, action: Callable[[], T]) -> Future[T]:
+    """Start a Spark action on a thread of its own, in the caller's job group."""
+    pool = ThreadPoolExecutor(1)
+    try:
+        return pool.submit(inheritable_thread_target(spark)(action))
+    finally:
+        pool.shutdown(wait=False)
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's last tasks do not leave the cluster idle."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    running = [in_background(spark, action) for action in actions]
+    wait(running)
+    return [action.result() for action in running]
 
 
 def summary_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:

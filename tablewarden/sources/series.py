@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.personnel import EMPLOYMENT
 
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
