@@ -19,5 +19,14 @@ def random_tag(prefix: str, key: Sequence[str], seed: int, largest: int = 1_000_
 
     Unlike ``rand``, it gives a row the same tag whenever a task is retried or a plan is evaluated again.
     """
-    number = f"pmod(xxhash64({int(seed)}L, {', '.join(key)}), {int(largest) + 1})"
+    number = f"pmod(xxhash64('{int(seed)}', {', '.join(key)}), {int(largest) + 1})"
     return F.concat(F.lit(prefix), F.expr(f"CAST({number} AS STRING)"))
+
+
+def distinct_sketch(key: str, bits: int = 14) -> Column:
+    """An aggregate: a mergeable HyperLogLog sketch of the non-null keys.
+
+    The default size has a standard error below 1%, and small groups stay sparse and all but exact. Keys are
+    hashed first because the sketch would ignore an empty string.
+    """
+    return F.expr(f"hll_sketch_agg(IF({key} IS NULL, NULL, xxhash64({key})), {bits})")

@@ -13,7 +13,7 @@ from tablewarden.model import Table
 from tablewarden.personnel import ASSIGNMENT_KEY, AUDIT_LOG
 from tablewarden.sources.store import Tables
 
-_ARROW = "' -> '"
+ARROW = "' -> '"
 
 # A quote that opens a quotation and one that closes it. An apostrophe inside a word is neither.
 _OPENING_QUOTE = r"(?<![\p{L}\p{N}])'(?=\S)"
@@ -73,12 +73,12 @@ def recover_values(log: DataFrame, table: Table) -> DataFrame:
     start = _field_start(table)
 
     def entry(old: str, new: str, then: str) -> F.Column:
-        return F.lit(rf"(?s)\G({start}{old}{_ARROW}{new})'(?:; (?={start}{then})|\z)")
+        return F.lit(rf"(?s)\G({start}{old}{ARROW}{new})'(?:; (?={start}{then})|\z)")
 
     pattern = (
-        F.when(F.expr("action = 'insert'"), entry("", ".*?", _ARROW))
+        F.when(F.expr("action = 'insert'"), entry("", ".*?", ARROW))
         .when(F.expr("action = 'delete'"), entry(".*?", "", ""))
-        .otherwise(entry(f"(?>.*?(?={_ARROW}))", ".*?", f".*?{_ARROW}"))
+        .otherwise(entry(f"(?>.*?(?={ARROW}))", ".*?", f".*?{ARROW}"))
     )
     lines = parse_keys(log, table).withColumn("_entries", F.regexp_extract_all("body", pattern, 1))
     kept = ["id", "username", "action", "changed_on", *table.key]
@@ -97,18 +97,18 @@ def recover_values(log: DataFrame, table: Table) -> DataFrame:
 
 def _split_values(entries: DataFrame, table: Table) -> DataFrame:
     """Cut ``_values``, which reads ``old' -> 'new``, at the right arrow."""
-    arrow = f'"{_ARROW}"'
+    arrow = f'"{ARROW}"'
     in_key = " ".join(f"WHEN '{column}' THEN CAST({column} AS STRING)" for column in table.key)
     known = f"""CASE
         WHEN action = 'insert' THEN 0
-        WHEN action = 'delete' THEN length(_values) - {len(_ARROW)}
+        WHEN action = 'delete' THEN length(_values) - {len(ARROW)}
         WHEN startswith(_values, CASE column_name {in_key} END || {arrow}) THEN length(CASE column_name {in_key} END)
         WHEN locate({arrow}, _values, instr(_values, {arrow}) + 1) = 0 THEN instr(_values, {arrow}) - 1 END"""
 
     def unmatched(text: str) -> str:
         return f'abs(regexp_count({text}, r"{_OPENING_QUOTE}") - regexp_count({text}, r"{_CLOSING_QUOTE}"))'
 
-    old, new = "left(_values, cut)", f"substr(_values, cut + {len(_ARROW) + 1})"
+    old, new = "left(_values, cut)", f"substr(_values, cut + {len(ARROW) + 1})"
     guess = f"""array_min(transform(
         transform(sequence(1, regexp_count(_values, {arrow})), n -> length(substring_index(_values, {arrow}, n))),
         cut -> struct({unmatched(old)} + {unmatched(new)} AS unmatched, cut AS cut))).cut"""

@@ -36,7 +36,7 @@ def update(rows: DataFrame, table: Table, condition: Column | str, assignments:
     Values are cast to the declared types, ``Edit.rows`` gains the flag ``updated``, and a matching row is
     part of the change set even if none of its values changes.
     """
-    values = {name: as_column(value).cast(table.types[name]) for name, value in assignments.items()}
+    values = typed_values(table, assignments)
     marked = rows.withColumns({"updated": is_true(condition)})
     guarded = {
         name: F.when(F.expr("updated"), value).otherwise(F.expr(name)) for name, value in values.items()
@@ -46,6 +46,10 @@ def update(rows: DataFrame, table: Table, condition: Column | str, assignments:
     return Edit(marked.withColumns(guarded), changes)
 
 
+def typed_values(table: Table, assignments: Assignments) -> dict[str, Column]:
+    return {name: as_column(value).cast(table.types[name]) for name, value in assignments.items()}
+
+
 def delete(rows: DataFrame, table: Table, condition: Column | str) -> Edit:
     """Remove the rows for which ``condition`` is true, and keep those for which it is false or unknown."""
     return Edit(rows.filter(~is_true(condition)), as_deletes(rows.filter(condition), table))

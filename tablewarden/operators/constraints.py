@@ -103,7 +103,8 @@ def row_violations(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     faulty = rows.filter(" OR ".join(f"NOT ({sql})" for sql in rules.values()))
     found = [_report(faulty, table, f"explode(array_compact(array({broken})))", table.key)]
     for name, foreign_key in table.foreign_keys.items():
-        found.append(_report(orphans(rows, foreign_key, parents[foreign_key.parent.name]), table, f"'{name}'", table.key))
+        parentless = orphans(rows, foreign_key, parents[foreign_key.parent.name])
+        found.append(_report(parentless, table, f"'{name}'", table.key))
     return union_all(found)
 
 

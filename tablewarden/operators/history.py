@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tablewarden.functions.predicates import all_present
 from tablewarden.model import Table
 from tablewarden.operators.changes import each_once
-from tablewarden.operators.joins import last_per_key, union_all
+from tablewarden.operators.joins import broadcast_if_small, last_per_key, lookup, union_all
 from tablewarden.operators.ordered import scan_in_order
+from tablewarden.session import checkpoint_and_count
 
 _BEFORE_ALL_CHANGES = f"{-(2**63)}L"
 
@@ -44,16 +45,18 @@ def latest_events(changes: DataFrame, table: Table) -> DataFrame:
     return last_per_key(key_events(changes, table).drop("before"), table.key)
 
 
-def overlay(snapshot: DataFrame, latest: DataFrame, table: Table) -> DataFrame:
-    """``snapshot`` with the keys of ``latest_events`` replaced or removed."""
-    untouched = snapshot.join(latest.selectExpr(*table.key), list(table.key), "anti")
+def overlay(snapshot: DataFrame, latest: DataFrame, table: Table, n_keys: int | None = None) -> DataFrame:
+    """``snapshot`` with the keys of ``latest_events`` replaced or removed. For few keys it is not shuffled."""
+    keys = latest.selectExpr(*table.key)
+    untouched = lookup(snapshot, keys if n_keys is None else broadcast_if_small(keys, n_keys), table.key, "anti")
     present = latest.filter("after IS NOT NULL")
     return untouched.selectExpr(*table.columns).union(present.selectExpr(*_flattened(table, "after")))
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """The table after all ``changes``. Their ``seq`` may be of any type that can be ordered."""
-    return overlay(snapshot, latest_events(changes, table), table)
+    latest, n_keys = checkpoint_and_count(latest_events(changes, table))
+    return overlay(snapshot, latest, table, n_keys)
 
 
 def states_at(snapshot: DataFrame, changes: DataFrame, table: Table, cutoffs: Sequence[Column]) -> DataFrame:

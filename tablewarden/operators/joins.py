@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -47,20 +47,18 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     return marked.selectExpr("* EXCEPT (_member)", f"_member IS NOT NULL AS {flag}")
 
 
-def flag_few_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
-    """``flag_members`` for a set that is usually tiny, such as one head's departments.
+def membership_test(members: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """``flag_members`` as a function of rows and flag, for a set that is usually tiny: one head's departments.
 
     Up to ``MAX_LITERAL_KEYS`` members become a literal condition: nothing is shuffled, and a filter on the
     flag reaches the Parquet scan. Larger sets are joined.
     """
     few = members.limit(MAX_LITERAL_KEYS + 1).collect()
     if len(few) > MAX_LITERAL_KEYS:
-        return flag_members(rows, members, flag)
-    matches = [
-        reduce(operator.and_, (F.col(name) == value for name, value in member.asDict().items()))
-        for member in few
-    ]
-    return rows.withColumn(flag, reduce(operator.or_, matches) if matches else F.lit(False))
+        return lambda rows, flag: flag_members(rows, members, flag)
+    matches = (reduce(operator.and_, (F.col(name) == member[name] for name in members.columns)) for member in few)
+    is_member = reduce(operator.or_, matches, F.lit(False))
+    return lambda rows, flag: rows.withColumn(flag, is_member)
 
 
 def broadcast_if_small(keys: DataFrame, n_rows: int) -> DataFrame:

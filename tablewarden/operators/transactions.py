@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from tablewarden.errors import ConstraintViolation
 from tablewarden.functions.predicates import is_true
 from tablewarden.model import ForeignKey, Table
-from tablewarden.operators import changes
+from tablewarden.operators.changes import Assignments, typed_values
 from tablewarden.operators.constraints import duplicate_keys, parent_keys, row_violations
 from tablewarden.operators.joins import among, broadcast_if_small, lookup, union_all
 from tablewarden.session import checkpoint_and_count, in_background
@@ -90,22 +90,22 @@ class Transaction:
         rows = rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()))
         if n_rows is None:
             rows, n_rows = checkpoint_and_count(rows)
-        self._check_written(table, rows, n_rows, before.rows, skipped_key=table.key if skip_stored else None)
+        new, n_taken = rows, 0
         if skip_stored:
             taken, n_taken = checkpoint_and_count(among(before.rows, rows.selectExpr(*table.key), n_rows))
-            if n_taken:
-                rows, n_rows = _joined(broadcast_if_small(taken, n_taken), "anti")(rows), n_rows - n_taken
-        self._drafts[name] = before.plus(rows, n_rows)
-        self.steps.append(Step(name, "insert", n_rows))
+            new = _joined(broadcast_if_small(taken, n_taken), "anti")(rows) if n_taken else rows
+        self._check_written(table, rows, new, n_rows, before.rows, free_key=table.key if skip_stored else None)
+        self._drafts[name] = before.plus(new, n_rows - n_taken)
+        self.steps.append(Step(name, "insert", n_rows - n_taken))
 
-    def update(self, name: str, condition: Column | str, assignments: changes.Assignments) -> None:
+    def update(self, name: str, condition: Column | str, assignments: Assignments) -> None:
         """Set columns where ``condition`` is true. A key that other tables point to cannot be assigned."""
         table = self.store.declared[name]
         if set(assignments) & set(table.key) and any(self._children(name)):
             raise ValueError(f"other tables point to the key of {name}; rename its rows with cascade_update")
         others, matched, n_matched = self._draft(name).split(*_where(condition))
-        new = changes.update(matched, table, "true", assignments).rows.drop("updated")
-        self._check_written(table, new, n_matched, others.rows)
+        new = matched.withColumns(typed_values(table, assignments))
+        self._check_written(table, new, new, n_matched, others.rows)
         self._drafts[name] = others.plus(new, n_matched)
         self.steps.append(Step(name, "update", n_matched))
 
@@ -159,8 +159,15 @@ class Transaction:
             self._delete(child, _joined(gone, "semi"), _joined(gone, "anti"))
 
     def _check_written(
-        self, table: Table, rows: DataFrame, n_rows: int, others: DataFrame, skipped_key: tuple[str, ...] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        written: DataFrame,
+        n_rows: int,
+        others: DataFrame,
+        free_key: tuple[str, ...] | None = None,
     ) -> None:
+        """Check a statement's ``rows``, and the keys of those ``written`` against the table's ``others``."""
         parents = {link.parent.name: self[link.parent.name] for link in table.foreign_keys.values()}
 
         def breaches() -> DataFrame:
@@ -170,8 +177,8 @@ class Transaction:
             near = {name: among(parents[name], union_all(keys), n_rows * len(keys)) for name, keys in wanted.items()}
             found = [row_violations(rows, table, near).selectExpr("rule_name")]
             for name, key in table.unique.items():
-                keys = rows.selectExpr(*key)
-                pooled = keys if key == skipped_key else keys.unionByName(among(others, keys, n_rows))
+                keys = (rows if key == free_key else written).selectExpr(*key)
+                pooled = keys if key == free_key else keys.unionByName(among(others, keys, n_rows))
                 found.append(duplicate_keys(pooled, key).selectExpr(f"'{name}_key' AS rule_name"))
             return union_all(found).selectExpr(f"'{table.name}.' || rule_name AS rule")
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.errors import PermissionDenied
-from tablewarden.operators.joins import flag_few_members, flag_members, union_all
+from tablewarden.operators.joins import flag_members, membership_test, union_all
 from tablewarden.operators.privileges import readable_columns
 from tablewarden.personnel import (
     DEPARTMENT_KEY,
@@ -102,15 +103,17 @@ class Viewer:
             own_roles.selectExpr("role_name AS grantee").distinct(),
             "is_member",
         ).filter(F.col("is_member") | F.col("grantee").isin(self.login, EVERYONE, *self.roles))
-        held = {name for (name,) in grants.selectExpr("column_name").distinct().collect()}
-        return [column for column in columns if column in held or None in held]
+        [held] = grants.selectExpr(*(f"bool_or(nvl(column_name = '{column}', true))" for column in columns)).collect()
+        return list(compress(columns, held))
 
     def flag_headed(self, rows: DataFrame, flag: str) -> DataFrame:
         """Add ``flag``: whether the login, as a head, reaches the row's department."""
-        if HEAD_ROLE not in self.roles or self.person is None:
-            return rows.selectExpr("*", f"false AS {flag}")
-        headed = self.tables["departments"].filter(F.col("head_fio") == self.person)
-        return flag_few_members(rows, headed.selectExpr(*DEPARTMENT_KEY), flag)
+        return self._headed(rows, flag)
+
+    @cached_property
+    def _headed(self) -> Callable[[DataFrame, str], DataFrame]:
+        is_own = F.col("head_fio") == F.lit(self.person if HEAD_ROLE in self.roles else None)
+        return membership_test(self.tables["departments"].filter(is_own).selectExpr(*DEPARTMENT_KEY))
 
     def _shown_by(self, table: str, roles: Collection[str]) -> DataFrame:
         rows = self.tables[table]
@@ -132,7 +135,7 @@ class Viewer:
         if table != "departments":
             return rows.withColumn(flag, F.col("fio") == self.person)
         own = self._shown_by("employment", [EMPLOYEE_ROLE])
-        return flag_few_members(rows, own.selectExpr(*DEPARTMENT_KEY).distinct(), flag)
+        return membership_test(own.selectExpr(*DEPARTMENT_KEY).distinct())(rows, flag)
 
 
 def barrier(visible: DataFrame) -> DataFrame:

@@ -211,7 +211,8 @@ def _replay_whole_statements(screened: DataFrame, tables: Tables) -> DataFrame:
         "rows.kept AS kept",
         "nullif(flatten(array_compact(rows.cells)), array()) AS cells",
         "flatten(filter(rows, row -> row.cells IS NOT NULL).stored) AS stored",
-        "transform(rows, row -> struct(row.kept.settled AS settled, IF(row.cells IS NULL, NULL, row.args) AS request)) AS args",
+        """transform(rows, row -> struct(
+            row.kept.settled AS settled, IF(row.cells IS NULL, NULL, row.args) AS request)) AS args""",
     )
     judged = replay(statements, _apply_statement, f"outcomes array<struct<{_OUTCOME}>>")
     judged = judged.selectExpr(

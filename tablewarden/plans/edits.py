@@ -10,12 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.errors import PermissionDenied
-from tablewarden.functions.predicates import all_present, as_column, is_true
-from tablewarden.operators.changes import Assignments, delete, flat_images, image, in_statement_order, update
-from tablewarden.operators.joins import flag_members, lookup, union_all
+from tablewarden.functions.predicates import all_present, is_true
+from tablewarden.operators.changes import (
+    Assignments,
+    delete,
+    flat_images,
+    image,
+    in_statement_order,
+    typed_values,
+    update,
+)
+from tablewarden.operators.constraints import duplicate_keys, failing
+from tablewarden.operators.joins import broadcast_if_small, flag_members, lookup, union_all
 from tablewarden.operators.policies import headed_departments
+from tablewarden.operators.viewer import barrier
 from tablewarden.personnel import ASSIGNMENT_KEY, DEPARTMENT_KEY, EMPLOYMENT, HEAD_EDITABLE_COLUMNS
-from tablewarden.session import checkpoint
+from tablewarden.session import checkpoint, checkpoint_and_count
 from tablewarden.sources.store import Store
 
 PART_TIME_DISPATCHERS = "position = 'Dispatcher' AND share > 0 AND share <= 0.50"
@@ -82,30 +92,23 @@ def rls_update_employment(
     if refused := sorted(set(assignments) - set(granted)):
         raise PermissionDenied(f"heads may not update {', '.join(refused)} of employment")
     store = Store(spark, source)
-    employment, key = store["employment"], list(ASSIGNMENT_KEY)
     scopes = headed_departments(store).selectExpr("login_name", *DEPARTMENT_KEY)
-    scopes = scopes if login is None else scopes.filter(F.col("login_name") == login)
-
-    matching = checkpoint(lookup(employment.filter(condition), scopes, DEPARTMENT_KEY))
-    values = {name: as_column(value).cast(EMPLOYMENT.types[name]) for name, value in assignments.items()}
-    new = matching.filter("login_name IS NOT NULL").selectExpr("*", f"{image(EMPLOYMENT)} AS old_row").withColumns(values)
-
-    rules = [all_present(values), *(sql for sql in EMPLOYMENT.checks.values() if any(c in sql for c in values))]
-    offenders = [new.filter(f"NOT ({' AND '.join(rules)})")]
-    if set(values) & set(DEPARTMENT_KEY):
-        offenders.append(lookup(new, scopes, scopes.columns, "anti"))
-    if set(values) & set(key):
-        moved = new.filter(" OR ".join(f"{column} <> old_row.{column}" for column in key))
-        contested = moved.groupBy(key).count().filter("count > 1").selectExpr(*key)
-        offenders.append(lookup(moved, employment.selectExpr(*key).union(contested), key, "semi"))
-    failed = union_all(rows.selectExpr("login_name") for rows in offenders).distinct()
-
-    reached = flag_members(new, failed, "failed").selectExpr(
+    candidates, hidden = store["employment"], []
+    if login is not None:
+        # The expressions are this head's own, so they must never be evaluated on anyone else's rows.
+        scopes = broadcast_if_small(*checkpoint_and_count(scopes.filter(F.col("login_name") == login)))
+        hidden.append(lookup(candidates, scopes, DEPARTMENT_KEY, "anti"))
+        candidates = barrier(lookup(candidates, scopes, DEPARTMENT_KEY, "semi"))
+
+    matching = checkpoint(lookup(candidates.filter(condition), scopes, DEPARTMENT_KEY))
+    old = matching.filter("login_name IS NOT NULL").selectExpr("*", f"{image(EMPLOYMENT)} AS old_row")
+    new = old.withColumns(typed_values(EMPLOYMENT, assignments))
+    reached = flag_members(new, _failing_logins(new, set(assignments), scopes, store), "failed").selectExpr(
         *(f"IF(failed, old_row.{column}, {column}) AS {column}" for column in EMPLOYMENT.columns),
         "IF(failed, 'rolled_back', 'updated') AS outcome",
         "login_name",
     )
-    untouched = union_all([employment.filter(~is_true(condition)), matching.filter("login_name IS NULL")])
+    untouched = union_all([*hidden, candidates.filter(~is_true(condition)), matching.filter("login_name IS NULL")])
     after = reached.unionByName(untouched.selectExpr("*", "'untouched' AS outcome"))
     return store.publish(target, replace={"employment": after}).as_written("employment")
 
@@ -122,3 +125,20 @@ def capture_changes(spark: SparkSession, source: str, target: str | None = None)
     changes = in_statement_order([first.changes, second.changes]).withColumn("changed_on", F.lit(datetime.now(UTC)))
     after = store.publish(target, replace={"employment": second.rows, "captured_changes": changes})
     return after["captured_changes"].selectExpr("seq", "changed_on", "action", *flat_images(EMPLOYMENT))
+
+
+def _failing_logins(new: DataFrame, assigned: set[str], scopes: DataFrame, store: Store) -> DataFrame:
+    """The logins with an unacceptable new row. Only rules that involve an assigned column are checked."""
+    key = list(ASSIGNMENT_KEY)
+    offenders = [new.filter(f"NOT {all_present(sorted(assigned))}")]
+    if "share" in assigned:
+        offenders.append(failing(new, EMPLOYMENT.checks["share_range"]))
+    if assigned.intersection(DEPARTMENT_KEY):
+        offenders.append(lookup(new, scopes, scopes.columns, "anti"))
+    if "fio" in assigned:
+        offenders.append(lookup(new, store["employees"], ["fio"], "anti"))
+    if assigned.intersection(key):
+        moved = new.filter(" OR ".join(f"{column} <> old_row.{column}" for column in key))
+        taken = store["employment"].selectExpr(*key).union(duplicate_keys(moved, key).selectExpr(*key))
+        offenders.append(lookup(moved, taken, key, "semi"))
+    return union_all(rows.selectExpr("login_name") for rows in offenders).distinct()

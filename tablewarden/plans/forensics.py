@@ -6,30 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.operators import behaviour
+from tablewarden.operators.changes import image
 from tablewarden.operators.graphs import dependency_hops
-from tablewarden.operators.history import key_events
+from tablewarden.operators.history import apply_changes, key_events
 from tablewarden.personnel import ASSIGNMENT_KEY, EMPLOYMENT, OFFICE_TIME_ZONE, SERVICE_LOGIN
+from tablewarden.session import checkpoint
 from tablewarden.sources.store import Store
 
+_AFTER_ALL_CHANGES = f"{2**63 - 1}L"
+
 
 def undo_login_changes(spark: SparkSession, source: str, login: str = SERVICE_LOGIN) -> DataFrame:
     """For every key that ``login`` touched, whether to restore or remove it to get back to before then.
 
     ``has_conflict`` marks a key that someone else has changed since, whose work the rollback would undo too.
     """
-    changes = Store(spark, source)["employment_changes"].withColumn("suspect", F.col("username") == login)
-    keys = key_events(changes, EMPLOYMENT, "suspect").groupBy(*ASSIGNMENT_KEY).agg(
-        F.expr("min(IF(suspect, seq, NULL)) AS first_seq"),
-        F.expr("min_by(before, IF(suspect, seq, NULL)) AS before"),
-        F.expr("max(IF(suspect, NULL, seq)) AS last_by_others"),
-    )
-    return keys.filter("first_seq IS NOT NULL").selectExpr(
-        *ASSIGNMENT_KEY,
-        "first_seq",
-        "IF(before IS NULL, 'remove', 'restore') AS undo_action",
-        "before.*",
-        "nvl(last_by_others > first_seq, false) AS has_conflict",
-    )
+    return _undo_plan(Store(spark, source), login)
+
+
+def rollback_login_changes(
+    spark: SparkSession, source: str, target: str | None = None, login: str = SERVICE_LOGIN
+) -> DataFrame:
+    """Publish the latest assignments with the plan of ``undo_login_changes`` carried out, and return them.
+
+    Keys that others have changed since are left as they are and listed in ``rollback_conflicts``.
+    """
+    store = Store(spark, source)
+    plan = checkpoint(_undo_plan(store, login))
+    restored = f"IF(undo_action = 'restore', {image(EMPLOYMENT)}, NULL)"
+    undoing = plan.filter("NOT has_conflict").selectExpr(_AFTER_ALL_CHANGES, image(EMPLOYMENT), restored)
+    changes = store["employment_changes"].selectExpr("seq", "old_row", "new_row").union(undoing)
+    outputs = {
+        "employment": apply_changes(store["employment"], changes, EMPLOYMENT),
+        "rollback_conflicts": plan.filter("has_conflict"),
+    }
+    return store.publish(target, replace=outputs)["employment"]
 
 
 def tainted_transactions(spark: SparkSession, source: str, login: str = SERVICE_LOGIN) -> DataFrame:
@@ -51,3 +62,19 @@ def login_anomaly_scores(spark: SparkSession, source: str, zone: str = OFFICE_TI
     recent = store["employment_changes"].selectExpr("seq", "username", "action", "changed_on").distinct()
     past_days, recent_days = (behaviour.daily_activity(entries, zone) for entries in (store["audit_log"], recent))
     return behaviour.rank_by_score(behaviour.score_days(recent_days, past_days))
+
+
+def _undo_plan(store: Store, login: str) -> DataFrame:
+    changes = store["employment_changes"].withColumn("suspect", F.col("username") == login)
+    keys = key_events(changes, EMPLOYMENT, "suspect").groupBy(*ASSIGNMENT_KEY).agg(
+        F.expr("min(IF(suspect, seq, NULL)) AS first_seq"),
+        F.expr("min_by(before, IF(suspect, seq, NULL)) AS before"),
+        F.expr("max(IF(suspect, NULL, seq)) AS last_by_others"),
+    )
+    return keys.filter("first_seq IS NOT NULL").selectExpr(
+        *ASSIGNMENT_KEY,
+        "first_seq",
+        "IF(before IS NULL, 'remove', 'restore') AS undo_action",
+        "before.*",
+        "nvl(last_by_others > first_seq, false) AS has_conflict",
+    )

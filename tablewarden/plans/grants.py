@@ -24,8 +24,10 @@ def effective_privileges(spark: SparkSession, source: str) -> DataFrame:
     """The privileges that every login holds now. ``column_name`` is ``*`` for a whole object."""
     store = Store(spark, source)
     grants = standing_grants(store["grant_statements"]).withColumn("column_name", F.expr("nvl(column_name, '*')"))
-    # Partitioning the memberships by login lets the much larger joined result be deduplicated in place.
-    memberships = store["role_members"].distinct().repartition("login_name")
+    # Partitioned by login, the much larger joined result is deduplicated in place. The number of partitions is
+    # given, or they would be merged by the size of the memberships alone.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    memberships = store["role_members"].distinct().repartition(partitions, "login_name")
     return held_by_logins(memberships, grants).distinct()
 
 
@@ -59,3 +61,16 @@ def write_permission_check(spark: SparkSession, source: str, object_name: str =
     store = Store(spark, source)
     checked = with_permission(store["write_requests"], store["grant_statements"], store["role_members"], object_name)
     return each_once(checked.selectExpr("seq", "current_login", "action", "allowed"))
+
+
+def unused_write_privileges(spark: SparkSession, source: str) -> DataFrame:
+    """The write privileges on the heads' view that a login holds but none of its requests asked for.
+
+    These can be revoked without stopping any work that the login has tried to do.
+    """
+    held = effective_privileges(spark, source).filter(f"object_name = '{WRITABLE_VIEW}' AND privilege <> 'select'")
+    columns = "array_union(array('*'), IF(action = 'update', nvl(set_columns, array()), array()))"
+    used = Store(spark, source)["write_requests"].selectExpr(
+        "current_login AS login_name", "action AS privilege", f"explode({columns}) AS column_name"
+    )
+    return held.drop("object_name").join(used.distinct(), used.columns, "anti")

@@ -8,13 +8,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.functions.keys import distinct_sketch
 from tablewarden.functions.times import instant, local_date, week_start
 from tablewarden.operators import history
+from tablewarden.operators.constraints import row_violations
+from tablewarden.operators.people import person_facts
+from tablewarden.operators.rewind import undo_changes
 from tablewarden.personnel import ARCHIVE_INTERVAL_SECONDS, EMPLOYMENT
-from tablewarden.plans.staffing import SKETCH_BITS
+from tablewarden.session import checkpoint
 from tablewarden.sources.store import Store
 
 RESTORE_POINT = datetime(2025, 2, 15, 12, tzinfo=UTC)
+EARLIER_POINT = datetime(2024, 10, 1, tzinfo=UTC)
 MONTH_STARTS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (2, 3, 4))
 
 
@@ -26,6 +31,30 @@ def table_as_of(spark: SparkSession, source: str, target: str | None = None, at:
     return store.publish(target, replace={"employment": restored})["employment"]
 
 
+def table_before_snapshot(
+    spark: SparkSession, source: str, target: str | None = None, at: datetime = EARLIER_POINT
+) -> DataFrame:
+    """Restore the assignments to an instant before the snapshot, by undoing the audit entries after it."""
+    store = Store(spark, source)
+    later = store["audit_log"].filter(F.col("changed_on") > instant(at))
+    undoing = undo_changes(store["employment"], later, EMPLOYMENT)
+    restored = history.apply_changes(store["employment"], undoing, EMPLOYMENT)
+    return store.publish(target, replace={"employment": restored})["employment"]
+
+
+def restored_state_violations(spark: SparkSession, source: str) -> DataFrame:
+    """For each rule of the assignments, the workload cap included, how often the latest state breaks it.
+
+    A restore replays the change feed without checks, so this shows what it would let into the store.
+    """
+    store = Store(spark, source)
+    latest = checkpoint(history.apply_changes(store["employment"], store["employment_changes"], EMPLOYMENT))
+    people = person_facts({"employment": latest, "departments": store["departments"]})
+    over_cap = people.filter("total_share > share_limit").selectExpr("'share_limit'")
+    breaches = row_violations(latest, EMPLOYMENT, store).selectExpr("rule_name").union(over_cap)
+    return breaches.groupBy("rule_name").agg(F.expr("count(*) AS n_violations"))
+
+
 def assignment_versions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the version history of every assignment, with the changes that opened and closed each version."""
     store = Store(spark, source)
@@ -54,10 +83,11 @@ def staffing_over_time(spark: SparkSession, source: str, instants: Sequence[date
     store = Store(spark, source)
     numbers = range(len(instants))
     cutoffs = [F.col("changed_on") <= instant(at) for at in instants]
-    states = history.states_at(store["employment"], store["employment_changes"], EMPLOYMENT.without("descriptor"), cutoffs)
+    table = EMPLOYMENT.without("descriptor")
+    states = history.states_at(store["employment"], store["employment_changes"], table, cutoffs)
     holdings = ", ".join(f"state_{i}.dept_name" for i in numbers)
-    placed = states.selectExpr("*", f"explode(array_distinct(array({holdings}))) AS dept_name").filter("dept_name IS NOT NULL")
-    people = placed.groupBy("dept_name", "fio").agg(
+    placed = states.selectExpr("*", f"explode(array_distinct(array({holdings}))) AS dept_name")
+    people = placed.filter("dept_name IS NOT NULL").groupBy("dept_name", "fio").agg(
         *(F.expr(f"count_if(state_{i}.dept_name = dept_name) AS n_{i}") for i in numbers),
         *(F.expr(f"sum(IF(state_{i}.dept_name = dept_name, state_{i}.share, NULL)) AS share_{i}") for i in numbers),
     )
@@ -70,7 +100,8 @@ def staffing_over_time(spark: SparkSession, source: str, instants: Sequence[date
         )
         for i, at in enumerate(instants)
     ]
-    listed = people.groupBy("dept_name").agg(F.array(*figures).alias("figures")).selectExpr("dept_name", "inline(figures)")
+    by_holding = people.groupBy("dept_name").agg(F.array(*figures).alias("figures"))
+    listed = by_holding.selectExpr("dept_name", "inline(figures)")
     return listed.filter("n_assignments > 0").selectExpr("as_of", "* EXCEPT (as_of)")
 
 
@@ -94,9 +125,7 @@ def approx_people_changed(spark: SparkSession, source: str) -> DataFrame:
     touched = Store(spark, source)["employment_changes"].select(
         week_start("changed_on").alias("week_start"), F.expr("explode(array(old_row.fio, new_row.fio)) AS fio")
     )
-    weeks = touched.groupBy("week_start").agg(
-        F.expr(f"hll_sketch_agg(IF(fio IS NULL, NULL, xxhash64(fio)), {SKETCH_BITS}) AS sketch")
-    )
+    weeks = touched.groupBy("week_start").agg(distinct_sketch("fio").alias("sketch"))
     # The window runs over one sketch per calendar week, whatever the size of the feed.
     return weeks.selectExpr(
         "week_start",

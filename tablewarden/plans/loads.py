@@ -17,13 +17,13 @@ from tablewarden.functions.keys import key_text
 from tablewarden.model import Table
 from tablewarden.operators.conflicts import mark_conflicts, new_rows, upsert_changes
 from tablewarden.operators.constraints import convert, key_profile, with_fault
-from tablewarden.operators.joins import attach, flag_members, lookup, union_all
-from tablewarden.operators.people import person_facts, with_workload
+from tablewarden.operators.joins import attach, broadcast_if_small, flag_members, lookup, union_all
+from tablewarden.operators.people import concerning, person_facts, with_workload
 from tablewarden.operators.replay import Decision, State, replay
 from tablewarden.operators.uploads import as_quarantined, screen_uploads
 from tablewarden.personnel import ASSIGNMENT_KEY, AUTH_USER, DEPARTMENT_KEY, DEPARTMENTS, EMPLOYEES, EMPLOYMENT
-from tablewarden.session import checkpoint
-from tablewarden.sources.store import Store
+from tablewarden.session import checkpoint, checkpoint_and_count
+from tablewarden.sources.store import Store, Tables
 
 
 def load_typed_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -43,8 +43,9 @@ def insert_rows_strict(spark: SparkSession, source: str, target: str | None = No
     A row counts under its first fault only: invalid, duplicate, orphan. Refused batches are quarantined whole.
     """
     store = Store(spark, source)
-    rows = checkpoint(screen_uploads(store["employment_feed"], store))
-    faults = _strict_faults(rows, store["employment"])
+    near = _near_uploads(store)
+    rows = checkpoint(screen_uploads(store["employment_feed"], near))
+    faults = _strict_faults(rows, near["employment"])
     batches = faults.groupBy("batch_id").agg(
         F.expr("count(*) AS n_rows"),
         *(F.expr(f"count_if(kind = '{kind}') AS n_{kind}") for kind in ("invalid", "duplicate", "orphan")),
@@ -59,9 +60,10 @@ def insert_rows_strict(spark: SparkSession, source: str, target: str | None = No
 def insert_ignore_key(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the valid uploads whose primary key is new. Returns assignments with their ``source_seq``."""
     store = Store(spark, source)
-    rows = checkpoint(screen_uploads(store["employment_feed"], store))
+    near = _near_uploads(store)
+    rows = checkpoint(screen_uploads(store["employment_feed"], near))
     valid = rows.filter("fault IS NULL").selectExpr("seq", *EMPLOYMENT.columns)
-    added = checkpoint(new_rows(valid, store["employment"], ASSIGNMENT_KEY))
+    added = checkpoint(new_rows(valid, near["employment"], ASSIGNMENT_KEY))
     return _append(store, target, EMPLOYMENT, added, as_quarantined(rows))
 
 
@@ -96,13 +98,16 @@ def feed_upsert(spark: SparkSession, source: str, target: str | None = None) ->
     Returns the next table with each row's ``outcome``. The old and new images go to ``merged_changes``.
     """
     store = Store(spark, source)
-    rows = checkpoint(screen_uploads(store["employment_feed"], store))
-    changes = checkpoint(upsert_changes(rows.filter("fault IS NULL"), store["employment"], EMPLOYMENT))
+    near = _near_uploads(store)
+    rows = checkpoint(screen_uploads(store["employment_feed"], near))
+    valid = rows.filter("fault IS NULL")
+    changes, n_changes = checkpoint_and_count(upsert_changes(valid, near["employment"], EMPLOYMENT))
     merged = changes.selectExpr(
         "new_row.*",
         "CASE WHEN old_row IS NULL THEN 'inserted' WHEN old_row = new_row THEN 'same' ELSE 'updated' END AS outcome",
     )
-    untouched = store["employment"].join(merged, list(ASSIGNMENT_KEY), "anti").selectExpr("*", "'untouched' AS outcome")
+    keys = broadcast_if_small(merged.selectExpr(*ASSIGNMENT_KEY), n_changes)
+    untouched = lookup(store["employment"], keys, ASSIGNMENT_KEY, "anti").selectExpr("*", "'untouched' AS outcome")
     outputs = {
         "employment": merged.unionByName(untouched),
         "merged_changes": changes,
@@ -117,8 +122,9 @@ def capped_feed_load(spark: SparkSession, source: str, target: str | None = None
     Only inserted rows add to a person's total, so a small share may still fit after a larger one failed.
     """
     store = Store(spark, source)
-    rows = with_workload(screen_uploads(store["employment_feed"], store), person_facts(store))
-    rows = attach(rows, store["employment"], {column: column for column in ASSIGNMENT_KEY}, "share AS held")
+    near = _near_uploads(store)
+    rows = with_workload(screen_uploads(store["employment_feed"], near), person_facts(near))
+    rows = attach(rows, near["employment"], {column: column for column in ASSIGNMENT_KEY}, "share AS held")
     steps = rows.selectExpr(
         "* EXCEPT (stored_share, share_limit, held)",
         f"IF(fault IS NULL, array({key_text('fio')}, {key_text(*ASSIGNMENT_KEY)}), NULL) AS cells",
@@ -168,6 +174,10 @@ def holdings_expansion_load(spark: SparkSession, source: str, target: str | None
     return union_all(verdicts)
 
 
+def _near_uploads(store: Store) -> Tables:
+    return concerning(store, store["employment_feed"], "fio")
+
+
 def _strict_faults(rows: DataFrame, employment: DataFrame) -> DataFrame:
     """Add ``kind``, the first of a screened row's faults if each batch is inserted alone and strictly."""
     in_batch = ["batch_id", *ASSIGNMENT_KEY]

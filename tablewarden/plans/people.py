@@ -19,7 +19,8 @@ from tablewarden.operators.history import apply_changes
 from tablewarden.operators.joins import attach, flag_members, lookup
 from tablewarden.operators.people import person_facts
 from tablewarden.operators.replay import Decision, State, replay
-from tablewarden.personnel import AUTH_USER, EMPLOYEES, EMPLOYMENT, OWNER
+from tablewarden.operators.transactions import Transaction
+from tablewarden.personnel import AUTH_USER, DEPARTMENT_KEY, EMPLOYEES, EMPLOYMENT, OWNER
 from tablewarden.session import checkpoint
 from tablewarden.sources.store import Store
 
@@ -93,6 +94,26 @@ def offboarding_batch(spark: SparkSession, source: str, target: str | None = Non
     return outcomes
 
 
+def close_empty_departments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """In one transaction, delete the departments without staff and then the heads whom that leaves idle.
+
+    Returns the closed departments; ``head_removed`` tells whether the head went too, with their login.
+    """
+    store = Store(spark, source)
+    key = list(DEPARTMENT_KEY)
+    staffed = store["employment"].selectExpr(*key).distinct()
+    closed = checkpoint(store["departments"].join(staffed, key, "anti").selectExpr(*key, "head_fio"))
+    losses = closed.groupBy(F.expr("head_fio AS fio")).agg(F.expr("count(*) AS n_headed"))
+    idle = person_facts(store).filter("n_assignments = 0").join(losses, ["fio", "n_headed"], "semi")
+    idle = checkpoint(idle.selectExpr("fio"))
+
+    transaction = Transaction(store)
+    transaction.delete_keys("departments", closed.selectExpr(*key))
+    transaction.delete_keys("employees", idle)
+    transaction.commit(target)
+    return flag_members(closed, idle.toDF("head_fio"), "head_removed")
+
+
 def person_requests_replay(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply hires, renames and deletions in order, each seeing the earlier ones, and give each its verdict.
 

@@ -23,10 +23,8 @@ def check_not_null(
 ) -> DataFrame:
     """Every missing value in the feeds, by table, ``seq`` and column."""
     store = Store(spark, source)
-    return union_all(
-        constraints.null_values(store[feed], store[feed].columns).selectExpr(f"'{feed}' AS table_name", "seq", "column_name")
-        for feed in feeds
-    )
+    found = {feed: constraints.null_values(store[feed], store[feed].columns) for feed in feeds}
+    return union_all(rows.selectExpr(f"'{feed}' AS table_name", "seq", "column_name") for feed, rows in found.items())
 
 
 def check_predicate(spark: SparkSession, source: str) -> DataFrame:
@@ -42,9 +40,8 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
     for name, key in DEPARTMENTS.unique.items():
         [text] = set(key) - {"dept_no"}
         repeated = constraints.duplicate_keys(pooled, key, "count_if(seq IS NULL) AS n_stored", "min(seq) AS first_seq")
-        found.append(
-            repeated.selectExpr(f"'{name}' AS key_name", f"{text} AS key_text", "dept_no", "n_rows", "n_stored", "first_seq")
-        )
+        identity = (f"'{name}' AS key_name", f"{text} AS key_text", "dept_no")
+        found.append(repeated.selectExpr(*identity, "n_rows", "n_stored", "first_seq"))
     return union_all(found)
 
 
@@ -76,9 +73,10 @@ def check_key_migration(
     """Whether departments, as stored and with the feed, fit the old primary key and the proposed one."""
     pooled = _departments_with_feed(spark, source)
     row_sets = {"stored": "seq IS NULL", "with_feed": "true"}
+    old, new = (constraints.key_profile(pooled, key, row_sets) for key in (old_key, new_key))
     return union_all(
-        constraints.key_profile(pooled, key, row_sets).selectExpr("row_set", f"'{name}' AS key_name", "* EXCEPT (row_set)")
-        for name, key in {"old": old_key, "new": new_key}.items()
+        profile.selectExpr("row_set", f"'{name}' AS key_name", "* EXCEPT (row_set)")
+        for name, profile in (("old", old), ("new", new))
     )
 
 

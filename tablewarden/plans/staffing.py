@@ -7,20 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.functions.keys import distinct_sketch
 from tablewarden.operators.joins import lookup, union_all
 from tablewarden.operators.people import person_facts
 from tablewarden.operators.regression import least_squares
 from tablewarden.personnel import DEPARTMENT_KEY
 from tablewarden.sources.store import Store
 
-# 2^14 registers put the standard error of a distinct count below 1%. Small groups stay sparse and near exact.
-SKETCH_BITS = 14
-
 
 def person_workload(spark: SparkSession, source: str) -> DataFrame:
     """Every person's total workload, whether they head a department, and the room left under their cap."""
     people = person_facts(Store(spark, source), directory=True).filter("is_listed")
-    return people.selectExpr("fio", "total_share", "n_headed > 0 AS is_head", "share_limit - total_share AS spare_share")
+    return people.selectExpr(
+        "fio", "total_share", "n_headed > 0 AS is_head", "share_limit - total_share AS spare_share"
+    )
 
 
 def share_limit_report(spark: SparkSession, source: str) -> DataFrame:
@@ -48,7 +48,7 @@ def staffing_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Each department's declared post counts against the assignments that it really has."""
     store = Store(spark, source)
     # A department's own row travels as one more row of its head, so no join is keyed on a huge department.
-    declared = store["departments"].selectExpr(*DEPARTMENT_KEY, "head_fio AS fio", "positions_total", "positions_occupied")
+    declared = store["departments"].withColumnRenamed("head_fio", "fio")
     people = union_all([store["employment"], declared]).groupBy(*DEPARTMENT_KEY, "fio").agg(
         F.expr("sum(share) AS share"),
         F.expr("max(positions_total) AS planned"),
@@ -75,7 +75,7 @@ def approx_headcount(spark: SparkSession, source: str) -> DataFrame:
     """Each holding's assignments and an estimate of its different people. Only sketches are shuffled."""
     return Store(spark, source)["employment"].groupBy("dept_name").agg(
         F.expr("count(*) AS n_assignments"),
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(fio), {SKETCH_BITS})) AS n_people"),
+        F.hll_sketch_estimate(distinct_sketch("fio")).alias("n_people"),
     )
 
 

@@ -10,13 +10,13 @@ from tablewarden.operators import writable_view as view
 from tablewarden.operators.audit import log_rows
 from tablewarden.operators.changes import as_deletes, each_once
 from tablewarden.operators.history import apply_changes
-from tablewarden.operators.joins import first_per_key, flag_members, lookup
+from tablewarden.operators.joins import broadcast_if_small, first_per_key, flag_members, lookup
 from tablewarden.operators.ordered import scan_in_order
-from tablewarden.operators.people import person_facts, with_workload
+from tablewarden.operators.people import concerning, person_facts, with_workload
 from tablewarden.operators.privileges import with_permission
 from tablewarden.personnel import ASSIGNMENT_KEY, EMPLOYMENT, HEAD_EDITABLE_COLUMNS, HEAD_ROLE, WRITABLE_VIEW
-from tablewarden.session import checkpoint
-from tablewarden.sources.store import Store
+from tablewarden.session import checkpoint, checkpoint_and_count
+from tablewarden.sources.store import Store, Tables
 
 _KEY_IN_STATEMENT = ("statement_id", *ASSIGNMENT_KEY)
 
@@ -27,7 +27,7 @@ def view_update(spark: SparkSession, source: str) -> DataFrame:
     ``n_reached`` counts its requests that find a row, ``n_foreign`` those that write to a department of
     someone else, and ``n_broken`` the others that write a null or end on a key that is taken.
     """
-    store = Store(spark, source)
+    store = _near_requests(Store(spark, source))
     reached = first_per_key(view.reaching(_requests(store, "update"), store), ["statement_id", "old_key"])
     results = view.with_head(reached, store, "new_row").selectExpr(
         "statement_id",
@@ -60,14 +60,15 @@ def view_insert(spark: SparkSession, source: str) -> DataFrame:
 
     Every row before the first fault goes in, so running totals over all earlier rows find that fault.
     """
-    store = Store(spark, source)
+    store = _near_requests(Store(spark, source))
     inserts = each_once(_requests(store, "insert").selectExpr("seq", "statement_id", "session_login", "new_row"))
     rows = inserts.selectExpr("*", "new_row.*")
     firsts = rows.groupBy(*_KEY_IN_STATEMENT).agg(F.expr("min(seq) AS first_seq"))
     rows = scan_in_order(rows, ["statement_id", "fio"], "seq", totals={"added": "nvl(share, 0.00)"})
     rows = view.with_head(view.with_person(rows, store, "session"), store, "new_row")
     rows = with_workload(rows, person_facts(store, directory=True))
-    rows = flag_members(lookup(rows, firsts, _KEY_IN_STATEMENT), store["employment"].selectExpr(*ASSIGNMENT_KEY), "is_stored")
+    rows = lookup(rows, firsts, _KEY_IN_STATEMENT)
+    rows = flag_members(rows, store["employment"].selectExpr(*ASSIGNMENT_KEY), "is_stored")
     fault = f"""CASE
         WHEN (session_person = new_row_head) IS NOT TRUE THEN 'foreign_department'
         WHEN stored_share + added > share_limit THEN 'over_cap'
@@ -87,7 +88,7 @@ def view_delete(spark: SparkSession, source: str, target: str | None = None) ->
     """
     store = Store(spark, source)
     key = list(ASSIGNMENT_KEY)
-    reached = view.reaching(_requests(store, "delete"), store).selectExpr(
+    reached = view.reaching(_requests(store, "delete"), _near_requests(store)).selectExpr(
         "seq",
         "statement_id",
         "session_login AS username",
@@ -97,7 +98,8 @@ def view_delete(spark: SparkSession, source: str, target: str | None = None) ->
     )
     reached = checkpoint(reached)
     refused = reached.filter("is_foreign").groupBy("statement_id").agg(F.expr("min(seq) AS failed_seq"))
-    removals = checkpoint(first_per_key(lookup(reached, refused, ["statement_id"], "anti"), key))
+    accepted = lookup(reached, refused, ["statement_id"], "anti")
+    removals = broadcast_if_small(*checkpoint_and_count(first_per_key(accepted, key)))
     changes = as_deletes(store["employment"].join(removals, key), EMPLOYMENT, "seq", "username", "changed_on")
     outputs = {
         "employment": store["employment"].join(removals, key, "anti").selectExpr(*EMPLOYMENT.columns),
@@ -111,7 +113,7 @@ def share_limit_guard(spark: SparkSession, source: str) -> DataFrame:
 
     Raising one share before lowering another can fail although the end state is valid.
     """
-    store = Store(spark, source)
+    store = _near_requests(Store(spark, source))
     columns = ("seq", "statement_id", "new_row.fio AS new_fio", "nvl(new_row.share, 0.00) AS new_share")
     named = store["write_requests"].filter("new_row.fio IS NOT NULL")
     updates = named.filter("action = 'update' AND arrays_overlap(set_columns, array('fio', 'share'))")
@@ -127,7 +129,8 @@ def share_limit_guard(spark: SparkSession, source: str) -> DataFrame:
                   struct(old_key.fio AS fio, -old_share AS delta, false AS tested))))""",
     )
     additions = named.filter("action = 'insert'").selectExpr(*columns, "true").distinct()
-    running = scan_in_order(checkpoint(moves.union(additions)), ["statement_id", "fio"], "seq", totals={"moved": "delta"})
+    deltas = checkpoint(moves.union(additions))
+    running = scan_in_order(deltas, ["statement_id", "fio"], "seq", totals={"moved": "delta"})
     totals = with_workload(running.filter("tested"), person_facts(store)).selectExpr(
         "seq", "statement_id", "fio", "CAST(stored_share + moved AS DECIMAL(16,2)) AS total_share", "share_limit"
     )
@@ -145,7 +148,7 @@ def view_write_replay(spark: SparkSession, source: str, target: str | None = Non
     heads = store["role_members"].filter(f"role_name = '{HEAD_ROLE}'").selectExpr("login_name AS current_login")
     requests = flag_members(_undecided(store, "request_verdicts", "seq"), heads.distinct(), "allowed")
     requests = requests.selectExpr("*", *(f"true AS sets_{column}" for column in HEAD_EDITABLE_COLUMNS))
-    judged = view.replay_requests(view.screen(requests, store), store)
+    judged = view.replay_requests(view.screen(requests, store), _near_requests(store))
 
     changes = view.applied_changes(judged)
     logs = {
@@ -169,7 +172,7 @@ def atomic_statement_replay(spark: SparkSession, source: str, target: str | None
     requests = _undecided(store, "statement_outcomes", "statement_id")
     requests = with_permission(requests, store["grant_statements"], store["role_members"], WRITABLE_VIEW)
     assigned = (f"nvl(array_contains(set_columns, '{c}'), false) AS sets_{c}" for c in HEAD_EDITABLE_COLUMNS)
-    judged = view.replay_statements(view.screen(requests.selectExpr("*", *assigned), store), store)
+    judged = view.replay_statements(view.screen(requests.selectExpr("*", *assigned), store), _near_requests(store))
 
     failed_at = f"IF(verdict IN {view.HARMLESS}, NULL, seq)"
     outcomes = judged.groupBy("statement_id").agg(
@@ -190,7 +193,11 @@ def atomic_statement_replay(spark: SparkSession, source: str, target: str | None
     return store.publish(target, replace={"employment": employment}, append=logs)["statement_outcomes"]
 
 
-def _requests(store: Store, action: str) -> DataFrame:
+def _near_requests(store: Store) -> Tables:
+    return concerning(store, store["write_requests"], "old_key.fio", "new_row.fio")
+
+
+def _requests(store: Tables, action: str) -> DataFrame:
     return store["write_requests"].filter(f"action = '{action}'")
 
 

@@ -76,6 +76,15 @@ class Store(Tables):
         """The locations that make up a table, oldest first."""
         return [part if ":" in part else f"{self.path}/{part}" for part in self._entry(name)["parts"]]
 
+    def superseded_parts(self) -> list[str]:
+        """The folders of this store that its release does not use, for a retention job to expire.
+
+        Earlier releases, stores published from them and jobs that are still writing may need them.
+        """
+        runs = self._folder.names("data") if self._folder.exists("data") else []
+        written = {f"{self.path}/data/{run}/{name}" for run in runs for name in self._folder.names(f"data/{run}")}
+        return sorted(written.difference(*map(self.parts, self)))
+
     def at(self, path: str | None) -> Store:
         """The store at ``path`` under the same declarations; a new, empty one if there is no path."""
         return Store(self.spark, path or new_folder(self.spark), tuple(self.declared.values()))

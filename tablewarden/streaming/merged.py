@@ -1,10 +1,9 @@
-"""A written table that a stream merges into without rewriting it for every batch."""
+"""Written tables that a stream merges into without rewriting them for every batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -16,29 +15,36 @@ from tablewarden.sources.store import Store
 class MergedTable:
     """A table whose rows for one key are settled by ``reduce``, in whatever order and groups it sees them.
 
-    Each batch adds a part and takes in the newest earlier ones the way a binary counter carries: every second
-    batch one, every fourth two, and so on. After n batches there are at most log2(n) + 1 parts, and no row has
-    been written more often than that.
+    Without ``reduce`` all rows are kept. Each batch adds a part and takes in the newest earlier ones the way a
+    binary counter carries: every second batch one, every fourth two, and so on. After n batches there are at
+    most log2(n) + 1 parts, and no row has been written more often than that.
     """
 
     name: str
     ddl: str
-    reduce: Callable[[DataFrame], DataFrame]
-
-    def merge(self, batch: DataFrame, store: Store) -> dict[str, Any]:
-        """The arguments with which ``Store.publish`` merges ``batch`` into this table."""
-        number = store.notes.get(f"{self.name}_merges", 0) + 1
-        kept = number.bit_count() - 1
-        if number % 2 == 0:
-            batch = batch.unionByName(store.as_written(self.name, first_part=kept))
-        return {
-            "append": {self.name: self.reduce(batch)},
-            "keep_parts": {self.name: kept},
-            "notes": {f"{self.name}_merges": number},
-        }
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self, store: Store) -> DataFrame:
         if self.name not in store:
             return summary_frame(store.spark, [], self.ddl)
         rows = store[self.name]
         return rows if len(store.parts(self.name)) == 1 else self.reduce(rows)
+
+
+Outputs = Mapping[MergedTable | str, DataFrame]
+
+
+def publish_outputs(store: Store, outputs: Outputs, notes: Mapping[str, int]) -> Store:
+    """Publish one batch in ``store``: merge into each ``MergedTable`` and replace each table given by name."""
+    replace, append, keep_parts, notes = {}, {}, {}, dict(notes)
+    for table, rows in outputs.items():
+        if isinstance(table, str):
+            replace[table] = rows
+            continue
+        counter = f"merges into {table.name}"
+        notes[counter] = number = store.notes.get(counter, 0) + 1
+        keep_parts[table.name] = kept = number.bit_count() - 1
+        if number % 2 == 0:
+            rows = rows.unionByName(store.as_written(table.name, first_part=kept))
+        append[table.name] = table.reduce(rows)
+    return store.publish(store.path, replace=replace, append=append, keep_parts=keep_parts, notes=notes)

@@ -13,7 +13,7 @@ from tablewarden.operators.people import person_facts, with_workload
 from tablewarden.operators.reports import position_totals
 from tablewarden.session import checkpoint_and_count, summary_frame
 from tablewarden.sources.store import Store
-from tablewarden.streaming.merged import MergedTable
+from tablewarden.streaming.merged import MergedTable, Outputs
 from tablewarden.streaming.runner import DRAIN, StreamOptions, publish_batches, read_stream
 
 _ALERT = "fio string, total_share decimal(16,2), share_limit decimal(8,2), was_over boolean"
@@ -38,11 +38,11 @@ def stream_position_totals(
     if "position_totals" not in output:
         output = output.publish(output.path, replace={"position_totals": position_totals(store["employment"])})
 
-    def add(batch: DataFrame, current: Store) -> dict:
+    def add(batch: DataFrame, current: Store) -> Outputs:
         totals = current["position_totals"].union(batch).groupBy("position").agg(
             F.expr("sum(n) AS n"), F.expr("CAST(sum(total_share) AS DECIMAL(16,2)) AS total_share")
         )
-        return {"replace": {"position_totals": totals.filter("n <> 0 OR total_share <> 0")}}
+        return {"position_totals": totals.filter("n <> 0 OR total_share <> 0")}
 
     movements = _movements(store, "position", options)
     return publish_batches(movements, output, "position_totals", options, add)["position_totals"]
@@ -65,7 +65,7 @@ def stream_share_limit_alerts(
         }
         output = output.publish(output.path, replace=start)
 
-    def judge(batch: DataFrame, current: Store) -> dict:
+    def judge(batch: DataFrame, current: Store) -> Outputs:
         batch, n_people = checkpoint_and_count(batch)
         named = broadcast_if_small(batch.selectExpr("fio"), n_people)
         judged = with_workload(batch, current["stored_workloads"].join(named, "fio", "semi")).selectExpr(
@@ -76,7 +76,7 @@ def stream_share_limit_alerts(
         )
         others = current["share_limit_alerts"].join(named, "fio", "anti")
         alerts = others.union(judged.filter("total_share > share_limit"))
-        return {"replace": {"share_limit_alerts": alerts.hint("rebalance")}}
+        return {"share_limit_alerts": alerts.hint("rebalance")}
 
     moved = _movements(store, "fio", options).groupBy("fio").agg(F.expr("sum(share) AS moved"))
     return publish_batches(moved, output, "share_limit_alerts", options, judge)["share_limit_alerts"]
@@ -99,12 +99,14 @@ def stream_change_bursts(
     bursts = windows.filter(F.col("n_changes") >= min_changes).selectExpr(
         "username", "window.start AS window_start", "n_changes", "n_deletes"
     )
-    return BURSTS.read(publish_batches(bursts, store.at(target), "change_bursts", options, BURSTS.merge))
+    output = publish_batches(bursts, store.at(target), "bursts", options, lambda batch, _current: {BURSTS: batch})
+    return BURSTS.read(output)
 
 
 def _movements(store: Store, field: str, options: StreamOptions) -> DataFrame:
     """``(field, n, share)`` for each image that has the field: positive if it is new, negative if old."""
     images = (f"struct({i}.{field}, nvl({i}.share, 0.00) AS share) AS {i}" for i in ("old_row", "new_row"))
     changes = each_once(read_stream(store, "employment_changes", options).selectExpr("seq", *images))
-    signed = f"stack(2, new_row.{field}, 1L, new_row.share, old_row.{field}, -1L, -old_row.share) AS ({field}, n, share)"
+    signed = f"""stack(2, new_row.{field}, 1L, new_row.share,
+                          old_row.{field}, -1L, -old_row.share) AS ({field}, n, share)"""
     return changes.selectExpr(signed).filter(f"{field} IS NOT NULL")

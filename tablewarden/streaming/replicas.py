@@ -10,14 +10,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewarden.operators.constraints import convert
 from tablewarden.operators.history import key_events, overlay
 from tablewarden.operators.joins import among, first_per_key, last_per_key, lookup
-from tablewarden.operators.constraints import convert
 from tablewarden.operators.uploads import as_quarantined, screen_uploads
-from tablewarden.personnel import ASSIGNMENT_KEY, DEPARTMENTS, EMPLOYEES, EMPLOYMENT
+from tablewarden.personnel import ASSIGNMENT_KEY, DEPARTMENTS, EMPLOYEES, EMPLOYMENT, EMPLOYMENT_FEED
 from tablewarden.session import checkpoint, checkpoint_and_count
 from tablewarden.sources.store import Store
-from tablewarden.streaming.merged import MergedTable
+from tablewarden.streaming.merged import MergedTable, Outputs
 from tablewarden.streaming.runner import DRAIN, StreamOptions, publish_batches, read_stream
 
 # The latest state of every changed key. A removed key stays, without values, so a late change cannot revive it.
@@ -34,6 +34,8 @@ INGESTED = MergedTable(
     partial(first_per_key, key=ASSIGNMENT_KEY, order="source_seq"),
 )
 
+QUARANTINE = MergedTable("ingest_quarantine", f"{EMPLOYMENT_FEED.ddl}, reason string")
+
 
 def stream_employment_replica(
     spark: SparkSession, source: str, target: str | None = None, options: StreamOptions = DRAIN
@@ -48,7 +50,7 @@ def stream_employment_replica(
     if "replica_snapshot" not in replica:
         replica = replica.publish(replica.path, replace={"replica_snapshot": store["employment"]})
     events = key_events(read_stream(store, "employment_changes", options), EMPLOYMENT).drop("before")
-    publish_batches(events, replica, "replica", options, CHANGED_KEYS.merge)
+    publish_batches(events, replica, "replica", options, lambda batch, _current: {CHANGED_KEYS: batch})
     return read_replica(spark, replica.path)
 
 
@@ -67,7 +69,7 @@ def stream_feed_ingest(
     """
     store = Store(spark, source)
 
-    def ingest(batch: DataFrame, current: Store) -> dict:
+    def ingest(batch: DataFrame, _current: Store) -> Outputs:
         batch, n_rows = checkpoint_and_count(batch)
         typed = convert(batch, EMPLOYMENT)
         # The stored tables are cut down to the keys that the batch names, so a small batch shuffles none of them.
@@ -77,9 +79,7 @@ def stream_feed_ingest(
         }
         rows = checkpoint(screen_uploads(batch, stored))
         new = lookup(rows.filter("fault IS NULL"), stored["employment"], ASSIGNMENT_KEY, "anti")
-        release = INGESTED.merge(new.selectExpr(*EMPLOYMENT.columns, "seq AS source_seq"), current)
-        release["append"]["employment_quarantine"] = as_quarantined(rows)
-        return release
+        return {INGESTED: new.selectExpr(*EMPLOYMENT.columns, "seq AS source_seq"), QUARANTINE: as_quarantined(rows)}
 
     uploads = read_stream(store, "employment_feed", options)
     return INGESTED.read(publish_batches(uploads, store.at(target), "ingest", options, ingest))

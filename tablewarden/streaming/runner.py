@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +14,7 @@ from tablewarden.personnel import ARCHIVE_INTERVAL_SECONDS
 from tablewarden.session import summary_frame
 from tablewarden.sources.folders import Folder
 from tablewarden.sources.store import Store
+from tablewarden.streaming.merged import Outputs, publish_outputs
 
 # A repeat may come at any time, so no watermark can expire what is known of a change. That state is one number
 # per change; RocksDB keeps it off the heap, and only what a batch adds is uploaded to the checkpoint.
@@ -54,14 +54,13 @@ def read_stream(store: Store, table: str, options: StreamOptions) -> DataFrame:
     return reader.parquet(location)
 
 
-def append_to_folder(rows: DataFrame, output: Store, name: str, options: StreamOptions, *partition_by: str) -> DataFrame:
+def append_to_folder(rows: DataFrame, output: Store, name: str, options: StreamOptions) -> DataFrame:
     """Run ``rows`` into ``<output>/<name>`` and read that back.
 
     Spark's file sink only ever adds files, and readers see a batch's files once it has committed.
     """
     path = f"{output.path}/{name}"
-    writer = rows.writeStream.format("parquet").option("path", path)
-    _run(writer.partitionBy(*partition_by) if partition_by else writer, output, name, options)
+    _run(rows.writeStream.format("parquet").option("path", path), output, name, options)
     return output.spark.read.schema(rows.schema).parquet(path)
 
 
@@ -70,12 +69,12 @@ def publish_batches(
     output: Store,
     name: str,
     options: StreamOptions,
-    merge: Callable[[DataFrame, Store], dict[str, Any]],
+    process: Callable[[DataFrame, Store], Outputs],
 ) -> Store:
     """Run ``rows`` into ``output``, one release per batch, and return the last.
 
-    ``merge(batch, current)`` gives the arguments of ``Store.publish``. A release notes its batch, so one that
-    Spark runs again after a stop is not merged twice.
+    ``process(batch, current)`` gives the rows to merge into each ``MergedTable`` and those that replace each
+    table given by name. A release notes its batch, so one that Spark runs again after a stop counts only once.
     """
     spark = output.spark
 
@@ -88,8 +87,7 @@ def publish_batches(
         # A stateful stream's session has adaptive execution off. Behind an empty frame of the job's session,
         # the batch is planned there instead, and skewed joins are split as usual.
         adaptive = summary_frame(spark, [], batch.schema.toNullable().toDDL()).union(batch)
-        release = merge(adaptive, current)
-        current.publish(current.path, notes={**release.pop("notes", {}), name: batch_id}, **release)
+        publish_outputs(current, process(adaptive, current), {name: batch_id})
 
     _run(rows.writeStream.outputMode("update").foreachBatch(publish), output, name, options)
     return output.at(output.path)

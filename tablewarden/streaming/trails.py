@@ -1,6 +1,6 @@
 """Append-only records of the change feed: the archive, the audit trail and each head's own feed.
 
-Each change is written once, however late or often it arrives, and nothing that is written is rewritten.
+Each change is recorded once, however late or often it arrives, and no written file is ever replaced.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from tablewarden.operators.changes import each_once, flat_images
 from tablewarden.operators.joins import attach
 from tablewarden.operators.policies import headed_departments
 from tablewarden.personnel import DEPARTMENT_KEY, EMPLOYMENT
-from tablewarden.session import checkpoint, summary_frame
+from tablewarden.session import checkpoint
 from tablewarden.sources.store import Store
+from tablewarden.streaming.merged import MergedTable, Outputs
 from tablewarden.streaming.runner import DRAIN, StreamOptions, append_to_folder, publish_batches, read_stream
 
+HEAD_FEED = MergedTable("head_feed", f"login_name string, seq bigint, seen_as string, {EMPLOYMENT.ddl}")
+
 
 def archive_changes_stream(
     spark: SparkSession, source: str, target: str | None = None, options: StreamOptions = DRAIN
@@ -49,14 +52,11 @@ def stream_head_change_feed(
     """
     store = Store(spark, source)
 
-    def deliver(batch: DataFrame, _current: Store) -> dict:
-        return {"append": {"head_feed": deliveries(checkpoint(batch), headed_departments(store.at(source)))}}
+    def deliver(batch: DataFrame, _current: Store) -> Outputs:
+        return {HEAD_FEED: deliveries(checkpoint(batch), headed_departments(store.at(source)))}
 
     changes = each_once(read_stream(store, "employment_changes", options).selectExpr("seq", "old_row", "new_row"))
-    output = publish_batches(changes, store.at(target), "head_feed", options, deliver)
-    if "head_feed" not in output:
-        return summary_frame(spark, [], f"login_name string, seq bigint, seen_as string, {EMPLOYMENT.ddl}")
-    return output["head_feed"]
+    return HEAD_FEED.read(publish_batches(changes, store.at(target), "head_feed", options, deliver))
 
 
 def deliveries(changes: DataFrame, scopes: DataFrame) -> DataFrame:

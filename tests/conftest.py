@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import os
-from contextlib import nullcontext
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tablewarden import build_session
-from tests.support import DECLARED, as_if_large, write_store
+from tablewarden.session import MAX_GROUP_ROWS, concurrently
+from tests import seeds
+from tests.support import DECLARED, write_store
 from tests.tangled import Tangled
 
 
@@ -43,12 +46,42 @@ def empty(spark, tmp_path_factory) -> str:
     return write_store(tmp_path_factory.mktemp("empty"), dict.fromkeys(DECLARED, ()))
 
 
-@pytest.fixture(params=["sample", "tangled", "tangled_as_if_large", "empty"])
-def source(request, spark):
-    """Each kind of store in turn. The tangled one is also run the way a store too large for one task would be."""
-    name, _, large = request.param.partition("_")
-    with as_if_large(spark) if large else nullcontext():
-        yield request.getfixturevalue(name)
+@pytest.fixture(scope="session")
+def office(spark, tmp_path_factory) -> str:
+    return write_store(tmp_path_factory.mktemp("office"), seeds.OFFICE)
+
+
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session in which small inputs take the paths of large ones: no automatic broadcasts, split groups."""
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, "40")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def large(spark) -> SparkSession:
+    return as_if_large(spark)
+
+
+@pytest.fixture
+def on_every_store(spark, sample, tangled, empty, tmp_path):
+    """Runs ``check(session, source, target)`` on each kind of store, side by side to save time."""
+    cases = {
+        "sample": (spark.newSession(), sample),
+        "tangled": (spark.newSession(), tangled),
+        "tangled_as_if_large": (as_if_large(spark), tangled),
+        "empty": (spark.newSession(), empty),
+    }
+
+    def run_case(check, name: str) -> None:
+        try:
+            check(*cases[name], str(tmp_path / name))
+        except Exception as failure:
+            failure.add_note(f"on the {name} store")
+            raise
+
+    return lambda check: concurrently(spark, [partial(run_case, check, name) for name in cases])
 
 
 @pytest.fixture

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewarden.personnel import TABLES
-from tablewarden.session import MAX_GROUP_ROWS
 
 DECLARED = {table.name: table for table in TABLES}
 
@@ -57,20 +55,3 @@ def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
                 database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(sql)
         return result.columns, result.fetchall()
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
-def as_if_large(spark: SparkSession, group_rows: int = 40):
-    """Make small inputs take the paths of large ones: no automatic broadcasts, and groups that must be split."""
-    return settings(spark, {MAX_GROUP_ROWS: group_rows, "spark.sql.autoBroadcastJoinThreshold": -1})

@@ -13,7 +13,8 @@ from decimal import Decimal
 
 from tablewarden.personnel import EMPLOYMENT
 
-NAMES = ["Chief", "Hot", "hot", "Hot ", "Zoé", "Zoé", "O'Neil, 3,Jr", "Жанна", "", *(f"P{i}" for i in range(31))]
+NAMES = ["Chief", "Hot", "hot", "Hot ", "Zo\u00e9", "Zoe\u0301", "O'Neil, 3,Jr", "Жанна", ""]
+NAMES += [f"P{i}" for i in range(31)]
 SPARE_NAMES = ["Temp", "Temple", "Temp_7", "Temp\n", "temp_1", "Emp_3", *(f"Spare{i}" for i in range(14))]
 HOLDINGS = ["Quorvel Works", "quorvel works", "Верфь", *(f"H{i}" for i in range(3))]
 POSITIONS = ["Technician", "Technician", "Dispatcher", "Storekeeper", "Inspector", "technician", "Cook (night), 2"]
@@ -150,7 +151,8 @@ class Tangled:
 
     def department_feed(self) -> list[tuple]:
         holdings = HOLDINGS + [f"New{i}" for i in range(22)]
-        rows = [(self.pick(holdings), self.pick((1, 1, 2, 4)), self.pick(NAMES + ["New1"]), *self.figures()) for _ in range(200)]
+        heads = [*NAMES, "New1"]
+        rows = [(self.pick(holdings), self.pick((1, 1, 2, 4)), self.pick(heads), *self.figures()) for _ in range(200)]
         return [(seq, *(self.or_null(value, 0.02) for value in row)) for seq, row in zip(self.seqs(200), rows)]
 
     def employment_feed(self) -> list[tuple]:
@@ -164,7 +166,8 @@ class Tangled:
         return rows
 
     def write_requests(self) -> list[tuple]:
-        assigned = (["position"], ["descriptor"], ["position", "descriptor"], ["share"], ["fio"], ["dept_no"], [], [None])
+        assigned = (["position"], ["descriptor"], ["position", "descriptor"])
+        assigned += (["share"], ["fio"], ["dept_no"], [], [None])
         requests = []
         for statement, size in enumerate([self.pick((1, 1, 1, 2, 3, 6)) for _ in range(170)]):
             is_bulk = statement in (60, 120)
@@ -177,9 +180,10 @@ class Tangled:
                 there = [row for row in self.known if (row["dept_name"], row["dept_no"]) == department]
                 old = self.pick(there) if there and action != "insert" else self.assignment(department)
                 old_key = {name: old[name] for name in ("fio", "dept_name", "dept_no", "position")}
-                images = (None if action == "insert" else old_key, None if action == "delete" else self.edited(old, columns))
-                set_columns = columns if action == "update" else None
-                requests.append((statement, at, session, current, action, set_columns, *(images if is_bulk else map(self.holed, images))))
+                new_row = None if action == "delete" else self.edited(old, columns)
+                images = (None if action == "insert" else old_key, new_row)
+                head = (statement, at, session, current, action, columns if action == "update" else None)
+                requests.append((*head, *(images if is_bulk else map(self.holed, images))))
         for i in self.random.sample(range(len(requests) - 3), 25):
             requests[i], requests[i + 3] = requests[i + 3], requests[i]
         return [(seq, *request) for seq, request in zip(self.seqs(len(requests)), requests)]
@@ -203,5 +207,6 @@ class Tangled:
             at = self.instant()
             received = at + timedelta(microseconds=self.pick((-5, 0, 30_000_000, 30_000_001, 10**11)))
             transaction = i // 2 + self.pick((0, 0, 0, 3))
-            rows.append((seq, transaction, at, received, "svc_sync" if i == 9 else username, action, self.holed(old), self.holed(new)))
+            username = "svc_sync" if i == 9 else username
+            rows.append((seq, transaction, at, received, username, action, self.holed(old), self.holed(new)))
         return rows

@@ -8,11 +8,6 @@ from tests.models import Database
 from tests.support import assert_rows, read_store, rows_of
 
 
-@pytest.fixture
-def model(source) -> Database:
-    return Database(read_store(source))
-
-
 def assert_published(spark, target, model, *tables):
     store = Store(spark, target)
     for table in tables:
@@ -26,12 +21,12 @@ def assert_audited(spark, target, model):
     assert len(rows_of(log.select("id"))) == len(stored) + len(model.audit)
 
 
-def test_insert_ignore_logins(spark, source, target, model):
+def check_insert_ignore_logins(spark, source, target, model):
     assert_rows(loads.insert_ignore_logins(spark, source, target), model.insert_logins())
     assert_published(spark, target, model, "auth_user")
 
 
-def test_insert_ignore_any(spark, source, target, model):
+def check_insert_ignore_any(spark, source, target, model):
     result = loads.insert_ignore_any(spark, source, target)
     stored = [(*row, None) for row in model.rows("departments")]
     verdicts = model.insert_departments()
@@ -40,7 +35,7 @@ def test_insert_ignore_any(spark, source, target, model):
     assert_published(spark, target, model, "departments")
 
 
-def test_holdings_expansion_load(spark, source, target, model):
+def check_holdings_expansion_load(spark, source, target, model):
     expected = {
         "employees": model.insert_people(),
         "departments": model.insert_departments(),
@@ -51,33 +46,51 @@ def test_holdings_expansion_load(spark, source, target, model):
     assert_published(spark, target, model, *expected)
 
 
-def test_capped_feed_load(spark, source, target, model):
+def check_capped_feed_load(spark, source, target, model):
     assert_rows(loads.capped_feed_load(spark, source, target), model.load_under_cap())
     assert_published(spark, target, model, "employment")
 
 
-def test_person_requests_replay(spark, source, target, model):
+def check_person_requests_replay(spark, source, target, model):
     assert_rows(people.person_requests_replay(spark, source, target), model.replay_person_requests())
     assert_published(spark, target, model, "employees", "auth_user")
 
 
-def test_view_write_replay(spark, source, target, model):
+def check_view_write_replay(spark, source, target, model):
     assert_rows(view_writes.view_write_replay(spark, source, target), model.replay_view_requests())
     assert_published(spark, target, model, "employment")
     assert_audited(spark, target, model)
 
 
-def test_atomic_statement_replay(spark, source, target, model):
+def check_atomic_statement_replay(spark, source, target, model):
     assert_rows(view_writes.atomic_statement_replay(spark, source, target), model.replay_statements())
     assert_published(spark, target, model, "employment")
     assert_audited(spark, target, model)
 
 
-def test_tainted_transactions(spark, source, model):
+def check_tainted_transactions(spark, source, _target, model):
     assert_rows(forensics.tainted_transactions(spark, source), model.tainted_transactions("svc_sync"))
 
 
-def test_mixed_workload_runs(spark, source, target, model):
+def check_mixed_workload_runs(spark, source, target, model):
     assert_rows(workload.mixed_workload_runs(spark, source, target, runs=2, count=50), model.run_workload(2, 50))
     assert_published(spark, target, model, "employees")
     assert Store(spark, target)["transaction_times"].filter("seconds > 0").count() == 6
+
+
+@pytest.mark.parametrize(
+    "check",
+    [
+        check_insert_ignore_logins,
+        check_insert_ignore_any,
+        check_holdings_expansion_load,
+        check_capped_feed_load,
+        check_person_requests_replay,
+        check_view_write_replay,
+        check_atomic_statement_replay,
+        check_tainted_transactions,
+        check_mixed_workload_runs,
+    ],
+)
+def test_job_matches_the_model(on_every_store, check):
+    on_every_store(lambda spark, source, target: check(spark, source, target, Database(read_store(source))))
