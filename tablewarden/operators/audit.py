@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.images import change_text, field_changes, image_fields
@@ -72,7 +72,7 @@ def recover_values(log: DataFrame, table: Table) -> DataFrame:
     """
     start = _field_start(table)
 
-    def entry(old: str, new: str, then: str) -> F.Column:
+    def entry(old: str, new: str, then: str) -> Column:
         return F.lit(rf"(?s)\G({start}{old}{ARROW}{new})'(?:; (?={start}{then})|\z)")
 
     pattern = (
@@ -83,9 +83,10 @@ def recover_values(log: DataFrame, table: Table) -> DataFrame:
     lines = parse_keys(log, table).withColumn("_entries", F.regexp_extract_all("body", pattern, 1))
     kept = ["id", "username", "action", "changed_on", *table.key]
     names = "transform(_entries, entry -> substring_index(entry, ':', 1))"
+    # With a plain explode Spark would also test the array for emptiness up front, and match every line twice.
     entries = lines.selectExpr(
-        *kept, f"size(array_distinct({names})) = size(_entries) AS _tidy", "explode(_entries) AS _entry"
-    )
+        *kept, f"size(array_distinct({names})) = size(_entries) AS _tidy", "explode_outer(_entries) AS _entry"
+    ).filter("_entry IS NOT NULL")
     pieces = entries.selectExpr(
         *kept,
         "_tidy",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,9 +16,22 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.keys import key_text
 from tablewarden.operators.joins import broadcast_if_small, lookup, union_all
+from tablewarden.operators.ordered import split_hot_groups
 from tablewarden.operators.tasks import Batches, map_batches, tuples
 from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows
 
+LEVELS_PER_SPLIT = 12
+
+_HOPS = "node bigint, hops int"
+
+
+def with_component(rows: DataFrame, nodes: str, name: str) -> DataFrame:
+    """Add ``name``, equal on rows that a chain of shared nodes links. ``nodes`` is SQL for an array of bigints."""
+    rows = rows.selectExpr("*", f"{nodes}[0] AS _node")
+    labels = connected_components(rows.selectExpr("_node AS a", f"explode({nodes}) AS b"))
+    labelled = lookup(rows, labels.toDF("_node", "_component"), ["_node"])
+    return labelled.selectExpr("* EXCEPT (_node, _component)", f"nvl(_component, _node) AS {name}")
+
 
 def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     """``(node, component)`` for the nodes that ``edges``, pairs ``(a, b)`` of bigints, link to another.
@@ -63,27 +77,41 @@ def dependency_hops(touches: DataFrame, key: Sequence[str], sources: DataFrame)
 
     ``touches`` says that ``node`` touched ``key`` at ``seq``. A node depends on all that touched one of its
     keys earlier. Those pairs are never listed, since a busy key would have quadratically many: each level
-    needs only the earliest touch of every key by the level before it.
+    needs only the earliest touch of every key by the level before it. When the search runs deep, the graph is
+    split into its components, and those that fit a task are finished side by side.
     """
     spans = touches.groupBy(F.expr(f"{key_text(*key)} AS key"), "node").agg(
         F.expr("min(seq) AS first_seq"), F.expr("max(seq) AS last_seq")
     )
     shared = spans.groupBy("key").count().filter("count > 1")
+    limit = max_group_rows(touches.sparkSession)
     found = [sources.selectExpr("node", "0 AS hops")]
-    graph = checkpoint(lookup(lookup(spans, shared, ["key"], "semi"), found[0], ["node"]))
-    while True:
-        # The graph holds the newest level, whose hops are set, and the nodes that are still unreached.
+
+    # The graph holds the newest level, whose hops are set, and the nodes that are still unreached.
+    graph = lookup(lookup(spans, shared, ["key"], "semi"), found[0], ["node"])
+    for hops in count(1):
+        graph, n_rows, n_newest = checkpoint_and_count(graph, "count(*)", "count(hops)")
+        if hops > 1 and n_rows <= limit:
+            found.append(map_batches(graph.coalesce(1), _walk_remainder, _HOPS))
+            break
+        if hops % LEVELS_PER_SPLIT == 0:
+            parts = checkpoint(with_component(graph, "array(xxhash64(node), xxhash64(key))", "_part"))
+            small, large = split_hot_groups(parts, ["_part"])
+            found.append(map_batches(small.repartition(n_rows // limit + 1, "_part"), _walk_remainder, _HOPS))
+            if large is None:
+                break
+            graph = large.drop("_part")
+
         unreached = graph.filter("hops IS NULL").drop("hops")
         earliest = graph.filter("hops IS NOT NULL").groupBy("key").agg(F.expr("min(first_seq) AS since"))
-        reached = lookup(unreached, earliest, ["key"], "inner").filter("last_seq > since")
-        level, n_reached = checkpoint_and_count(reached.selectExpr("node", f"{len(found)} AS hops").distinct())
+        exposed = lookup(unreached, broadcast_if_small(earliest, n_newest), ["key"], "inner")
+        reached = exposed.filter("last_seq > since").selectExpr("node", f"{hops} AS hops")
+        level, n_reached = checkpoint_and_count(reached.distinct())
         if not n_reached:
-            return union_all(found)
+            break
         found.append(level)
-        level = broadcast_if_small(level, n_reached)
-        graph, n_left = checkpoint_and_count(lookup(unreached, level, ["node"]))
-        if n_left <= max_group_rows(touches.sparkSession):
-            return union_all([*found, map_batches(graph.coalesce(1), _walk_remainder, "node bigint, hops int")])
+        graph = lookup(unreached, broadcast_if_small(level, n_reached), ["node"])
+    return union_all(found)
 
 
 def _walk_remainder(batches: Batches) -> Batches:

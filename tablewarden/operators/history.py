@@ -93,6 +93,7 @@ def versions(snapshot: DataFrame, changes: DataFrame, table: Table) -> DataFrame
         "seq",
         totals={"version_no": "IF(after IS NULL, 0, 1)"},
         following={"to_seq": "seq", "valid_to": "changed_on"},
+        sized_by=key_events(changes, table.only_key()),
     )
     return timeline.filter("after IS NOT NULL").selectExpr(
         *_flattened(table, "after"),
@@ -111,7 +112,8 @@ def chain_breaks(snapshot: DataFrame, changes: DataFrame, table: Table, *carried
     ``key_taken``: the old row is as stated, but the new key belongs to another row.
     """
     timeline = _timeline(snapshot, changes, table, *carried)
-    findings = scan_in_order(timeline, table.key, "seq", previous={"actual": "after"}).selectExpr(
+    touches = key_events(changes, table.only_key())
+    findings = scan_in_order(timeline, table.key, "seq", previous={"actual": "after"}, sized_by=touches).selectExpr(
         "seq",
         *carried,
         "before IS NULL AS on_new_key",

@@ -19,15 +19,18 @@ Expressions = Mapping[str, str]
 
 
 def split_hot_groups(
-    rows: DataFrame, keys: Sequence[str], weight: str = "1"
+    rows: DataFrame, keys: Sequence[str], weight: str = "1", sized_by: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and the rows of the other groups or None if there are none."""
-    hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _hash")
-    loads = hashed.groupBy("_hash").agg(F.expr(f"sum({weight}) AS _load"))
+    """The rows of groups that fit one task, and the rows of the other groups or None if there are none.
+
+    Groups are measured on ``sized_by`` if given: rows that are cheaper to compute and about as many per key.
+    """
+    group = f"xxhash64({', '.join(keys)}) AS _hash"
+    loads = (rows if sized_by is None else sized_by).groupBy(F.expr(group)).agg(F.expr(f"sum({weight}) AS _load"))
     hot, n_hot = checkpoint_and_count(loads.filter(f"_load > {max_group_rows(rows.sparkSession)}"))
     if not n_hot:
         return rows, None
-    hot = broadcast_if_small(hot, n_hot)
+    hashed, hot = rows.selectExpr("*", group), broadcast_if_small(hot, n_hot)
     cold_rows, hot_rows = (lookup(hashed, hot, ["_hash"], how).drop("_hash") for how in ("anti", "semi"))
     return cold_rows, checkpoint(hot_rows)
 
@@ -39,6 +42,7 @@ def scan_in_order(
     totals: Expressions | None = None,
     previous: Expressions | None = None,
     following: Expressions | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns computed along each group in ``order``, an integer column that is unique in the group.
 
@@ -46,7 +50,7 @@ def scan_in_order(
     and ``previous`` and ``following`` take it from the neighbouring row. Summed values must not be null.
     """
     totals, previous, following = totals or {}, previous or {}, following or {}
-    cold, hot = split_hot_groups(rows, keys)
+    cold, hot = split_hot_groups(rows, keys, sized_by=sized_by)
     scanned = _window(cold, keys, order, totals, previous, following)
     if hot is None:
         return scanned

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.joins import attach, lookup, union_all
-from tablewarden.personnel import EVERYONE
+from tablewarden.personnel import EVERYONE, WRITES
 
-PRIVILEGES = ("select", "insert", "update", "delete")
+PRIVILEGES = ("select", *WRITES)
 
 
 def grant_spans(statements: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def with_permission(
     """
     callers = requests.selectExpr("current_login AS login_name").distinct()
     routes = union_all([callers, lookup(memberships, callers, ["login_name"], "semi")])
-    spans = grant_spans(statements.filter(F.col("object_name") == object_name)).filter("privilege <> 'select'")
+    spans = grant_spans(statements.filter(F.col("object_name") == object_name)).filter(f"privilege IN {WRITES}")
     # A login's set is at most this object's grant history, however many requests the login sends.
     held = held_by_logins(routes, spans).groupBy("login_name").agg(
         F.expr("collect_set(struct(privilege, column_name, granted_on, revoked_on)) AS _spans")

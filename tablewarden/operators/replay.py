@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import MapType, StringType, StructType
 
-from tablewarden.operators.graphs import connected_components
-from tablewarden.operators.joins import lookup, union_all
+from tablewarden.operators.graphs import with_component
+from tablewarden.operators.joins import union_all
 from tablewarden.operators.ordered import scan_in_order, split_hot_groups
 from tablewarden.operators.tasks import Batches, map_batches, tuples
 from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows
@@ -32,6 +32,8 @@ State = Mapping[str, Any]
 Decision = tuple[tuple, State]
 Rule = Callable[[Any, Sequence[str], State], Decision]
 
+MIN_TASK_CELLS = 10_000
+
 _SLICE = ["_group", "_slice"]
 _RULE_INPUT = ["args", "cells", "stored"]
 
@@ -48,8 +50,10 @@ def replay(steps: DataFrame, rule: Rule, outcome: str, group: str | None = None)
     connected components of the cells.
     """
     spark = steps.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     steps, load = checkpoint_and_count(steps, "sum(array_size(cells))")
-    tasks = max(spark.sparkContext.defaultParallelism, load // max_group_rows(spark))
+    # Tasks are sized by cells, not bytes: enough of them to use every core, but not a Python worker for a handful.
+    tasks = 1 + max(load // max_group_rows(spark), min(load // MIN_TASK_CELLS, cores - 1))
     outcome_type = StructType.fromDDL(outcome)
 
     def run(rows: DataFrame, report_writes: bool = False) -> DataFrame:
@@ -69,10 +73,7 @@ def _with_group(steps: DataFrame, group: str | None) -> DataFrame:
     """Groups are told apart by hash. A collision only puts two independent groups in one task."""
     if group:
         return steps.selectExpr("*", f"xxhash64({group}) AS _group")
-    steps = steps.selectExpr("*", "xxhash64(cells[0]) AS _node")
-    edges = steps.selectExpr("_node AS a", "explode(cells) AS cell").selectExpr("a", "xxhash64(cell) AS b")
-    labelled = lookup(steps, connected_components(edges).toDF("_node", "_component"), ["_node"])
-    return labelled.selectExpr("* EXCEPT (_node, _component)", "nvl(_component, _node) AS _group")
+    return with_component(steps, "array_distinct(transform(cells, cell -> xxhash64(cell)))", "_group")
 
 
 def _run_slices(rows: DataFrame, rule: Rule, outcome_type: StructType, report_writes: bool) -> DataFrame:

@@ -7,33 +7,12 @@ An update writes only ``position`` and ``descriptor``, so every request concerns
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Any
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablewarden.functions.keys import key_text
-from tablewarden.functions.predicates import all_present
-from tablewarden.operators.history import apply_changes
-from tablewarden.operators.joins import attach, union_all
-from tablewarden.operators.ordered import split_hot_groups
-from tablewarden.operators.people import person_facts, with_workload
-from tablewarden.operators.replay import Decision, State, replay
-from tablewarden.personnel import ASSIGNMENT_KEY, DEPARTMENT_KEY, EMPLOYMENT, HEAD_EDITABLE_COLUMNS
-from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows
+from tablewarden.operators.joins import attach
+from tablewarden.personnel import ASSIGNMENT_KEY, DEPARTMENT_KEY
 from tablewarden.sources.store import Tables
 
-ACTIONS = ("insert", "update", "delete")
-
-# The verdicts that do not abort a statement.
-HARMLESS = ("applied", "no_row")
-
-# A cell holds an assignment's non-key values. A person's cell has the same type, with their total as share.
-_CELL = "struct<dept_name string, share decimal(16,2), descriptor string>"
-_OUTCOME = f"verdict string, before {_CELL}"
-_CARRIED = ("seq", "statement_id", "requested_on", "session_login", "current_login", "action", "old_key", "new_row")
-
 
 def with_person(requests: DataFrame, tables: Tables, identity: str) -> DataFrame:
     """Add ``<identity>_person``, the person of ``<identity>_login``."""
@@ -46,12 +25,6 @@ def with_head(rows: DataFrame, tables: Tables, image: str) -> DataFrame:
     return attach(rows, tables["departments"], on, f"head_fio AS {image}_head")
 
 
-def with_stored(rows: DataFrame, employment: DataFrame, image: str, name: str) -> DataFrame:
-    """Add the struct ``name``: the non-key values stored under the key of ``image``, or null."""
-    on = {column: f"{image}.{column}" for column in ASSIGNMENT_KEY}
-    return attach(rows, employment, on, f"struct(dept_name, share, descriptor) AS {name}")
-
-
 def targeting_stored(requests: DataFrame, employment: DataFrame) -> DataFrame:
     """The requests whose ``old_key`` equals a stored assignment in all four fields, with its ``old_share``."""
     on = {column: f"old_key.{column}" for column in (*ASSIGNMENT_KEY, "dept_name")}
@@ -63,190 +36,3 @@ def reaching(requests: DataFrame, tables: Tables) -> DataFrame:
     requests = with_person(targeting_stored(requests, tables["employment"]), tables, "current")
     shown = with_head(requests, tables, "old_key").filter("old_key_head = current_person")
     return with_person(shown, tables, "session")
-
-
-def screen(requests: DataFrame, tables: Tables) -> DataFrame:
-    """Decide all that does not depend on earlier requests.
-
-    ``requests`` needs ``allowed`` and, per editable column, ``sets_<column>``. The result has ``settled``, a
-    verdict that needs no look at the table; ``refusal``, the verdict if the target row exists; and ``written``,
-    the values to store. There, null means unchanged unless the request is ``malformed``.
-    """
-    for identity in ("current", "session"):
-        requests = with_person(requests, tables, identity)
-    for image in ("old_key", "new_row"):
-        requests = with_head(requests, tables, image)
-
-    refusal = """CASE
-        WHEN session_person IS NULL THEN 'unknown_user'
-        WHEN NOT session_person <=> IF(action = 'delete', old_key_head, new_row_head) THEN 'foreign_department'
-        END"""
-    shown = f"nvl(old_key_head = current_person, false) AND {all_present(f'old_key.{c}' for c in ASSIGNMENT_KEY)}"
-    complete = all_present(f"new_row.{column}" for column in EMPLOYMENT.columns)
-    sets_null = " OR ".join(f"sets_{c} AND new_row.{c} IS NULL" for c in HEAD_EDITABLE_COLUMNS)
-    return requests.selectExpr(
-        *_CARRIED,
-        f"""CASE WHEN NOT allowed OR action NOT IN {ACTIONS} THEN 'denied'
-                 WHEN action = 'insert' THEN {refusal}
-                 WHEN NOT ({shown}) THEN 'no_row' END AS settled""",
-        f"{refusal} AS refusal",
-        f"""IF(action = 'insert', NOT ({complete} AND new_row.share > 0 AND new_row.share <= 1), {sets_null})
-            AS malformed""",
-        """IF(action = 'insert', new_row, struct(
-            old_key.fio AS fio, NULL AS dept_name, old_key.dept_no AS dept_no, NULL AS share,
-            IF(action = 'update' AND sets_position, new_row.position, old_key.position) AS position,
-            IF(sets_descriptor, new_row.descriptor, NULL) AS descriptor)) AS written""",
-    )
-
-
-def replay_requests(screened: DataFrame, tables: Tables) -> DataFrame:
-    """Apply screened requests one by one in ``seq`` order. Adds ``verdict`` and, if applied, the images."""
-    return _with_images(replay(_as_steps(screened, tables), _apply_request, _OUTCOME, group="cells[0]"))
-
-
-def replay_statements(screened: DataFrame, tables: Tables) -> DataFrame:
-    """Apply screened requests statement by statement, in the order of ``first_seq``, each all or nothing.
-
-    Adds ``first_seq``, ``committed``, ``verdict`` and the images. A statement too large for one task is a
-    barrier: everything before it is applied, and then its own requests are replayed person by person.
-    """
-    screened, n_requests = checkpoint_and_count(screened)
-    ordinary, oversized = screened, None
-    if n_requests > max_group_rows(screened.sparkSession):
-        ordinary, oversized = split_hot_groups(screened, ["statement_id"])
-    if oversized is None:
-        return _replay_whole_statements(ordinary, tables)
-
-    def starts(requests: DataFrame) -> DataFrame:
-        return requests.groupBy("statement_id").agg(F.expr("min(seq) AS start"))
-
-    tables, judged = {name: tables[name] for name in ("employees", "departments", "employment")}, []
-    pending = checkpoint(attach(ordinary, starts(ordinary), {"statement_id": "statement_id"}, "start"))
-
-    def commit(requests: DataFrame) -> None:
-        judged.append(requests)
-        tables["employment"] = checkpoint(employment_after(tables["employment"], requests))
-
-    for statement_id, start in starts(oversized).orderBy("start").toLocalIterator():
-        commit(_replay_whole_statements(pending.filter(f"start < {start}").drop("start"), tables))
-        alone = replay_requests(oversized.filter(f"statement_id = {statement_id}"), tables)
-        clean = alone.filter(f"verdict NOT IN {HARMLESS}").isEmpty()
-        commit(alone.selectExpr("*", f"{start}L AS first_seq", f"{clean} AS committed"))
-        pending = pending.filter(f"start > {start}")
-    return union_all([*judged, _replay_whole_statements(pending.drop("start"), tables)])
-
-
-def applied_changes(judged: DataFrame, order: str = "seq") -> DataFrame:
-    """The change set of the applied requests, with ``username`` and ``changed_on`` for the audit log."""
-    return judged.filter("verdict = 'applied'").selectExpr(
-        f"{order} AS seq",
-        "session_login AS username",
-        "requested_on AS changed_on",
-        "action",
-        "old_image AS old_row",
-        "new_image AS new_row",
-    )
-
-
-def employment_after(employment: DataFrame, judged: DataFrame) -> DataFrame:
-    """``employment`` after the committed statements of ``replay_statements``."""
-    changes = applied_changes(judged.filter("committed"), order="struct(first_seq, seq)")
-    return apply_changes(employment, changes, EMPLOYMENT)
-
-
-def _as_steps(screened: DataFrame, tables: Tables) -> DataFrame:
-    """Give each open request its three cells: the person's total, the old key and the resulting key."""
-    rows = with_workload(screened, person_facts(tables, directory=True), "written.fio")
-    rows = with_stored(rows, tables["employment"], "old_key", "at_old_key")
-    rows = with_stored(rows, tables["employment"], "written", "at_new_key")
-    old_key, new_key = (key_text(*(f"{image}.{c}" for c in ASSIGNMENT_KEY)) for image in ("old_key", "written"))
-    # An insert without a name belongs to nobody, so it gets a cell and thereby a group of its own.
-    person = key_text("written.fio", "IF(written.fio IS NULL, seq, NULL)")
-    new_key = f"IF(written.fio IS NULL, {person}, {new_key})"
-    return rows.selectExpr(
-        *_CARRIED,
-        "settled",
-        "written",
-        f"IF(settled IS NULL, array({person}, IF(action = 'insert', {new_key}, {old_key}), {new_key}), NULL) AS cells",
-        f"""CAST(array(struct(NULL AS dept_name, stored_share AS share, NULL AS descriptor),
-                       IF(action = 'insert', at_new_key, at_old_key), at_new_key) AS array<{_CELL}>) AS stored""",
-        """struct(action, refusal, share_limit, malformed OR action = 'insert' AND NOT is_listed AS malformed,
-                  IF(action = 'insert', written.dept_name, old_key.dept_name) AS dept_name,
-                  nvl(written.share, 0.00) AS share, written.descriptor AS descriptor) AS args""",
-    )
-
-
-def _apply_request(request: dict[str, Any], cells: Sequence[str], state: State) -> Decision:
-    person, old_key, new_key = cells
-    total = state[person]["share"]
-    if request["action"] == "insert":
-        if total + request["share"] > request["share_limit"]:
-            return ("over_cap", None), {}
-        if request["malformed"] or state[new_key]:
-            return ("constraint", None), {}
-        row = {name: request[name] for name in ("dept_name", "share", "descriptor")}
-        return ("applied", None), {new_key: row, person: {"share": total + row["share"]}}
-
-    old = state[old_key]
-    if not old or old["dept_name"] != request["dept_name"]:
-        return ("no_row", None), {}
-    if request["refusal"]:
-        return (request["refusal"], None), {}
-    if request["action"] == "delete":
-        return ("applied", old), {old_key: None, person: {"share": total - old["share"]}}
-    if request["malformed"] or (new_key != old_key and state[new_key]):
-        return ("constraint", None), {}
-    row = old if request["descriptor"] is None else {**old, "descriptor": request["descriptor"]}
-    return ("applied", old), {old_key: None, new_key: row}
-
-
-def _replay_whole_statements(screened: DataFrame, tables: Tables) -> DataFrame:
-    """One step per statement, which the caller has checked to fit ``max_group_rows``."""
-    kept = (*_CARRIED, "settled", "written")
-    gathered = _as_steps(screened, tables).groupBy("statement_id").agg(
-        F.expr(f"sort_array(collect_list(struct(seq, cells, stored, args, struct({', '.join(kept)}) AS kept))) AS rows")
-    )
-    statements = gathered.selectExpr(
-        "rows[0].seq AS seq",
-        "rows.kept AS kept",
-        "nullif(flatten(array_compact(rows.cells)), array()) AS cells",
-        "flatten(filter(rows, row -> row.cells IS NOT NULL).stored) AS stored",
-        """transform(rows, row -> struct(
-            row.kept.settled AS settled, IF(row.cells IS NULL, NULL, row.args) AS request)) AS args""",
-    )
-    judged = replay(statements, _apply_statement, f"outcomes array<struct<{_OUTCOME}>>")
-    judged = judged.selectExpr(
-        "seq AS first_seq", "kept", "nvl(outcomes.verdict, kept.settled) AS verdict", "outcomes.before AS before"
-    )
-    rows = judged.selectExpr(
-        "first_seq",
-        f"forall(verdict, v -> v IN {HARMLESS}) AS committed",
-        "transform(kept, (row, i) -> struct(row AS kept, verdict[i] AS verdict, get(before, i) AS before)) AS rows",
-    ).selectExpr("first_seq", "committed", "inline(rows)")
-    return _with_images(rows.selectExpr("first_seq", "committed", "kept.*", "verdict", "before"))
-
-
-def _apply_statement(rows: list[dict[str, Any]], cells: Sequence[str], state: State) -> Decision:
-    draft, writes, outcomes, remaining = {cell: state[cell] for cell in cells}, {}, [], iter(cells)
-    for row in rows:
-        outcome, wrote = (row["settled"], None), {}
-        if row["request"]:
-            outcome, wrote = _apply_request(row["request"], [next(remaining) for _ in range(3)], draft)
-        outcomes.append(outcome)
-        draft.update(wrote)
-        writes.update(wrote)
-    return (outcomes,), writes if all(verdict in HARMLESS for verdict, _ in outcomes) else {}
-
-
-def _with_images(judged: DataFrame) -> DataFrame:
-    def image(key: str, value: str) -> str:
-        fields = (f"{key}.{c}" if c in ASSIGNMENT_KEY else value.format(c) for c in EMPLOYMENT.columns)
-        return f"CAST(struct({', '.join(fields)}) AS {EMPLOYMENT.row_type})"
-
-    return judged.selectExpr(
-        "* EXCEPT (settled, verdict, before, written)",
-        "nvl(settled, verdict) AS verdict",
-        f"IF(before IS NULL, NULL, {image('old_key', 'before.{0}')}) AS old_image",
-        f"""IF(verdict = 'applied' AND action <> 'delete', {image("written", "nvl(written.{0}, before.{0})")}, NULL)
-            AS new_image""",
-    )

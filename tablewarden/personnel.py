@@ -17,6 +17,7 @@ HEAD_ROLE = "role_head"
 EMPLOYEE_ROLE = "role_employee"
 POLICY_ROLES = (HEAD_ROLE, EMPLOYEE_ROLE)
 EVERYONE = "PUBLIC"
+WRITES = ("insert", "update", "delete")
 
 # The most that one person may work over all departments, in full-time posts.
 HEAD_CAP = Decimal("1.00")

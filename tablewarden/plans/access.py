@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewarden.errors import PermissionDenied
 from tablewarden.operators import policies
 from tablewarden.operators.constraints import violations
-from tablewarden.operators.joins import union_all
+from tablewarden.operators.joins import membership_test, union_all
 from tablewarden.operators.viewer import Viewer, barrier
 from tablewarden.personnel import (
     CHIEF_LOGIN,
@@ -115,11 +115,12 @@ def secure_filter_barrier(
     """
     store = Store(spark, source)
     viewer = Viewer(store, login, acting_as=[HEAD_ROLE])
-    if condition is None:
-        holdings = store["departments"].filter(F.col("head_fio") == F.lit(viewer.person)).select("dept_name")
-        leak = F.raise_error(F.col("descriptor"))
-        condition = F.when(F.col("dept_name").isin(holdings), F.expr("share >= 0.50")).otherwise(leak)
-    return barrier(viewer.rows("employment")).filter(condition)
+    visible = barrier(viewer.rows("employment"))
+    if condition is not None:
+        return visible.filter(condition)
+    headed = store["departments"].filter(F.col("head_fio") == F.lit(viewer.person))
+    marked = membership_test(headed.selectExpr("dept_name").distinct())(visible, "in_own_holding")
+    return marked.filter("IF(in_own_holding, share >= 0.50, raise_error(descriptor))").drop("in_own_holding")
 
 
 def policy_store_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

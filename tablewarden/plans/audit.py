@@ -9,7 +9,7 @@ from tablewarden.functions.images import image_fields, image_json
 from tablewarden.functions.times import local_date
 from tablewarden.operators import audit
 from tablewarden.operators.changes import each_once
-from tablewarden.personnel import ASSIGNMENT_KEY, AUDIT_LOG, EMPLOYMENT, OFFICE_TIME_ZONE
+from tablewarden.personnel import ASSIGNMENT_KEY, AUDIT_LOG, EMPLOYMENT, OFFICE_TIME_ZONE, WRITES
 from tablewarden.sources.store import Store
 
 
@@ -76,7 +76,7 @@ def audit_activity_daily(spark: SparkSession, source: str, zone: str = OFFICE_TI
     pooled = store["audit_log"].selectExpr(*columns).union(recent)
     return pooled.groupBy("username", local_date("changed_on", zone).alias("change_date")).agg(
         F.expr("count(*) AS n_changes"),
-        *(F.expr(f"count_if(action = '{action}') AS n_{action}s") for action in ("insert", "update", "delete")),
+        *(F.expr(f"count_if(action = '{action}') AS n_{action}s") for action in WRITES),
         F.expr("min(changed_on) AS first_on"),
         F.expr("max(changed_on) AS last_on"),
     )

@@ -14,7 +14,16 @@ from tablewarden.operators.joins import broadcast_if_small, first_per_key, flag_
 from tablewarden.operators.ordered import scan_in_order
 from tablewarden.operators.people import concerning, person_facts, with_workload
 from tablewarden.operators.privileges import with_permission
-from tablewarden.personnel import ASSIGNMENT_KEY, EMPLOYMENT, HEAD_EDITABLE_COLUMNS, HEAD_ROLE, WRITABLE_VIEW
+from tablewarden.operators.request_replay import applied_changes, replay_requests, screen
+from tablewarden.operators.statement_replay import HARMLESS, employment_after, replay_statements
+from tablewarden.personnel import (
+    ASSIGNMENT_KEY,
+    DEPARTMENT_KEY,
+    EMPLOYMENT,
+    HEAD_EDITABLE_COLUMNS,
+    HEAD_ROLE,
+    WRITABLE_VIEW,
+)
 from tablewarden.session import checkpoint, checkpoint_and_count
 from tablewarden.sources.store import Store, Tables
 
@@ -61,16 +70,16 @@ def view_insert(spark: SparkSession, source: str) -> DataFrame:
     Every row before the first fault goes in, so running totals over all earlier rows find that fault.
     """
     store = _near_requests(Store(spark, source))
-    inserts = each_once(_requests(store, "insert").selectExpr("seq", "statement_id", "session_login", "new_row"))
-    rows = inserts.selectExpr("*", "new_row.*")
+    inserts = _requests(store, "insert").selectExpr("seq", "statement_id", "session_login", "new_row.*")
+    rows = inserts.distinct()
     firsts = rows.groupBy(*_KEY_IN_STATEMENT).agg(F.expr("min(seq) AS first_seq"))
-    rows = scan_in_order(rows, ["statement_id", "fio"], "seq", totals={"added": "nvl(share, 0.00)"})
-    rows = view.with_head(view.with_person(rows, store, "session"), store, "new_row")
+    rows = scan_in_order(rows, ["statement_id", "fio"], "seq", {"added": "nvl(share, 0.00)"}, sized_by=inserts)
+    rows = lookup(view.with_person(rows, store, "session"), store["departments"], DEPARTMENT_KEY)
     rows = with_workload(rows, person_facts(store, directory=True))
     rows = lookup(rows, firsts, _KEY_IN_STATEMENT)
     rows = flag_members(rows, store["employment"].selectExpr(*ASSIGNMENT_KEY), "is_stored")
     fault = f"""CASE
-        WHEN (session_person = new_row_head) IS NOT TRUE THEN 'foreign_department'
+        WHEN (session_person = head_fio) IS NOT TRUE THEN 'foreign_department'
         WHEN stored_share + added > share_limit THEN 'over_cap'
         WHEN NOT ({all_present(EMPLOYMENT.columns)} AND {EMPLOYMENT.checks["share_range"]}) THEN 'invalid'
         WHEN is_stored OR first_seq < seq THEN 'duplicate'
@@ -148,9 +157,9 @@ def view_write_replay(spark: SparkSession, source: str, target: str | None = Non
     heads = store["role_members"].filter(f"role_name = '{HEAD_ROLE}'").selectExpr("login_name AS current_login")
     requests = flag_members(_undecided(store, "request_verdicts", "seq"), heads.distinct(), "allowed")
     requests = requests.selectExpr("*", *(f"true AS sets_{column}" for column in HEAD_EDITABLE_COLUMNS))
-    judged = view.replay_requests(view.screen(requests, store), _near_requests(store))
+    judged = replay_requests(screen(requests, store), _near_requests(store))
 
-    changes = view.applied_changes(judged)
+    changes = applied_changes(judged)
     logs = {
         "audit_log": log_rows(changes, store),
         "refused_requests": judged.filter("verdict <> 'applied'").drop("old_image", "new_image"),
@@ -172,9 +181,9 @@ def atomic_statement_replay(spark: SparkSession, source: str, target: str | None
     requests = _undecided(store, "statement_outcomes", "statement_id")
     requests = with_permission(requests, store["grant_statements"], store["role_members"], WRITABLE_VIEW)
     assigned = (f"nvl(array_contains(set_columns, '{c}'), false) AS sets_{c}" for c in HEAD_EDITABLE_COLUMNS)
-    judged = view.replay_statements(view.screen(requests.selectExpr("*", *assigned), store), _near_requests(store))
+    judged = replay_statements(screen(requests.selectExpr("*", *assigned), store), _near_requests(store))
 
-    failed_at = f"IF(verdict IN {view.HARMLESS}, NULL, seq)"
+    failed_at = f"IF(verdict IN {HARMLESS}, NULL, seq)"
     outcomes = judged.groupBy("statement_id").agg(
         F.expr("min(seq) AS first_seq"),
         F.expr("min_by(session_login, seq) AS session_login"),
@@ -186,10 +195,10 @@ def atomic_statement_replay(spark: SparkSession, source: str, target: str | None
         F.expr(f"min_by(verdict, {failed_at}) AS fault"),
     )
     logs = {
-        "audit_log": log_rows(view.applied_changes(judged.filter("committed")), store),
+        "audit_log": log_rows(applied_changes(judged.filter("committed")), store),
         "statement_outcomes": outcomes,
     }
-    employment = view.employment_after(store["employment"], judged)
+    employment = employment_after(store["employment"], judged)
     return store.publish(target, replace={"employment": employment}, append=logs)["statement_outcomes"]
 
 

@@ -88,11 +88,15 @@ def test_a_login_follows_its_person_through_a_long_chain_of_renames(session, tmp
     assert_rows(Store(session, target)["auth_user"], [("drifter", "Name 70")])
 
 
-def test_taint_follows_a_long_chain(session, tmp_path):
-    rows = [edited(E5, position=f"Grade {i}") for i in range(26)]
-    changes = [change(i + 1, rows[i], rows[i + 1], login="alice" if i else "svc_sync") for i in range(25)]
-    tainted = forensics.tainted_transactions(session, write_store(tmp_path, {"employment_changes": changes}))
-    assert_rows(tainted, [(i + 1, i, 1) for i in range(25)])
+def test_taint_follows_long_chains(session, tmp_path):
+    changes, expected = [], []
+    for chain, length in enumerate((15, 20, 36)):
+        rows = [edited(E5, dept_no=chain, position=f"Grade {i}") for i in range(length + 1)]
+        for i in range(length):
+            changes.append(change(len(changes) + 1, rows[i], rows[i + 1], login="alice" if i else "svc_sync"))
+            expected.append((len(changes), i, 1))
+    source = write_store(tmp_path, {"employment_changes": changes})
+    assert_rows(forensics.tainted_transactions(session, source), expected)
 
 
 def test_a_lookup_next_to_an_aggregate_is_split_where_a_plain_join_is_not(large, capsys):

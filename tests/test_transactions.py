@@ -3,11 +3,13 @@
 import pytest
 
 from tablewarden import ConstraintViolation, ForeignKey, PermissionDenied, Store, Table, Transaction
+from tablewarden.definitions import definition
 from tablewarden.personnel import MAIN_HOLDING
 from tablewarden.plans import workload
 from tablewarden.session import summary_frame
+from tests.models import Database
 from tests.seeds import D1, E1, E2, E3, E4, E5, OFFICE, D, edited
-from tests.support import DECLARED, assert_rows, write_store
+from tests.support import DECLARED, assert_rows, read_store, run_sql, write_store
 
 SECOND_JOB = edited(E5, position="Tester", share=D("0.50"))
 
@@ -110,3 +112,27 @@ def test_the_contractor_spell_leaves_the_store_as_it_was_or_rolls_back(spark, of
     assert [(step.rows_affected, step.committed) for step in steps] == [(7, True)] * 4 + [(0, True)]
     for table in ("employees", "employment", "auth_user"):
         assert_rows(Store(spark, target)[table], OFFICE[table])
+
+
+@pytest.mark.parametrize(
+    ("fio", "position", "note", "head"),
+    [
+        ("Temple", "Cook", "Contractor", "Alice"),
+        ("Temple", "Cook", "Permanent", "Alice"),
+        ("Temp_2", "Technician", "Contractor", "Alice"),
+        ("Temple", "Cook", "Contractor", "Temple"),
+    ],
+    ids=["purged", "still_assigned", "spared_by_a_retag", "heads_a_department"],
+)
+def test_stored_people_who_match_the_purge(spark, tmp_path, fio, position, note, head):
+    tables = {
+        "employees": [("Alice",), (fio,)],
+        "departments": [(MAIN_HOLDING, 1, head, *D1[3:])],
+        "employment": [(fio, MAIN_HOLDING, 1, D(1), position, note)],
+        "auth_user": [("hq_chief", "Alice"), ("temp", fio)],
+    }
+    source = write_store(tmp_path, dict.fromkeys(DECLARED, ()) | tables)
+    _, steps = run_sql(source, definition("contractor_insert_delete"))
+    assert_rows(workload.contractor_insert_delete(spark, source), steps)
+    runs = Database(read_store(source)).run_workload(1, 5)
+    assert_rows(workload.mixed_workload_runs(spark, source, runs=1, count=5), runs)
