@@ -76,11 +76,11 @@ def _first_comers(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     winners = rows.filter("wins").selectExpr(*columns)
     if not n_open:
         return winners
-    steps = rows.filter("wins IS NULL").selectExpr(
-        *columns, "cells", f"array_repeat(false, {len(keys)}) AS stored", "true AS args"
-    )
+    steps = rows.filter("wins IS NULL").selectExpr(*columns, "cells", "true AS args")
+    none_taken = steps.limit(0).selectExpr("'' AS cell", "true AS value")
     one_group = "0" if n_open * len(keys) <= max_group_rows(rows.sparkSession) else None
-    return winners.union(replay(steps, _claim, "wins boolean", one_group).filter("wins").selectExpr(*columns))
+    replayed = replay(steps, none_taken, _claim, "wins boolean", one_group)
+    return winners.union(replayed.filter("wins").selectExpr(*columns))
 
 
 def _claim(_args: object, cells: Sequence[str], taken: State) -> Decision:

@@ -1,9 +1,9 @@
 """Deciding rows in order when each verdict depends on the verdicts before it.
 
 A row that was refused frees its key, or its part of a cap, for a later one, so no window or aggregate gives
-the answer. Each step therefore names the *cells* that it reads or writes (a key, a person's total), and
-joins bring it their stored values. Steps that share no cell are independent: Spark shuffles them into groups
-and sorts each by ``seq``, and a short rule runs down the sorted rows.
+the answer. Each step therefore names the *cells* that it reads or writes (a key, a person's total). Steps
+that share no cell are independent: Spark shuffles them into groups, together with the stored values of the
+cells that they use, and sorts each group by ``seq``. A short rule then runs down the sorted rows.
 
 A group above ``max_group_rows`` is cut into slices of consecutive steps. All slices run at once from the
 stored values, and a slice runs again whenever earlier ones turn out to hand it other values than it assumed.
@@ -13,6 +13,7 @@ of a single sequential run. It takes as many passes as there are slices that one
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import MapType, StringType, StructType
 
 from tablewarden.operators.graphs import with_component
-from tablewarden.operators.joins import union_all
+from tablewarden.operators.joins import broadcast_if_small, union_all
 from tablewarden.operators.ordered import scan_in_order, split_hot_groups
 from tablewarden.operators.tasks import Batches, map_batches, tuples
 from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows
@@ -35,36 +36,43 @@ Rule = Callable[[Any, Sequence[str], State], Decision]
 MIN_TASK_CELLS = 10_000
 
 _SLICE = ["_group", "_slice"]
-_RULE_INPUT = ["args", "cells", "stored"]
+_RULE_INPUT = ["args", "cells", "cell", "value"]
 
 
-def replay(steps: DataFrame, rule: Rule, outcome: str, group: str | None = None) -> DataFrame:
+def replay(steps: DataFrame, stored: DataFrame, rule: Rule, outcome: str, group: str | None = None) -> DataFrame:
     """Apply ``rule`` to every step in ``seq`` order; return the steps with its outcome, checkpointed.
 
-    ``steps`` needs a unique ``seq``, ``cells`` (an array of names), ``stored`` (their values before the first
-    step) and ``args``; its other columns are passed through. ``rule(args, cells, state)`` returns the values
-    of the columns that the DDL string ``outcome`` declares, and the cells that it writes. A step whose
-    ``cells`` is null is already decided: it skips the rule and gets a null outcome.
+    ``steps`` needs a unique ``seq``, ``cells`` (an array of names) and ``args``; its other columns are passed
+    through. ``stored`` has the ``value`` of each ``cell`` before the first step; any other cell starts as None.
+    ``rule(args, cells, state)`` returns the values of the columns that the DDL string ``outcome`` declares, and
+    the cells that it writes. A step whose ``cells`` is null is already decided and gets a null outcome.
 
     ``group`` is a SQL expression on which all steps that share a cell agree. Without one, the groups are the
     connected components of the cells.
     """
-    spark = steps.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    limit, cores = max_group_rows(steps.sparkSession), steps.sparkSession.sparkContext.defaultParallelism
     steps, load = checkpoint_and_count(steps, "sum(array_size(cells))")
     # Tasks are sized by cells, not bytes: enough of them to use every core, but not a Python worker for a handful.
-    tasks = 1 + max(load // max_group_rows(spark), min(load // MIN_TASK_CELLS, cores - 1))
+    tasks = 1 + max(load // limit, min(load // MIN_TASK_CELLS, cores - 1))
     outcome_type = StructType.fromDDL(outcome)
 
-    def run(rows: DataFrame, report_writes: bool = False) -> DataFrame:
-        return _run_slices(rows.repartition(tasks, *_SLICE), rule, outcome_type, report_writes)
+    def run(rows: DataFrame, openings: DataFrame, report_writes: bool = False) -> DataFrame:
+        shuffled = union_all([rows, openings]).repartition(tasks, *_SLICE)
+        return _run_slices(shuffled, rule, outcome_type, report_writes)
 
     cold, hot = _with_group(steps.filter("cells IS NOT NULL"), group), None
-    if load > max_group_rows(spark):
-        cold, hot = split_hot_groups(cold if group else checkpoint(cold), ["_group"], "size(cells)")
-    decided = [run(cold.selectExpr("*", "0L AS _slice")), steps.filter("cells IS NULL").drop(*_RULE_INPUT)]
-    if hot is not None:
-        decided.append(_settle_slices(hot, run))
+    if load > limit:
+        cold, hot = split_hot_groups(cold, ["_group"], "size(cells)")
+    cold = cold.selectExpr("*", "0L AS _slice")
+    if hot is None:
+        replayed = run(cold, stored.join(broadcast_if_small(_used_cells(cold), load), "cell"))
+    else:
+        hot = checkpoint(_cut_into_slices(hot, limit))
+        initial = checkpoint(_used_cells(cold.unionByName(hot)).join(stored, "cell", "left"))
+        settled = _settle_slices(hot, initial.filter("_slice > 0"), run)
+        replayed = run(cold, initial.filter("_slice = 0")).unionByName(settled)
+
+    decided = [replayed, steps.filter("cells IS NULL").drop(*_RULE_INPUT)]
     passed_through = [column for column in steps.columns if column not in _RULE_INPUT]
     return checkpoint(union_all(decided).selectExpr(*passed_through, "_outcome.*"))
 
@@ -73,12 +81,22 @@ def _with_group(steps: DataFrame, group: str | None) -> DataFrame:
     """Groups are told apart by hash. A collision only puts two independent groups in one task."""
     if group:
         return steps.selectExpr("*", f"xxhash64({group}) AS _group")
-    return with_component(steps, "array_distinct(transform(cells, cell -> xxhash64(cell)))", "_group")
+    return checkpoint(with_component(steps, "array_distinct(transform(cells, cell -> xxhash64(cell)))", "_group"))
+
+
+def _cut_into_slices(steps: DataFrame, width: int) -> DataFrame:
+    """Add ``_slice``, which numbers each group's runs of about ``width`` cells from 1."""
+    loaded = scan_in_order(steps, ["_group"], "seq", totals={"_load": "size(cells)"})
+    return loaded.selectExpr("* EXCEPT (_load)", f"1 + (_load - 1) DIV {width} AS _slice")
+
+
+def _used_cells(steps: DataFrame) -> DataFrame:
+    return steps.selectExpr(*_SLICE, "explode(cells) AS cell").distinct()
 
 
 def _run_slices(rows: DataFrame, rule: Rule, outcome_type: StructType, report_writes: bool) -> DataFrame:
     """Run each slice on its own. A row without ``seq`` sorts first and only gives a cell its opening value."""
-    writes_type = MapType(StringType(), rows.schema["stored"].dataType.toNullable().elementType)
+    writes_type = MapType(StringType(), rows.schema.toNullable()["value"].dataType)
     schema = rows.drop(*_RULE_INPUT).schema.toNullable().add("_outcome", outcome_type).add("_writes", writes_type)
     arrow_outcome, arrow_writes = to_arrow_type(outcome_type), to_arrow_type(writes_type)
 
@@ -86,12 +104,10 @@ def _run_slices(rows: DataFrame, rule: Rule, outcome_type: StructType, report_wr
         current, state = None, {}
         for batch in batches:
             outcomes, reported = [], []
-            for *piece, seq, args, cells, stored in tuples(batch, *_SLICE, "seq", *_RULE_INPUT):
+            for *piece, seq, args, cells, cell, value in tuples(batch, *_SLICE, "seq", *_RULE_INPUT):
                 if piece != current:
-                    current, state = piece, {}
-                for cell, value in zip(cells, stored):
-                    state.setdefault(cell, value)
-                result, writes = (None, {}) if seq is None else rule(args, cells, state)
+                    current, state = piece, defaultdict(lambda: None)
+                result, writes = (None, {cell: value}) if seq is None else rule(args, cells, state)
                 state.update(writes)
                 outcomes.append(result)
                 reported.append(list(writes.items()) if report_writes else None)
@@ -101,32 +117,25 @@ def _run_slices(rows: DataFrame, rule: Rule, outcome_type: StructType, report_wr
     return map_batches(rows.sortWithinPartitions(*_SLICE, "seq"), decide, schema).filter("seq IS NOT NULL")
 
 
-def _settle_slices(steps: DataFrame, run: Callable[..., DataFrame]) -> DataFrame:
-    """Cut hot groups into slices and run them until each has started from what the earlier ones leave."""
-    width = max_group_rows(steps.sparkSession)
-    loaded = scan_in_order(steps, ["_group"], "seq", totals={"_load": "size(cells)"})
-    steps = checkpoint(loaded.selectExpr("* EXCEPT (_load)", f"(_load - 1) DIV {width} AS _slice"))
-    used = checkpoint(steps.selectExpr(*_SLICE, "explode(cells) AS cell").distinct())
-
-    decided, assumed = checkpoint(run(steps, report_writes=True)), None
+def _settle_slices(steps: DataFrame, initial: DataFrame, run: Callable[..., DataFrame]) -> DataFrame:
+    """Run the slices of hot groups until each has started from what the earlier ones leave."""
+    initial = assumed = checkpoint(initial)
+    decided = checkpoint(run(steps, assumed, report_writes=True))
     while True:
-        openings = checkpoint(_opening_values(used, decided))
-        both = openings if assumed is None else openings.unionByName(assumed)
-        revised = both.groupBy(*both.columns).count().filter("count = 1")
-        stale, n_stale = checkpoint_and_count(revised.selectExpr(*_SLICE).distinct())
+        openings = checkpoint(_opening_values(initial, decided))
+        stale, n_stale = checkpoint_and_count(openings.exceptAll(assumed).selectExpr(*_SLICE).distinct())
         if not n_stale:
             return decided
-        again = run(union_all([steps, openings]).join(stale, _SLICE, "semi"), report_writes=True)
+        stale = broadcast_if_small(stale, n_stale)
+        again = run(steps.join(stale, _SLICE, "semi"), openings.join(stale, _SLICE, "semi"), report_writes=True)
         merged = decided.join(stale, _SLICE, "anti").unionByName(again)
         decided, assumed = checkpoint(merged.hint("rebalance")), openings
 
 
-def _opening_values(used: DataFrame, decided: DataFrame) -> DataFrame:
-    """For each cell that a slice uses, the last value that an earlier slice wrote to it, if any did."""
+def _opening_values(initial: DataFrame, decided: DataFrame) -> DataFrame:
+    """``initial``, the stored value of each cell that a slice uses, with the last write of earlier slices applied."""
     writes = decided.selectExpr(*_SLICE, "seq", "explode(_writes) AS (cell, value)")
-    closing = writes.groupBy(*_SLICE, "cell").agg(F.expr("max_by(array(value), seq) AS closing"))
+    closing = writes.groupBy(*_SLICE, "cell").agg(F.expr("max_by(struct(value), seq) AS closing"))
     earlier = "PARTITION BY cell ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    handed_on = used.join(closing, [*_SLICE, "cell"], "left").selectExpr(
-        *_SLICE, "array(cell) AS cells", f"last(closing, true) OVER ({earlier}) AS stored"
-    )
-    return handed_on.filter("stored IS NOT NULL")
+    opening = F.expr(f"nvl(last(closing, true) OVER ({earlier}), struct(value)).value")
+    return initial.join(closing, [*_SLICE, "cell"], "left").withColumn("value", opening).selectExpr(*initial.columns)

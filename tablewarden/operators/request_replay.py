@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from tablewarden.functions.keys import key_text
 from tablewarden.functions.predicates import all_present
 from tablewarden.operators.changes import image
-from tablewarden.operators.joins import attach
-from tablewarden.operators.people import person_facts, with_workload
+from tablewarden.operators.joins import union_all
+from tablewarden.operators.people import person_facts
 from tablewarden.operators.replay import Decision, State, replay
 from tablewarden.operators.writable_view import with_head, with_person
 from tablewarden.personnel import EMPLOYMENT, STAFF_CAP, WRITE_REQUESTS, WRITES
@@ -63,52 +63,53 @@ def screen(requests: DataFrame, tables: Tables) -> DataFrame:
 
 def replay_requests(screened: DataFrame, tables: Tables) -> DataFrame:
     """Apply screened requests one by one. Adds ``verdict`` and, where it is applied, both images of the change."""
-    return with_final_verdict(replay(as_steps(screened, tables), apply_request, OUTCOME, group="cells[0]"))
+    judged = replay(as_steps(screened), stored_cells(tables), apply_request, OUTCOME, group="cells[0]")
+    return with_final_verdict(judged)
 
 
-def as_steps(screened: DataFrame, tables: Tables) -> DataFrame:
-    """Give each unsettled request its three cells: the person's total, the old key and the resulting key."""
-    new_key = {column: f"written.{column}" for column in EMPLOYMENT.key}
-    old_key = {**new_key, "position": "IF(action = 'insert', written.position, old_key.position)"}
-    rows = with_workload(screened, person_facts(tables, directory=True), "written.fio")
-    rows = attach(rows, tables["employment"], old_key, f"{image(EMPLOYMENT)} AS at_old_key")
-    rows = attach(rows, tables["employment"], new_key, f"{image(EMPLOYMENT)} AS at_new_key")
-
-    cells = [key_text("written.fio"), key_text(*old_key.values()), key_text(*new_key.values())]
-    # All cells have one type, so the total travels as the share of an otherwise empty row.
-    total = ", ".join(f"{'stored_share' if c == 'share' else 'NULL'} AS {c}" for c in EMPLOYMENT.columns)
-    return rows.selectExpr(
+def as_steps(screened: DataFrame) -> DataFrame:
+    """Give each unsettled request its three cells: the person, the old key and the resulting key."""
+    old_position = "IF(action = 'insert', written.position, old_key.position)"
+    keys = (key_text("written.fio", "written.dept_no", position) for position in (old_position, "written.position"))
+    return screened.selectExpr(
         *WRITE_REQUESTS.columns,
         "settled",
-        f"IF(settled IS NULL, array({', '.join(cells)}), NULL) AS cells",
-        f"IF(settled IS NULL, array(struct({total}), at_old_key, at_new_key), NULL) AS stored",
-        """struct(action, refusal, written, share_limit,
-                  malformed OR action = 'insert' AND NOT is_listed AS malformed) AS args""",
+        f"IF(settled IS NULL, array({key_text('written.fio')}, {', '.join(keys)}), NULL) AS cells",
+        "struct(action, refusal, malformed, written) AS args",
+    )
+
+
+def stored_cells(tables: Tables) -> DataFrame:
+    """A key's cell holds its ``row``; a person's their ``spare`` share under the cap and ``is_listed``."""
+    people = person_facts(tables, directory=True).selectExpr(
+        f"{key_text('fio')} AS cell", "share_limit - total_share AS spare", "is_listed"
     )
+    rows = tables["employment"].selectExpr(f"{key_text(*EMPLOYMENT.key)} AS cell", f"{image(EMPLOYMENT)} AS row")
+    return union_all([people, rows]).selectExpr("cell", "struct(spare, is_listed, row) AS value")
 
 
 def apply_request(request: dict[str, Any], cells: Sequence[str], state: State) -> Decision:
-    person, old_key, new_key = cells
-    written, total = request["written"], state[person]["share"]
+    name, old_key, new_key = cells
+    written, person = request["written"], state[name] or {"spare": STAFF_CAP, "is_listed": False}
     if request["action"] == "insert":
-        total += written["share"] or 0
-        if total > request["share_limit"]:
+        spare = person["spare"] - (written["share"] or 0)
+        if spare < 0:
             return refused("over_cap")
-        if request["malformed"] or state[new_key]:
+        if request["malformed"] or not person["is_listed"] or state[new_key]:
             return refused("constraint")
-        return ("applied", None, written), {new_key: written, person: {"share": total}}
+        return ("applied", None, written), {new_key: {"row": written}, name: {**person, "spare": spare}}
 
-    old = state[old_key]
+    old = state[old_key] and state[old_key]["row"]
     if not old or old["dept_name"] != written["dept_name"]:
         return refused("no_row")
     if request["refusal"]:
         return refused(request["refusal"])
     if request["action"] == "delete":
-        return ("applied", old, None), {old_key: None, person: {"share": total - old["share"]}}
+        return ("applied", old, None), {old_key: None, name: {**person, "spare": person["spare"] + old["share"]}}
     if request["malformed"] or (new_key != old_key and state[new_key]):
         return refused("constraint")
     new = {name: old[name] if value is None else value for name, value in written.items()}
-    return ("applied", old, new), {old_key: None, new_key: new}
+    return ("applied", old, new), {old_key: None, new_key: {"row": new}}
 
 
 def refused(verdict: str) -> Decision:

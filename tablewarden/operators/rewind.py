@@ -12,7 +12,6 @@ from tablewarden.functions.keys import key_text
 from tablewarden.model import Table
 from tablewarden.operators.audit import ARROW, recover_values
 from tablewarden.operators.changes import image
-from tablewarden.operators.joins import attach
 from tablewarden.operators.replay import Decision, State, replay
 
 
@@ -33,17 +32,15 @@ def undo_changes(snapshot: DataFrame, log: DataFrame, table: Table) -> DataFrame
 
     fields = recover_values(log, table).groupBy("id", "action", *table.key)
     entries = fields.agg(F.expr(values("old")), F.expr(values("new")))
-    keys = {side: {column: f"{side}_values.{column}" for column in table.key} for side in ("old", "new")}
-    for side, key in keys.items():
-        entries = attach(entries, snapshot, key, f"{image(table)} AS at_{side}_key")
+    old_key, new_key = (key_text(*(f"{side}_values.{column}" for column in table.key)) for side in ("old", "new"))
     steps = entries.selectExpr(
         "-id AS seq",
         "new_values",
-        f"array({key_text(*keys['old'].values())}, {key_text(*keys['new'].values())}) AS cells",
-        "array(at_old_key, at_new_key) AS stored",
+        f"array({old_key}, {new_key}) AS cells",
         "struct(action, old_values, new_values) AS args",
     )
-    undone = replay(steps, _undo, f"restored {table.row_type}")
+    stored = snapshot.selectExpr(f"{key_text(*table.key)} AS cell", f"{image(table)} AS value")
+    undone = replay(steps, stored, _undo, f"restored {table.row_type}")
     return undone.selectExpr("seq", "new_values AS old_row", "restored AS new_row")
 
 

@@ -66,16 +66,16 @@ def _replay_around(oversized: DataFrame, ordinary: DataFrame, tables: Tables) ->
 def _replay_as_steps(screened: DataFrame, tables: Tables) -> DataFrame:
     """Replay statements that are known to have at most ``max_group_rows`` requests each."""
     request = f"struct({', '.join(WRITE_REQUESTS.columns)}, settled)"
-    row = f"struct(seq, stored, struct(settled, cells, args) AS step, {request} AS request)"
-    by_statement = request_replay.as_steps(screened, tables).groupBy("statement_id")
+    row = f"struct(seq, struct(settled, cells, args) AS step, {request} AS request)"
+    by_statement = request_replay.as_steps(screened).groupBy("statement_id")
     statements = by_statement.agg(F.expr(f"sort_array(collect_list({row})) AS rows")).selectExpr(
         "rows[0].seq AS seq",
         "rows.request AS request",
         "nullif(flatten(array_compact(rows.step.cells)), array()) AS cells",
-        "flatten(array_compact(rows.stored)) AS stored",
         "rows.step AS args",
     )
-    judged = replay(statements, _apply_statement, f"outcome array<struct<{request_replay.OUTCOME}>>").selectExpr(
+    outcomes = f"outcome array<struct<{request_replay.OUTCOME}>>"
+    judged = replay(statements, request_replay.stored_cells(tables), _apply_statement, outcomes).selectExpr(
         "seq AS first_seq",
         f"forall(nvl(outcome.verdict, request.settled), verdict -> verdict IN {HARMLESS}) AS committed",
         "arrays_zip(request, nvl(outcome, array())) AS pairs",

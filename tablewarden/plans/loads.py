@@ -17,11 +17,19 @@ from tablewarden.functions.keys import key_text
 from tablewarden.model import Table
 from tablewarden.operators.conflicts import mark_conflicts, new_rows, upsert_changes
 from tablewarden.operators.constraints import convert, key_profile, with_fault
-from tablewarden.operators.joins import attach, broadcast_if_small, flag_members, lookup, union_all
-from tablewarden.operators.people import concerning, person_facts, with_workload
+from tablewarden.operators.joins import broadcast_if_small, flag_members, lookup, union_all
+from tablewarden.operators.people import concerning, person_facts
 from tablewarden.operators.replay import Decision, State, replay
 from tablewarden.operators.uploads import as_quarantined, screen_uploads
-from tablewarden.personnel import ASSIGNMENT_KEY, AUTH_USER, DEPARTMENT_KEY, DEPARTMENTS, EMPLOYEES, EMPLOYMENT
+from tablewarden.personnel import (
+    ASSIGNMENT_KEY,
+    AUTH_USER,
+    DEPARTMENT_KEY,
+    DEPARTMENTS,
+    EMPLOYEES,
+    EMPLOYMENT,
+    STAFF_CAP,
+)
 from tablewarden.session import checkpoint, checkpoint_and_count
 from tablewarden.sources.store import Store, Tables
 
@@ -123,15 +131,13 @@ def capped_feed_load(spark: SparkSession, source: str, target: str | None = None
     """
     store = Store(spark, source)
     near = _near_uploads(store)
-    rows = with_workload(screen_uploads(store["employment_feed"], near), person_facts(near))
-    rows = attach(rows, near["employment"], {column: column for column in ASSIGNMENT_KEY}, "share AS held")
-    steps = rows.selectExpr(
-        "* EXCEPT (stored_share, share_limit, held)",
-        f"IF(fault IS NULL, array({key_text('fio')}, {key_text(*ASSIGNMENT_KEY)}), NULL) AS cells",
-        "array(stored_share, held) AS stored",
-        "array(share, share_limit) AS args",
+    person, key = key_text("fio"), key_text(*ASSIGNMENT_KEY)
+    steps = screen_uploads(store["employment_feed"], near).selectExpr(
+        "*", f"IF(fault IS NULL, array({person}, {key}), NULL) AS cells", "share AS args"
     )
-    judged = replay(steps, _fit_under_cap, "total_share decimal(16,2), verdict string", group="fio")
+    workloads = person_facts(near).selectExpr(f"{person} AS cell", "array(total_share, share_limit) AS value")
+    stored = workloads.union(near["employment"].selectExpr(key, "array(share)"))
+    judged = replay(steps, stored, _fit_under_cap, "total_share decimal(16,2), verdict string", group="fio")
     store.publish(
         target,
         append={"employment": judged.filter("verdict = 'inserted'").selectExpr(*EMPLOYMENT.columns)},
@@ -191,14 +197,15 @@ def _strict_faults(rows: DataFrame, employment: DataFrame) -> DataFrame:
     )
 
 
-def _fit_under_cap(args: Sequence[Decimal], cells: Sequence[str], shares: State) -> Decision:
-    (share, limit), (person, key) = args, cells
-    total = shares[person] + share
+def _fit_under_cap(share: Decimal, cells: Sequence[str], state: State) -> Decision:
+    person, key = cells
+    present, limit = state[person] or (0, STAFF_CAP)
+    total = present + share
     if total > limit:
         return (total, "over_cap"), {}
-    if shares[key] is not None:
+    if state[key]:
         return (total, "skipped"), {}
-    return (total, "inserted"), {person: total, key: share}
+    return (total, "inserted"), {person: [total, limit], key: [share]}
 
 
 def _faulty(judged: DataFrame, table: Table) -> DataFrame:

@@ -120,16 +120,9 @@ def person_requests_replay(spark: SparkSession, source: str, target: str | None
     A freed name can be used again, and ``affected_login`` follows a person through any chain of renames.
     """
     store = Store(spark, source)
-    people = person_facts(store, directory=True).join(store["auth_user"], "fio", "left")
-    requests = attach(
-        store["person_requests"].drop("login_name"),
-        people,
-        {"fio": "fio"},
-        "IF(is_listed, struct(login_name), NULL) AS holder",
-        _IN_USE,
-    )
+    requests = flag_members(store["person_requests"], person_facts(store).selectExpr("fio"), "in_use")
     directory = store["employees"].join(store["auth_user"], "fio", "left")
-    requests = attach(requests, directory, {"fio": "new_fio"}, "struct(login_name) AS new_holder")
+    holders = directory.selectExpr("fio AS cell", "struct(login_name) AS value")
     steps = requests.selectExpr(
         "seq",
         "action",
@@ -138,10 +131,9 @@ def person_requests_replay(spark: SparkSession, source: str, target: str | None
         """CASE WHEN fio IS NULL THEN NULL
                 WHEN action IN ('insert', 'delete') THEN array(fio)
                 WHEN action = 'rename' AND new_fio IS NOT NULL THEN array(fio, new_fio) END AS cells""",
-        "array(holder, new_holder) AS stored",
         "struct(action, in_use) AS args",
     )
-    judged = replay(steps, _apply_person_request, "verdict string, affected_login string")
+    judged = replay(steps, holders, _apply_person_request, "verdict string, affected_login string")
 
     applied = judged.filter("verdict = 'applied'")
     person_changes = applied.selectExpr(

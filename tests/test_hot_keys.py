@@ -12,9 +12,9 @@ from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordered import scan_in_order
 from tablewarden.operators.replay import replay
 from tablewarden.operators.tasks import python_values
-from tablewarden.plans import forensics, loads, people, reports
+from tablewarden.plans import forensics, loads, people, reports, view_writes
 from tablewarden.session import max_group_rows, summary_frame
-from tests.seeds import E5, OFFICE, D, change, edited
+from tests.seeds import E1, E5, NOON, OFFICE, D, change, edited, request
 from tests.support import assert_rows, write_store
 
 
@@ -58,9 +58,10 @@ def test_a_hot_group_is_replayed_in_slices_with_the_sequential_result(large):
         expected.append((seq, balance + amount if balance + amount >= 0 else None))
         balance += amount if balance + amount >= 0 else 0
 
-    rows = [(seq, ["account", f"receipt{seq}"], [10, 0], amount) for seq, amount in enumerate(amounts)]
-    steps = summary_frame(large, rows, "seq bigint, cells array<string>, stored array<int>, args int")
-    result = replay(steps, spend, "balance int, cells_seen int", group="cells[0]")
+    rows = [(seq, ["account", f"receipt{seq}"], amount) for seq, amount in enumerate(amounts)]
+    steps = summary_frame(large, rows, "seq bigint, cells array<string>, args int")
+    stored = summary_frame(large, [("account", 10)], "cell string, value int")
+    result = replay(steps, stored, spend, "balance int, cells_seen int", group="cells[0]")
     assert_rows(result.select("seq", "balance"), expected)
     assert max(row.cells_seen for row in result.collect()) <= max_group_rows(large)
 
@@ -88,6 +89,24 @@ def test_a_login_follows_its_person_through_a_long_chain_of_renames(session, tmp
     assert_rows(Store(session, target)["auth_user"], [("drifter", "Name 70")])
 
 
+@pytest.mark.parametrize("last_note", ["Fine", None])
+def test_a_statement_too_large_for_a_task_is_still_all_or_nothing(large, tmp_path, target, last_note):
+    def set_note(seq, note, statement, row=E5):
+        return request(seq, "update", row, edited(row, descriptor=note), statement, columns=["descriptor"])
+
+    bulk = [set_note(seq, f"Draft {seq}", 2) for seq in range(2, 60)] + [set_note(60, last_note, 2, E1)]
+    tables = {
+        "write_requests": [set_note(1, "First", 1), *bulk, request(61, "delete", E5)],
+        "grant_statements": [(1, NOON, "grant", "role_head", "v_employment_head_edit", "all", None)],
+    }
+    outcomes = view_writes.atomic_statement_replay(large, write_store(tmp_path / "source", OFFICE | tables), target)
+
+    middle, deleted_note = ((2, "committed", 59), "Draft 59") if last_note else ((2, "rolled_back", 0), "First")
+    expected = [(1, "committed", 1), middle, (61, "committed", 1)]
+    assert_rows(outcomes.select("statement_id", "outcome", "n_applied"), expected)
+    assert f"'{deleted_note}' -> ''" in Store(large, target)["audit_log"].filter("action = 'delete'").first().change
+
+
 def test_taint_follows_long_chains(session, tmp_path):
     changes, expected = [], []
     for chain, length in enumerate((15, 20, 36)):
