@@ -55,6 +55,12 @@ def delete(rows: DataFrame, table: Table, condition: Column | str) -> Edit:
     return Edit(rows.filter(~is_true(condition)), as_deletes(rows.filter(condition), table))
 
 
+def as_inserts(rows: DataFrame, table: Table) -> DataFrame:
+    """The change set that inserts ``rows``."""
+    missing = f"CAST(NULL AS {table.row_type})"
+    return rows.selectExpr("'insert' AS action", f"{missing} AS old_row", f"{image(table)} AS new_row")
+
+
 def as_deletes(rows: DataFrame, table: Table, *carried: str) -> DataFrame:
     """The change set that deletes ``rows``, with the SQL expressions ``carried`` as further columns."""
     missing = f"CAST(NULL AS {table.row_type})"

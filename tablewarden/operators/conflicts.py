@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.keys import key_text
 from tablewarden.model import Table
+from tablewarden.operators.changes import image
 from tablewarden.operators.joins import first_per_key, flag_members, last_per_key, lookup
 from tablewarden.operators.replay import Decision, State, replay
 from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows
@@ -91,9 +92,8 @@ def _claim(_args: object, cells: Sequence[str], taken: State) -> Decision:
 
 def upsert_changes(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """The change set that merges ``rows`` into ``stored``; for each key the highest ``seq`` wins."""
-    image = f"struct({', '.join(table.columns)})"
     latest = last_per_key(rows.selectExpr("seq", *table.columns), table.key)
-    paired = latest.selectExpr("seq", *table.key, f"{image} AS new_row").join(
-        stored.selectExpr(*table.key, f"{image} AS old_row"), list(table.key), "left"
+    paired = latest.selectExpr("seq", *table.key, f"{image(table)} AS new_row").join(
+        stored.selectExpr(*table.key, f"{image(table)} AS old_row"), list(table.key), "left"
     )
     return paired.selectExpr("seq", "IF(old_row IS NULL, 'insert', 'update') AS action", "old_row", "new_row")

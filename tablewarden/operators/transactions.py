@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
 
@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from tablewarden.errors import ConstraintViolation
 from tablewarden.functions.predicates import is_true
 from tablewarden.model import ForeignKey, Table
-from tablewarden.operators.changes import Assignments, typed_values
+from tablewarden.operators.changes import Assignments, as_deletes, as_inserts, in_statement_order, update
 from tablewarden.operators.constraints import duplicate_keys, parent_keys, row_violations
 from tablewarden.operators.joins import among, broadcast_if_small, lookup, union_all
 from tablewarden.session import checkpoint_and_count, in_background
-from tablewarden.sources.store import Store
+from tablewarden.sources.store import Store, Tables
 
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -75,6 +75,7 @@ class Transaction:
         self.store = store
         self.steps: list[Step] = []
         self._drafts: dict[str, _Draft] = {}
+        self._changes: dict[str, list[DataFrame]] = {}
         self._checks: list[Future[dict[str, int]]] = []
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -96,7 +97,7 @@ class Transaction:
             new = _joined(broadcast_if_small(taken, n_taken), "anti")(rows) if n_taken else rows
         self._check_written(table, rows, new, n_rows, before.rows, free_key=table.key if skip_stored else None)
         self._drafts[name] = before.plus(new, n_rows - n_taken)
-        self.steps.append(Step(name, "insert", n_rows - n_taken))
+        self._finish(Step(name, "insert", n_rows - n_taken), as_inserts(new, table), assigned=table.columns)
 
     def update(self, name: str, condition: Column | str, assignments: Assignments) -> None:
         """Set columns where ``condition`` is true. A key that other tables point to cannot be assigned."""
@@ -104,10 +105,11 @@ class Transaction:
         if set(assignments) & set(table.key) and any(self._children(name)):
             raise ValueError(f"other tables point to the key of {name}; rename its rows with cascade_update")
         others, matched, n_matched = self._draft(name).split(*_where(condition))
-        new = matched.withColumns(typed_values(table, assignments))
+        changes = update(matched, table, "true", assignments).changes
+        new = changes.selectExpr("new_row.*")
         self._check_written(table, new, new, n_matched, others.rows)
         self._drafts[name] = others.plus(new, n_matched)
-        self.steps.append(Step(name, "update", n_matched))
+        self._finish(Step(name, "update", n_matched), changes, assigned=assignments)
 
     def delete(self, name: str, condition: Column | str) -> None:
         """Remove rows where ``condition`` is true. Cascading children go with them; others must be gone."""
@@ -119,6 +121,18 @@ class Transaction:
         keys = broadcast_if_small(keys, n_keys)
         self._delete(name, _joined(keys, "semi"), _joined(keys, "anti"))
 
+    def changes(self, name: str) -> DataFrame | None:
+        """The change set of a table so far, in statement order; None if no row of it was touched."""
+        return in_statement_order(self._changes[name]) if name in self._changes else None
+
+    def further_breaches(self, name: str, rows: DataFrame, n_rows: int, assigned: Collection[str]) -> DataFrame | None:
+        """For subclasses: one ``rule`` row for each offence against their own rules by the ``rows`` just written."""
+        return None
+
+    def further_appends(self) -> Tables:
+        """For subclasses: rows for other tables, to be published with the transaction."""
+        return {}
+
     def violations(self) -> dict[str, int]:
         """The number of offenders for each broken rule, named ``step <n>: <table>.<rule>``."""
         return {rule: n for check in self._checks for rule, n in check.result().items()}
@@ -128,11 +142,18 @@ class Transaction:
         if broken := self.violations():
             raise ConstraintViolation(broken)
         drafts = self._drafts.items()
-        return self.store.publish(
-            target,
-            replace={name: draft.rows for name, draft in drafts if draft.is_rewritten},
-            append={name: draft.added for name, draft in drafts if draft.n_added and not draft.is_rewritten},
-        )
+        rewritten = {name: draft.rows for name, draft in drafts if draft.is_rewritten}
+        appended = {name: draft.added for name, draft in drafts if draft.n_added and not draft.is_rewritten}
+        return self.store.publish(target, replace=rewritten, append={**appended, **self.further_appends()})
+
+    def _finish(self, step: Step, changes: DataFrame, assigned: Collection[str] = ()) -> None:
+        if step.rows_affected:
+            self._changes.setdefault(step.table, []).append(changes)
+        if step.rows_affected and assigned:
+            breaches = self.further_breaches(step.table, changes.selectExpr("new_row.*"), step.rows_affected, assigned)
+            if breaches is not None:
+                self._check(lambda: breaches)
+        self.steps.append(step)
 
     def _draft(self, name: str) -> _Draft:
         return self._drafts.get(name) or _Draft(self.store[name])
@@ -154,7 +175,7 @@ class Transaction:
                 blocking.append(_joined(gone, "semi")(self[child]).selectExpr(f"'{child}.{rule}' AS rule"))
         if blocking:
             self._check(lambda: union_all(blocking))
-        self.steps.append(Step(name, "delete", n_removed))
+        self._finish(Step(name, "delete", n_removed), as_deletes(removed, self.store.declared[name]))
         for child, gone in cascades:
             self._delete(child, _joined(gone, "semi"), _joined(gone, "anti"))
 

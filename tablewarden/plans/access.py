@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.errors import PermissionDenied
+from tablewarden.errors import PermissionDenied, StoreError
 from tablewarden.operators import policies
 from tablewarden.operators.constraints import violations
 from tablewarden.operators.joins import membership_test, union_all
@@ -105,6 +106,19 @@ def read_table(
     return visible if where is None else barrier(visible).filter(where)
 
 
+def read_sql(spark: SparkSession, source: str, login: str, sql: str) -> DataFrame:
+    """Run the query ``sql`` as ``login``. Each table or view that it names holds only what the login may read."""
+    store = Store(spark, source)
+    viewer, words = Viewer(store, login), set(re.findall(r"\w+", sql.lower()))
+    named = {name: viewer.read(name) for name in store if name in words and name not in VIEWS}
+    named |= {name: viewer.view(name) for name in VIEWS if name in words}
+    if not named:
+        raise StoreError(f"the query names no table or view of {store.path}")
+    inputs = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)
+    query = sql.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {inputs} ({query}\n)", **{name: barrier(rows) for name, rows in named.items()})
+
+
 def secure_filter_barrier(
     spark: SparkSession, source: str, login: str = CHIEF_LOGIN, condition: Column | str | None = None
 ) -> DataFrame:

@@ -46,12 +46,16 @@ def max_group_rows(spark: SparkSession) -> int:
     return max(2, int(spark.conf.get(MAX_GROUP_ROWS, "250000")))
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise StoreError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablewarden-"))
     return spark.sparkContext.getCheckpointDir()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewarden.errors import StoreError
 from tablewarden.personnel import ARCHIVE_INTERVAL_SECONDS
-from tablewarden.session import summary_frame
+from tablewarden.session import is_local, summary_frame
 from tablewarden.sources.folders import Folder
 from tablewarden.sources.store import Store
 from tablewarden.streaming.merged import Outputs, publish_outputs
@@ -96,7 +96,7 @@ def publish_batches(
 def _run(writer: DataStreamWriter, output: Store, name: str, options: StreamOptions) -> None:
     writer = writer.option("checkpointLocation", f"{output.path}/_progress/{name}")
     trigger = {"processingTime": f"{options.interval_seconds} seconds"} if options.follow else {"availableNow": True}
-    with _state_defaults(output.spark):
+    with _state_settings(output.spark):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -105,14 +105,20 @@ def _run(writer: DataStreamWriter, output: Store, name: str, options: StreamOpti
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A stream copies them when it starts."""
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Set what a stream copies from the session when it starts, and put the session back afterwards."""
+    wanted = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        # Each partition of the state is a database of its own, and a single machine needs only one per core.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

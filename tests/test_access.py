@@ -101,6 +101,16 @@ def test_a_hostile_filter_leaks_without_the_barrier_but_not_with_it(spark, offic
     assert_rows(access.read_table(spark, office, "alice", "employment", where=hostile), [E3, E5])
 
 
+def test_sql_runs_with_the_callers_rights(spark, office):
+    sql = """WITH mine AS (SELECT * FROM employment JOIN v_departments_for_head USING (dept_name, dept_no))
+             SELECT position, count(*), '{}' FROM mine GROUP BY position ORDER BY 2 -- fewest first"""
+    assert access.read_sql(spark, office, "alice", sql).collect() == [(E3[4], 1, "{}"), (E1[4], 2, "{}")]
+    with pytest.raises(PermissionDenied):
+        access.read_sql(spark, office, "denis", sql)
+    with pytest.raises(AnalysisException):
+        access.read_sql(spark, office, "denis", "SELECT dept_name FROM departments WHERE wage_fund > 0")
+
+
 def test_published_views_are_read_without_the_base_tables(spark, office, target):
     access.view_store_publish(spark, office, target)
     published = Store(spark, target)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablewarden import ConstraintViolation, ForeignKey, PermissionDenied, Store, Table, Transaction
+from tablewarden import AuditedTransaction, ConstraintViolation, ForeignKey, PermissionDenied, Store, Table, Transaction
 from tablewarden.definitions import definition
 from tablewarden.personnel import MAIN_HOLDING
 from tablewarden.plans import workload
@@ -85,6 +85,38 @@ def test_inserts_append_without_rewriting_the_stored_files(transaction, target):
     assert_rows(after["employment"], [*OFFICE["employment"], SECOND_JOB])
 
 
+@pytest.mark.parametrize(
+    ("fio", "shares", "fits"),
+    [("Denis", ["0.50"], True), ("Denis", ["0.51"], False), ("Denis", ["0.30"] * 2, False), ("Alice", ["0.01"], False)],
+)
+def test_audited_inserts_respect_the_cap(spark, office, fio, shares, fits):
+    transaction = AuditedTransaction(Store(spark, office))
+    jobs = (edited(E5, fio=fio, share=D(share), position=f"Job {i}") for i, share in enumerate(shares))
+    insert(transaction, "employment", *jobs)
+    assert transaction.violations() == ({} if fits else {"step 1: employment.share_limit": 1})
+
+
+def test_a_promotion_lowers_the_cap_but_only_a_new_share_is_held_to_it(spark, office):
+    transaction = AuditedTransaction(Store(spark, office))
+    insert(transaction, "employment", SECOND_JOB)
+    transaction.update("departments", "dept_no = 2", {"head_fio": "'Denis'"})
+    transaction.update("employment", "fio = 'Denis'", {"descriptor": "'Promoted'"})
+    assert transaction.violations() == {}
+    transaction.update("employment", "position = 'Tester'", {"share": "0.25"})
+    assert transaction.violations() == {"step 4: employment.share_limit": 1}
+
+
+def test_audited_statements_are_logged_in_order_with_one_time(spark, office, target):
+    transaction = AuditedTransaction(Store(spark, office), "alice")
+    insert(transaction, "employment", SECOND_JOB, E1, skip_stored=True)
+    transaction.update("employment", "position = 'Tester'", {"share": "share"})
+    transaction.delete("employment", "position = 'Tester'")
+    log = sorted(transaction.commit(target)["audit_log"].collect())
+    assert [entry.action for entry in log] == ["insert", "update", "delete"]
+    assert log[1].change == "(Denis,1,Tester) "
+    assert {(entry.username, entry.changed_on) for entry in log} == {("alice", log[0].changed_on)}
+
+
 def test_other_schemas_can_be_declared(spark, target):
     authors = Table("authors", {"id": "int"}, unique={"primary": ("id",)})
     link = ForeignKey(("author",), authors, cascade=True)
