@@ -24,12 +24,14 @@ from tablewarden.sources.store import Tables
 # The verdicts that do not abort a statement.
 HARMLESS = ("applied", "no_row")
 
+CELLS_PER_REQUEST = 3
+
 
 def replay_statements(screened: DataFrame, tables: Tables) -> DataFrame:
     """``replay_requests`` by statement. Also adds the statement's ``first_seq`` and whether it ``committed``."""
     screened, n_requests = checkpoint_and_count(screened)
-    if n_requests > max_group_rows(screened.sparkSession):
-        ordinary, oversized = split_hot_groups(screened, ["statement_id"])
+    if n_requests * CELLS_PER_REQUEST > max_group_rows(screened.sparkSession):
+        ordinary, oversized = split_hot_groups(screened, ["statement_id"], weight=str(CELLS_PER_REQUEST))
         if oversized is not None:
             return _replay_around(oversized, ordinary, tables)
     return _replay_as_steps(screened, tables)
@@ -64,7 +66,7 @@ def _replay_around(oversized: DataFrame, ordinary: DataFrame, tables: Tables) ->
 
 
 def _replay_as_steps(screened: DataFrame, tables: Tables) -> DataFrame:
-    """Replay statements that are known to have at most ``max_group_rows`` requests each."""
+    """Replay statements that are known to have at most ``max_group_rows`` cells each."""
     request = f"struct({', '.join(WRITE_REQUESTS.columns)}, settled)"
     row = f"struct(seq, struct(settled, cells, args) AS step, {request} AS request)"
     by_statement = request_replay.as_steps(screened).groupBy("statement_id")

@@ -16,6 +16,7 @@ from tablewarden.operators.viewer import Viewer, barrier
 from tablewarden.personnel import (
     CHIEF_LOGIN,
     CORE_TABLES,
+    DEPARTMENT_KEY,
     DEPARTMENTS,
     DIRECTORY_COLUMNS,
     EMPLOYEE_ROLE,
@@ -28,6 +29,15 @@ from tablewarden.personnel import (
 )
 from tablewarden.sources.store import Store, Tables
 
+# A built store's files are sorted by what one login's policies filter on, so that its reads skip most pages.
+_FILE_ORDER = {
+    "employees": ("fio",),
+    "departments": ("head_fio",),
+    "employment": DEPARTMENT_KEY,
+    "auth_user": ("login_name",),
+    "role_members": ("login_name",),
+}
+
 
 def rls_departments_head(spark: SparkSession, source: str) -> DataFrame:
     """For every head login, the departments that it heads, with funds and post counts."""
@@ -146,7 +156,7 @@ def policy_store_build(spark: SparkSession, source: str, target: str | None = No
     """
     store = Store(spark, source)
     report = union_all(violations(store[table.name], table, store) for table in CORE_TABLES)
-    written = {name: store[name] for name in (*(table.name for table in CORE_TABLES), "role_members")}
+    written = {name: store[name].sortWithinPartitions(*columns) for name, columns in _FILE_ORDER.items()}
     return _visible_counts(_without_owner(store.publish(target, replace={**written, "violations": report})))
 
 
