@@ -113,9 +113,9 @@ def visible_departments(tables: Tables, matching: Column | None = None) -> DataF
     Given a condition on assignments, ``has_match`` tells whether the login can see one there that meets it.
     """
     employment = tables["employment"].withColumn("own_match", F.lit(False) if matching is None else matching)
-    ways = seen_as_employee(tables, employment).selectExpr(*_LOGIN_DEPARTMENT, "false AS as_head", "own_match")
-    ways = ways.union(headed_departments(tables).selectExpr(*_LOGIN_DEPARTMENT, "true", "false"))
-    seen = ways.groupBy(*_LOGIN_DEPARTMENT).agg(
+    worked_in = seen_as_employee(tables, employment).selectExpr(*_LOGIN_DEPARTMENT, "false AS as_head", "own_match")
+    headed = headed_departments(tables).selectExpr(*_LOGIN_DEPARTMENT, "true AS as_head", "false AS own_match")
+    seen = worked_in.union(headed).groupBy(*_LOGIN_DEPARTMENT).agg(
         F.expr("bool_or(as_head) AS as_head"), F.expr("bool_or(own_match) AS own_match")
     )
     if matching is None:

@@ -26,9 +26,13 @@ def with_head(rows: DataFrame, tables: Tables, image: str) -> DataFrame:
 
 
 def targeting_stored(requests: DataFrame, employment: DataFrame) -> DataFrame:
-    """The requests whose ``old_key`` equals a stored assignment in all four fields, with its ``old_share``."""
+    """The requests whose ``old_key`` equals a stored assignment in all four fields.
+
+    That assignment's other values are added as ``old_share`` and ``old_descriptor``.
+    """
     on = {column: f"old_key.{column}" for column in (*ASSIGNMENT_KEY, "dept_name")}
-    return attach(requests, employment, on, "share AS old_share").filter("old_share IS NOT NULL")
+    targeted = attach(requests, employment, on, "share AS old_share", "descriptor AS old_descriptor")
+    return targeted.filter("old_share IS NOT NULL")
 
 
 def reaching(requests: DataFrame, tables: Tables) -> DataFrame:

@@ -94,9 +94,8 @@ def secure_departments(spark: SparkSession, source: str) -> DataFrame:
 def secure_employees(spark: SparkSession, source: str) -> DataFrame:
     """Every person of the directory that each login can read, with all policies combined."""
     tables = _without_owner(Store(spark, source))
-    return policies.visible_people(tables).selectExpr("login_name", "fio").union(
-        tables["employees"].selectExpr(f"'{OWNER}'", "fio")
-    )
+    as_owner = tables["employees"].selectExpr(f"'{OWNER}' AS login_name", "fio")
+    return as_owner.unionByName(policies.visible_people(tables))
 
 
 def read_table(

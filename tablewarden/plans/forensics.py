@@ -33,8 +33,11 @@ def rollback_login_changes(
     """
     store = Store(spark, source)
     plan = checkpoint(_undo_plan(store, login))
-    restored = f"IF(undo_action = 'restore', {image(EMPLOYMENT)}, NULL)"
-    undoing = plan.filter("NOT has_conflict").selectExpr(_AFTER_ALL_CHANGES, image(EMPLOYMENT), restored)
+    undoing = plan.filter("NOT has_conflict").selectExpr(
+        f"{_AFTER_ALL_CHANGES} AS seq",
+        f"{image(EMPLOYMENT)} AS old_row",
+        f"IF(undo_action = 'restore', {image(EMPLOYMENT)}, NULL) AS new_row",
+    )
     changes = store["employment_changes"].selectExpr("seq", "old_row", "new_row").union(undoing)
     outputs = {
         "employment": apply_changes(store["employment"], changes, EMPLOYMENT),

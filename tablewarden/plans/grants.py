@@ -45,7 +45,7 @@ def column_grant_projection(
     used = sorted({column for columns in reads.values() for column in columns})
     held = held_by_logins(store["role_members"], readable_columns(store["grant_statements"], table))
     flags = held.selectExpr("login_name", *(f"nvl(column_name = '{c}', true) AS has_{c}" for c in used))
-    nothing = store["role_members"].selectExpr("login_name", *("false" for _ in used))
+    nothing = store["role_members"].selectExpr("login_name", *(f"false AS has_{c}" for c in used))
     logins = flags.union(nothing).groupBy("login_name").agg(*(F.expr(f"bool_or(has_{c}) AS has_{c}") for c in used))
 
     def missing(columns: Sequence[str]) -> str:

@@ -50,7 +50,7 @@ def restored_state_violations(spark: SparkSession, source: str) -> DataFrame:
     store = Store(spark, source)
     latest = checkpoint(history.apply_changes(store["employment"], store["employment_changes"], EMPLOYMENT))
     people = person_facts({"employment": latest, "departments": store["departments"]})
-    over_cap = people.filter("total_share > share_limit").selectExpr("'share_limit'")
+    over_cap = people.filter("total_share > share_limit").selectExpr("'share_limit' AS rule_name")
     breaches = row_violations(latest, EMPLOYMENT, store).selectExpr("rule_name").union(over_cap)
     return breaches.groupBy("rule_name").agg(F.expr("count(*) AS n_violations"))
 

@@ -136,7 +136,7 @@ def capped_feed_load(spark: SparkSession, source: str, target: str | None = None
         "*", f"IF(fault IS NULL, array({person}, {key}), NULL) AS cells", "share AS args"
     )
     workloads = person_facts(near).selectExpr(f"{person} AS cell", "array(total_share, share_limit) AS value")
-    stored = workloads.union(near["employment"].selectExpr(key, "array(share)"))
+    stored = workloads.union(near["employment"].selectExpr(f"{key} AS cell", "array(share) AS value"))
     judged = replay(steps, stored, _fit_under_cap, "total_share decimal(16,2), verdict string", group="fio")
     store.publish(
         target,

@@ -10,7 +10,7 @@ from tablewarden.operators import writable_view as view
 from tablewarden.operators.audit import log_rows
 from tablewarden.operators.changes import as_deletes, each_once
 from tablewarden.operators.history import apply_changes
-from tablewarden.operators.joins import broadcast_if_small, first_per_key, flag_members, lookup
+from tablewarden.operators.joins import broadcast_if_small, first_per_key, flag_members, lookup, union_all
 from tablewarden.operators.ordered import scan_in_order
 from tablewarden.operators.people import concerning, person_facts, with_workload
 from tablewarden.operators.privileges import with_permission
@@ -36,9 +36,9 @@ def view_update(spark: SparkSession, source: str) -> DataFrame:
     ``n_reached`` counts its requests that find a row, ``n_foreign`` those that write to a department of
     someone else, and ``n_broken`` the others that write a null or end on a key that is taken.
     """
-    store = _near_requests(Store(spark, source))
-    reached = first_per_key(view.reaching(_requests(store, "update"), store), ["statement_id", "old_key"])
-    results = view.with_head(reached, store, "new_row").selectExpr(
+    tables = _near_requests(Store(spark, source))
+    reached = first_per_key(view.reaching(_requests(tables, "update"), tables), ["statement_id", "old_key"])
+    results = view.with_head(reached, tables, "new_row").selectExpr(
         "statement_id",
         "seq",
         "old_key.fio",
@@ -48,18 +48,18 @@ def view_update(spark: SparkSession, source: str) -> DataFrame:
         "new_row.position IS NULL OR new_row.descriptor IS NULL AS writes_null",
         "(session_person = new_row_head) IS NOT TRUE AS is_foreign",
     )
-    results = flag_members(results, store["employment"].selectExpr(*ASSIGNMENT_KEY), "is_stored")
+    results = flag_members(results, tables["employment"].selectExpr(*ASSIGNMENT_KEY), "is_stored")
     # Of the requests that end on one key, only the first can be sound.
     by_key = results.groupBy(*_KEY_IN_STATEMENT).agg(
         F.expr("count(*) AS n_reached"),
         F.expr("count_if(is_foreign) AS n_foreign"),
         F.expr("min_by(IF(is_foreign OR writes_null OR moves AND is_stored, 0, 1), seq) AS n_sound"),
     )
-    nothing = _requests(store, "update").selectExpr("statement_id", "0", "0", "0")
-    statements = by_key.drop(*ASSIGNMENT_KEY).union(nothing).groupBy("statement_id").agg(
-        F.expr("sum(n_reached) AS n_reached"),
-        F.expr("sum(n_foreign) AS n_foreign"),
-        F.expr("sum(n_reached - n_foreign - n_sound) AS n_broken"),
+    every_statement = _requests(tables, "update").selectExpr("statement_id")
+    statements = union_all([by_key, every_statement]).groupBy("statement_id").agg(
+        F.expr("nvl(sum(n_reached), 0) AS n_reached"),
+        F.expr("nvl(sum(n_foreign), 0) AS n_foreign"),
+        F.expr("nvl(sum(n_reached - n_foreign - n_sound), 0) AS n_broken"),
     )
     return statements.selectExpr("*", "n_foreign + n_broken = 0 AS accepted")
 
@@ -69,15 +69,15 @@ def view_insert(spark: SparkSession, source: str) -> DataFrame:
 
     Every row before the first fault goes in, so running totals over all earlier rows find that fault.
     """
-    store = _near_requests(Store(spark, source))
-    inserts = _requests(store, "insert").selectExpr("seq", "statement_id", "session_login", "new_row.*")
+    tables = _near_requests(Store(spark, source))
+    inserts = _requests(tables, "insert").selectExpr("seq", "statement_id", "session_login", "new_row.*")
     rows = inserts.distinct()
     firsts = rows.groupBy(*_KEY_IN_STATEMENT).agg(F.expr("min(seq) AS first_seq"))
     rows = scan_in_order(rows, ["statement_id", "fio"], "seq", {"added": "nvl(share, 0.00)"}, sized_by=inserts)
-    rows = lookup(view.with_person(rows, store, "session"), store["departments"], DEPARTMENT_KEY)
-    rows = with_workload(rows, person_facts(store, directory=True))
+    rows = lookup(view.with_person(rows, tables, "session"), tables["departments"], DEPARTMENT_KEY)
+    rows = with_workload(rows, person_facts(tables, directory=True))
     rows = lookup(rows, firsts, _KEY_IN_STATEMENT)
-    rows = flag_members(rows, store["employment"].selectExpr(*ASSIGNMENT_KEY), "is_stored")
+    rows = flag_members(rows, tables["employment"].selectExpr(*ASSIGNMENT_KEY), "is_stored")
     fault = f"""CASE
         WHEN (session_person = head_fio) IS NOT TRUE THEN 'foreign_department'
         WHEN stored_share + added > share_limit THEN 'over_cap'
@@ -102,16 +102,19 @@ def view_delete(spark: SparkSession, source: str, target: str | None = None) ->
         "statement_id",
         "session_login AS username",
         "requested_on AS changed_on",
-        *(f"old_key.{column}" for column in key),
+        "old_key.*",
+        "old_share AS share",
+        "old_descriptor AS descriptor",
         "NOT session_person <=> old_key_head AS is_foreign",
     )
     reached = checkpoint(reached)
     refused = reached.filter("is_foreign").groupBy("statement_id").agg(F.expr("min(seq) AS failed_seq"))
     accepted = lookup(reached, refused, ["statement_id"], "anti")
-    removals = broadcast_if_small(*checkpoint_and_count(first_per_key(accepted, key)))
-    changes = as_deletes(store["employment"].join(removals, key), EMPLOYMENT, "seq", "username", "changed_on")
+    removed, n_removed = checkpoint_and_count(first_per_key(accepted, key))
+    changes = as_deletes(removed, EMPLOYMENT, "seq", "username", "changed_on")
+    remaining = lookup(store["employment"], broadcast_if_small(removed.selectExpr(*key), n_removed), key, "anti")
     outputs = {
-        "employment": store["employment"].join(removals, key, "anti").selectExpr(*EMPLOYMENT.columns),
+        "employment": remaining.selectExpr(*EMPLOYMENT.columns),
         "refused_statements": refused.selectExpr("*", "'foreign_department' AS fault"),
     }
     return store.publish(target, replace=outputs, append={"audit_log": log_rows(changes, store)})["employment"]
@@ -122,25 +125,26 @@ def share_limit_guard(spark: SparkSession, source: str) -> DataFrame:
 
     Raising one share before lowering another can fail although the end state is valid.
     """
-    store = _near_requests(Store(spark, source))
-    columns = ("seq", "statement_id", "new_row.fio AS new_fio", "nvl(new_row.share, 0.00) AS new_share")
-    named = store["write_requests"].filter("new_row.fio IS NOT NULL")
+    tables = _near_requests(Store(spark, source))
+    columns = ("seq", "statement_id", "new_row.fio", "nvl(new_row.share, 0.00) AS delta")
+    named = tables["write_requests"].filter("new_row.fio IS NOT NULL")
     updates = named.filter("action = 'update' AND arrays_overlap(set_columns, array('fio', 'share'))")
     updates = first_per_key(updates.selectExpr(*columns, "old_key"), ["statement_id", "old_key"])
     # A share that stays with its person moves their total once; one that changes hands moves two totals.
-    moves = view.targeting_stored(updates, store["employment"]).selectExpr(
+    moves = view.targeting_stored(updates, tables["employment"]).selectExpr(
         "seq",
         "statement_id",
         """inline(IF(
-            old_key.fio = new_fio,
-            array(struct(new_fio AS fio, new_share - old_share AS delta, true AS tested)),
-            array(struct(new_fio AS fio, new_share AS delta, true AS tested),
-                  struct(old_key.fio AS fio, -old_share AS delta, false AS tested))))""",
+            old_key.fio = fio,
+            array(struct(fio, delta - old_share AS delta, true AS tested)),
+            array(struct(fio, delta, true AS tested), struct(old_key.fio, -old_share AS delta, false AS tested))))""",
     )
-    additions = named.filter("action = 'insert'").selectExpr(*columns, "true").distinct()
-    deltas = checkpoint(moves.union(additions))
-    running = scan_in_order(deltas, ["statement_id", "fio"], "seq", totals={"moved": "delta"})
-    totals = with_workload(running.filter("tested"), person_facts(store)).selectExpr(
+    additions = named.filter("action = 'insert'").selectExpr(*columns, "true AS tested").distinct()
+    mentions = named.selectExpr("statement_id", "explode(array_distinct(array(old_key.fio, new_row.fio))) AS fio")
+    running = scan_in_order(
+        moves.unionByName(additions), ["statement_id", "fio"], "seq", totals={"moved": "delta"}, sized_by=mentions
+    )
+    totals = with_workload(running.filter("tested"), person_facts(tables)).selectExpr(
         "seq", "statement_id", "fio", "CAST(stored_share + moved AS DECIMAL(16,2)) AS total_share", "share_limit"
     )
     return totals.filter("total_share > share_limit")
@@ -206,8 +210,8 @@ def _near_requests(store: Store) -> Tables:
     return concerning(store, store["write_requests"], "old_key.fio", "new_row.fio")
 
 
-def _requests(store: Tables, action: str) -> DataFrame:
-    return store["write_requests"].filter(f"action = '{action}'")
+def _requests(tables: Tables, action: str) -> DataFrame:
+    return tables["write_requests"].filter(f"action = '{action}'")
 
 
 def _undecided(store: Store, ledger: str, key: str) -> DataFrame:

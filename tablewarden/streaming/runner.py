@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -96,7 +99,7 @@ def publish_batches(
 def _run(writer: DataStreamWriter, output: Store, name: str, options: StreamOptions) -> None:
     writer = writer.option("checkpointLocation", f"{output.path}/_progress/{name}")
     trigger = {"processingTime": f"{options.interval_seconds} seconds"} if options.follow else {"availableNow": True}
-    with _state_settings(output.spark):
+    with _starting, _state_settings(output.spark):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
