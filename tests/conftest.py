@@ -22,6 +22,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.crossJoin.enabled": "false",
+            "spark.stage.maxConsecutiveAttempts": "50",
             # No result may depend on the session's time zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
