@@ -57,6 +57,7 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
 
 
 def _label_remainder(batches: Batches) -> Batches:
+    """Union-find. A component is named by its lowest node, so a retried task gives the same labels."""
     parent: dict[int, int] = {}
 
     def root(node: int) -> int:
@@ -67,7 +68,8 @@ def _label_remainder(batches: Batches) -> Batches:
 
     for batch in batches:
         for a, b in tuples(batch, "a", "b"):
-            parent[root(a)] = root(b)
+            lower, higher = sorted((root(a), root(b)))
+            parent[higher] = lower
     if parent:
         yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
 
@@ -115,6 +117,7 @@ def dependency_hops(touches: DataFrame, key: Sequence[str], sources: DataFrame)
 
 
 def _walk_remainder(batches: Batches) -> Batches:
+    """Breadth-first search from the newest level, in which each key hands out each of its later nodes once."""
     touched, waiting, hops = defaultdict(list), defaultdict(list), {}
     for batch in batches:
         for node, key, first, last, known in tuples(batch, "node", "key", "first_seq", "last_seq", "hops"):

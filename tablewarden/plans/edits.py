@@ -21,7 +21,7 @@ from tablewarden.operators.changes import (
     update,
 )
 from tablewarden.operators.constraints import duplicate_keys, failing
-from tablewarden.operators.joins import broadcast_if_small, flag_members, lookup, union_all
+from tablewarden.operators.joins import broadcast_if_small, first_per_key, flag_members, lookup, union_all
 from tablewarden.operators.policies import headed_departments
 from tablewarden.operators.viewer import barrier
 from tablewarden.personnel import ASSIGNMENT_KEY, DEPARTMENT_KEY, EMPLOYMENT, HEAD_EDITABLE_COLUMNS
@@ -94,7 +94,10 @@ def rls_update_employment(
     store = Store(spark, source)
     scopes = headed_departments(store).selectExpr("login_name", *DEPARTMENT_KEY)
     candidates, hidden = store["employment"], []
-    if login is not None:
+    if login is None:
+        # Should a head have several logins, their statement still runs only once.
+        scopes = first_per_key(scopes, DEPARTMENT_KEY, order="login_name")
+    else:
         # The expressions are this head's own, so they must never be evaluated on anyone else's rows.
         scopes = broadcast_if_small(*checkpoint_and_count(scopes.filter(F.col("login_name") == login)))
         hidden.append(lookup(candidates, scopes, DEPARTMENT_KEY, "anti"))

@@ -33,7 +33,8 @@ def unassigned_people(spark: SparkSession, source: str) -> DataFrame:
     """The people whom no assignment or department points to, and who can thus be renamed or deleted."""
     store = Store(spark, source)
     free = person_facts(store, directory=True).filter("n_assignments + n_headed = 0")
-    return free.join(store["auth_user"], "fio", "left").selectExpr("fio", "login_name IS NOT NULL AS has_login")
+    with_login = store["auth_user"].groupBy("fio").count()
+    return free.join(with_login, "fio", "left").selectExpr("fio", "count IS NOT NULL AS has_login")
 
 
 def staff_roster(spark: SparkSession, source: str) -> DataFrame:

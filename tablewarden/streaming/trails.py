@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.operators.audit import audit_entries
 from tablewarden.operators.changes import each_once, flat_images
-from tablewarden.operators.joins import attach
-from tablewarden.operators.policies import headed_departments
-from tablewarden.personnel import DEPARTMENT_KEY, EMPLOYMENT
+from tablewarden.operators.joins import lookup
+from tablewarden.operators.policies import role_holders
+from tablewarden.operators.writable_view import with_head
+from tablewarden.personnel import EMPLOYMENT, HEAD_ROLE
 from tablewarden.session import checkpoint
-from tablewarden.sources.store import Store
+from tablewarden.sources.store import Store, Tables
 from tablewarden.streaming.merged import MergedTable, Outputs
 from tablewarden.streaming.runner import DRAIN, StreamOptions, append_to_folder, publish_batches, read_stream
 
@@ -53,21 +54,19 @@ def stream_head_change_feed(
     store = Store(spark, source)
 
     def deliver(batch: DataFrame, _current: Store) -> Outputs:
-        return {HEAD_FEED: deliveries(checkpoint(batch), headed_departments(store.at(source)))}
+        return {HEAD_FEED: deliveries(checkpoint(batch), store.at(source))}
 
     changes = each_once(read_stream(store, "employment_changes", options).selectExpr("seq", "old_row", "new_row"))
     return HEAD_FEED.read(publish_batches(changes, store.at(target), "head_feed", options, deliver))
 
 
-def deliveries(changes: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Each change as every login that sees one of its images gets it. ``scopes`` gives a department's login."""
-    for side in ("old", "new"):
-        on = {column: f"{side}_row.{column}" for column in DEPARTMENT_KEY}
-        changes = attach(changes, scopes, on, f"login_name AS {side}_login")
-    seen = changes.selectExpr(
+def deliveries(changes: DataFrame, tables: Tables) -> DataFrame:
+    """Each change as every head login that sees one of its images gets it."""
+    by_head = with_head(with_head(changes, tables, "old_row"), tables, "new_row").selectExpr(
         "seq",
         """stack(2,
-            new_login, IF(old_login = new_login, 'update', 'insert'), new_row,
-            nullif(old_login, new_login), 'delete', old_row) AS (login_name, seen_as, image)""",
+            new_row_head, IF(old_row_head = new_row_head, 'update', 'insert'), new_row,
+            nullif(old_row_head, new_row_head), 'delete', old_row) AS (fio, seen_as, image)""",
     )
-    return seen.filter("login_name IS NOT NULL").selectExpr("login_name", "seq", "seen_as", "image.*")
+    seen = lookup(by_head, role_holders(tables, HEAD_ROLE), ["fio"], "inner")
+    return seen.selectExpr("login_name", "seq", "seen_as", "image.*")
