@@ -12,7 +12,7 @@ from tablewarden.functions.keys import distinct_sketch
 from tablewarden.functions.times import instant, local_date, week_start
 from tablewarden.operators import history
 from tablewarden.operators.constraints import row_violations
-from tablewarden.operators.people import person_facts
+from tablewarden.operators.people import concerning, person_facts
 from tablewarden.operators.rewind import undo_changes
 from tablewarden.personnel import ARCHIVE_INTERVAL_SECONDS, EMPLOYMENT
 from tablewarden.session import checkpoint
@@ -65,13 +65,13 @@ def assignment_versions(spark: SparkSession, source: str, target: str | None = N
 def change_chain_check(spark: SparkSession, source: str) -> DataFrame:
     """The changes that do not continue the state before them: a sign of gaps, to check before a restore."""
     store = Store(spark, source)
-    return history.chain_breaks(store["employment"], store["employment_changes"], EMPLOYMENT, "txn_id")
+    return history.chain_breaks(_changed_part(store), store["employment_changes"], EMPLOYMENT, "txn_id")
 
 
 def net_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write a differential backup: the fewest row changes that take the snapshot to the latest state."""
     store = Store(spark, source)
-    net = history.net_effect(store["employment"], store["employment_changes"], EMPLOYMENT)
+    net = history.net_effect(_changed_part(store), store["employment_changes"], EMPLOYMENT)
     return store.publish(target, replace={"net_changes": net})["net_changes"]
 
 
@@ -132,3 +132,8 @@ def approx_people_changed(spark: SparkSession, source: str) -> DataFrame:
         "hll_sketch_estimate(sketch) AS people_in_week",
         "hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY week_start)) AS people_to_date",
     )
+
+
+def _changed_part(store: Store) -> DataFrame:
+    """Enough of the snapshot for a job that reports only on keys that the change feed touches."""
+    return concerning(store, store["employment_changes"], "old_row.fio", "new_row.fio")["employment"]

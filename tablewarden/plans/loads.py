@@ -78,7 +78,7 @@ def insert_ignore_key(spark: SparkSession, source: str, target: str | None = Non
 def insert_ignore_any(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append incoming departments in order, skipping each that clashes on either unique key."""
     store = Store(spark, source)
-    rows = with_fault(store["department_feed"], DEPARTMENTS, store)
+    rows = with_fault(store["department_feed"], DEPARTMENTS, concerning(store, store["department_feed"], "head_fio"))
     judged = checkpoint(mark_conflicts(rows, store["departments"], DEPARTMENTS, eligible="fault IS NULL"))
     return _append(store, target, DEPARTMENTS, judged.filter("inserted"), _faulty(judged, DEPARTMENTS))
 
@@ -157,7 +157,10 @@ def holdings_expansion_load(spark: SparkSession, source: str, target: str | None
     if not profile.is_valid:
         raise ConstraintViolation({"departments.primary_key": profile.n_null_rows + profile.n_surplus_rows})
 
-    tables = {name: store[name] for name in ("employees", "departments", "employment")}
+    hires = store["person_requests"].filter("action = 'insert'").selectExpr("seq", "fio")
+    named = union_all([hires, store["department_feed"].selectExpr("head_fio AS fio"), store["employment_feed"]])
+    near = concerning(store, named, "fio")
+    tables = {name: near[name] for name in ("employees", "departments", "employment")}
     added, quarantined, verdicts = {}, {}, []
 
     def load(table: Table, rows: DataFrame) -> DataFrame:
@@ -171,7 +174,6 @@ def holdings_expansion_load(spark: SparkSession, source: str, target: str | None
         verdicts.append(judged.selectExpr(f"'{table.name}' AS target_table", "seq", "verdict"))
         return judged.filter("verdict IN ('invalid', 'orphan')")
 
-    hires = store["person_requests"].filter("action = 'insert'").selectExpr("seq", "fio")
     for table, rows in ((EMPLOYEES, hires), (DEPARTMENTS, store["department_feed"])):
         quarantined[f"{table.name}_quarantine"] = _faulty(load(table, with_fault(rows, table, tables)), table)
     uploads = screen_uploads(store["employment_feed"], tables)

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from tablewarden.operators.audit import log_rows
 from tablewarden.operators.changes import as_deletes, in_statement_order
 from tablewarden.operators.history import apply_changes
-from tablewarden.operators.joins import attach, flag_members, lookup
-from tablewarden.operators.people import person_facts
+from tablewarden.operators.joins import attach, broadcast_if_small, flag_members, lookup
+from tablewarden.operators.people import concerning, person_facts
 from tablewarden.operators.replay import Decision, State, replay
 from tablewarden.operators.transactions import Transaction
 from tablewarden.personnel import AUTH_USER, DEPARTMENT_KEY, EMPLOYEES, EMPLOYMENT, OWNER
-from tablewarden.session import checkpoint
+from tablewarden.session import checkpoint, checkpoint_and_count
 from tablewarden.sources.store import Store
 
 _IN_USE = "n_assignments + n_headed > 0 AS in_use"
@@ -35,8 +35,9 @@ def cascade_update(spark: SparkSession, source: str, target: str | None = None)
     """
     store = Store(spark, source)
     requests = store["person_requests"].filter("action = 'rename'").selectExpr("seq", "fio", "new_fio")
-    requests = attach(requests, person_facts(store, directory=True), {"fio": "fio"}, "is_listed", _IN_USE)
-    requests = flag_members(requests, store["employees"].toDF("new_fio"), "name_taken")
+    near = concerning(store, requests, "fio", "new_fio")
+    requests = attach(requests, person_facts(near, directory=True), {"fio": "fio"}, "is_listed", _IN_USE)
+    requests = flag_members(requests, near["employees"].toDF("new_fio"), "name_taken")
     reason = """CASE WHEN is_listed IS NOT TRUE THEN 'no_row' WHEN in_use THEN 'in_use'
                      WHEN new_fio IS NULL THEN 'invalid' WHEN name_taken THEN 'name_taken' END AS reason"""
     requests = judged = checkpoint(requests.selectExpr("seq", "fio", "new_fio", reason))
@@ -44,9 +45,10 @@ def cascade_update(spark: SparkSession, source: str, target: str | None = None)
         firsts = requests.filter("reason IS NULL").groupBy(name).agg(F.expr(f"min(seq) AS first_of_{name}"))
         judged = lookup(judged, firsts, [name])
     superseded = "IF(seq = first_of_fio AND seq = first_of_new_fio, NULL, 'superseded')"
-    judged = checkpoint(judged.selectExpr("seq", "fio", "new_fio", f"nvl(reason, {superseded}) AS reason"))
+    judged = judged.selectExpr("seq", "fio", "new_fio", f"nvl(reason, {superseded}) AS reason")
+    judged, n_renames = checkpoint_and_count(judged, "count_if(reason IS NULL)")
 
-    renames = judged.filter("reason IS NULL").selectExpr("fio", "new_fio")
+    renames = broadcast_if_small(judged.filter("reason IS NULL").selectExpr("fio", "new_fio"), n_renames)
     people, logins = (store[name].join(renames, "fio", "left") for name in ("employees", "auth_user"))
     present_name = "nvl(new_fio, fio) AS fio"
     outputs = {
@@ -62,7 +64,7 @@ def cascade_update(spark: SparkSession, source: str, target: str | None = None)
 def cascade_delete(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete the requested people with their logins. Returns those who remain, and whether they were spared."""
     store = Store(spark, source)
-    named = checkpoint(_named_for_deletion(store).selectExpr("fio", _IN_USE))
+    named = broadcast_if_small(*checkpoint_and_count(_named_for_deletion(store).selectExpr("fio", _IN_USE)))
     leaving = named.filter("NOT in_use")
     after = store.publish(target, replace=_without(store, leaving, "employees", "auth_user"))
     remaining = after["employees"].join(after["auth_user"], "fio", "left").join(named, "fio", "left")
@@ -82,8 +84,8 @@ def offboarding_batch(spark: SparkSession, source: str, target: str | None = Non
         "IF(n_headed > 0, 0.00, total_share) AS share_freed",
         "IF(n_headed > 0, NULL, login_name) AS login_name",
     )
-    outcomes = checkpoint(outcomes)
-    leaving = outcomes.filter("outcome = 'removed'").selectExpr("fio")
+    outcomes, n_named = checkpoint_and_count(outcomes)
+    leaving = broadcast_if_small(outcomes.filter("outcome = 'removed'").selectExpr("fio"), n_named)
     removals = in_statement_order([as_deletes(lookup(store["employment"], leaving, ["fio"], "semi"), EMPLOYMENT)])
     removals = removals.withColumns({"username": F.lit(login), "changed_on": F.lit(datetime.now(UTC))})
     store.publish(
@@ -120,8 +122,9 @@ def person_requests_replay(spark: SparkSession, source: str, target: str | None
     A freed name can be used again, and ``affected_login`` follows a person through any chain of renames.
     """
     store = Store(spark, source)
-    requests = flag_members(store["person_requests"], person_facts(store).selectExpr("fio"), "in_use")
-    directory = store["employees"].join(store["auth_user"], "fio", "left")
+    near = concerning(store, store["person_requests"], "fio", "new_fio")
+    requests = flag_members(store["person_requests"], person_facts(near).selectExpr("fio"), "in_use")
+    directory = near["employees"].join(store["auth_user"], "fio", "left")
     holders = directory.selectExpr("fio AS cell", "struct(login_name) AS value")
     steps = requests.selectExpr(
         "seq",
@@ -169,8 +172,9 @@ def _apply_person_request(request: dict[str, Any], names: Sequence[str], holders
 
 
 def _named_for_deletion(store: Store) -> DataFrame:
-    requested = store["person_requests"].filter("action = 'delete'").selectExpr("fio").distinct()
-    return person_facts(store, directory=True).filter("is_listed").join(requested, "fio", "semi")
+    requested = store["person_requests"].filter("action = 'delete'").selectExpr("fio")
+    listed = person_facts(concerning(store, requested, "fio"), directory=True).filter("is_listed")
+    return listed.join(requested.distinct(), "fio", "semi")
 
 
 def _without(store: Store, people: DataFrame, *names: str) -> dict[str, DataFrame]:

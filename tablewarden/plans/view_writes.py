@@ -36,8 +36,8 @@ def view_update(spark: SparkSession, source: str) -> DataFrame:
     ``n_reached`` counts its requests that find a row, ``n_foreign`` those that write to a department of
     someone else, and ``n_broken`` the others that write a null or end on a key that is taken.
     """
-    tables = _near_requests(Store(spark, source))
-    reached = first_per_key(view.reaching(_requests(tables, "update"), tables), ["statement_id", "old_key"])
+    updates, tables = _requests(Store(spark, source), "action = 'update'")
+    reached = first_per_key(view.reaching(updates, tables), ["statement_id", "old_key"])
     results = view.with_head(reached, tables, "new_row").selectExpr(
         "statement_id",
         "seq",
@@ -55,8 +55,7 @@ def view_update(spark: SparkSession, source: str) -> DataFrame:
         F.expr("count_if(is_foreign) AS n_foreign"),
         F.expr("min_by(IF(is_foreign OR writes_null OR moves AND is_stored, 0, 1), seq) AS n_sound"),
     )
-    every_statement = _requests(tables, "update").selectExpr("statement_id")
-    statements = union_all([by_key, every_statement]).groupBy("statement_id").agg(
+    statements = union_all([by_key, updates.selectExpr("statement_id")]).groupBy("statement_id").agg(
         F.expr("nvl(sum(n_reached), 0) AS n_reached"),
         F.expr("nvl(sum(n_foreign), 0) AS n_foreign"),
         F.expr("nvl(sum(n_reached - n_foreign - n_sound), 0) AS n_broken"),
@@ -69,8 +68,8 @@ def view_insert(spark: SparkSession, source: str) -> DataFrame:
 
     Every row before the first fault goes in, so running totals over all earlier rows find that fault.
     """
-    tables = _near_requests(Store(spark, source))
-    inserts = _requests(tables, "insert").selectExpr("seq", "statement_id", "session_login", "new_row.*")
+    inserts, tables = _requests(Store(spark, source), "action = 'insert'")
+    inserts = inserts.selectExpr("seq", "statement_id", "session_login", "new_row.*")
     rows = inserts.distinct()
     firsts = rows.groupBy(*_KEY_IN_STATEMENT).agg(F.expr("min(seq) AS first_seq"))
     rows = scan_in_order(rows, ["statement_id", "fio"], "seq", {"added": "nvl(share, 0.00)"}, sized_by=inserts)
@@ -97,7 +96,7 @@ def view_delete(spark: SparkSession, source: str, target: str | None = None) ->
     """
     store = Store(spark, source)
     key = list(ASSIGNMENT_KEY)
-    reached = view.reaching(_requests(store, "delete"), _near_requests(store)).selectExpr(
+    reached = view.reaching(*_requests(store, "action = 'delete'")).selectExpr(
         "seq",
         "statement_id",
         "session_login AS username",
@@ -125,11 +124,11 @@ def share_limit_guard(spark: SparkSession, source: str) -> DataFrame:
 
     Raising one share before lowering another can fail although the end state is valid.
     """
-    tables = _near_requests(Store(spark, source))
+    moves_share = "action = 'insert' OR action = 'update' AND arrays_overlap(set_columns, array('fio', 'share'))"
+    named, tables = _requests(Store(spark, source), f"new_row.fio IS NOT NULL AND ({moves_share})")
     columns = ("seq", "statement_id", "new_row.fio", "nvl(new_row.share, 0.00) AS delta")
-    named = tables["write_requests"].filter("new_row.fio IS NOT NULL")
-    updates = named.filter("action = 'update' AND arrays_overlap(set_columns, array('fio', 'share'))")
-    updates = first_per_key(updates.selectExpr(*columns, "old_key"), ["statement_id", "old_key"])
+    updates = named.filter("action = 'update'").selectExpr(*columns, "old_key")
+    updates = first_per_key(updates, ["statement_id", "old_key"])
     # A share that stays with its person moves their total once; one that changes hands moves two totals.
     moves = view.targeting_stored(updates, tables["employment"]).selectExpr(
         "seq",
@@ -161,7 +160,7 @@ def view_write_replay(spark: SparkSession, source: str, target: str | None = Non
     heads = store["role_members"].filter(f"role_name = '{HEAD_ROLE}'").selectExpr("login_name AS current_login")
     requests = flag_members(_undecided(store, "request_verdicts", "seq"), heads.distinct(), "allowed")
     requests = requests.selectExpr("*", *(f"true AS sets_{column}" for column in HEAD_EDITABLE_COLUMNS))
-    judged = replay_requests(screen(requests, store), _near_requests(store))
+    judged = replay_requests(screen(requests, store), _near(store, store["write_requests"]))
 
     changes = applied_changes(judged)
     logs = {
@@ -185,7 +184,8 @@ def atomic_statement_replay(spark: SparkSession, source: str, target: str | None
     requests = _undecided(store, "statement_outcomes", "statement_id")
     requests = with_permission(requests, store["grant_statements"], store["role_members"], WRITABLE_VIEW)
     assigned = (f"nvl(array_contains(set_columns, '{c}'), false) AS sets_{c}" for c in HEAD_EDITABLE_COLUMNS)
-    judged = replay_statements(screen(requests.selectExpr("*", *assigned), store), _near_requests(store))
+    screened = screen(requests.selectExpr("*", *assigned), store)
+    judged = replay_statements(screened, _near(store, store["write_requests"]))
 
     failed_at = f"IF(verdict IN {HARMLESS}, NULL, seq)"
     outcomes = judged.groupBy("statement_id").agg(
@@ -206,12 +206,14 @@ def atomic_statement_replay(spark: SparkSession, source: str, target: str | None
     return store.publish(target, replace={"employment": employment}, append=logs)["statement_outcomes"]
 
 
-def _near_requests(store: Store) -> Tables:
-    return concerning(store, store["write_requests"], "old_key.fio", "new_row.fio")
+def _requests(store: Store, condition: str) -> tuple[DataFrame, Tables]:
+    """The requests that meet ``condition``, and the tables to judge them against."""
+    requests = store["write_requests"].filter(condition)
+    return requests, _near(store, requests)
 
 
-def _requests(tables: Tables, action: str) -> DataFrame:
-    return tables["write_requests"].filter(f"action = '{action}'")
+def _near(store: Store, requests: DataFrame) -> Tables:
+    return concerning(store, requests, "old_key.fio", "new_row.fio")
 
 
 def _undecided(store: Store, ledger: str, key: str) -> DataFrame:
