@@ -14,7 +14,7 @@ from tablewarden.model import ForeignKey, Table
 from tablewarden.operators.changes import Assignments, as_deletes, as_inserts, in_statement_order, update
 from tablewarden.operators.constraints import duplicate_keys, parent_keys, row_violations
 from tablewarden.operators.joins import among, broadcast_if_small, lookup, union_all
-from tablewarden.session import checkpoint_and_count, in_background
+from tablewarden.session import checkpoint, checkpoint_and_count, in_background
 from tablewarden.sources.store import Store, Tables
 
 Selection = Callable[[DataFrame], DataFrame]
@@ -68,7 +68,8 @@ class Transaction:
 
     After every statement its rows are checked against the state that it left, while the next one goes ahead.
     The checks start from the affected rows, so a small statement scans the other tables but shuffles none.
-    ``commit`` rewrites a table only if stored rows of it changed; new rows alone are appended.
+    ``commit`` rewrites a table only if stored rows of it changed; new rows alone are appended. Assigned values may
+    be random, but conditions are evaluated more than once and must not be.
     """
 
     def __init__(self, store: Store):
@@ -105,7 +106,7 @@ class Transaction:
         if set(assignments) & set(table.key) and any(self._children(name)):
             raise ValueError(f"other tables point to the key of {name}; rename its rows with cascade_update")
         others, matched, n_matched = self._draft(name).split(*_where(condition))
-        changes = update(matched, table, "true", assignments).changes
+        changes = checkpoint(update(matched, table, "true", assignments).changes)
         new = changes.selectExpr("new_row.*")
         self._check_written(table, new, new, n_matched, others.rows)
         self._drafts[name] = others.plus(new, n_matched)

@@ -117,6 +117,13 @@ def test_audited_statements_are_logged_in_order_with_one_time(spark, office, tar
     assert {(entry.username, entry.changed_on) for entry in log} == {("alice", log[0].changed_on)}
 
 
+def test_a_random_value_is_the_same_in_the_table_and_in_the_log(spark, office, target):
+    transaction = AuditedTransaction(Store(spark, office))
+    transaction.update("employment", "fio = 'Denis'", {"descriptor": "uuid() || string(now())"})
+    after = transaction.commit(target)
+    assert after["employment"].filter("fio = 'Denis'").first().descriptor in after["audit_log"].first().change
+
+
 def test_other_schemas_can_be_declared(spark, target):
     authors = Table("authors", {"id": "int"}, unique={"primary": ("id",)})
     link = ForeignKey(("author",), authors, cascade=True)
@@ -126,7 +133,7 @@ def test_other_schemas_can_be_declared(spark, target):
         "books": summary_frame(spark, [("One", 1), ("Two", 2)], books.ddl),
     }
     transaction = Transaction(Store(spark, target, [authors, books]).publish(target, replace=content))
-    transaction.delete("authors", "id = 1")
+    transaction.delete_keys("authors", spark.range(2))
     assert_rows(transaction.commit(target)["books"], [("Two", 2)])
 
 
