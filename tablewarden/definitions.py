@@ -6,15 +6,17 @@ The files lie in the ``sql`` folder beside the jobs. In one of them, ``{{name}}`
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from importlib.resources import files
 
 _PACKAGES = ("tablewarden.plans", "tablewarden.streaming")
 
 
-def definition(name: str) -> str:
-    """The complete SQL of one definition, over the store's tables under their own names."""
-    for package in _PACKAGES:
+def definition(name: str, packages: Sequence[str] = _PACKAGES) -> str:
+    """The complete SQL of one definition of ``packages``, over the tables under their own names."""
+    for package in packages:
         file = files(package) / "sql" / f"{name}.sql"
         if file.is_file():
-            return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{definition(other[1])})", file.read_text("utf-8"))
+            sql = file.read_text("utf-8")
+            return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{definition(other[1], packages)})", sql)
     raise KeyError(name)

@@ -17,10 +17,20 @@ Batches = Iterable[pa.RecordBatch]
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` that sends this package's functions along, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
+    _send_package_along()
     return rows.mapInArrow(function, schema)
 
 
+def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` in the same way. A group is held in memory, so ``key`` must bound its size."""
+    _send_package_along()
+    return rows.groupBy(key).applyInArrow(function, schema)
+
+
+def _send_package_along() -> None:
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
+
+
 def tuples(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
     """The named columns of a batch, row by row. Other columns are never converted to Python objects."""
     return zip(*(python_values(batch.column(name)) for name in columns))

@@ -76,9 +76,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_and_count(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[int, ...]]:
     """Checkpoint ``rows`` and measure them in the same pass: by ``aggregates``, or else by their number."""
+    return _save_and_count(checkpoint, rows, aggregates)
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` as a Parquet table: far smaller, read by column, and of a size that the optimizer knows."""
+    path = new_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def spool_and_count(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """``checkpoint_and_count`` through ``spool``."""
+    return _save_and_count(spool, rows, aggregates)
+
+
+def _save_and_count(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: Sequence[str]
+) -> tuple[DataFrame, *tuple[int, ...]]:
     measures = [F.expr(f"coalesce({sql}, 0) AS m{i}") for i, sql in enumerate(aggregates or ["count(*)"])]
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, *measures))
+    saved = save(rows.observe(observation, *measures))
     values = observation.get
     return saved, *(values[f"m{i}"] for i in range(len(measures)))
 

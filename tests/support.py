@@ -46,10 +46,10 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert actual == expected, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
 
 
-def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def run_sql(folder: str, sql: str, tables: Iterable[str] = DECLARED) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a plain store."""
     with duckdb.connect() as database:
-        for path in (Path(folder, f"{name}.parquet") for name in DECLARED):
+        for path in (Path(folder, f"{name}.parquet") for name in tables):
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
