@@ -9,9 +9,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tablewarden.llm.documents import runs_of_size
+
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # How results hold token ids in a binary column.
@@ -20,6 +23,9 @@ ID_TYPE = np.dtype("<u4")
 _MAX_REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 40
 
+# The library takes about a hundred bytes for each byte that it encodes in one call.
+_BYTES_PER_CALL = 1 << 16
+
 
 class Encoder:
     """Encodes texts inside tasks. ``path`` is the tokenizer's file, by default in the folder ``TOKENIZER_DIR``.
@@ -37,7 +43,7 @@ class Encoder:
         self.dtype = np.dtype("<u2") if largest < 1 << 16 else ID_TYPE
         self._end_id, self._by_word = end_id, _encodes_words_apart(json.loads(definition))
         # A worker keeps a broadcast value from task to task, and with it whatever is added here.
-        self._worker = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        self._worker = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by the end id, and the ``len(texts) + 1`` bounds between them."""
@@ -46,23 +52,32 @@ class Encoder:
         cuts[text_bounds] = True
         edges = np.flatnonzero(cuts)
         words = binary_array(data, edges).view(pa.string()).dictionary_encode()
-        distinct = self._encode_each(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        encoded, word_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
+        encoded, word_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         bounds = word_bounds[np.searchsorted(edges, text_bounds)] // self.dtype.itemsize
         return np.insert(encoded.view(self.dtype), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        remembered = self._worker.value["words"]
-        found = list(map(remembered.get, words))
-        if missing := [i for i, ids in enumerate(found) if ids is None]:
-            new = self._tokenizer().encode([words[i] for i in missing], is_pretokenized=True, add_special_tokens=False)
-            data = np.array(new.ids, self.dtype).tobytes()
-            bounds = (np.searchsorted(new.word_ids, np.arange(len(missing) + 1)) * self.dtype.itemsize).tolist()
-            for i, start, stop in zip(missing, bounds, bounds[1:]):
-                found[i] = data[start:stop]
-                if len(remembered) < _MAX_REMEMBERED and len(words[i]) <= _LONGEST_REMEMBERED:
-                    remembered[words[i]] = found[i]
-        return found
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``, looked up where the worker remembers them."""
+        worker = self._worker.value
+        known, known_ids = worker.get("remembered") or (words[:0], pa.array([], pa.binary()))
+        places = pc.index_in(known, words)
+        found_at = places.drop_null().to_numpy()
+        missing_at = np.delete(np.arange(len(words)), found_at)
+        new = words.take(missing_at)
+        sizes = pc.binary_length(new).to_numpy()
+        encoded = (self._encode_apart(new[start:stop]) for start, stop in runs_of_size(sizes, _BYTES_PER_CALL))
+        new_ids = pa.concat_arrays([known_ids[:0], *encoded])
+        if len(known) < _MAX_REMEMBERED:
+            short, pairs = sizes <= _LONGEST_REMEMBERED, ((known, new), (known_ids, new_ids))
+            worker["remembered"] = [pa.concat_arrays([old, added.filter(short)]) for old, added in pairs]
+        unordered = pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids])
+        return unordered.take(np.argsort(np.concatenate([found_at, missing_at])))
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer().encode(listed, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return binary_array(np.array(encoding.ids, self.dtype), bounds)
 
     def _tokenizer(self) -> Tokenizer:
         worker = self._worker.value
