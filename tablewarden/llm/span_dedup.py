@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.llm.documents import in_small_batches, read_table, sentences, texts
-from tablewarden.operators.joins import broadcast_if_small, lookup
+from tablewarden.operators.joins import lookup
 from tablewarden.operators.tasks import Batches, map_batches, tuples
-from tablewarden.session import spool, spool_and_count
+from tablewarden.session import spool
 
 _SPAN = "doc_id bigint, variant int, first int, stop int, high bigint, low bigint"
 _RESULT = "doc_id bigint, text string, n_removed_sentences int, n_removed_chars int"
@@ -82,7 +82,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 def _later_occurrences(spans: DataFrame) -> DataFrame:
     """Half of the 128-bit hash is enough to set aside the spans that occur once, which most do."""
     repeated = spans.groupBy("high").count().filter("count > 1").drop("count")
-    candidates = spool(lookup(spans, broadcast_if_small(*spool_and_count(repeated)), ["high"], "semi"))
+    candidates = spool(spans.join(spool(repeated), "high", "semi"))
     place = "struct(doc_id, variant, first)"
     firsts = candidates.groupBy("high", "low").agg(F.expr(f"min({place}) AS earliest"))
     return lookup(candidates, firsts, ["high", "low"], "inner").filter(f"{place} > earliest")
