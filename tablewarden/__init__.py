@@ -3,6 +3,7 @@
 from tablewarden.errors import ConstraintViolation, PermissionDenied, StoreError
 from tablewarden.model import ForeignKey, Table
 from tablewarden.operators.audited import AuditedTransaction
+from tablewarden.operators.sql_session import SqlSession
 from tablewarden.operators.transactions import Transaction
 from tablewarden.operators.viewer import Viewer
 from tablewarden.session import build_session
@@ -13,6 +14,7 @@ __all__ = [
     "ConstraintViolation",
     "ForeignKey",
     "PermissionDenied",
+    "SqlSession",
     "Store",
     "StoreError",
     "Table",

@@ -15,6 +15,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from decimal import Decimal
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,13 +24,14 @@ from tablewarden.errors import ConstraintViolation, PermissionDenied, StoreError
 from tablewarden.session import build_session
 from tablewarden.streaming.runner import StreamOptions
 
-_READERS = {"int": int, "Decimal": Decimal, "datetime": datetime.fromisoformat}
+_PACKAGES = (plans, streaming)
+_READERS = {"float": float, "int": int, "Decimal": Decimal, "datetime": datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that starts with ``(spark, source)``, by name."""
+def jobs(packages: Sequence[ModuleType] = _PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function in the modules of ``packages`` that starts with ``(spark, source)``, by name."""
     found = {}
-    for package in (plans, streaming):
+    for package in packages:
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, job in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
                 if not name.startswith("_") and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]:
@@ -37,8 +39,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    available = jobs()
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = _PACKAGES) -> int:
+    available = jobs(packages)
     arguments = vars(_parser(available).parse_args(argv))
     job, show, save = available[arguments.pop("job")], arguments.pop("show"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -56,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tablewarden", description="Run one job on a personnel store.")
+    parser = argparse.ArgumentParser(prog="tablewarden", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in available.items():
         about = inspect.getdoc(job)
@@ -76,6 +78,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind == "StreamOptions":
         following = StreamOptions(follow=True)
         command.add_argument("--follow", action="store_const", const=following, help="run until stopped", **common)
+    elif kind == "bool":
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
     elif kind in ("Mapping", "Assignments"):
         command.add_argument(flag, type=json.loads, metavar="JSON", **common)
     elif item:

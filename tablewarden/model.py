@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import re
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -50,5 +51,19 @@ class Table:
         """The table less some columns outside its keys, for jobs that need not carry them."""
         return Table(self.name, {c: t for c, t in self.types.items() if c not in columns}, self.unique)
 
+    def rules_on(self, columns: Collection[str], waived: Collection[str] = ()) -> Table:
+        """The table with only the rules that writing ``columns`` can break, less those named in ``waived``."""
+
+        def applies(name: str, used: Iterable[str]) -> bool:
+            return name not in waived and not set(columns).isdisjoint(used)
+
+        return replace(
+            self,
+            unique={name: key for name, key in self.unique.items() if applies(name, key)},
+            foreign_keys={name: link for name, link in self.foreign_keys.items() if applies(name, link.columns)},
+            checks={name: sql for name, sql in self.checks.items() if applies(name, re.findall(r"\w+", sql))},
+            types={column: self.types[column] for column in columns},
+        )
+
     def only_key(self) -> Table:
         return self.without(*(column for column in self.columns if column not in self.key))

@@ -1,39 +1,102 @@
-"""Transactions under the personnel store's own rules, beyond those that tables can declare."""
+"""Writes to the assignments under the personnel store's own rules: the workload cap, the audit log and the feed."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.errors import ConstraintViolation
 from tablewarden.operators.audit import log_rows
-from tablewarden.operators.joins import broadcast_if_small, lookup
+from tablewarden.operators.changes import in_statement_order
+from tablewarden.operators.constraints import row_key
+from tablewarden.operators.joins import broadcast_if_small, lookup, union_all
 from tablewarden.operators.people import person_facts
 from tablewarden.operators.transactions import Transaction
-from tablewarden.personnel import OWNER
+from tablewarden.personnel import ASSIGNMENT_KEY, EMPLOYMENT, EMPLOYMENT_CHANGES, OWNER, SNAPSHOT
 from tablewarden.sources.store import Store, Tables
 
+_CAP_RULE = "employment.share_limit"
+
+
+def publish_recorded(
+    store: Store,
+    target: str | None,
+    statements: Sequence[DataFrame],
+    login: str | None,
+    *,
+    replace: Tables | None = None,
+    append: Tables | None = None,
+) -> Store:
+    """Publish tables, and in the same release what the change sets ``statements`` did to the assignments.
+
+    Every change gets an entry in ``audit_log`` and both its images in ``employment_changes``, after all earlier
+    ones, as one transaction of ``login`` with one timestamp. The table that the feed starts from stays readable, so
+    the history jobs can restore the states before and after. Without a ``login`` nothing is recorded.
+    """
+    if login is None or not statements:
+        return store.publish(target, replace=replace, append=append)
+    last_seq = last_txn = 0
+    if "employment_changes" in store:
+        last_seq, last_txn = store["employment_changes"].selectExpr("nvl(max(seq), 0)", "nvl(max(txn_id), 0)").first()
+    now = F.lit(datetime.now(UTC))
+    stamp = {"txn_id": F.expr(f"{last_txn + 1}L"), "changed_on": now, "received_on": now, "username": F.lit(login)}
+    changes = in_statement_order(statements).withColumns({"seq": F.col("seq") + last_seq + 1, **stamp})
+    trail = {"audit_log": log_rows(changes, store), "employment_changes": changes.select(*EMPLOYMENT_CHANGES.columns)}
+    keep_as = {} if SNAPSHOT in store else {"employment": SNAPSHOT}
+    return store.publish(target, replace=replace, append={**(append or {}), **trail}, keep_as=keep_as)
+
 
 class AuditedTransaction(Transaction):
-    """A ``Transaction`` that holds assignments to the workload cap and logs each change to them under ``login``.
+    """A ``Transaction`` that holds assignments to the workload cap and records each change to them under ``login``.
 
-    The cap applies to the people for whom a statement inserts a row or assigns ``fio`` or ``share``. The audit
-    entries are part of the same release, and all bear the time at which the transaction began.
+    The cap applies to the people for whom a statement inserts a row or assigns ``fio`` or ``share``, unless
+    ``capped`` is off. Without a ``login`` nothing is recorded.
     """
 
-    def __init__(self, store: Store, login: str = OWNER):
+    def __init__(self, store: Store, login: str | None = OWNER, capped: bool = True):
         super().__init__(store)
-        self._stamp = {"username": F.lit(login), "changed_on": F.lit(datetime.now(UTC))}
+        self.login, self._capped = login, capped
 
     def further_breaches(self, name: str, rows: DataFrame, n_rows: int, assigned: Collection[str]) -> DataFrame | None:
-        if name != "employment" or not {"fio", "share"}.intersection(assigned):
+        if not self._capped or name != "employment" or not {"fio", "share"}.intersection(assigned):
             return None
         people = broadcast_if_small(rows.selectExpr("fio").distinct(), n_rows)
         theirs = {"employment": lookup(self[name], people, ["fio"], "semi"), "departments": self["departments"]}
-        return person_facts(theirs).filter("total_share > share_limit").selectExpr("'employment.share_limit' AS rule")
+        over = person_facts(theirs).filter("total_share > share_limit")
+        return over.selectExpr(f"'{_CAP_RULE}' AS rule", "fio AS row_key")
 
-    def further_appends(self) -> Tables:
-        changes = self.changes("employment")
-        return {} if changes is None else {"audit_log": log_rows(changes.withColumns(self._stamp), self.store)}
+    def publish(self, target: str | None, **tables: Tables) -> Store:
+        return publish_recorded(self.store, target, self._changes.get("employment", []), self.login, **tables)
+
+    def verdicts(self) -> DataFrame:
+        """Each touched assignment with its ``action`` and its ``violation``: over_cap, constraint or null."""
+        rows = self.touched("employment").selectExpr("action", "inline(array(nvl(new_row, old_row)))")
+        if not (offenders := self.offenders()):
+            return rows.selectExpr("*", "string(NULL) AS violation")
+        kinds = union_all(offenders).selectExpr("row_key", f"rule = '{_CAP_RULE}' AS is_cap").distinct()
+        rows = lookup(rows, kinds.filter("is_cap").toDF("fio", "over_cap"), ["fio"])
+        rows = lookup(rows.selectExpr("*", row_key(ASSIGNMENT_KEY)), kinds.filter("NOT is_cap"), ["row_key"])
+        kind = "IF(action = 'delete', NULL, CASE WHEN over_cap THEN 'over_cap' WHEN NOT is_cap THEN 'constraint' END)"
+        return rows.selectExpr("action", *EMPLOYMENT.columns, f"{kind} AS violation")
+
+
+def run_transactions(
+    store: Store, login: str, transactions: Sequence[Callable[[Transaction], None]], target: str | None = None
+) -> DataFrame:
+    """Run ``transactions``, each a function that issues its statements, one after another as ``login``.
+
+    Each sees the earlier commits and is a release of ``target``, or changes nothing if it breaks a rule. Returns
+    their ``verdicts``, with ``txn_no`` from 1 and whether the transaction was ``committed``.
+    """
+    target, reports = store.at(target).path, []
+    for number, issue_statements in enumerate(transactions, start=1):
+        issue_statements(transaction := AuditedTransaction(store, login))
+        with suppress(ConstraintViolation):
+            store = transaction.commit(target)
+        committed = not transaction.violations()
+        reports.append(transaction.verdicts().selectExpr(f"{number} AS txn_no", "*", f"{committed} AS committed"))
+    return union_all(reports)

@@ -12,7 +12,7 @@ from tablewarden.model import Table
 from tablewarden.operators.changes import image
 from tablewarden.operators.joins import first_per_key, flag_members, last_per_key, lookup
 from tablewarden.operators.replay import Decision, State, replay
-from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows
+from tablewarden.session import checkpoint, checkpoint_and_count
 
 
 def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -79,8 +79,7 @@ def _first_comers(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
         return winners
     steps = rows.filter("wins IS NULL").selectExpr(*columns, "cells", "true AS args")
     none_taken = steps.limit(0).selectExpr("'' AS cell", "true AS value")
-    one_group = "0" if n_open * len(keys) <= max_group_rows(rows.sparkSession) else None
-    replayed = replay(steps, none_taken, _claim, "wins boolean", one_group)
+    replayed = replay(steps, none_taken, _claim, "wins boolean")
     return winners.union(replayed.filter("wins").selectExpr(*columns))
 
 

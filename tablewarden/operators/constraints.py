@@ -96,15 +96,15 @@ def violations(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     return union_all([row_violations(rows, table, parents), key_violations(rows, table)])
 
 
-def row_violations(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """The breaches of required values, checks and foreign keys, in the form of ``violations``."""
-    rules = _row_rules(table)
+def row_violations(rows: DataFrame, table: Table, parents: Tables, key: Sequence[str] | None = None) -> DataFrame:
+    """The breaches of required values, checks and foreign keys, in the form of ``violations`` with rows by ``key``."""
+    rules, key = _row_rules(table), key or table.key
     broken = ", ".join(f"IF(NOT ({sql}), '{name}', NULL)" for name, sql in rules.items())
     faulty = rows.filter(" OR ".join(f"NOT ({sql})" for sql in rules.values()))
-    found = [_report(faulty, table, f"explode(array_compact(array({broken})))", table.key)]
+    found = [_report(faulty, table, f"explode(array_compact(array({broken})))", key)]
     for name, foreign_key in table.foreign_keys.items():
         parentless = orphans(rows, foreign_key, parents[foreign_key.parent.name])
-        found.append(_report(parentless, table, f"'{name}'", table.key))
+        found.append(_report(parentless, table, f"'{name}'", key))
     return union_all(found)
 
 
@@ -124,7 +124,10 @@ def _first_broken(rules: Mapping[str, str]) -> str:
     return f"CASE {cases} END" if cases else "CAST(NULL AS STRING)"
 
 
+def row_key(key: Sequence[str]) -> str:
+    """SQL for the column by which a report of violations names a row."""
+    return f"to_json(struct({', '.join(key)})) AS row_key"
+
+
 def _report(rows: DataFrame, table: Table, rule: str, key: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name", f"{rule} AS rule_name", f"to_json(struct({', '.join(key)})) AS row_key"
-    )
+    return rows.selectExpr(f"'{table.name}' AS table_name", f"{rule} AS rule_name", row_key(key))

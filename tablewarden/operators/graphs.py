@@ -1,77 +1,22 @@
-"""Following chains of any length: connected components and fewest-hops reachability.
-
-Both work with joins and aggregates that shrink the graph. Only a remainder that has been counted and fits
-``max_group_rows`` is finished in a task, which spares a Spark job for every link of a long, thin chain.
-"""
+"""Following chains of dependent nodes of any length, by the fewest hops."""
 
 from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Sequence
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.keys import key_text
+from tablewarden.operators.components import with_component
 from tablewarden.operators.joins import broadcast_if_small, lookup, union_all
 from tablewarden.operators.ordered import split_hot_groups
 from tablewarden.operators.tasks import Batches, map_batches, tuples
-from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows
-
-LEVELS_PER_SPLIT = 12
-
-_HOPS = "node bigint, hops int"
-
-
-def with_component(rows: DataFrame, nodes: str, name: str) -> DataFrame:
-    """Add ``name``, equal on rows that a chain of shared nodes links. ``nodes`` is SQL for an array of bigints."""
-    rows = rows.selectExpr("*", f"{nodes}[0] AS _node")
-    labels = connected_components(rows.selectExpr("_node AS a", f"explode({nodes}) AS b"))
-    labelled = lookup(rows, labels.toDF("_node", "_component"), ["_node"])
-    return labelled.selectExpr("* EXCEPT (_node, _component)", f"nvl(_component, _node) AS {name}")
-
-
-def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
-    """``(node, component)`` for the nodes that ``edges``, pairs ``(a, b)`` of bigints, link to another.
-
-    Every node merges into the neighbour that hashes lowest, which about halves a chain, and the merged graph
-    is labelled in the same way (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local
-    Contractions", 2018).
-    """
-    edges, n_edges = checkpoint_and_count(edges.filter("a <> b"))
-    if n_edges <= max_group_rows(edges.sparkSession):
-        return map_batches(edges.coalesce(1), _label_remainder, "node bigint, component bigint")
-
-    def rank(node: str) -> str:
-        return f"struct(xxhash64({node}, {level}) AS rank, {node} AS node)"
+from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows, spool
 
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({rank('a')}, {rank('b')}) AS lowest")
-    merges = checkpoint(ends.groupBy("node").agg(F.expr("min_by(lowest.node, lowest.rank) AS merged")))
-    for end, other in ("ab", "ba"):
-        edges = lookup(edges, merges.toDF(end, "merged"), [end], "inner").selectExpr(f"merged AS {end}", other)
-    smaller = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    labels = connected_components(smaller, level + 1).toDF("merged", "component")
-    return lookup(merges, labels, ["merged"]).selectExpr("node", "nvl(component, merged) AS component")
-
-
-def _label_remainder(batches: Batches) -> Batches:
-    """Union-find. A component is named by its lowest node, so a retried task gives the same labels."""
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in tuples(batch, "a", "b"):
-            lower, higher = sorted((root(a), root(b)))
-            parent[higher] = lower
-    if parent:
-        yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
+FIRST_SPLIT = 4
 
 
 def dependency_hops(touches: DataFrame, key: Sequence[str], sources: DataFrame) -> DataFrame:
@@ -79,43 +24,46 @@ def dependency_hops(touches: DataFrame, key: Sequence[str], sources: DataFrame)
 
     ``touches`` says that ``node`` touched ``key`` at ``seq``. A node depends on all that touched one of its
     keys earlier. Those pairs are never listed, since a busy key would have quadratically many: each level
-    needs only the earliest touch of every key by the level before it. When the search runs deep, the graph is
+    needs only the earliest touch of every key by the level before it. The graph is written once, and a hop keeps
+    just those keys and the new level. At ``FIRST_SPLIT`` hops, and whenever their number has doubled, what is left is
     split into its components, and those that fit a task are finished side by side.
     """
     spans = touches.groupBy(F.expr(f"{key_text(*key)} AS key"), "node").agg(
         F.expr("min(seq) AS first_seq"), F.expr("max(seq) AS last_seq")
     )
     shared = spans.groupBy("key").count().filter("count > 1")
-    limit = max_group_rows(touches.sparkSession)
-    found = [sources.selectExpr("node", "0 AS hops")]
-
-    # The graph holds the newest level, whose hops are set, and the nodes that are still unreached.
-    graph = lookup(lookup(spans, shared, ["key"], "semi"), found[0], ["node"])
-    for hops in count(1):
-        graph, n_rows, n_newest = checkpoint_and_count(graph, "count(*)", "count(hops)")
-        if hops > 1 and n_rows <= limit:
-            found.append(map_batches(graph.coalesce(1), _walk_remainder, _HOPS))
-            break
-        if hops % LEVELS_PER_SPLIT == 0:
-            parts = checkpoint(with_component(graph, "array(xxhash64(node), xxhash64(key))", "_part"))
-            small, large = split_hot_groups(parts, ["_part"])
-            found.append(map_batches(small.repartition(n_rows // limit + 1, "_part"), _walk_remainder, _HOPS))
-            if large is None:
+    graph = spool(lookup(spans, shared, ["key"], "semi").sortWithinPartitions("key"))
+    level, n_level = checkpoint_and_count(sources.selectExpr("node", "0 AS hops"))
+    found, levels, n_reached = [level], [level], n_level
+    while n_level:
+        hops, reached = len(levels), broadcast_if_small(union_all(levels), n_reached)
+        if hops >= FIRST_SPLIT and hops.bit_count() == 1:
+            left = lookup(graph, reached, ["node"]).filter(f"nvl(hops = {hops - 1}, true)")
+            finished, graph = _finish_small_components(checkpoint(left))
+            found.append(finished)
+            if graph is None:
                 break
-            graph = large.drop("_part")
-
-        unreached = graph.filter("hops IS NULL").drop("hops")
-        earliest = graph.filter("hops IS NOT NULL").groupBy("key").agg(F.expr("min(first_seq) AS since"))
-        exposed = lookup(unreached, broadcast_if_small(earliest, n_newest), ["key"], "inner")
-        reached = exposed.filter("last_seq > since").selectExpr("node", f"{hops} AS hops")
-        level, n_reached = checkpoint_and_count(reached.distinct())
-        if not n_reached:
-            break
+        touched = lookup(graph, broadcast_if_small(level, n_level), ["node"], "semi")
+        earliest = checkpoint_and_count(touched.groupBy("key").agg(F.expr("min(first_seq) AS since")))
+        exposed = lookup(graph, broadcast_if_small(*earliest), ["key"], "inner").filter("last_seq > since")
+        new = lookup(exposed, reached, ["node"], "anti").selectExpr("node", f"{hops} AS hops")
+        level, n_level = checkpoint_and_count(new.distinct())
         found.append(level)
-        graph = lookup(unreached, broadcast_if_small(level, n_reached), ["node"])
+        levels.append(level)
+        n_reached += n_level
     return union_all(found)
 
 
+def _finish_small_components(graph: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The hops of all that is reached in components that fit a task, and the rest of the graph if there is any."""
+    spark = graph.sparkSession
+    parts, n_rows = checkpoint_and_count(with_component(graph, "array(xxhash64(node), xxhash64(key))", "_part"))
+    small, large = split_hot_groups(parts, ["_part"])
+    tasks = max(n_rows // max_group_rows(spark), spark.sparkContext.defaultParallelism)
+    finished = map_batches(small.repartition(tasks, "_part"), _walk_remainder, "node bigint, hops int")
+    return finished, None if large is None else large.drop("_part", "hops")
+
+
 def _walk_remainder(batches: Batches) -> Batches:
     """Breadth-first search from the newest level, in which each key hands out each of its later nodes once."""
     touched, waiting, hops = defaultdict(list), defaultdict(list), {}

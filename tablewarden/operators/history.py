@@ -17,11 +17,18 @@ from tablewarden.model import Table
 from tablewarden.operators.changes import each_once
 from tablewarden.operators.joins import broadcast_if_small, last_per_key, lookup, union_all
 from tablewarden.operators.ordered import scan_in_order
+from tablewarden.personnel import SNAPSHOT
 from tablewarden.session import checkpoint_and_count
+from tablewarden.sources.store import Tables
 
 _BEFORE_ALL_CHANGES = f"{-(2**63)}L"
 
 
+def feed_start(tables: Tables) -> DataFrame:
+    """The assignments that the change feed continues: the stored ones, or those before the store's recorded writes."""
+    return tables[SNAPSHOT if SNAPSHOT in tables else "employment"]
+
+
 def key_events(changes: DataFrame, table: Table, *carried: str) -> DataFrame:
     """One row for each change and key that it touches: the key, ``seq``, ``carried``, ``before``, ``after``.
 

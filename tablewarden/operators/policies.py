@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.joins import flag_members, lookup, union_all
 from tablewarden.personnel import DEPARTMENT_KEY, EMPLOYEE_ROLE, EMPLOYMENT, HEAD_ROLE, View
+from tablewarden.session import spool
 from tablewarden.sources.store import Tables
 
 _LOGIN_DEPARTMENT = ("login_name", *DEPARTMENT_KEY)
@@ -78,6 +79,29 @@ def view_rows(tables: Tables, view: View) -> DataFrame:
     return rows.distinct() if view.distinct else rows
 
 
+def view_sizes(tables: Tables) -> DataFrame:
+    """For each ``fio``, the number of rows in each view, and ``n_own_and_headed``, which are in both assignment views.
+
+    The assignments are read once, as counts by person and department.
+    """
+    posts = tables["employment"].groupBy("fio", *DEPARTMENT_KEY).agg(F.expr("count(*) AS n"))
+    posts = spool(lookup(posts, tables["departments"], DEPARTMENT_KEY).selectExpr("fio", "head_fio", "n"))
+    staff = posts.groupBy("head_fio", "fio").agg(F.expr("sum(n) AS n"))
+    parts = [
+        tables["employees"].selectExpr("fio", "1L AS v_employees_self"),
+        tables["departments"].selectExpr("head_fio AS fio", "1L AS v_departments_for_head"),
+        staff.selectExpr("head_fio AS fio", "n AS v_employment_head_edit", "1L AS v_employees_for_head"),
+        posts.selectExpr(
+            "fio",
+            "n AS v_employment_self",
+            "bigint(head_fio IS NOT NULL) AS v_departments_for_employee",
+            "IF(head_fio = fio, n, 0) AS n_own_and_headed",
+        ),
+    ]
+    counts = union_all(parts)
+    return counts.groupBy("fio").agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in counts.columns[1:]))
+
+
 def visible_assignments(tables: Tables) -> DataFrame:
     """Each login's assignments under both policies, once each, with ``seen_by``: head, employee or both."""
     with_both_roles = role_holders(tables, HEAD_ROLE, EMPLOYEE_ROLE).toDF("login_name", "own_fio")

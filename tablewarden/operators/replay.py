@@ -3,12 +3,13 @@
 A row that was refused frees its key, or its part of a cap, for a later one, so no window or aggregate gives
 the answer. Each step therefore names the *cells* that it reads or writes (a key, a person's total). Steps
 that share no cell are independent: Spark shuffles them into groups, together with the stored values of the
-cells that they use, and sorts each group by ``seq``. A short rule then runs down the sorted rows.
+cells that they use, and sorts each group by ``seq``. Most groups are a step or a few, which a SQL expression
+decides. A short rule runs down the sorted rows of the others.
 
 A group above ``max_group_rows`` is cut into slices of consecutive steps. All slices run at once from the
-stored values, and a slice runs again whenever earlier ones turn out to hand it other values than it assumed.
-The first slice is right at once and every pass settles at least one more, so the end result is exactly that
-of a single sequential run. It takes as many passes as there are slices that one verdict's effect crosses.
+stored values, and a slice runs again if earlier ones turn out to hand it other values than it assumed. Every
+pass settles at least one more, so the end result is exactly that of a single sequential run. A pass looks only
+twice as far ahead as the one before it got, so a slice runs a few times on average however long the chain is.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import MapType, StringType, StructType
 
-from tablewarden.operators.graphs import with_component
+from tablewarden.operators.components import with_component
 from tablewarden.operators.joins import broadcast_if_small, union_all
 from tablewarden.operators.ordered import scan_in_order, split_hot_groups
 from tablewarden.operators.tasks import Batches, map_batches, tuples
-from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows
+from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows, spool_and_count
 
 State = Mapping[str, Any]
 Decision = tuple[tuple, State]
@@ -35,11 +36,16 @@ Rule = Callable[[Any, Sequence[str], State], Decision]
 
 MIN_TASK_CELLS = 10_000
 
+# A shortcut looks at all earlier steps of its group, so it is tried only on groups of at most so many rows.
+MAX_SHORTCUT_ROWS = 64
+
 _SLICE = ["_group", "_slice"]
 _RULE_INPUT = ["args", "cells", "cell", "value"]
 
 
-def replay(steps: DataFrame, stored: DataFrame, rule: Rule, outcome: str, group: str | None = None) -> DataFrame:
+def replay(
+    steps: DataFrame, stored: DataFrame, rule: Rule, outcome: str, group: str | None = None, shortcut: str | None = None
+) -> DataFrame:
     """Apply ``rule`` to every step in ``seq`` order; return the steps with its outcome, checkpointed.
 
     ``steps`` needs a unique ``seq``, ``cells`` (an array of names) and ``args``; its other columns are passed
@@ -48,7 +54,9 @@ def replay(steps: DataFrame, stored: DataFrame, rule: Rule, outcome: str, group:
     the cells that it writes. A step whose ``cells`` is null is already decided and gets a null outcome.
 
     ``group`` is a SQL expression on which all steps that share a cell agree. Without one, the groups are the
-    connected components of the cells.
+    connected components of the cells. ``shortcut`` is SQL for the struct of a step's outcome, or null where it
+    cannot tell, from ``args``, ``cells``, the map ``state`` of stored values and the array of ``earlier`` steps.
+    A group in which it tells for every step never reaches ``rule``.
     """
     limit, cores = max_group_rows(steps.sparkSession), steps.sparkSession.sparkContext.defaultParallelism
     steps, load = checkpoint_and_count(steps, "sum(array_size(cells))")
@@ -56,23 +64,35 @@ def replay(steps: DataFrame, stored: DataFrame, rule: Rule, outcome: str, group:
     tasks = 1 + max(load // limit, min(load // MIN_TASK_CELLS, cores - 1))
     outcome_type = StructType.fromDDL(outcome)
 
-    def run(rows: DataFrame, openings: DataFrame, report_writes: bool = False) -> DataFrame:
-        shuffled = union_all([rows, openings]).repartition(tasks, *_SLICE)
-        return _run_slices(shuffled, rule, outcome_type, report_writes)
+    def grouped(rows: DataFrame, openings: DataFrame) -> DataFrame:
+        return union_all([rows, openings]).repartition(tasks, *_SLICE)
+
+    def closing_values(rows: DataFrame, openings: DataFrame) -> DataFrame:
+        narrow = grouped(rows.selectExpr(*_SLICE, "seq", "args", "cells"), openings)
+        ran = _run_slices(narrow, rule, outcome_type, report_writes=True)
+        writes = ran.selectExpr(*_SLICE, "seq", "explode(_writes) AS (cell, value)")
+        return writes.groupBy(*_SLICE, "cell").agg(F.expr("max_by(struct(value), seq) AS closing"))
 
     cold, hot = _with_group(steps.filter("cells IS NOT NULL"), group), None
     if load > limit:
         cold, hot = split_hot_groups(cold, ["_group"], "size(cells)")
     cold = cold.selectExpr("*", "0L AS _slice")
+    decided = [steps.filter("cells IS NULL").drop(*_RULE_INPUT)]
     if hot is None:
-        replayed = run(cold, stored.join(broadcast_if_small(_used_cells(cold), load), "cell"))
+        cold = grouped(cold, stored.join(broadcast_if_small(_used_cells(cold), load), "cell"))
     else:
         hot = checkpoint(_cut_into_slices(hot, limit))
         initial = checkpoint(_used_cells(cold.unionByName(hot)).join(stored, "cell", "left"))
-        settled = _settle_slices(hot, initial.filter("_slice > 0"), run)
-        replayed = run(cold, initial.filter("_slice = 0")).unionByName(settled)
+        openings = _settle_slices(hot, initial.filter("_slice > 0"), closing_values)
+        decided.append(_run_slices(grouped(hot, openings), rule, outcome_type))
+        cold = grouped(cold, initial.filter("_slice = 0 AND value IS NOT NULL"))
+    if shortcut:
+        tried, n_open = checkpoint_and_count(_try_shortcut(cold, shortcut, outcome), "count_if(_is_open)")
+        decided.append(tried.filter("NOT _is_open").drop(*_RULE_INPUT))
+        cold = tried.filter("_is_open").drop("_outcome", "_is_open") if n_open else None
+    if cold is not None:
+        decided.append(_run_slices(cold, rule, outcome_type))
 
-    decided = [replayed, steps.filter("cells IS NULL").drop(*_RULE_INPUT)]
     passed_through = [column for column in steps.columns if column not in _RULE_INPUT]
     return checkpoint(union_all(decided).selectExpr(*passed_through, "_outcome.*"))
 
@@ -94,7 +114,21 @@ def _used_cells(steps: DataFrame) -> DataFrame:
     return steps.selectExpr(*_SLICE, "explode(cells) AS cell").distinct()
 
 
-def _run_slices(rows: DataFrame, rule: Rule, outcome_type: StructType, report_writes: bool) -> DataFrame:
+def _try_shortcut(rows: DataFrame, shortcut: str, outcome: str) -> DataFrame:
+    """Add ``_outcome``, and ``_is_open`` on the rows of the groups that still need the rule and their openings."""
+    ordered = f"PARTITION BY {', '.join(_SLICE)} ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING"
+    whole, before = f"OVER ({ordered} AND UNBOUNDED FOLLOWING)", f"OVER ({ordered} AND 1 PRECEDING)"
+    informed = rows.selectExpr("*", f"count(*) {whole} <= {MAX_SHORTCUT_ROWS} AS _is_small").selectExpr(
+        "*",
+        f"map_from_entries(collect_list(IF(_is_small AND seq IS NULL, struct(cell, value), NULL)) {whole}) AS state",
+        f"collect_list(IF(_is_small AND seq IS NOT NULL, struct(args, cells), NULL)) {before} AS earlier",
+    )
+    told = f"IF(_is_small AND seq IS NOT NULL, CAST({shortcut} AS STRUCT<{outcome}>), NULL) AS _outcome"
+    is_open = f"bool_or(seq IS NOT NULL AND _outcome IS NULL) {whole} AS _is_open"
+    return informed.selectExpr(*rows.columns, told).selectExpr("*", is_open).filter("_is_open OR seq IS NOT NULL")
+
+
+def _run_slices(rows: DataFrame, rule: Rule, outcome_type: StructType, report_writes: bool = False) -> DataFrame:
     """Run each slice on its own. A row without ``seq`` sorts first and only gives a cell its opening value."""
     writes_type = MapType(StringType(), rows.schema.toNullable()["value"].dataType)
     schema = rows.drop(*_RULE_INPUT).schema.toNullable().add("_outcome", outcome_type).add("_writes", writes_type)
@@ -117,25 +151,28 @@ def _run_slices(rows: DataFrame, rule: Rule, outcome_type: StructType, report_wr
     return map_batches(rows.sortWithinPartitions(*_SLICE, "seq"), decide, schema).filter("seq IS NOT NULL")
 
 
-def _settle_slices(steps: DataFrame, initial: DataFrame, run: Callable[..., DataFrame]) -> DataFrame:
-    """Run the slices of hot groups until each has started from what the earlier ones leave."""
-    initial = assumed = checkpoint(initial)
-    decided = checkpoint(run(steps, assumed, report_writes=True))
+def _settle_slices(
+    steps: DataFrame, initial: DataFrame, closing_values: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """``initial``, the stored value of each cell that a slice uses, with the values that the slice really starts from.
+
+    Passes carry only a ledger of cells: the ``value`` that a slice assumed, and the ``closing`` one that it left.
+    """
+
+    def ran(slices: DataFrame, openings: DataFrame) -> DataFrame:
+        return openings.join(closing_values(slices, openings), [*_SLICE, "cell"], "left")
+
+    # Where no earlier slice has written a cell, it has the stored value, which the first slice to use it assumed.
+    earlier = "OVER (PARTITION BY cell ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    handed = f"coalesce(last(closing, true) {earlier}, first(struct(value)) {earlier}, struct(value)).value AS handed"
+    ledger, settled = ran(steps, initial), None
     while True:
-        openings = checkpoint(_opening_values(initial, decided))
-        stale, n_stale = checkpoint_and_count(openings.exceptAll(assumed).selectExpr(*_SLICE).distinct())
-        if not n_stale:
-            return decided
-        stale = broadcast_if_small(stale, n_stale)
-        again = run(steps.join(stale, _SLICE, "semi"), openings.join(stale, _SLICE, "semi"), report_writes=True)
-        merged = decided.join(stale, _SLICE, "anti").unionByName(again)
-        decided, assumed = checkpoint(merged.hint("rebalance")), openings
-
-
-def _opening_values(initial: DataFrame, decided: DataFrame) -> DataFrame:
-    """``initial``, the stored value of each cell that a slice uses, with the last write of earlier slices applied."""
-    writes = decided.selectExpr(*_SLICE, "seq", "explode(_writes) AS (cell, value)")
-    closing = writes.groupBy(*_SLICE, "cell").agg(F.expr("max_by(struct(value), seq) AS closing"))
-    earlier = "PARTITION BY cell ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    opening = F.expr(f"nvl(last(closing, true) OVER ({earlier}), struct(value)).value")
-    return initial.join(closing, [*_SLICE, "cell"], "left").withColumn("value", opening).selectExpr(*initial.columns)
+        ledger, first_stale = spool_and_count(ledger.selectExpr("*", handed), "min(IF(handed <=> value, NULL, _slice))")
+        if not first_stale:
+            return ledger.selectExpr(*initial.columns)
+        near = "true" if settled is None else f"_slice < {first_stale + 2 * (first_stale - settled)}"
+        stale, settled = ledger.filter(f"NOT handed <=> value AND {near}").selectExpr(*_SLICE).distinct(), first_stale
+        stale = broadcast_if_small(*checkpoint_and_count(stale))
+        openings = ledger.join(stale, _SLICE, "semi").selectExpr(*_SLICE, "cell", "handed AS value")
+        again = ran(steps.join(stale, _SLICE, "semi"), openings)
+        ledger = ledger.join(stale, _SLICE, "anti").drop("handed").unionByName(again)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 from decimal import Decimal
 
@@ -12,23 +11,23 @@ from pyspark.sql import functions as F
 from tablewarden.functions.predicates import equals_any
 from tablewarden.personnel import DEPARTMENT_KEY
 
-_SQL_FUNCTIONS = (
-    """positions_over_share(min_share DECIMAL(38,20))
+SQL_FUNCTIONS = {
+    "positions_over_share": """(min_share DECIMAL(38,20))
     RETURNS TABLE (job_position STRING, total_share DECIMAL(16,2))
-    RETURN SELECT * FROM (SELECT position, sum(share) AS total FROM {employment} GROUP BY position)
+    RETURN SELECT * FROM (SELECT position, sum(share) AS total FROM employment GROUP BY position)
            WHERE total > min_share""",
-    """departments_without_positions(positions ARRAY<STRING>)
+    "departments_without_positions": """(positions ARRAY<STRING>)
     RETURNS TABLE (dept_no INT)
-    RETURN SELECT DISTINCT dept_no FROM {departments}
-           ANTI JOIN (SELECT DISTINCT dept_name, dept_no FROM {employment}
+    RETURN SELECT DISTINCT dept_no FROM departments
+           ANTI JOIN (SELECT DISTINCT dept_name, dept_no FROM employment
                       WHERE array_contains(positions, position)) USING (dept_name, dept_no)""",
-    """holdings_covering_all_without_position(target_position STRING)
+    "holdings_covering_all_without_position": """(target_position STRING)
     RETURNS TABLE (dept_name STRING)
-    RETURN SELECT dept_name FROM (SELECT dept_name, count(*) AS n FROM {departments} GROUP BY dept_name)
-           ANTI JOIN (SELECT DISTINCT dept_name FROM {employment}
+    RETURN SELECT dept_name FROM (SELECT dept_name, count(*) AS n FROM departments GROUP BY dept_name)
+           ANTI JOIN (SELECT DISTINCT dept_name FROM employment
                       WHERE position = target_position) USING (dept_name)
-           WHERE n = (SELECT count(DISTINCT dept_no) FROM {departments})""",
-)
+           WHERE n = (SELECT count(DISTINCT dept_no) FROM departments)""",
+}
 
 
 def position_totals(employment: DataFrame) -> DataFrame:
@@ -66,13 +65,3 @@ def holdings_covering_all_without_position(
     """The holdings that have every department number and nobody in ``position``."""
     staffed = employment.filter(equals_any("position", [position])).selectExpr("dept_name").distinct()
     return coverage(departments).filter("covers_all").join(staffed, "dept_name", "anti").selectExpr("dept_name")
-
-
-def register_sql_functions(departments: DataFrame, employment: DataFrame) -> None:
-    """Make the three reports table functions of the session, bound to these rows until registered again."""
-    views = {}
-    for name, rows in {"departments": departments, "employment": employment}.items():
-        views[name] = f"visible_{name}_{uuid.uuid4().hex}"
-        rows.createTempView(views[name])
-    for definition in _SQL_FUNCTIONS:
-        departments.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition.format(**views)}")

@@ -1,24 +1,28 @@
 """Applying requests through the heads' view in order, each seeing the ones before it.
 
 Joins decide everything that earlier requests cannot affect: identity, ownership and malformed values. What is
-left for the ordered rule is whether the row exists, whether a key is free and whether the cap has room.
+left for the ordered rule is whether the row exists, whether a key is free and whether the cap has room. No
+verdict depends on what a note says, so the rule sees references in place of notes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewarden.functions.keys import key_text
 from tablewarden.functions.predicates import all_present
 from tablewarden.operators.changes import image
-from tablewarden.operators.joins import union_all
+from tablewarden.operators.joins import attach, union_all
 from tablewarden.operators.people import person_facts
 from tablewarden.operators.replay import Decision, State, replay
 from tablewarden.operators.writable_view import with_head, with_person
 from tablewarden.personnel import EMPLOYMENT, STAFF_CAP, WRITE_REQUESTS, WRITES
+from tablewarden.session import checkpoint
 from tablewarden.sources.store import Tables
 
 OUTCOME = f"verdict string, old_image {EMPLOYMENT.row_type}, new_image {EMPLOYMENT.row_type}"
@@ -63,10 +67,35 @@ def screen(requests: DataFrame, tables: Tables) -> DataFrame:
 
 def replay_requests(screened: DataFrame, tables: Tables) -> DataFrame:
     """Apply screened requests one by one. Adds ``verdict`` and, where it is applied, both images of the change."""
-    judged = replay(as_steps(screened), stored_cells(tables), apply_request, OUTCOME, group="cells[0]")
+    return with_notes_aside(replay_by_person, screened, tables)
+
+
+def replay_by_person(screened: DataFrame, tables: Tables) -> DataFrame:
+    """``replay_requests`` on whatever stands in the notes."""
+    follows = """exists(earlier, other -> arrays_overlap(slice(other.cells, 2, 2), cells)
+                                        OR args.action = 'insert' AND other.args.action <> 'update')"""
+    shortcut = f"IF({follows}, NULL, {first_request('args', 'cells')})"
+    judged = replay(as_steps(screened), stored_cells(tables), apply_request, OUTCOME, "cells[0]", shortcut)
     return with_final_verdict(judged)
 
 
+def with_notes_aside(run: Callable[[DataFrame, Tables], DataFrame], screened: DataFrame, tables: Tables) -> DataFrame:
+    """``run`` with each note replaced by the key or ``seq`` that holds it, and the notes joined back to its images."""
+    stored, sent = key_text(*EMPLOYMENT.key), "IF(written.descriptor IS NULL, NULL, string(seq))"
+    notes = tables["employment"].selectExpr(f"{stored} AS holder", "descriptor")
+    screened = checkpoint(screened)
+    notes = notes.union(screened.filter("settled IS NULL").selectExpr(sent, "written.descriptor"))
+    judged = run(
+        screened.withColumn("written", F.col("written").withField("descriptor", F.expr(sent))),
+        ChainMap({"employment": tables["employment"].withColumn("descriptor", F.expr(stored))}, tables),
+    )
+    applied = judged.filter("verdict = 'applied'")
+    for name in ("old_image", "new_image"):
+        applied = attach(applied, notes, {"holder": f"{name}.descriptor"}, "descriptor AS _note")
+        applied = applied.withColumn(name, F.col(name).withField("descriptor", F.col("_note"))).drop("_note")
+    return checkpoint(applied).unionByName(judged.filter("verdict <> 'applied'"))
+
+
 def as_steps(screened: DataFrame) -> DataFrame:
     """Give each unsettled request its three cells: the person, the old key and the resulting key."""
     old_position = "IF(action = 'insert', written.position, old_key.position)"
@@ -88,6 +117,23 @@ def stored_cells(tables: Tables) -> DataFrame:
     return union_all([people, rows]).selectExpr("cell", "struct(spare, is_listed, row) AS value")
 
 
+def first_request(request: str, cells: str) -> str:
+    """``apply_request`` in SQL, for a request that no earlier one affects."""
+    person, old, taken = f"state[{cells}[0]]", f"state[{cells}[1]].row", f"state[{cells}[2]] IS NOT NULL"
+    written, action = f"{request}.written", f"{request}.action"
+    verdict = f"""CASE
+        WHEN {action} = 'insert' AND nvl({written}.share, 0) > nvl({person}.spare, {STAFF_CAP}) THEN 'over_cap'
+        WHEN {action} = 'insert'
+            THEN IF({request}.malformed OR {person}.is_listed IS NOT TRUE OR {taken}, 'constraint', 'applied')
+        WHEN ({old}.dept_name = {written}.dept_name) IS NOT TRUE THEN 'no_row'
+        WHEN {request}.refusal IS NOT NULL THEN {request}.refusal
+        WHEN {action} = 'update' AND ({request}.malformed OR {cells}[1] <> {cells}[2] AND {taken}) THEN 'constraint'
+        ELSE 'applied' END"""
+    merged = ", ".join(f"nvl({written}.{column}, {old}.{column}) AS {column}" for column in EMPLOYMENT.columns)
+    new = f"IF({verdict} = 'applied' AND {action} <> 'delete', struct({merged}), NULL)"
+    return f"struct({verdict}, IF({verdict} = 'applied', {old}, NULL), {new})"
+
+
 def apply_request(request: dict[str, Any], cells: Sequence[str], state: State) -> Decision:
     name, old_key, new_key = cells
     written, person = request["written"], state[name] or {"spare": STAFF_CAP, "is_listed": False}

@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.keys import key_text
 from tablewarden.model import Table
-from tablewarden.operators.audit import ARROW, recover_values
+from tablewarden.operators.audit import ARROW, parse_keys, recover_values
 from tablewarden.operators.changes import image
 from tablewarden.operators.replay import Decision, State, replay
+from tablewarden.personnel import WRITES
 
 
-def undo_changes(snapshot: DataFrame, log: DataFrame, table: Table) -> DataFrame:
-    """The change set that takes ``snapshot`` back to before the entries of ``log``, which lead up to it.
+def undo_changes(snapshot: DataFrame, log: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The change set that takes ``snapshot`` back to before the entries of ``log``, and the entries that do not fit.
 
     An update's entry names only the fields that it altered, and may move the row to another key. Its old row
     is therefore known only once all later entries are undone, so they are replayed from the last to the first.
-    Unreadable entries and updates of rows that are not there are passed over.
+
+    The second result has ``id`` and a ``reason``. An entry is passed over if it is ``unreadable``, if the row that it
+    left is not there (``row_missing``), or if another row has the key to go back to (``key_taken``). One whose text
+    has several readings is undone by the likeliest, and listed as ``guessed``.
     """
 
     def values(side: str) -> str:
@@ -30,25 +34,47 @@ def undo_changes(snapshot: DataFrame, log: DataFrame, table: Table) -> DataFrame
 
         return "struct(" + ", ".join(f"{value(column)} AS {column}" for column in table.columns) + f") AS {side}_values"
 
-    fields = recover_values(log, table).groupBy("id", "action", *table.key)
-    entries = fields.agg(F.expr(values("old")), F.expr(values("new")))
+    fields = recover_values(log.filter(f"action IN {WRITES}"), table).groupBy("id", "action", *table.key)
+    entries = fields.agg(*map(F.expr, (values("old"), values("new"), "bool_and(is_certain) AS is_certain")))
     old_key, new_key = (key_text(*(f"{side}_values.{column}" for column in table.key)) for side in ("old", "new"))
     steps = entries.selectExpr(
         "-id AS seq",
         "new_values",
+        "is_certain",
         f"array({old_key}, {new_key}) AS cells",
         "struct(action, old_values, new_values) AS args",
     )
     stored = snapshot.selectExpr(f"{key_text(*table.key)} AS cell", f"{image(table)} AS value")
-    undone = replay(steps, stored, _undo, f"restored {table.row_type}")
-    return undone.selectExpr("seq", "new_values AS old_row", "restored AS new_row")
+    undone = replay(steps, stored, _undo, f"misfit string, restored {table.row_type}", shortcut=_last_entry(table))
+
+    # An update that altered nothing has no fields, and nothing to undo.
+    with_fields = parse_keys(log, table).filter("NOT (action = 'update' AND body <=> '')")
+    reasons = undone.selectExpr("-seq AS id", "nvl(misfit, IF(is_certain, '', 'guessed')) AS reason")
+    misfits = with_fields.selectExpr("id").join(reasons, "id", "left").fillna("unreadable").filter("reason <> ''")
+    return undone.filter("misfit IS NULL").selectExpr("seq", "new_values AS old_row", "restored AS new_row"), misfits
+
+
+def _last_entry(table: Table) -> str:
+    """``_undo`` in SQL, for an entry with one reading whose keys no later entry touches."""
+    restored = ", ".join(f"nvl(args.old_values.{column}, state[cells[1]].{column})" for column in table.columns)
+    return f"""CASE
+        WHEN NOT is_certain OR arrays_overlap(cells, flatten(earlier.cells)) THEN NULL
+        WHEN args.action <> 'delete' AND state[cells[1]] IS NULL THEN struct('row_missing', NULL)
+        WHEN args.action = 'insert' THEN struct(NULL, NULL)
+        WHEN state[cells[0]] IS NOT NULL AND (args.action = 'delete' OR cells[0] <> cells[1])
+            THEN struct('key_taken', NULL)
+        ELSE struct(NULL, struct({restored})) END"""
 
 
 def _undo(entry: dict[str, Any], cells: Sequence[str], rows: State) -> Decision:
-    old_key, new_key = cells
-    base = {"update": rows[new_key], "delete": {}}.get(entry["action"])
+    (old_key, new_key), action = cells, entry["action"]
+    base = {} if action == "delete" else rows[new_key]
     if base is None:
-        return (None,), {new_key: None}
+        return ("row_missing", None), {}
+    if action == "insert":
+        return (None, None), {new_key: None}
+    if rows[old_key] and (action == "delete" or old_key != new_key):
+        return ("key_taken", None), {}
     restored = dict(base)
     for name, old in entry["old_values"].items():
         new, present = entry["new_values"][name], base.get(name)
@@ -56,4 +82,4 @@ def _undo(entry: dict[str, Any], cells: Sequence[str], rows: State) -> Decision:
             # Where a value contains the arrow, the row's present value shows which one parts old from new.
             old = text.removesuffix(f"{ARROW}{present}")
         restored[name] = present if old is None else old
-    return (restored,), {new_key: None, old_key: restored}
+    return (None, restored), {new_key: None, old_key: restored}

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tablewarden.operators import request_replay
 from tablewarden.operators.history import apply_changes
 from tablewarden.operators.joins import lookup, union_all
-from tablewarden.operators.ordered import split_hot_groups
+from tablewarden.operators.ordered import scan_in_order, split_hot_groups
 from tablewarden.operators.replay import Decision, State, replay
 from tablewarden.personnel import EMPLOYMENT, WRITE_REQUESTS
-from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows
+from tablewarden.session import checkpoint
 from tablewarden.sources.store import Tables
 
 # The verdicts that do not abort a statement.
@@ -26,39 +26,58 @@ HARMLESS = ("applied", "no_row")
 
 CELLS_PER_REQUEST = 3
 
+# ``_apply_statement`` for a statement that shares no person with an earlier one and names none twice.
+_PEOPLE = "transform(array_compact(args.cells), own -> own[0])"
+_FIRST_STATEMENT = f"""IF(
+    arrays_overlap(cells, flatten(earlier.cells)) OR size(array_distinct({_PEOPLE})) < size({_PEOPLE}),
+    NULL,
+    struct(transform(args, step -> IF(
+        step.settled IS NULL, {request_replay.first_request("step.args", "step.cells")},
+        struct(step.settled AS col1, NULL, NULL)))))"""
+
 
 def replay_statements(screened: DataFrame, tables: Tables) -> DataFrame:
     """``replay_requests`` by statement. Also adds the statement's ``first_seq`` and whether it ``committed``."""
-    screened, n_requests = checkpoint_and_count(screened)
-    if n_requests * CELLS_PER_REQUEST > max_group_rows(screened.sparkSession):
-        ordinary, oversized = split_hot_groups(screened, ["statement_id"], weight=str(CELLS_PER_REQUEST))
-        if oversized is not None:
-            return _replay_around(oversized, ordinary, tables)
-    return _replay_as_steps(screened, tables)
+    return request_replay.with_notes_aside(_replay_by_size, screened, tables)
+
+
+def committed_changes(judged: DataFrame) -> DataFrame:
+    """The change set of the committed statements, with a ``seq`` that rises in the order in which they were applied.
 
+    The rows of statements may interleave, so each statement's range of numbers is moved behind those before it.
+    """
+    applied = judged.filter("committed AND verdict = 'applied'")
+    ranges = applied.groupBy("first_seq").agg(F.expr("max(seq) - first_seq + 1 AS width"), F.expr("true AS everything"))
+    ranges = scan_in_order(checkpoint(ranges), ["everything"], "first_seq", totals={"reach": "width"})
+    placed = lookup(applied, ranges, ["first_seq"], "inner")
+    return checkpoint(request_replay.applied_changes(placed, order="reach - width + (seq - first_seq)"))
 
-def employment_after(employment: DataFrame, judged: DataFrame) -> DataFrame:
-    """``employment`` after the committed statements of ``replay_statements``."""
-    changes = request_replay.applied_changes(judged.filter("committed"), order="struct(first_seq, seq)")
-    return apply_changes(employment, changes, EMPLOYMENT)
+
+def _replay_by_size(screened: DataFrame, tables: Tables) -> DataFrame:
+    ordinary, oversized = split_hot_groups(screened, ["statement_id"], weight=str(CELLS_PER_REQUEST))
+    return _replay_as_steps(ordinary, tables) if oversized is None else _replay_around(oversized, ordinary, tables)
 
 
 def _replay_around(oversized: DataFrame, ordinary: DataFrame, tables: Tables) -> DataFrame:
-    """Apply all that precedes a statement too large for a task, then its own requests person by person."""
+    """Apply all that precedes a statement too large for a task, then its own requests person by person.
+
+    Only the keys that have been written are carried from one part to the next, as an overlay on the stored table.
+    """
     tables = {name: tables[name] for name in ("employees", "departments", "employment")}
-    judged = []
+    stored, judged = tables["employment"], []
 
     def starts(requests: DataFrame) -> DataFrame:
         return requests.groupBy("statement_id").agg(F.expr("min(seq) AS start"))
 
     def commit(requests: DataFrame) -> None:
         judged.append(requests)
-        tables["employment"] = checkpoint(employment_after(tables["employment"], requests))
+        changes = request_replay.applied_changes(union_all(judged).filter("committed"), order="struct(first_seq, seq)")
+        tables["employment"] = apply_changes(stored, changes, EMPLOYMENT)
 
     pending = checkpoint(lookup(ordinary, starts(ordinary), ["statement_id"]))
     for statement_id, start in starts(oversized).orderBy("start").toLocalIterator():
         commit(_replay_as_steps(pending.filter(f"start < {start}"), tables))
-        alone = request_replay.replay_requests(oversized.filter(f"statement_id = {statement_id}"), tables)
+        alone = request_replay.replay_by_person(oversized.filter(f"statement_id = {statement_id}"), tables)
         is_clean = alone.filter(f"verdict NOT IN {HARMLESS}").isEmpty()
         commit(alone.selectExpr("*", f"{start}L AS first_seq", f"{is_clean} AS committed"))
         pending = pending.filter(f"start > {start}")
@@ -77,7 +96,8 @@ def _replay_as_steps(screened: DataFrame, tables: Tables) -> DataFrame:
         "rows.step AS args",
     )
     outcomes = f"outcome array<struct<{request_replay.OUTCOME}>>"
-    judged = replay(statements, request_replay.stored_cells(tables), _apply_statement, outcomes).selectExpr(
+    stored = request_replay.stored_cells(tables)
+    judged = replay(statements, stored, _apply_statement, outcomes, shortcut=_FIRST_STATEMENT).selectExpr(
         "seq AS first_seq",
         f"forall(nvl(outcome.verdict, request.settled), verdict -> verdict IN {HARMLESS}) AS committed",
         "arrays_zip(request, nvl(outcome, array())) AS pairs",

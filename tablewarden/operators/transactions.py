@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
 
@@ -12,7 +12,7 @@ from tablewarden.errors import ConstraintViolation
 from tablewarden.functions.predicates import is_true
 from tablewarden.model import ForeignKey, Table
 from tablewarden.operators.changes import Assignments, as_deletes, as_inserts, in_statement_order, update
-from tablewarden.operators.constraints import duplicate_keys, parent_keys, row_violations
+from tablewarden.operators.constraints import duplicate_keys, parent_keys, row_key, row_violations
 from tablewarden.operators.joins import among, broadcast_if_small, lookup, union_all
 from tablewarden.session import checkpoint, checkpoint_and_count, in_background
 from tablewarden.sources.store import Store, Tables
@@ -67,6 +67,7 @@ class Transaction:
     """Inserts, updates and deletes under the store's declared rules, each seeing those before it.
 
     After every statement its rows are checked against the state that it left, while the next one goes ahead.
+    An update is held only to the rules on the columns that it assigns.
     The checks start from the affected rows, so a small statement scans the other tables but shuffles none.
     ``commit`` rewrites a table only if stored rows of it changed; new rows alone are appended. Assigned values may
     be random, but conditions are evaluated more than once and must not be.
@@ -77,16 +78,24 @@ class Transaction:
         self.steps: list[Step] = []
         self._drafts: dict[str, _Draft] = {}
         self._changes: dict[str, list[DataFrame]] = {}
-        self._checks: list[Future[dict[str, int]]] = []
+        self._checks: list[Future[tuple[dict[str, int], DataFrame]]] = []
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as the statements so far leave it."""
         return self._draft(name).rows
 
-    def insert(self, name: str, rows: DataFrame, skip_stored: bool = False, n_rows: int | None = None) -> None:
+    def insert(
+        self,
+        name: str,
+        rows: DataFrame,
+        skip_stored: bool = False,
+        n_rows: int | None = None,
+        waived: Collection[str] = (),
+    ) -> None:
         """Add rows. With ``skip_stored`` one whose primary key is present is left out, but must be valid.
 
         ``rows`` are checkpointed and counted, unless ``n_rows`` is given for rows that are simply generated.
+        The rules named in ``waived`` are not checked, for rows that are put back as they were.
         """
         table, before = self.store.declared[name], self._draft(name)
         rows = rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()))
@@ -96,21 +105,22 @@ class Transaction:
         if skip_stored:
             taken, n_taken = checkpoint_and_count(among(before.rows, rows.selectExpr(*table.key), n_rows))
             new = _joined(broadcast_if_small(taken, n_taken), "anti")(rows) if n_taken else rows
-        self._check_written(table, rows, new, n_rows, before.rows, free_key=table.key if skip_stored else None)
+        rules = table.rules_on(table.columns, waived)
+        self._check_written(rules, rows, new, n_rows, before.rows, free_key=table.key if skip_stored else None)
         self._drafts[name] = before.plus(new, n_rows - n_taken)
         self._finish(Step(name, "insert", n_rows - n_taken), as_inserts(new, table), assigned=table.columns)
 
     def update(self, name: str, condition: Column | str, assignments: Assignments) -> None:
-        """Set columns where ``condition`` is true. A key that other tables point to cannot be assigned."""
-        table = self.store.declared[name]
-        if set(assignments) & set(table.key) and any(self._children(name)):
-            raise ValueError(f"other tables point to the key of {name}; rename its rows with cascade_update")
-        others, matched, n_matched = self._draft(name).split(*_where(condition))
-        changes = checkpoint(update(matched, table, "true", assignments).changes)
-        new = changes.selectExpr("new_row.*")
-        self._check_written(table, new, new, n_matched, others.rows)
-        self._drafts[name] = others.plus(new, n_matched)
-        self._finish(Step(name, "update", n_matched), changes, assigned=assignments)
+        """Set columns where ``condition`` is true. Cascading children follow a changed key; others must be gone."""
+        self._update(name, *_where(condition), assignments)
+
+    def update_keys(self, name: str, keys: DataFrame, assignments: Assignments) -> None:
+        """``update`` for the rows that match one of ``keys`` in the columns that both have.
+
+        The further columns of ``keys`` are there for ``assignments`` to use.
+        """
+        on = [column for column in keys.columns if column in self.store.declared[name].columns]
+        self._update(name, *_matching(*checkpoint_and_count(keys.dropDuplicates(on)), on), assignments)
 
     def delete(self, name: str, condition: Column | str) -> None:
         """Remove rows where ``condition`` is true. Cascading children go with them; others must be gone."""
@@ -126,17 +136,25 @@ class Transaction:
         """The change set of a table so far, in statement order; None if no row of it was touched."""
         return in_statement_order(self._changes[name]) if name in self._changes else None
 
+    def touched(self, name: str) -> DataFrame:
+        """``changes`` without their order, which is cheaper, and empty if there are none."""
+        return union_all(self._changes.get(name) or [as_inserts(self.store[name].limit(0), self.store.declared[name])])
+
     def further_breaches(self, name: str, rows: DataFrame, n_rows: int, assigned: Collection[str]) -> DataFrame | None:
-        """For subclasses: one ``rule`` row for each offence against their own rules by the ``rows`` just written."""
+        """For subclasses: ``rule`` and ``row_key`` of each offence against their own rules by the written ``rows``."""
         return None
 
-    def further_appends(self) -> Tables:
-        """For subclasses: rows for other tables, to be published with the transaction."""
-        return {}
+    def publish(self, target: str | None, **tables: Tables) -> Store:
+        """For subclasses: publishes the tables to ``replace`` and to ``append`` to, and whatever goes with them."""
+        return self.store.publish(target, **tables)
 
     def violations(self) -> dict[str, int]:
         """The number of offenders for each broken rule, named ``step <n>: <table>.<rule>``."""
-        return {rule: n for check in self._checks for rule, n in check.result().items()}
+        return {rule: n for check in self._checks for rule, n in check.result()[0].items()}
+
+    def offenders(self) -> list[DataFrame]:
+        """For each check that failed, the ``rule`` that was broken and the ``row_key`` of the offenders."""
+        return [found for counts, found in (check.result() for check in self._checks) if counts]
 
     def commit(self, target: str | None = None) -> Store:
         """Publish all changed tables as one release, or raise ``ConstraintViolation`` and publish nothing."""
@@ -145,7 +163,7 @@ class Transaction:
         drafts = self._drafts.items()
         rewritten = {name: draft.rows for name, draft in drafts if draft.is_rewritten}
         appended = {name: draft.added for name, draft in drafts if draft.n_added and not draft.is_rewritten}
-        return self.store.publish(target, replace=rewritten, append={**appended, **self.further_appends()})
+        return self.publish(target, replace=rewritten, append=appended)
 
     def _finish(self, step: Step, changes: DataFrame, assigned: Collection[str] = ()) -> None:
         if step.rows_affected:
@@ -165,24 +183,50 @@ class Transaction:
                 if link.parent.name == name and child.name in self.store:
                     yield child.name, rule, link
 
+    def _update(
+        self, name: str, chosen: Selection, rest: Selection, assignments: Assignments, is_cascade: bool = False
+    ) -> None:
+        table = self.store.declared[name]
+        others, matched, n_matched = self._draft(name).split(chosen, rest)
+        changes = checkpoint(update(matched, table, "true", assignments).changes)
+        new = changes.selectExpr("new_row.*")
+        self._drafts[name] = others.plus(new, n_matched)
+        if not is_cascade:
+            self._check_written(table.rules_on(assignments), new, new, n_matched, others.rows)
+        moved = changes.filter(" OR ".join(f"NOT old_row.{column} <=> new_row.{column}" for column in table.key))
+        moves_keys = not set(assignments).isdisjoint(table.key)
+        cascades = self._release_keys(name, moved.selectExpr("old_row.*"), n_matched) if moves_keys else []
+        self._finish(Step(name, "update", n_matched), changes, assigned=() if is_cascade else assignments)
+        for child, link in cascades:
+            pairs = list(zip(table.key, link.columns))
+            renames = moved.selectExpr(*(f"old_row.{own} AS {its}" for own, its in pairs), "new_row AS _parent")
+            following = {its: f"_parent.{own}" for own, its in pairs}
+            self._update(child, *_matching(renames, n_matched, link.columns), following, is_cascade=True)
+
     def _delete(self, name: str, chosen: Selection, rest: Selection) -> None:
         self._drafts[name], removed, n_removed = self._draft(name).split(chosen, rest)
+        cascades = self._release_keys(name, removed, n_removed)
+        self._finish(Step(name, "delete", n_removed), as_deletes(removed, self.store.declared[name]))
+        for child, link in cascades:
+            gone = broadcast_if_small(parent_keys(removed, link), n_removed)
+            self._delete(child, _joined(gone, "semi"), _joined(gone, "anti"))
+
+    def _release_keys(self, name: str, parents: DataFrame, n_parents: int) -> list[tuple[str, ForeignKey]]:
+        """Check that no row is left pointing to ``parents``, but for those of the returned tables, which cascade."""
         blocking, cascades = [], []
         for child, rule, link in self._children(name):
-            gone = broadcast_if_small(parent_keys(removed, link), n_removed)
             if link.cascade:
-                cascades.append((child, gone))
-            elif n_removed:
-                blocking.append(_joined(gone, "semi")(self[child]).selectExpr(f"'{child}.{rule}' AS rule"))
+                cascades.append((child, link))
+            elif n_parents:
+                pointing = _joined(broadcast_if_small(parent_keys(parents, link), n_parents), "semi")(self[child])
+                blocking.append(pointing.selectExpr(f"'{child}.{rule}' AS rule", row_key(link.columns)))
         if blocking:
             self._check(lambda: union_all(blocking))
-        self._finish(Step(name, "delete", n_removed), as_deletes(removed, self.store.declared[name]))
-        for child, gone in cascades:
-            self._delete(child, _joined(gone, "semi"), _joined(gone, "anti"))
+        return cascades
 
     def _check_written(
         self,
-        table: Table,
+        rules: Table,
         rows: DataFrame,
         written: DataFrame,
         n_rows: int,
@@ -190,19 +234,19 @@ class Transaction:
         free_key: tuple[str, ...] | None = None,
     ) -> None:
         """Check a statement's ``rows``, and the keys of those ``written`` against the table's ``others``."""
-        parents = {link.parent.name: self[link.parent.name] for link in table.foreign_keys.values()}
+        parents = {link.parent.name: self[link.parent.name] for link in rules.foreign_keys.values()}
 
         def breaches() -> DataFrame:
             wanted = {name: [] for name in parents}
-            for link in table.foreign_keys.values():
+            for link in rules.foreign_keys.values():
                 wanted[link.parent.name].append(rows.selectExpr(*link.columns).toDF(*link.parent.key))
             near = {name: among(parents[name], union_all(keys), n_rows * len(keys)) for name, keys in wanted.items()}
-            found = [row_violations(rows, table, near).selectExpr("rule_name")]
-            for name, key in table.unique.items():
+            found = [row_violations(rows, rules, near, self.store.declared[rules.name].key)]
+            for name, key in rules.unique.items():
                 keys = (rows if key == free_key else written).selectExpr(*key)
                 pooled = keys if key == free_key else keys.unionByName(among(others, keys, n_rows))
-                found.append(duplicate_keys(pooled, key).selectExpr(f"'{name}_key' AS rule_name"))
-            return union_all(found).selectExpr(f"'{table.name}.' || rule_name AS rule")
+                found.append(duplicate_keys(pooled, key).selectExpr(f"'{name}_key' AS rule_name", row_key(key)))
+            return union_all(found).selectExpr(f"'{rules.name}.' || rule_name AS rule", "row_key")
 
         if n_rows:
             self._check(breaches)
@@ -211,8 +255,9 @@ class Transaction:
         """Start counting the breaches of the statement that is about to be added to ``steps``."""
         number = len(self.steps) + 1
 
-        def count() -> dict[str, int]:
-            return {f"step {number}: {rule}": n for rule, n in breaches().groupBy("rule").count().collect()}
+        def count() -> tuple[dict[str, int], DataFrame]:
+            found = breaches()
+            return {f"step {number}: {rule}": n for rule, n in found.groupBy("rule").count().collect()}, found
 
         self._checks.append(in_background(self.store.spark, count))
 
@@ -223,3 +268,10 @@ def _where(condition: Column | str) -> tuple[Selection, Selection]:
 
 def _joined(keys: DataFrame, how: str) -> Selection:
     return lambda rows: lookup(rows, keys, keys.columns, how).selectExpr(*rows.columns)
+
+
+def _matching(keys: DataFrame, n_keys: int, on: Sequence[str]) -> tuple[Selection, Selection]:
+    """The rows that match one of ``keys``, with its further columns, and the other rows."""
+    narrow = broadcast_if_small(keys.selectExpr(*on), n_keys)
+    chosen = _joined(narrow, "semi")
+    return (lambda rows: lookup(chosen(rows), keys, on, "inner")), _joined(narrow, "anti")

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import cached_property
-from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.errors import PermissionDenied
+from tablewarden.functions.predicates import as_column
+from tablewarden.operators.confinement import confined_session, has_subquery, stand_in
 from tablewarden.operators.joins import flag_members, membership_test, union_all
-from tablewarden.operators.privileges import readable_columns
+from tablewarden.operators.privileges import standing_grants
 from tablewarden.personnel import (
+    DEFAULT_GRANTS,
     DEPARTMENT_KEY,
     EMPLOYEE_ROLE,
     EVERYONE,
@@ -29,8 +32,9 @@ from tablewarden.sources.store import Tables
 class Viewer:
     """Reads ``tables`` under the row policies and column grants of ``login``.
 
-    ``acting_as`` gives the login these policy roles instead of those in ``role_members``. The owner bypasses
-    policies and grants on tables, but not views.
+    Privileges come from ``grant_statements``, or in a store without that history from ``DEFAULT_GRANTS``.
+    ``acting_as`` gives the login these roles instead of those in ``role_members``. The owner bypasses policies
+    and grants on tables, but not on views.
     """
 
     def __init__(self, tables: Tables, login: str, acting_as: Collection[str] | None = None):
@@ -43,13 +47,13 @@ class Viewer:
     @property
     def roles(self) -> frozenset[str]:
         """The roles of the login that carry row policies."""
-        return self._identity[1]
+        return self._identity[1].intersection(POLICY_ROLES)
 
     @cached_property
     def _identity(self) -> tuple[str | None, frozenset[str]]:
         sources = [self.tables["auth_user"].selectExpr("*", "CAST(NULL AS STRING) AS role_name")]
         if self._acting_as is None:
-            sources.append(self.tables["role_members"].filter(f"role_name IN {POLICY_ROLES}"))
+            sources.append(self.tables["role_members"])
         facts = union_all(sources).filter(F.col("login_name") == self.login)
         [(person, roles)] = facts.selectExpr("max(fio)", "collect_set(role_name)").collect()
         return person, frozenset(roles if self._acting_as is None else self._acting_as)
@@ -57,62 +61,89 @@ class Viewer:
     def rows(self, table: str, roles: Collection[str] | None = None) -> DataFrame:
         """The rows that the policies of the login's roles, or of some of them, show; none by default.
 
-        Grants are not checked, so this is for the library's own reports. Hand ``read`` to a caller.
+        Grants are not checked and later filters may run on hidden rows. Hand ``read`` to a caller.
         """
         rows = self.tables[table]
         if self.login == OWNER or table not in POLICY_COLUMNS:
             return rows
         return self._shown_by(table, self.roles if roles is None else self.roles.intersection(roles))
 
-    def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    def for_report(self, table: str, columns: Sequence[str]) -> DataFrame:
+        """``rows`` for one of the library's own reports, which needs the privilege to select ``columns``.
+
+        A login to which the policies show nothing reads nothing, and gets an empty report whatever it holds.
+        """
+        if self.login != OWNER and self.person is not None and self.roles:
+            self.require("select", table, columns)
+        return self.rows(table).selectExpr(*columns)
+
+    def read(self, table: str, columns: Sequence[str] | None = None, all_roles: bool = False) -> DataFrame:
         """The visible rows with ``columns``, by default all that are granted. An ungranted one is an error.
 
-        A role's policy counts only if it covers all the columns, so a head who is staff elsewhere does not
-        get that department's funds. Later filters cannot reach columns that were not asked for.
+        Unless ``all_roles`` is set, a role's policy counts only if it covers all the columns, so a head who is staff
+        elsewhere does not get that department's funds. Later expressions reach no other row or column.
         """
-        granted = self.granted_columns(table)
+        columns = self.require("select", table, columns)
+        policies = POLICY_COLUMNS.get(table, {})
+        serving = [role for role, shown in policies.items() if all_roles or set(columns) <= set(shown)]
+        rows = self.rows(table, serving).selectExpr(*columns)
+        # Spark lets a filter or sort use a column that ``select`` has dropped, but not through an alias.
+        return (barrier(rows) if policies and self.login != OWNER else rows).alias(table)
+
+    def view(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """``read`` for a per-user view. Grants alone open a view, and the login's person decides its rows."""
+        view, columns = VIEWS[name], self.require("select", name, columns)
+        rows = self._shown_by(view.table, [view.role]).selectExpr(*view.columns)
+        return barrier((rows.distinct() if view.distinct else rows).selectExpr(*columns)).alias(name)
+
+    def require(self, privilege: str, name: str, columns: Iterable[str] | None = None) -> list[str]:
+        """``columns``, or all that are granted, if the login holds ``privilege`` on them. Otherwise it raises."""
+        granted = self.granted_columns(name, privilege)
         columns = list(granted if columns is None else columns)
-        refused = sorted(set(columns) - set(granted))
+        refused = ", ".join(sorted(set(columns) - set(granted)))
         if refused or not columns:
-            raise PermissionDenied(f"{self.login} may not read {', '.join(refused) or 'any column'} of {table}")
-        serving = [role for role, shown in POLICY_COLUMNS.get(table, {}).items() if set(columns) <= set(shown)]
-        return _sealed(self.rows(table, serving), columns, table)
-
-    def view(self, name: str) -> DataFrame:
-        """One of the per-user views, if a role of the login allows it."""
-        view = VIEWS[name]
-        self.require_role(view.role, name)
-        rows = _sealed(self._shown_by(view.table, [view.role]), view.columns, name)
-        return rows.distinct() if view.distinct else rows
-
-    def require_role(self, role: str, purpose: str) -> None:
-        if role not in self.roles:
-            raise PermissionDenied(f"{self.login} needs {role} for {purpose}")
-
-    def granted_columns(self, table: str) -> list[str]:
-        """The columns that the login may select: by the grant history, or without one by its policy roles."""
-        columns = self.tables[table].columns
-        if self.login == OWNER:
+            raise PermissionDenied(f"{self.login} may not {privilege} {refused or 'any column'} of {name}")
+        return columns
+
+    def require_readable(self, name: str, expressions: Iterable[Column | str]) -> None:
+        """Raise unless the caller's ``expressions`` use nothing but columns of ``name`` that the login may select."""
+        shape, expressions = self.shape(name), list(map(as_column, expressions))
+        rows = stand_in(confined_session(shape.sparkSession), name, shape.schema)
+        try:
+            analysed = rows.select(self.granted_columns(name)).alias(name).select(expressions)
+        except AnalysisException as failure:
+            raise PermissionDenied(f"{self.login} may use only granted columns of {name}") from failure
+        if has_subquery(analysed):
+            raise PermissionDenied(f"{self.login} may not use a subquery on {name}")
+
+    def shape(self, name: str) -> DataFrame:
+        """A table or view without its rows."""
+        view = VIEWS.get(name)
+        return (self.tables[view.table].selectExpr(*view.columns) if view else self.tables[name]).limit(0)
+
+    def granted_columns(self, name: str, privilege: str = "select") -> list[str]:
+        """The columns of a table or view on which the login holds ``privilege``."""
+        columns = list(VIEWS[name].columns if name in VIEWS else self.tables[name].columns)
+        if (self.login == OWNER and name not in VIEWS) or (name, privilege, None) in self._privileges:
             return columns
+        return [column for column in columns if (name, privilege, column) in self._privileges]
+
+    @cached_property
+    def _privileges(self) -> set[tuple[str, str, str | None]]:
+        """``(object, privilege, column)`` for all that the login holds; no column stands for the whole object."""
         if "grant_statements" not in self.tables:
-            held = {column for role in self.roles for column in POLICY_COLUMNS.get(table, {}).get(role, ())}
-            return [column for column in columns if column in held]
-        own_roles = self.tables["role_members"].filter(F.col("login_name") == self.login)
-        grants = flag_members(
-            readable_columns(self.tables["grant_statements"], table),
-            own_roles.selectExpr("role_name AS grantee").distinct(),
-            "is_member",
-        ).filter(F.col("is_member") | F.col("grantee").isin(self.login, EVERYONE, *self.roles))
-        [held] = grants.selectExpr(*(f"bool_or(nvl(column_name = '{column}', true))" for column in columns)).collect()
-        return list(compress(columns, held))
+            return {held for role in self.roles for held in DEFAULT_GRANTS[role]}
+        own = self.tables["grant_statements"].filter(F.col("grantee").isin(self.login, EVERYONE, *self._identity[1]))
+        # Administrators write these statements by hand, and in one partition they need no shuffle.
+        return set(map(tuple, standing_grants(own.coalesce(1)).drop("grantee").collect()))
 
     def flag_headed(self, rows: DataFrame, flag: str) -> DataFrame:
         """Add ``flag``: whether the login, as a head, reaches the row's department."""
-        return self._headed(rows, flag)
+        return self._headed(rows, flag) if HEAD_ROLE in self.roles else rows.withColumn(flag, F.lit(False))
 
     @cached_property
     def _headed(self) -> Callable[[DataFrame, str], DataFrame]:
-        is_own = F.col("head_fio") == F.lit(self.person if HEAD_ROLE in self.roles else None)
+        is_own = F.col("head_fio") == F.lit(self.person)
         return membership_test(self.tables["departments"].filter(is_own).selectExpr(*DEPARTMENT_KEY))
 
     def _shown_by(self, table: str, roles: Collection[str]) -> DataFrame:
@@ -128,7 +159,7 @@ class Viewer:
         if table == "departments":
             return rows.withColumn(flag, F.col("head_fio") == self.person)
         if table == "employment":
-            return self.flag_headed(rows, flag)
+            return self._headed(rows, flag)
         return flag_members(rows, self._shown_by("employment", [HEAD_ROLE]).selectExpr("fio").distinct(), flag)
 
     def _employee_policy(self, table: str, rows: DataFrame, flag: str) -> DataFrame:
@@ -145,8 +176,3 @@ def barrier(visible: DataFrame) -> DataFrame:
     is pushed through a checkpoint.
     """
     return checkpoint(visible)
-
-
-def _sealed(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Spark lets a filter or sort use a column that ``select`` has dropped, but not through an alias."""
-    return rows.selectExpr(*columns).alias(name)

@@ -26,6 +26,9 @@ STAFF_CAP = Decimal("1.50")
 OFFICE_TIME_ZONE = "Europe/Amsterdam"
 ARCHIVE_INTERVAL_SECONDS = 30
 
+# The archive of changes is partitioned by this column, the UTC date of ``changed_on``.
+ARCHIVE_DATE = "change_date"
+
 # What jobs work on unless they are told otherwise.
 CHIEF_LOGIN = "hq_chief"
 SERVICE_LOGIN = "svc_sync"
@@ -181,3 +184,18 @@ VIEWS = {
     WRITABLE_VIEW: View(HEAD_ROLE, "employment", EMPLOYMENT.columns),
     "v_employees_for_head": View(HEAD_ROLE, "employment", ("fio",), distinct=True),
 }
+
+# The table as it stood before the change feed began, once the library's own archived writes have replaced it.
+SNAPSHOT = "employment_snapshot"
+
+# What each role holds in a store that has no grant history: (object, privilege, column or None for all).
+DEFAULT_GRANTS = {
+    role: {
+        *((table, "select", column) for table, shown in POLICY_COLUMNS.items() for column in shown[role]),
+        *((name, "select", None) for name, view in VIEWS.items() if view.role == role),
+    }
+    for role in POLICY_ROLES
+}
+DEFAULT_GRANTS[HEAD_ROLE] |= {
+    (name, "update", column) for name in ("employment", WRITABLE_VIEW) for column in HEAD_EDITABLE_COLUMNS
+}

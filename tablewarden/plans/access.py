@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.errors import PermissionDenied, StoreError
+from tablewarden.errors import PermissionDenied
 from tablewarden.operators import policies
 from tablewarden.operators.constraints import violations
 from tablewarden.operators.joins import membership_test, union_all
+from tablewarden.operators.sql_session import SqlSession
 from tablewarden.operators.viewer import Viewer, barrier
 from tablewarden.personnel import (
     CHIEF_LOGIN,
@@ -24,20 +25,32 @@ from tablewarden.personnel import (
     HEAD_ROLE,
     OWNER,
     POLICY_ROLES,
+    SERVICE_LOGIN,
     VIEWS,
     WRITABLE_VIEW,
 )
+from tablewarden.session import spool, summary_frame
 from tablewarden.sources.store import Store, Tables
 
-# A built store's files are sorted by what one login's policies filter on, so that its reads skip most pages.
+# A built store's files hold ranges of what one login's policies filter on, so that its reads skip most of them.
 _FILE_ORDER = {
     "employees": ("fio",),
-    "departments": ("head_fio",),
-    "employment": DEPARTMENT_KEY,
+    "departments": ("head_fio", "dept_name"),
+    "employment": (*DEPARTMENT_KEY, "fio"),
     "auth_user": ("login_name",),
     "role_members": ("login_name",),
 }
 
+# One query for each way to a table: directly, in a join, in a subquery, under a column grant, and by its files.
+_ACCESS_PROBES = (
+    "SELECT sum(wage_fund) FROM departments",
+    "SELECT sum(share) FROM employment JOIN departments USING (dept_name, dept_no)",
+    """SELECT count(*) FROM employees AS person
+       WHERE NOT EXISTS (SELECT 1 FROM employment WHERE fio = person.fio AND position = 'Technician')""",
+    "SELECT count(login_name) FROM auth_user",
+    "SELECT count(*) FROM parquet.`{files}`",
+)
+
 
 def rls_departments_head(spark: SparkSession, source: str) -> DataFrame:
     """For every head login, the departments that it heads, with funds and post counts."""
@@ -111,21 +124,38 @@ def read_table(
     Asking for an ungranted column raises ``PermissionDenied``. ``where`` is the caller's own filter: it can
     use only the columns asked for and never runs on a hidden row.
     """
-    visible = Viewer(Store(spark, source), login).read(table, columns)
-    return visible if where is None else barrier(visible).filter(where)
+    viewer = Viewer(Store(spark, source), login)
+    visible = viewer.read(table, columns)
+    if where is None:
+        return visible
+    filtered = visible.filter(where)
+    viewer.require_readable(table, [where])
+    return filtered
 
 
 def read_sql(spark: SparkSession, source: str, login: str, sql: str) -> DataFrame:
-    """Run the query ``sql`` as ``login``. Each table or view that it names holds only what the login may read."""
-    store = Store(spark, source)
-    viewer, words = Viewer(store, login), set(re.findall(r"\w+", sql.lower()))
-    named = {name: viewer.read(name) for name in store if name in words and name not in VIEWS}
-    named |= {name: viewer.view(name) for name in VIEWS if name in words}
-    if not named:
-        raise StoreError(f"the query names no table or view of {store.path}")
-    inputs = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)
-    query = sql.replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {inputs} ({query}\n)", **{name: barrier(rows) for name, rows in named.items()})
+    """Run the query ``sql`` as ``login``, in a session that holds only what the login may read."""
+    return SqlSession(Store(spark, source), login).query(sql)
+
+
+def login_sql_session(
+    spark: SparkSession, source: str, logins: Sequence[str] = (OWNER, CHIEF_LOGIN, SERVICE_LOGIN)
+) -> DataFrame:
+    """Show what SQL gets each of ``logins``: the answers to five queries, null where one is refused.
+
+    They ask for the total wage fund, the total workload, the people who are no technicians, the number of logins,
+    and the number of departments by way of their files, which nobody is allowed.
+    """
+    store, answers = Store(spark, source), []
+    files = store.parts("departments")[0].replace("`", "``")
+    for login in logins:
+        session = SqlSession(store, login)
+        for number, sql in enumerate(_ACCESS_PROBES, start=1):
+            try:
+                answers.append((login, number, Decimal(session.query(sql.format(files=files)).first()[0] or 0)))
+            except PermissionDenied:
+                answers.append((login, number, None))
+    return summary_frame(spark, answers, "login_name string, statement_no int, value decimal(24,2)")
 
 
 def secure_filter_barrier(
@@ -138,8 +168,9 @@ def secure_filter_barrier(
     """
     store = Store(spark, source)
     viewer = Viewer(store, login, acting_as=[HEAD_ROLE])
-    visible = barrier(viewer.rows("employment"))
+    visible = barrier(viewer.for_report("employment", EMPLOYMENT.columns))
     if condition is not None:
+        viewer.require_readable("employment", [condition])
         return visible.filter(condition)
     headed = store["departments"].filter(F.col("head_fio") == F.lit(viewer.person))
     marked = membership_test(headed.selectExpr("dept_name").distinct())(visible, "in_own_holding")
@@ -154,9 +185,13 @@ def policy_store_build(spark: SparkSession, source: str, target: str | None = No
     role. ``read_table`` reads the built store as a given login.
     """
     store = Store(spark, source)
-    report = union_all(violations(store[table.name], table, store) for table in CORE_TABLES)
-    written = {name: store[name].sortWithinPartitions(*columns) for name, columns in _FILE_ORDER.items()}
-    return _visible_counts(_without_owner(store.publish(target, replace={**written, "violations": report})))
+    # Checks and counts work on one copy of the assignments without their notes, which are most of the table's bytes.
+    narrow = spool(store["employment"].withColumn("descriptor", F.expr("left(descriptor, 0)")))
+    tables = {**_without_owner(store), "employment": narrow}
+    report = union_all(violations(tables[table.name], table, tables) for table in CORE_TABLES)
+    written = {name: store[name].repartitionByRange(*by).sortWithinPartitions(*by) for name, by in _FILE_ORDER.items()}
+    built = store.publish(target, replace={**written, "violations": report})
+    return _visible_counts({**_without_owner(built), "employment": narrow})
 
 
 def view_store_publish(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

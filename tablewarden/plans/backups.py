@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.errors import StoreError
+from tablewarden.operators.audited import AuditedTransaction
+from tablewarden.operators.changes import each_once
+from tablewarden.operators.history import apply_changes
 from tablewarden.operators.joins import union_all
-from tablewarden.session import summary_frame
+from tablewarden.personnel import EMPLOYMENT
+from tablewarden.session import concurrently, summary_frame
 from tablewarden.sources.store import Store, Tables
 
 BACKED_UP = ("employees", "departments", "employment", "auth_user", "audit_log")
 
+# The drill's transactions: a review of the technicians, and then a mistake.
+_DRILL = (
+    lambda transaction: transaction.update("employment", "position = 'Technician'", {"descriptor": "'Reviewed'"}),
+    lambda transaction: transaction.delete("employment", "dept_no = 1"),
+)
+
 
 def export(store: Store, target: str | None = None, tables: Sequence[str] = BACKED_UP) -> str:
     """Copy ``tables`` into a self-contained backup and return its path. An existing one is never replaced."""
@@ -31,7 +42,7 @@ def restore(spark: SparkSession, path: str) -> Store:
     return backup
 
 
-def compare(original: Tables, restored: Store) -> DataFrame:
+def compare(original: Tables, restored: Tables) -> DataFrame:
     """Each restored table's ``n_rows``, ``n_chars`` and ``n_differing``, the rows that only one side has.
 
     Both sides are first reduced to order-independent checksums, which takes no shuffle. Only a table whose
@@ -50,7 +61,8 @@ def compare(original: Tables, restored: Store) -> DataFrame:
     for name in restored:
         before, after = (totals.get((name, side), (0, 0)) for side in sides)
         report.append((name, *after[:2], 0 if before == after else _n_differing(original[name], restored[name])))
-    return summary_frame(restored.spark, report, "table_name string, n_rows bigint, n_chars bigint, n_differing bigint")
+    columns = "table_name string, n_rows bigint, n_chars bigint, n_differing bigint"
+    return summary_frame(sums.sparkSession, report, columns)
 
 
 def snapshot_export_restore(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -59,6 +71,44 @@ def snapshot_export_restore(spark: SparkSession, source: str, target: str | None
     return compare(store, restore(spark, export(store, target)))
 
 
+def read_restore_point(spark: SparkSession, source: str, archive: str, last_seq: int | None) -> DataFrame:
+    """The assignments of the backup ``source`` after the changes of the store ``archive`` up to ``last_seq``."""
+    changes = Store(spark, archive)["employment_changes"].filter(F.col("seq") <= F.lit(last_seq))
+    return apply_changes(restore(spark, source)["employment"], changes, EMPLOYMENT)
+
+
+def recovery_drill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Prove that the store's own writes can be recovered: commit a review and a mistaken delete, and restore.
+
+    ``<target>/backup`` gets the assignments, and ``<target>/live`` their latest state with the archive of changes.
+    Each transaction adds its changes to that archive in the release that commits it, so a rerun carries on from the
+    last release. Returns the states before, between and after the two as ``restore_point`` 0, 1 and 2, restored from
+    backup and archive alone, and raises if one differs from the live table of its moment.
+    """
+    store = Store(spark, source)
+    folder = store.at(target).path
+    backup, live = store.at(f"{folder}/backup"), store.at(f"{folder}/live")
+    if not backup.release:
+        export(store, backup.path, ["employment"])
+    if not live.release:
+        changes = store["employment_changes"]
+        latest = apply_changes(store["employment"], changes, EMPLOYMENT)
+        live = live.publish(live.path, replace={"employment": latest, "employment_changes": each_once(changes)})
+    for issue_statement in _DRILL[live.release - 1 :]:
+        issue_statement(transaction := AuditedTransaction(live))
+        live = transaction.commit(live.path)
+
+    def verified(point: int) -> DataFrame:
+        then = Store(spark, live.path, release=point + 1)
+        [last_seq] = then["employment_changes"].selectExpr("max(seq)").first()
+        restored = read_restore_point(spark, backup.path, live.path, last_seq)
+        if n_differing := compare(then, {"employment": restored}).first().n_differing:
+            raise StoreError(f"restore point {point} differs from the live table in {n_differing} rows")
+        return restored.selectExpr(f"{point} AS restore_point", "*")
+
+    return union_all(concurrently(spark, [partial(verified, point) for point in range(len(_DRILL) + 1)]))
+
+
 def _row_digests(rows: DataFrame) -> DataFrame:
     # Spark's hashes pass over nulls, so whether each value is null is hashed as well.
     values = ", ".join(f"{column}, {column} IS NULL" for column in rows.columns)

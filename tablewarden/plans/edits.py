@@ -1,8 +1,10 @@
-"""Bulk updates and deletes of assignments. Each publishes the next table and leaves its input untouched."""
+"""Bulk updates and deletes of assignments. Each publishes the next table and leaves its input untouched.
+
+Given ``audit_as``, a job also records its changes under that login in the audit log and the change feed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -11,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tablewarden.errors import PermissionDenied
 from tablewarden.functions.predicates import all_present, is_true
+from tablewarden.operators.audited import AuditedTransaction, publish_recorded, run_transactions
 from tablewarden.operators.changes import (
     Assignments,
+    as_deletes,
     delete,
     flat_images,
     image,
@@ -23,8 +27,9 @@ from tablewarden.operators.changes import (
 from tablewarden.operators.constraints import duplicate_keys, failing
 from tablewarden.operators.joins import broadcast_if_small, first_per_key, flag_members, lookup, union_all
 from tablewarden.operators.policies import headed_departments
-from tablewarden.operators.viewer import barrier
-from tablewarden.personnel import ASSIGNMENT_KEY, DEPARTMENT_KEY, EMPLOYMENT, HEAD_EDITABLE_COLUMNS
+from tablewarden.operators.transactions import Transaction
+from tablewarden.operators.viewer import Viewer, barrier
+from tablewarden.personnel import ASSIGNMENT_KEY, DEPARTMENT_KEY, EMPLOYMENT, HEAD_EDITABLE_COLUMNS, OWNER
 from tablewarden.session import checkpoint, checkpoint_and_count
 from tablewarden.sources.store import Store
 
@@ -42,15 +47,20 @@ def update_where(
     target: str | None = None,
     condition: Column | str = PART_TIME_DISPATCHERS,
     assignments: Assignments = RAISE_BY_HALF,
+    audit_as: str | None = None,
+    capped: bool = False,
 ) -> DataFrame:
     """As the owner, set columns of the matching assignments from expressions over their old values.
 
-    Returns the next table with the flag ``updated``. It takes one scan and no shuffle, and checks no rule;
-    ``Transaction.update`` does.
+    Returns the next table with the flag ``updated``. If a new row breaks a rule on an assigned column, it raises
+    ``ConstraintViolation`` and publishes nothing. With ``capped`` the workload cap is one of those rules.
     """
     store = Store(spark, source)
-    edit = update(store["employment"], EMPLOYMENT, condition, assignments)
-    return store.publish(target, replace={"employment": edit.rows}).as_written("employment")
+    transaction = AuditedTransaction(store, audit_as, capped)
+    transaction.update("employment", condition, assignments)
+    transaction.commit(target)
+    untouched = store["employment"].filter(~is_true(condition)).selectExpr("*", "false AS updated")
+    return untouched.union(transaction.touched("employment").selectExpr("new_row.*", "true"))
 
 
 def delete_where(
@@ -59,6 +69,7 @@ def delete_where(
     target: str | None = None,
     descriptor: str = "Seasonal",
     max_occupancy: Decimal = Decimal("0.8"),
+    audit_as: str | None = None,
 ) -> DataFrame:
     """As the owner, delete assignments with ``descriptor`` from departments filled above ``max_occupancy``.
 
@@ -69,9 +80,10 @@ def delete_where(
     excess = F.col("positions_occupied") - F.col("positions_total") * F.lit(max_occupancy)
     full = store["departments"].filter(F.sign(excess) * F.sign("positions_total") > 0)
     is_candidate = F.col("descriptor") == descriptor
-    spared = lookup(store["employment"].filter(is_candidate), full, DEPARTMENT_KEY, "anti")
-    remaining = delete(store["employment"], EMPLOYMENT, is_candidate).rows.unionByName(spared)
-    return store.publish(target, replace={"employment": remaining})["employment"]
+    candidates = store["employment"].filter(is_candidate)
+    removed, spared = (lookup(candidates, full, DEPARTMENT_KEY, how) for how in ("semi", "anti"))
+    remaining = {"employment": delete(store["employment"], EMPLOYMENT, is_candidate).rows.unionByName(spared)}
+    return publish_recorded(store, target, [as_deletes(removed, EMPLOYMENT)], audit_as, replace=remaining)["employment"]
 
 
 def rls_update_employment(
@@ -81,17 +93,22 @@ def rls_update_employment(
     condition: Column | str = "position = 'Technician'",
     assignments: Assignments = REGRADE,
     login: str | None = None,
-    granted: Collection[str] = HEAD_EDITABLE_COLUMNS,
+    audit_as: str | None = None,
 ) -> DataFrame:
     """Run one update as every head, or only as ``login``, each reaching their own departments.
 
-    Assigning a column outside ``granted`` raises ``PermissionDenied``. A head's whole statement is rolled back
-    if a new row breaks a rule, leaves their departments, or takes a key that another row has or gets, even a
-    hidden one. Returns the next table with each row's ``outcome`` and the ``login_name`` that reached it.
+    Heads in general may assign the position and the note, and a single login what the grant history gives it;
+    anything else raises ``PermissionDenied``. A head's whole statement is rolled back if a new row breaks a rule,
+    leaves their departments, or takes a key that another row has or gets, even a hidden one. Returns the next table
+    with each row's ``outcome`` and the ``login_name`` that reached it.
     """
-    if refused := sorted(set(assignments) - set(granted)):
-        raise PermissionDenied(f"heads may not update {', '.join(refused)} of employment")
     store = Store(spark, source)
+    if login is not None:
+        viewer = Viewer(store, login)
+        viewer.require("update", "employment", assignments)
+        viewer.require_readable("employment", [condition, *assignments.values()])
+    elif refused := sorted(set(assignments) - set(HEAD_EDITABLE_COLUMNS)):
+        raise PermissionDenied(f"heads may not update {', '.join(refused)} of employment")
     scopes = headed_departments(store).selectExpr("login_name", *DEPARTMENT_KEY)
     candidates, hidden = store["employment"], []
     if login is None:
@@ -105,15 +122,28 @@ def rls_update_employment(
 
     matching = checkpoint(lookup(candidates.filter(condition), scopes, DEPARTMENT_KEY))
     old = matching.filter("login_name IS NOT NULL").selectExpr("*", f"{image(EMPLOYMENT)} AS old_row")
-    new = old.withColumns(typed_values(EMPLOYMENT, assignments))
-    reached = flag_members(new, _failing_logins(new, set(assignments), scopes, store), "failed").selectExpr(
+    new = checkpoint(old.withColumns(typed_values(EMPLOYMENT, assignments)))
+    judged = checkpoint(flag_members(new, _failing_logins(new, set(assignments), scopes, store), "failed"))
+    reached = judged.selectExpr(
         *(f"IF(failed, old_row.{column}, {column}) AS {column}" for column in EMPLOYMENT.columns),
         "IF(failed, 'rolled_back', 'updated') AS outcome",
         "login_name",
     )
     untouched = union_all([*hidden, candidates.filter(~is_true(condition)), matching.filter("login_name IS NULL")])
     after = reached.unionByName(untouched.selectExpr("*", "'untouched' AS outcome"))
-    return store.publish(target, replace={"employment": after}).as_written("employment")
+    changes = judged.filter("NOT failed").selectExpr("'update' AS action", "old_row", f"{image(EMPLOYMENT)} AS new_row")
+    publish_recorded(store, target, [changes], audit_as, replace={"employment": after.select(*EMPLOYMENT.columns)})
+    return after
+
+
+def audited_transactions(spark: SparkSession, source: str, target: str | None = None, login: str = OWNER) -> DataFrame:
+    """Run the three maintenance transactions, each all or nothing under the rules and the workload cap, and audited.
+
+    They end seasonal work and double small workloads, end leave and raise dispatchers, and give heads without an
+    assignment one. Returns every touched row with its ``violation`` and whether its transaction was ``committed``.
+    """
+    report = run_transactions(Store(spark, source), login, [_end_season, _end_leave, _assign_heads], target)
+    return report.withColumn("share", F.col("share").cast("decimal(8,2)"))
 
 
 def capture_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -130,6 +160,24 @@ def capture_changes(spark: SparkSession, source: str, target: str | None = None)
     return after["captured_changes"].selectExpr("seq", "changed_on", "action", *flat_images(EMPLOYMENT))
 
 
+def _end_season(transaction: Transaction) -> None:
+    transaction.delete("employment", "descriptor = 'Seasonal'")
+    totals = transaction["employment"].groupBy("fio").agg(F.expr("sum(share) AS total"))
+    transaction.update_keys("employment", totals.filter("total <= 0.50").drop("total"), {"share": "share * 2"})
+
+
+def _end_leave(transaction: Transaction) -> None:
+    transaction.delete("employment", "descriptor = 'On leave'")
+    transaction.update("employment", "position = 'Dispatcher'", {"share": "share + 0.25"})
+
+
+def _assign_heads(transaction: Transaction) -> None:
+    heads = transaction["departments"].selectExpr("head_fio AS fio", *DEPARTMENT_KEY)
+    idle = lookup(heads, transaction["employment"].selectExpr("fio").distinct(), ["fio"], "anti")
+    posts = idle.selectExpr("*", "0.50 AS share", "'Unit lead' AS position", "'Acting' AS descriptor")
+    transaction.insert("employment", posts)
+
+
 def _failing_logins(new: DataFrame, assigned: set[str], scopes: DataFrame, store: Store) -> DataFrame:
     """The logins with an unacceptable new row. Only rules that involve an assigned column are checked."""
     key = list(ASSIGNMENT_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewarden.operators import behaviour
 from tablewarden.operators.changes import image
 from tablewarden.operators.graphs import dependency_hops
-from tablewarden.operators.history import apply_changes, key_events
+from tablewarden.operators.history import apply_changes, feed_start, key_events
 from tablewarden.personnel import ASSIGNMENT_KEY, EMPLOYMENT, OFFICE_TIME_ZONE, SERVICE_LOGIN
 from tablewarden.session import checkpoint
 from tablewarden.sources.store import Store
@@ -40,7 +40,7 @@ def rollback_login_changes(
     )
     changes = store["employment_changes"].selectExpr("seq", "old_row", "new_row").union(undoing)
     outputs = {
-        "employment": apply_changes(store["employment"], changes, EMPLOYMENT),
+        "employment": apply_changes(feed_start(store), changes, EMPLOYMENT),
         "rollback_conflicts": plan.filter("has_conflict"),
     }
     return store.publish(target, replace=outputs)["employment"]

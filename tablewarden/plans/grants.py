@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.operators.changes import each_once
+from tablewarden.operators.joins import flag_members, lookup, union_all
+from tablewarden.operators.policies import view_sizes
 from tablewarden.operators.privileges import held_by_logins, readable_columns, standing_grants, with_permission
-from tablewarden.personnel import DEPARTMENTS, DIRECTORY_COLUMNS, WRITABLE_VIEW
+from tablewarden.personnel import DEPARTMENTS, DIRECTORY_COLUMNS, EMPLOYEE_ROLE, HEAD_ROLE, VIEWS, WRITABLE_VIEW
+from tablewarden.session import checkpoint
 from tablewarden.sources.store import Store
 
+# The object, privilege and columns that each of the usual requests needs.
+_REQUESTS = {
+    **{name: (name, "select", view.columns) for name, view in VIEWS.items()},
+    "report": ("employment", "select", ("position", "share")),
+    "update": ("employment", "update", ("descriptor",)),
+}
+
 # The usual reads of departments and the columns that each returns or filters on.
 DEPARTMENT_READS = {
     "directory": DIRECTORY_COLUMNS,
@@ -64,13 +74,52 @@ def write_permission_check(spark: SparkSession, source: str, object_name: str =
 
 
 def unused_write_privileges(spark: SparkSession, source: str) -> DataFrame:
-    """The write privileges on the heads' view that a login holds but none of its requests asked for.
+    """The write privileges on the heads' view that a login holds, through ``grantee``, but never asked for.
 
-    These can be revoked without stopping any work that the login has tried to do.
+    A grant is ``revocable`` if no other login that holds it has asked for it either. Otherwise the login would have
+    to leave the role.
     """
-    held = effective_privileges(spark, source).filter(f"object_name = '{WRITABLE_VIEW}' AND privilege <> 'select'")
+    store = Store(spark, source)
+    grants = standing_grants(store["grant_statements"].filter(F.col("object_name") == WRITABLE_VIEW))
+    writes = grants.filter("privilege <> 'select'").selectExpr("grantee", "grantee AS via", "privilege", "column_name")
     columns = "array_union(array('*'), IF(action = 'update', nvl(set_columns, array()), array()))"
-    used = Store(spark, source)["write_requests"].selectExpr(
+    asked = store["write_requests"].selectExpr(
         "current_login AS login_name", "action AS privilege", f"explode({columns}) AS column_name"
     )
-    return held.drop("object_name").join(used.distinct(), used.columns, "anti")
+    held = held_by_logins(store["role_members"], writes.fillna("*", "column_name")).distinct()
+    held = checkpoint(flag_members(held, asked.distinct(), "is_used"))
+    needed = held.filter("is_used").selectExpr("via", "privilege", "column_name").distinct()
+    return flag_members(held.filter("NOT is_used"), needed, "is_needed").selectExpr(
+        "login_name", "privilege", "column_name", "via AS grantee", "NOT is_needed AS revocable"
+    )
+
+
+def grant_enforced_access(spark: SparkSession, source: str) -> DataFrame:
+    """For every login, how many rows each view, a report and an update reach; null where its grants refuse it.
+
+    Grants alone open a view. The report and the update are on the assignments, so they also need a policy role.
+    This is the overview; the jobs that act as one login enforce the same grants and raise.
+    """
+    store = Store(spark, source)
+    needs = [(request, name, privilege, c) for request, (name, privilege, used) in _REQUESTS.items() for c in used]
+    met = " + ".join(
+        f"IF(object_name = '{name}' AND privilege = '{privilege}' AND nvl(column_name = '{c}', true), {1 << bit}L, 0)"
+        for bit, (_, name, privilege, c) in enumerate(needs)
+    )
+    # Each need is one bit, so all that a grantee holds is a single number by the time it meets the logins.
+    grantees = standing_grants(store["grant_statements"]).groupBy("grantee").agg(F.expr(f"bit_or({met}) AS held"))
+    logins = union_all([store["role_members"], held_by_logins(store["role_members"], grantees)]).groupBy("login_name")
+    logins = logins.agg(
+        F.expr("bit_or(held) AS held"),
+        F.expr(f"bool_or(role_name <=> '{HEAD_ROLE}') AS is_head"),
+        F.expr(f"bool_or(role_name <=> '{EMPLOYEE_ROLE}') AS is_employee"),
+    )
+    reach = lookup(logins.join(store["auth_user"], "login_name", "left"), view_sizes(store), ["fio"]).selectExpr(
+        "*",
+        f"IF(is_head, {WRITABLE_VIEW}, 0) AS update",
+        f"""IF(is_head, {WRITABLE_VIEW}, 0)
+            + IF(is_employee, v_employment_self - IF(is_head, n_own_and_headed, 0), 0) AS report""",
+    )
+    masks = {request: sum(1 << bit for bit, need in enumerate(needs) if need[0] == request) for request in _REQUESTS}
+    counts = ", ".join(f"'{name}', IF(held & {mask} = {mask}, nvl({name}, 0), NULL)" for name, mask in masks.items())
+    return reach.selectExpr("login_name", f"stack({len(masks)}, {counts}) AS (request, n_rows)")

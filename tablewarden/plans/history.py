@@ -14,7 +14,7 @@ from tablewarden.operators import history
 from tablewarden.operators.constraints import row_violations
 from tablewarden.operators.people import concerning, person_facts
 from tablewarden.operators.rewind import undo_changes
-from tablewarden.personnel import ARCHIVE_INTERVAL_SECONDS, EMPLOYMENT
+from tablewarden.personnel import ARCHIVE_DATE, ARCHIVE_INTERVAL_SECONDS, EMPLOYMENT
 from tablewarden.session import checkpoint
 from tablewarden.sources.store import Store
 
@@ -26,20 +26,25 @@ MONTH_STARTS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (2, 3, 4)
 def table_as_of(spark: SparkSession, source: str, target: str | None = None, at: datetime = RESTORE_POINT) -> DataFrame:
     """Restore the assignments as they stood at the instant ``at``, however late a change was received."""
     store = Store(spark, source)
-    changes = store["employment_changes"].filter(F.col("changed_on") <= instant(at))
-    restored = history.apply_changes(store["employment"], changes, EMPLOYMENT)
+    changes = store.partitioned("employment_changes").filter(F.col("changed_on") <= instant(at))
+    if ARCHIVE_DATE in changes.columns:
+        changes = changes.filter(F.col(ARCHIVE_DATE) <= (at.astimezone(UTC) if at.tzinfo else at).date())
+    restored = history.apply_changes(history.feed_start(store), changes, EMPLOYMENT)
     return store.publish(target, replace={"employment": restored})["employment"]
 
 
 def table_before_snapshot(
     spark: SparkSession, source: str, target: str | None = None, at: datetime = EARLIER_POINT
 ) -> DataFrame:
-    """Restore the assignments to an instant before the snapshot, by undoing the audit entries after it."""
+    """Restore the assignments to an instant before the snapshot, by undoing the audit entries after it.
+
+    The entries that were passed over or had to be guessed at are published as ``restore_misfits``, with a reason.
+    """
     store = Store(spark, source)
     later = store["audit_log"].filter(F.col("changed_on") > instant(at))
-    undoing = undo_changes(store["employment"], later, EMPLOYMENT)
+    undoing, misfits = undo_changes(store["employment"], later, EMPLOYMENT)
     restored = history.apply_changes(store["employment"], undoing, EMPLOYMENT)
-    return store.publish(target, replace={"employment": restored})["employment"]
+    return store.publish(target, replace={"employment": restored, "restore_misfits": misfits})["employment"]
 
 
 def restored_state_violations(spark: SparkSession, source: str) -> DataFrame:
@@ -48,7 +53,8 @@ def restored_state_violations(spark: SparkSession, source: str) -> DataFrame:
     A restore replays the change feed without checks, so this shows what it would let into the store.
     """
     store = Store(spark, source)
-    latest = checkpoint(history.apply_changes(store["employment"], store["employment_changes"], EMPLOYMENT))
+    latest = history.apply_changes(history.feed_start(store), store["employment_changes"], EMPLOYMENT)
+    latest = checkpoint(latest.withColumn("descriptor", F.expr("left(descriptor, 0)")))
     people = person_facts({"employment": latest, "departments": store["departments"]})
     over_cap = people.filter("total_share > share_limit").selectExpr("'share_limit' AS rule_name")
     breaches = row_violations(latest, EMPLOYMENT, store).selectExpr("rule_name").union(over_cap)
@@ -58,7 +64,7 @@ def restored_state_violations(spark: SparkSession, source: str) -> DataFrame:
 def assignment_versions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the version history of every assignment, with the changes that opened and closed each version."""
     store = Store(spark, source)
-    versions = history.versions(store["employment"], store["employment_changes"], EMPLOYMENT)
+    versions = history.versions(history.feed_start(store), store["employment_changes"], EMPLOYMENT)
     return store.publish(target, replace={"assignment_versions": versions})["assignment_versions"]
 
 
@@ -84,7 +90,7 @@ def staffing_over_time(spark: SparkSession, source: str, instants: Sequence[date
     numbers = range(len(instants))
     cutoffs = [F.col("changed_on") <= instant(at) for at in instants]
     table = EMPLOYMENT.without("descriptor")
-    states = history.states_at(store["employment"], store["employment_changes"], table, cutoffs)
+    states = history.states_at(history.feed_start(store), store["employment_changes"], table, cutoffs)
     holdings = ", ".join(f"state_{i}.dept_name" for i in numbers)
     placed = states.selectExpr("*", f"explode(array_distinct(array({holdings}))) AS dept_name")
     people = placed.filter("dept_name IS NOT NULL").groupBy("dept_name", "fio").agg(
@@ -136,4 +142,5 @@ def approx_people_changed(spark: SparkSession, source: str) -> DataFrame:
 
 def _changed_part(store: Store) -> DataFrame:
     """Enough of the snapshot for a job that reports only on keys that the change feed touches."""
-    return concerning(store, store["employment_changes"], "old_row.fio", "new_row.fio")["employment"]
+    snapshot = {"employment": history.feed_start(store)}
+    return concerning(snapshot, store["employment_changes"], "old_row.fio", "new_row.fio")["employment"]

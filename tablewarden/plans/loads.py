@@ -1,7 +1,8 @@
 """Loading feeds into the store: strictly, skipping conflicts, merging, or under the workload cap.
 
 Rows that cannot be loaded go to a ``<table>_quarantine`` table of the same release, with a ``reason``.
-Loads that only add rows append them, so the stored table is not rewritten.
+Loads that only add rows append them, so the stored table is not rewritten. Given ``audit_as``, a load of
+assignments also records its changes under that login in the audit log and the change feed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tablewarden.errors import ConstraintViolation
 from tablewarden.functions.keys import key_text
 from tablewarden.model import Table
+from tablewarden.operators.audited import publish_recorded
+from tablewarden.operators.changes import as_inserts
 from tablewarden.operators.conflicts import mark_conflicts, new_rows, upsert_changes
 from tablewarden.operators.constraints import convert, key_profile, with_fault
 from tablewarden.operators.joins import broadcast_if_small, flag_members, lookup, union_all
@@ -33,6 +36,20 @@ from tablewarden.personnel import (
 from tablewarden.session import checkpoint, checkpoint_and_count
 from tablewarden.sources.store import Store, Tables
 
+# ``_fit_under_cap`` for a person with few uploads: carry the total and the inserted keys over the earlier ones.
+_FIT_UNDER_CAP = f"""aggregate(
+    earlier,
+    struct(CAST(nvl(state[cells[0]][0], 0) AS DECIMAL(16,2)) AS total, nvl(state[cells[0]][1], {STAFF_CAP}) AS cap,
+           map_keys(state) AS taken),
+    (now, step) -> IF(
+        now.total + step.args > now.cap OR array_contains(now.taken, step.cells[1]),
+        now,
+        struct(CAST(now.total + step.args AS DECIMAL(16,2)) AS total, now.cap AS cap,
+               concat(now.taken, step.cells) AS taken)),
+    now -> struct(now.total + args, CASE
+        WHEN now.total + args > now.cap THEN 'over_cap'
+        WHEN array_contains(now.taken, cells[1]) THEN 'skipped' ELSE 'inserted' END))"""
+
 
 def load_typed_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Convert uploaded assignments to the declared types, naming in ``bad_columns`` what does not convert."""
@@ -65,14 +82,16 @@ def insert_rows_strict(spark: SparkSession, source: str, target: str | None = No
     return batches
 
 
-def insert_ignore_key(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def insert_ignore_key(
+    spark: SparkSession, source: str, target: str | None = None, audit_as: str | None = None
+) -> DataFrame:
     """Append the valid uploads whose primary key is new. Returns assignments with their ``source_seq``."""
     store = Store(spark, source)
     near = _near_uploads(store)
     rows = checkpoint(screen_uploads(store["employment_feed"], near))
     valid = rows.filter("fault IS NULL").selectExpr("seq", *EMPLOYMENT.columns)
     added = checkpoint(new_rows(valid, near["employment"], ASSIGNMENT_KEY))
-    return _append(store, target, EMPLOYMENT, added, as_quarantined(rows))
+    return _append(store, target, EMPLOYMENT, added, as_quarantined(rows), audit_as)
 
 
 def insert_ignore_any(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -100,7 +119,9 @@ def insert_ignore_logins(spark: SparkSession, source: str, target: str | None =
     return judged
 
 
-def feed_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def feed_upsert(
+    spark: SparkSession, source: str, target: str | None = None, audit_as: str | None = None
+) -> DataFrame:
     """Merge valid uploads into the assignments; the latest row of a key wins.
 
     Returns the next table with each row's ``outcome``. The old and new images go to ``merged_changes``.
@@ -116,15 +137,19 @@ def feed_upsert(spark: SparkSession, source: str, target: str | None = None) ->
     )
     keys = broadcast_if_small(merged.selectExpr(*ASSIGNMENT_KEY), n_changes)
     untouched = lookup(store["employment"], keys, ASSIGNMENT_KEY, "anti").selectExpr("*", "'untouched' AS outcome")
+    after = merged.unionByName(untouched)
     outputs = {
-        "employment": merged.unionByName(untouched),
+        "employment": after.drop("outcome"),
         "merged_changes": changes,
         "employment_quarantine": as_quarantined(rows),
     }
-    return store.publish(target, replace=outputs).as_written("employment")
+    publish_recorded(store, target, [changes.drop("seq")], audit_as, replace=outputs)
+    return after
 
 
-def capped_feed_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def capped_feed_load(
+    spark: SparkSession, source: str, target: str | None = None, audit_as: str | None = None
+) -> DataFrame:
     """Load valid uploads one by one under the workload cap, and give each its verdict.
 
     Only inserted rows add to a person's total, so a small share may still fit after a larger one failed.
@@ -137,12 +162,12 @@ def capped_feed_load(spark: SparkSession, source: str, target: str | None = None
     )
     workloads = person_facts(near).selectExpr(f"{person} AS cell", "array(total_share, share_limit) AS value")
     stored = workloads.union(near["employment"].selectExpr(f"{key} AS cell", "array(share) AS value"))
-    judged = replay(steps, stored, _fit_under_cap, "total_share decimal(16,2), verdict string", group="fio")
-    store.publish(
-        target,
-        append={"employment": judged.filter("verdict = 'inserted'").selectExpr(*EMPLOYMENT.columns)},
-        replace={"employment_quarantine": as_quarantined(judged, "IF(verdict = 'over_cap', verdict, fault)")},
-    )
+    outcome = "total_share decimal(16,2), verdict string"
+    judged = replay(steps, stored, _fit_under_cap, outcome, group="fio", shortcut=_FIT_UNDER_CAP)
+    added = judged.filter("verdict = 'inserted'").selectExpr(*EMPLOYMENT.columns)
+    refused = {"employment_quarantine": as_quarantined(judged, "IF(verdict = 'over_cap', verdict, fault)")}
+    inserts = [as_inserts(added, EMPLOYMENT)]
+    publish_recorded(store, target, inserts, audit_as, append={"employment": added}, replace=refused)
     return judged.filter("fault IS NULL").selectExpr("seq", "fio", "total_share", "verdict")
 
 
@@ -214,11 +239,10 @@ def _faulty(judged: DataFrame, table: Table) -> DataFrame:
     return judged.filter("fault IS NOT NULL").selectExpr("seq", *table.columns, "fault AS reason")
 
 
-def _append(store: Store, target: str | None, table: Table, added: DataFrame, quarantined: DataFrame) -> DataFrame:
+def _append(
+    store: Store, target: str | None, table: Table, added: DataFrame, refused: DataFrame, audit_as: str | None = None
+) -> DataFrame:
     """Publish a load. Returns the next table with ``source_seq``, which is null for the stored rows."""
-    store.publish(
-        target,
-        append={table.name: added.selectExpr(*table.columns)},
-        replace={f"{table.name}_quarantine": quarantined},
-    )
+    appended, quarantine = {table.name: added.selectExpr(*table.columns)}, {f"{table.name}_quarantine": refused}
+    publish_recorded(store, target, [as_inserts(added, table)], audit_as, append=appended, replace=quarantine)
     return union_all([store[table.name], added.selectExpr(*table.columns, "seq AS source_seq")])

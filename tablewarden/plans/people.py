@@ -7,25 +7,33 @@ person whom they point to can be neither renamed nor deleted.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.operators.audit import log_rows
-from tablewarden.operators.changes import as_deletes, in_statement_order
+from tablewarden.operators.audited import AuditedTransaction, publish_recorded
+from tablewarden.operators.changes import as_deletes
 from tablewarden.operators.history import apply_changes
-from tablewarden.operators.joins import attach, broadcast_if_small, flag_members, lookup
+from tablewarden.operators.joins import attach, broadcast_if_small, flag_members, lookup, union_all
 from tablewarden.operators.people import concerning, person_facts
 from tablewarden.operators.replay import Decision, State, replay
 from tablewarden.operators.transactions import Transaction
-from tablewarden.personnel import AUTH_USER, DEPARTMENT_KEY, EMPLOYEES, EMPLOYMENT, OWNER
+from tablewarden.personnel import AUTH_USER, DEPARTMENT_KEY, EMPLOYEES, EMPLOYMENT, OWNER, STAFF_CAP
 from tablewarden.session import checkpoint, checkpoint_and_count
-from tablewarden.sources.store import Store
+from tablewarden.sources.store import Store, Tables
 
 _IN_USE = "n_assignments + n_headed > 0 AS in_use"
 
+# ``_apply_person_request`` for a request whose names no earlier one mentions.
+_FIRST_PERSON_REQUEST = """CASE
+    WHEN arrays_overlap(cells, flatten(earlier.cells)) THEN NULL
+    WHEN args.action = 'insert' THEN struct(IF(state[cells[0]] IS NULL, 'applied', 'skipped'), NULL)
+    WHEN state[cells[0]] IS NULL THEN struct('no_row', NULL)
+    WHEN state[get(cells, 1)] IS NOT NULL THEN struct(IF(cells[0] = cells[1], 'skipped', 'name_taken'), NULL)
+    WHEN args.in_use THEN struct('in_use', NULL)
+    ELSE struct('applied', state[cells[0]].login_name AS col2) END"""
+
 
 def cascade_update(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rename people in bulk. Returns everyone's present name, with ``former_fio`` and ``login_name``.
@@ -40,13 +48,7 @@ def cascade_update(spark: SparkSession, source: str, target: str | None = None)
     requests = flag_members(requests, near["employees"].toDF("new_fio"), "name_taken")
     reason = """CASE WHEN is_listed IS NOT TRUE THEN 'no_row' WHEN in_use THEN 'in_use'
                      WHEN new_fio IS NULL THEN 'invalid' WHEN name_taken THEN 'name_taken' END AS reason"""
-    requests = judged = checkpoint(requests.selectExpr("seq", "fio", "new_fio", reason))
-    for name in ("fio", "new_fio"):
-        firsts = requests.filter("reason IS NULL").groupBy(name).agg(F.expr(f"min(seq) AS first_of_{name}"))
-        judged = lookup(judged, firsts, [name])
-    superseded = "IF(seq = first_of_fio AND seq = first_of_new_fio, NULL, 'superseded')"
-    judged = judged.selectExpr("seq", "fio", "new_fio", f"nvl(reason, {superseded}) AS reason")
-    judged, n_renames = checkpoint_and_count(judged, "count_if(reason IS NULL)")
+    judged, n_renames = _first_renames(requests.selectExpr("seq", "fio", "new_fio", reason))
 
     renames = broadcast_if_small(judged.filter("reason IS NULL").selectExpr("fio", "new_fio"), n_renames)
     people, logins = (store[name].join(renames, "fio", "left") for name in ("employees", "auth_user"))
@@ -61,6 +63,36 @@ def cascade_update(spark: SparkSession, source: str, target: str | None = None)
     return people.selectExpr(present_name, "IF(new_fio IS NULL, NULL, fio) AS former_fio", "login_name")
 
 
+def rename_staff_transaction(
+    spark: SparkSession, source: str, target: str | None = None, login: str = OWNER
+) -> DataFrame:
+    """Rename people although they hold assignments, in one audited transaction, and give each request its outcome.
+
+    The assignments are deleted, the people renamed with their logins following, and the assignments inserted again.
+    A request is ``invalid`` for an unknown person or a missing or used name, ``in_use`` for a head, ``refused`` if the
+    assignments could not be inserted again, and ``superseded`` by an earlier one with the same old or new name.
+    """
+    store = Store(spark, source)
+    requests = store["person_requests"].filter("action = 'rename'").selectExpr("seq", "fio", "new_fio")
+    names = checkpoint(_name_uses(concerning(store, requests, "fio", "new_fio")))
+    requests = flag_members(lookup(requests, names, ["fio"]), names.selectExpr("fio AS new_fio"), "name_taken")
+    reason = f"""CASE WHEN is_listed IS NOT TRUE OR new_fio IS NULL OR name_taken THEN 'invalid'
+                      WHEN is_head THEN 'in_use' WHEN total_share > {STAFF_CAP} OR has_bad_share THEN 'refused' END"""
+    judged, n_renames = _first_renames(requests.selectExpr("seq", "fio", "new_fio", f"{reason} AS reason"))
+    renames = judged.filter("reason IS NULL").selectExpr("fio", "new_fio")
+
+    transaction = AuditedTransaction(store, login)
+    held = lookup(store["employment"], broadcast_if_small(renames, n_renames), ["fio"], "inner")
+    transaction.delete_keys("employment", renames.drop("new_fio"))
+    transaction.update_keys("employees", renames, {"fio": "new_fio"})
+    transaction.insert("employment", held.withColumn("fio", F.col("new_fio")), waived=["assignment_department"])
+    after = _name_uses(concerning(transaction.commit(target), renames, "new_fio"))
+
+    figures = ("n_assignments", "total_share", "n_logins")
+    reported = attach(judged, after, {"fio": "IF(reason IS NULL, new_fio, NULL)"}, *figures)
+    return reported.selectExpr("seq", "fio", "new_fio", "nvl(reason, 'renamed') AS outcome", *figures)
+
+
 def cascade_delete(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete the requested people with their logins. Returns those who remain, and whether they were spared."""
     store = Store(spark, source)
@@ -86,13 +118,9 @@ def offboarding_batch(spark: SparkSession, source: str, target: str | None = Non
     )
     outcomes, n_named = checkpoint_and_count(outcomes)
     leaving = broadcast_if_small(outcomes.filter("outcome = 'removed'").selectExpr("fio"), n_named)
-    removals = in_statement_order([as_deletes(lookup(store["employment"], leaving, ["fio"], "semi"), EMPLOYMENT)])
-    removals = removals.withColumns({"username": F.lit(login), "changed_on": F.lit(datetime.now(UTC))})
-    store.publish(
-        target,
-        replace=_without(store, leaving, "employment", "employees", "auth_user"),
-        append={"audit_log": log_rows(removals, store)},
-    )
+    removals = as_deletes(lookup(store["employment"], leaving, ["fio"], "semi"), EMPLOYMENT)
+    remaining = _without(store, leaving, "employment", "employees", "auth_user")
+    publish_recorded(store, target, [removals], login, replace=remaining)
     return outcomes
 
 
@@ -136,7 +164,8 @@ def person_requests_replay(spark: SparkSession, source: str, target: str | None
                 WHEN action = 'rename' AND new_fio IS NOT NULL THEN array(fio, new_fio) END AS cells""",
         "struct(action, in_use) AS args",
     )
-    judged = replay(steps, holders, _apply_person_request, "verdict string, affected_login string")
+    outcome = "verdict string, affected_login string"
+    judged = replay(steps, holders, _apply_person_request, outcome, shortcut=_FIRST_PERSON_REQUEST)
 
     applied = judged.filter("verdict = 'applied'")
     person_changes = applied.selectExpr(
@@ -171,6 +200,38 @@ def _apply_person_request(request: dict[str, Any], names: Sequence[str], holders
     return ("applied", person["login_name"]), {new_name: person, name: None}
 
 
+def _first_renames(requests: DataFrame) -> tuple[DataFrame, int]:
+    """Give the ``reason`` superseded to requests without one that follow another with their old or new name.
+
+    Also returns how many requests are left without a reason.
+    """
+    requests = judged = checkpoint(requests)
+    for name in ("fio", "new_fio"):
+        firsts = requests.filter("reason IS NULL").groupBy(name).agg(F.expr(f"min(seq) AS first_of_{name}"))
+        judged = lookup(judged, firsts, [name])
+    superseded = "IF(seq = first_of_fio AND seq = first_of_new_fio, NULL, 'superseded')"
+    judged = judged.selectExpr("seq", "fio", "new_fio", f"nvl(reason, {superseded}) AS reason")
+    return checkpoint_and_count(judged, "count_if(reason IS NULL)")
+
+
+def _name_uses(tables: Tables) -> DataFrame:
+    """One row for each ``fio`` that any of the four core tables holds, with what they say about it."""
+    mentions = [
+        tables["employees"].selectExpr("fio", "true AS is_listed"),
+        tables["departments"].selectExpr("head_fio AS fio", "true AS is_head"),
+        tables["employment"].selectExpr("fio", "share"),
+        tables["auth_user"],
+    ]
+    return union_all(mentions).groupBy("fio").agg(
+        F.expr("bool_or(is_listed) AS is_listed"),
+        F.expr("bool_or(is_head) AS is_head"),
+        F.expr(f"NOT bool_and({EMPLOYMENT.checks['share_range']}) AS has_bad_share"),
+        F.expr("count(share) AS n_assignments"),
+        F.expr("nvl(sum(share), 0.00) AS total_share"),
+        F.expr("count(login_name) AS n_logins"),
+    )
+
+
 def _named_for_deletion(store: Store) -> DataFrame:
     requested = store["person_requests"].filter("action = 'delete'").selectExpr("fio")
     listed = person_facts(concerning(store, requested, "fio"), directory=True).filter("is_listed")

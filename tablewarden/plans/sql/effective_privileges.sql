@@ -1,11 +1,3 @@
-WITH single AS {{single_grants}},
-standing AS (
-    SELECT * FROM single g
-    WHERE effect = 'grant' AND NOT EXISTS (
-        SELECT 1 FROM single r
-        WHERE r.effect = 'revoke' AND r.seq > g.seq AND r.grantee = g.grantee AND r.privilege = g.privilege
-          AND r.object_name = g.object_name AND (r.column_name IS NULL OR r.column_name = g.column_name))
-)
-SELECT DISTINCT login_name, object_name, privilege, coalesce(column_name, '*') AS column_name
+SELECT DISTINCT login_name, object_name, privilege, column_name
 FROM (SELECT login_name, unnest([login_name, role_name, 'PUBLIC']) AS grantee FROM role_members)
-JOIN standing USING (grantee)
+JOIN {{standing_grants}} g USING (grantee)

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.errors import ConstraintViolation, PermissionDenied
+from tablewarden.functions.images import change_text
 from tablewarden.functions.predicates import all_present
 from tablewarden.operators import writable_view as view
 from tablewarden.operators.audit import log_rows
-from tablewarden.operators.changes import as_deletes, each_once
+from tablewarden.operators.audited import AuditedTransaction
+from tablewarden.operators.changes import Assignments, as_deletes, each_once
 from tablewarden.operators.history import apply_changes
 from tablewarden.operators.joins import broadcast_if_small, first_per_key, flag_members, lookup, union_all
 from tablewarden.operators.ordered import scan_in_order
 from tablewarden.operators.people import concerning, person_facts, with_workload
 from tablewarden.operators.privileges import with_permission
 from tablewarden.operators.request_replay import applied_changes, replay_requests, screen
-from tablewarden.operators.statement_replay import HARMLESS, employment_after, replay_statements
+from tablewarden.operators.statement_replay import HARMLESS, committed_changes, replay_statements
+from tablewarden.operators.view_statement import update_through_view
 from tablewarden.personnel import (
     ASSIGNMENT_KEY,
+    CHIEF_LOGIN,
     DEPARTMENT_KEY,
     EMPLOYMENT,
     HEAD_EDITABLE_COLUMNS,
@@ -27,9 +34,39 @@ from tablewarden.personnel import (
 from tablewarden.session import checkpoint, checkpoint_and_count
 from tablewarden.sources.store import Store, Tables
 
+log = logging.getLogger(__name__)
+
+PROMOTION = {"position": "'Senior technician'", "descriptor": "descriptor || ' (promoted)'"}
+
 _KEY_IN_STATEMENT = ("statement_id", *ASSIGNMENT_KEY)
 
 
+def view_statement_commit(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    session_login: str = CHIEF_LOGIN,
+    current_login: str | None = None,
+    condition: Column | str = "position = 'Technician'",
+    assignments: Assignments = PROMOTION,
+) -> DataFrame:
+    """Run one update through the view, signed in as ``session_login`` and acting as it or as ``current_login``.
+
+    The next table, the audit entries and the changes form one release. Returns the updated assignments with their
+    entries. A refused statement publishes nothing, returns no rows and logs the reason.
+    """
+    transaction = AuditedTransaction(Store(spark, source), session_login)
+    try:
+        update_through_view(transaction, current_login or session_login, condition, assignments)
+        transaction.commit(target)
+        changes = transaction.touched("employment")
+    except (ConstraintViolation, PermissionDenied) as refusal:
+        log.warning("statement refused: %s", refusal)
+        changes = transaction.touched("employment").limit(0)
+    text = change_text(ASSIGNMENT_KEY, sorted(EMPLOYMENT.columns))
+    return changes.select("new_row.*", F.lit(session_login).alias("username"), text.alias("change"))
+
+
 def view_update(spark: SparkSession, source: str) -> DataFrame:
     """Whether each update statement, judged alone against the stored table, would be accepted.
 
@@ -179,6 +216,7 @@ def atomic_statement_replay(spark: SparkSession, source: str, target: str | None
     that finds no target is passed over; any other refusal rolls its statement back. Returns one row per
     statement with its ``outcome`` (committed, rolled_back or denied), its first ``fault`` and ``n_applied``.
     The next table, its audit rows and ``statement_outcomes`` form one release, and a rerun repeats nothing.
+    A row that arrives after its statement was decided is not applied but listed in ``late_requests``.
     """
     store = Store(spark, source)
     requests = _undecided(store, "statement_outcomes", "statement_id")
@@ -198,12 +236,17 @@ def atomic_statement_replay(spark: SparkSession, source: str, target: str | None
         F.expr(f"min({failed_at}) AS failed_seq"),
         F.expr(f"min_by(verdict, {failed_at}) AS fault"),
     )
+    changes = committed_changes(judged)
     logs = {
-        "audit_log": log_rows(applied_changes(judged.filter("committed")), store),
+        "audit_log": log_rows(changes, store),
         "statement_outcomes": outcomes,
+        "statement_rows": judged.selectExpr("seq", "statement_id", "verdict"),
     }
-    employment = employment_after(store["employment"], judged)
-    return store.publish(target, replace={"employment": employment}, append=logs)["statement_outcomes"]
+    outputs = {"employment": apply_changes(store["employment"], changes, EMPLOYMENT)}
+    if "statement_rows" in store:
+        late = lookup(_undecided(store, "statement_rows", "seq"), store["statement_outcomes"], ["statement_id"], "semi")
+        outputs["late_requests"] = late.selectExpr("*", "'statement_decided' AS reason")
+    return store.publish(target, replace=outputs, append=logs)["statement_outcomes"]
 
 
 def _requests(store: Store, condition: str) -> tuple[DataFrame, Tables]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewarden.errors import ConstraintViolation, PermissionDenied
 from tablewarden.functions.keys import random_tag
 from tablewarden.functions.predicates import like
+from tablewarden.operators.audited import publish_recorded
 from tablewarden.operators.changes import update
 from tablewarden.operators.reports import position_totals
 from tablewarden.operators.transactions import Step, Transaction
@@ -65,15 +66,24 @@ def bulk_series_load(
 
 
 def count_and_retag(
-    spark: SparkSession, source: str, target: str | None = None, login: str = CHIEF_LOGIN, seed: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    login: str = CHIEF_LOGIN,
+    seed: int | None = None,
+    audit_as: str | None = None,
 ) -> DataFrame:
     """As a head, give the technicians of department number 1 new random tags, and count them.
 
-    Returns the updated assignments with their old and new note. Pass ``seed`` to repeat a draw.
+    Returns the updated assignments with their old and new note. Pass ``seed`` to repeat a draw, and ``audit_as`` to
+    record the changes under that login. A head who may not read assignments or update their notes is refused.
     """
     store = Store(spark, source)
-    reach = Viewer(store, login).flag_headed(store["employment"], "reached")
-    _, changes, n_matched = _retag(store, reach, target, seed)
+    viewer = Viewer(store, login)
+    if HEAD_ROLE in viewer.roles:
+        viewer.require("select", "employment", EMPLOYMENT.columns)
+        viewer.require("update", "employment", ["descriptor"])
+    _, changes, n_matched = _retag(store, viewer.flag_headed(store["employment"], "reached"), target, seed, audit_as)
     return changes.selectExpr(
         *(f"old_row.{column}" for column in EMPLOYMENT.columns if column != "descriptor"),
         "old_row.descriptor AS old_descriptor",
@@ -147,13 +157,16 @@ def mixed_workload_runs(
     return summary_frame(spark, report, ", ".join(["run_no int", *(f"{name} bigint" for name in counts)]))
 
 
-def _retag(store: Store, reach: DataFrame, target: str | None, seed: int | None = None) -> tuple[Store, DataFrame, int]:
+def _retag(
+    store: Store, reach: DataFrame, target: str | None, seed: int | None = None, audit_as: str | None = None
+) -> tuple[Store, DataFrame, int]:
     """Publish the retagged table. The write itself does the counting, so both see the same state."""
     tag = random_tag(TAG_PREFIX, ASSIGNMENT_KEY, secrets.randbits(62) if seed is None else seed)
     edit = update(reach, EMPLOYMENT, f"reached AND {TO_RETAG}", {"descriptor": tag})
     matched = Observation()
     rows = edit.rows.observe(matched, F.expr("count_if(updated) AS n")).selectExpr(*EMPLOYMENT.columns)
-    return store.publish(target, replace={"employment": rows}), edit.changes, matched.get["n"]
+    after = publish_recorded(store, target, [edit.changes], audit_as, replace={"employment": rows})
+    return after, edit.changes, matched.get["n"]
 
 
 def _contractor_spell(store: Store, target: str | None, count: int) -> tuple[Store | None, list[Step]]:

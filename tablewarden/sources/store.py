@@ -64,10 +64,16 @@ class Store(Tables):
     def __getitem__(self, name: str) -> DataFrame:
         """A table under its declared schema, or as it was written if it has no declaration."""
         if name not in self._opened:
-            schema = self.declared[name].ddl if name in self.declared else self._entry(name)["schema"]
-            self._opened[name] = self.spark.read.schema(schema).parquet(*self.parts(name))
+            rows = self.partitioned(name)
+            self._opened[name] = rows.drop(personnel.ARCHIVE_DATE) if name == "employment_changes" else rows
         return self._opened[name]
 
+    def partitioned(self, name: str) -> DataFrame:
+        """A table with the columns by which its folder is partitioned, if it lies in a single one."""
+        schema = self.declared[name].ddl if name in self.declared else self._entry(name)["schema"]
+        parts = self.parts(name)
+        return self.spark.read.schema(schema).parquet(*parts, recursiveFileLookup=len(parts) > 1)
+
     def as_written(self, name: str, first_part: int = 0) -> DataFrame:
         """A table from ``first_part`` on, with any extra columns that the last job to replace it wrote."""
         return self.spark.read.schema(self._entry(name)["schema"]).parquet(*self.parts(name)[first_part:])
@@ -96,12 +102,14 @@ class Store(Tables):
         replace: Tables | None = None,
         append: Tables | None = None,
         keep_parts: Mapping[str, int] | None = None,
+        keep_as: Mapping[str, str] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Store:
         """Publish this state, with tables replaced or appended to, as the next release of ``target``.
 
-        An appended table keeps all its parts, or only the first ``keep_parts[name]``. ``target`` may be this
-        store itself; publishing then fails if another job has published since it was opened.
+        An appended table keeps all its parts, or only the first ``keep_parts[name]``. The present state of a table
+        stays readable under the name ``keep_as[name]``. ``target`` may be this store itself; publishing then fails if
+        another job has published since it was opened.
         """
         replace, append, keep_parts = replace or {}, append or {}, keep_parts or {}
         destination = self.at(target)
@@ -109,6 +117,7 @@ class Store(Tables):
         run = f"{destination.path}/data/{uuid.uuid4().hex}"
 
         tables = {name: {**self._entry(name), "parts": self.parts(name)} for name in self}
+        tables |= {alias: dict(tables[name]) for name, alias in (keep_as or {}).items()}
         writes = []
         for name, rows in (*replace.items(), *append.items()):
             if name in replace or name not in tables:

@@ -15,20 +15,20 @@ from tablewarden.sources.store import Store
 class MergedTable:
     """A table whose rows for one key are settled by ``reduce``, in whatever order and groups it sees them.
 
-    Without ``reduce`` all rows are kept. Each batch adds a part and takes in the newest earlier ones the way a
-    binary counter carries: every second batch one, every fourth two, and so on. After n batches there are at
-    most log2(n) + 1 parts, and no row has been written more often than that.
+    Each batch adds a part and takes in the newest earlier ones the way a binary counter carries: every second
+    batch one, every fourth two, and so on. After n batches there are at most log2(n) + 1 parts, and no row has been
+    written more often than that. A table without ``reduce`` is only appended to, so each row is written once.
     """
 
     name: str
     ddl: str
-    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    reduce: Callable[[DataFrame], DataFrame] | None = None
 
     def read(self, store: Store) -> DataFrame:
         if self.name not in store:
             return summary_frame(store.spark, [], self.ddl)
         rows = store[self.name]
-        return rows if len(store.parts(self.name)) == 1 else self.reduce(rows)
+        return rows if self.reduce is None or len(store.parts(self.name)) == 1 else self.reduce(rows)
 
 
 Outputs = Mapping[MergedTable | str, DataFrame]
@@ -41,6 +41,9 @@ def publish_outputs(store: Store, outputs: Outputs, notes: Mapping[str, int]) ->
         if isinstance(table, str):
             replace[table] = rows
             continue
+        if table.reduce is None:
+            append[table.name] = rows
+            continue
         counter = f"merges into {table.name}"
         notes[counter] = number = store.notes.get(counter, 0) + 1
         keep_parts[table.name] = kept = number.bit_count() - 1

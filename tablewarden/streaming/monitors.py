@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.operators.changes import each_once
+from tablewarden.operators.history import feed_start
 from tablewarden.operators.joins import broadcast_if_small, last_per_key
 from tablewarden.operators.people import person_facts, with_workload
 from tablewarden.operators.reports import position_totals
 from tablewarden.session import checkpoint_and_count, summary_frame
 from tablewarden.sources.store import Store
+from tablewarden.streaming.lookups import Lookup
 from tablewarden.streaming.merged import MergedTable, Outputs
 from tablewarden.streaming.runner import DRAIN, StreamOptions, publish_batches, read_stream
 
@@ -36,7 +38,7 @@ def stream_position_totals(
     store = Store(spark, source)
     output = store.at(target)
     if "position_totals" not in output:
-        output = output.publish(output.path, replace={"position_totals": position_totals(store["employment"])})
+        output = output.publish(output.path, replace={"position_totals": position_totals(feed_start(store))})
 
     def add(batch: DataFrame, current: Store) -> Outputs:
         totals = current["position_totals"].union(batch).groupBy("position").agg(
@@ -58,17 +60,15 @@ def stream_share_limit_alerts(
     """
     store = Store(spark, source)
     output = store.at(target)
-    if "stored_workloads" not in output:
-        start = {
-            "stored_workloads": person_facts(store).selectExpr("fio", "total_share", "n_headed"),
-            "share_limit_alerts": summary_frame(spark, [], _ALERT),
-        }
-        output = output.publish(output.path, replace=start)
+    facts = person_facts({"employment": feed_start(store), "departments": store["departments"]})
+    workloads = Lookup(facts.selectExpr("fio", "total_share", "n_headed"), ["fio"], f"{output.path}/_lookups/workloads")
+    if "share_limit_alerts" not in output:
+        output = output.publish(output.path, replace={"share_limit_alerts": summary_frame(spark, [], _ALERT)})
 
     def judge(batch: DataFrame, current: Store) -> Outputs:
         batch, n_people = checkpoint_and_count(batch)
         named = broadcast_if_small(batch.selectExpr("fio"), n_people)
-        judged = with_workload(batch, current["stored_workloads"].join(named, "fio", "semi")).selectExpr(
+        judged = with_workload(batch, workloads.matching(batch)).selectExpr(
             "fio",
             "CAST(stored_share + moved AS DECIMAL(16,2)) AS total_share",
             "share_limit",

@@ -11,12 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.operators.constraints import convert
-from tablewarden.operators.history import key_events, overlay
-from tablewarden.operators.joins import among, first_per_key, last_per_key, lookup
+from tablewarden.operators.history import feed_start, key_events, overlay
+from tablewarden.operators.joins import first_per_key, last_per_key, lookup
 from tablewarden.operators.uploads import as_quarantined, screen_uploads
 from tablewarden.personnel import ASSIGNMENT_KEY, DEPARTMENTS, EMPLOYEES, EMPLOYMENT, EMPLOYMENT_FEED
-from tablewarden.session import checkpoint, checkpoint_and_count
+from tablewarden.session import checkpoint
 from tablewarden.sources.store import Store
+from tablewarden.streaming.lookups import Lookup
 from tablewarden.streaming.merged import MergedTable, Outputs
 from tablewarden.streaming.runner import DRAIN, StreamOptions, publish_batches, read_stream
 
@@ -48,7 +49,7 @@ def stream_employment_replica(
     store = Store(spark, source)
     replica = store.at(target)
     if "replica_snapshot" not in replica:
-        replica = replica.publish(replica.path, replace={"replica_snapshot": store["employment"]})
+        replica = replica.publish(replica.path, replace={"replica_snapshot": feed_start(store)})
     events = key_events(read_stream(store, "employment_changes", options), EMPLOYMENT).drop("before")
     publish_batches(events, replica, "replica", options, lambda batch, _current: {CHANGED_KEYS: batch})
     return read_replica(spark, replica.path)
@@ -66,20 +67,21 @@ def stream_feed_ingest(
     """Convert and validate uploads as they arrive, quarantine bad rows, and add each new key once.
 
     Returns the added assignments. A key's row is the valid one with the lowest ``seq``, even if it came last.
+    The keys of the stored tables are laid out once, and a batch reads only the buckets that it names.
     """
     store = Store(spark, source)
+    output = store.at(target)
+    keys = {
+        table.name: Lookup(store[table.name].selectExpr(*table.key), table.key, f"{output.path}/_lookups/{table.name}")
+        for table in (EMPLOYEES, DEPARTMENTS, EMPLOYMENT)
+    }
 
     def ingest(batch: DataFrame, _current: Store) -> Outputs:
-        batch, n_rows = checkpoint_and_count(batch)
-        typed = convert(batch, EMPLOYMENT)
-        # The stored tables are cut down to the keys that the batch names, so a small batch shuffles none of them.
-        stored = {
-            table.name: among(store[table.name], typed.selectExpr(*table.key), n_rows)
-            for table in (EMPLOYEES, DEPARTMENTS, EMPLOYMENT)
-        }
+        batch = checkpoint(batch)
+        stored = {name: known.matching(convert(batch, EMPLOYMENT)) for name, known in keys.items()}
         rows = checkpoint(screen_uploads(batch, stored))
         new = lookup(rows.filter("fault IS NULL"), stored["employment"], ASSIGNMENT_KEY, "anti")
         return {INGESTED: new.selectExpr(*EMPLOYMENT.columns, "seq AS source_seq"), QUARANTINE: as_quarantined(rows)}
 
     uploads = read_stream(store, "employment_feed", options)
-    return INGESTED.read(publish_batches(uploads, store.at(target), "ingest", options, ingest))
+    return INGESTED.read(publish_batches(uploads, output, "ingest", options, ingest))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -42,28 +43,34 @@ DRAIN = StreamOptions()
 
 
 def read_stream(store: Store, table: str, options: StreamOptions) -> DataFrame:
-    """A table under its declared schema, with the files that later arrive in its folder."""
-    location, *further = store.parts(table)
-    if further:
-        raise StoreError(f"{table} must lie in one folder to be read as a stream")
+    """A table under its declared schema, with the files that later arrive in its folders.
+
+    A folder that a job appends to the table is taken up when the stream is next started.
+    """
+    parts = store.parts(table)
     reader = store.spark.readStream.schema(store.declared[table].ddl)
     reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
     # By default Spark ignores a file that is a week older than the newest, as a restored one may be.
     reader = reader.option("maxFileAge", "36500d")
-    parent, _, name = location.rpartition("/")
-    if Folder(store.spark, parent).is_file(name):
-        # A stream's path must be a folder or a pattern, so a single file is given as a pattern.
-        location = f"{parent}/{{{name}}}"
-    return reader.parquet(location)
-
-
-def append_to_folder(rows: DataFrame, output: Store, name: str, options: StreamOptions) -> DataFrame:
+    parent = os.path.commonprefix(parts).rpartition("/")[0]
+    names, location = [part.removeprefix(f"{parent}/") for part in parts], parts[0]
+    if not parent:
+        raise StoreError(f"{table} must lie on one file system to be read as a stream")
+    if len(parts) > 1 or Folder(store.spark, parent).is_file(names[0]):
+        # A stream's path must be one folder or a pattern, so anything else is given as a pattern.
+        reader, location = reader.option("recursiveFileLookup", True), f"{parent}/{{{','.join(names)}}}"
+    return reader.parquet(location).selectExpr(*store.declared[table].columns)
+
+
+def append_to_folder(
+    rows: DataFrame, output: Store, name: str, options: StreamOptions, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Run ``rows`` into ``<output>/<name>`` and read that back.
 
     Spark's file sink only ever adds files, and readers see a batch's files once it has committed.
     """
     path = f"{output.path}/{name}"
-    _run(rows.writeStream.format("parquet").option("path", path), output, name, options)
+    _run(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), output, name, options)
     return output.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,16 +5,20 @@ Each change is recorded once, however late or often it arrives, and no written f
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewarden.functions.times import local_date
 from tablewarden.operators.audit import audit_entries
 from tablewarden.operators.changes import each_once, flat_images
 from tablewarden.operators.joins import lookup
-from tablewarden.operators.policies import role_holders
-from tablewarden.operators.writable_view import with_head
-from tablewarden.personnel import EMPLOYMENT, HEAD_ROLE
-from tablewarden.session import checkpoint
-from tablewarden.sources.store import Store, Tables
+from tablewarden.operators.policies import headed_departments
+from tablewarden.personnel import ARCHIVE_DATE, DEPARTMENT_KEY, EMPLOYMENT
+from tablewarden.session import checkpoint, max_group_rows, new_folder
+from tablewarden.sources.store import Store
+from tablewarden.streaming.lookups import Lookup
 from tablewarden.streaming.merged import MergedTable, Outputs
 from tablewarden.streaming.runner import DRAIN, StreamOptions, append_to_folder, publish_batches, read_stream
 
@@ -26,12 +30,16 @@ def archive_changes_stream(
 ) -> DataFrame:
     """Archive the change feed, every 30 seconds when following it. Returns the archive with flat images.
 
-    The archive is the table ``employment_changes`` of ``target``, so the history jobs can read it.
+    The archive is the table ``employment_changes`` of ``target``, so the history jobs can read it. It is
+    partitioned by the date of the change.
     """
     store = Store(spark, source)
     changes = each_once(read_stream(store, "employment_changes", options))
-    archive = append_to_folder(changes, store.at(target), "employment_changes.parquet", options)
-    return archive.selectExpr("* EXCEPT (old_row, new_row)", *flat_images(EMPLOYMENT))
+    # A day's rows are gathered into few files, but a busy day is not left to one task.
+    run = F.expr(f"seq DIV {max_group_rows(spark)}")
+    dated = changes.withColumn(ARCHIVE_DATE, local_date("changed_on")).repartition(ARCHIVE_DATE, run)
+    archive = append_to_folder(dated, store.at(target), "employment_changes.parquet", options, [ARCHIVE_DATE])
+    return archive.selectExpr(f"* EXCEPT (old_row, new_row, {ARCHIVE_DATE})", *flat_images(EMPLOYMENT))
 
 
 def stream_audit_trail(
@@ -49,24 +57,27 @@ def stream_head_change_feed(
     """Deliver to every head the changes in their departments, appended to the table ``head_feed``.
 
     A transfer reaches one head as a delete and the other as an insert, so neither learns of the other side.
-    Each batch is delivered under the roles and heads that ``source`` has at the time.
+    Who heads what is worked out when the stream starts, and again whenever ``source`` has a new release.
     """
     store = Store(spark, source)
 
+    @lru_cache(maxsize=1)
+    def recipients(release: int) -> Lookup:
+        heads = headed_departments(Store(spark, source, release=release)).selectExpr("login_name", *DEPARTMENT_KEY)
+        return Lookup(heads, DEPARTMENT_KEY, new_folder(spark))
+
     def deliver(batch: DataFrame, _current: Store) -> Outputs:
-        return {HEAD_FEED: deliveries(checkpoint(batch), store.at(source))}
+        return {HEAD_FEED: deliveries(checkpoint(batch), recipients(store.at(source).release))}
 
     changes = each_once(read_stream(store, "employment_changes", options).selectExpr("seq", "old_row", "new_row"))
     return HEAD_FEED.read(publish_batches(changes, store.at(target), "head_feed", options, deliver))
 
 
-def deliveries(changes: DataFrame, tables: Tables) -> DataFrame:
+def deliveries(changes: DataFrame, recipients: Lookup) -> DataFrame:
     """Each change as every head login that sees one of its images gets it."""
-    by_head = with_head(with_head(changes, tables, "old_row"), tables, "new_row").selectExpr(
-        "seq",
-        """stack(2,
-            new_row_head, IF(old_row_head = new_row_head, 'update', 'insert'), new_row,
-            nullif(old_row_head, new_row_head), 'delete', old_row) AS (fio, seen_as, image)""",
+    images = changes.selectExpr("seq", "stack(2, 'delete', old_row, 'insert', new_row) AS (side, image)")
+    images = images.selectExpr("*", *(f"image.{column}" for column in DEPARTMENT_KEY))
+    seen = lookup(images, recipients.matching(images), DEPARTMENT_KEY, "inner").groupBy("login_name", "seq").agg(
+        F.expr("IF(count(*) = 2, 'update', max(side)) AS seen_as"), F.expr("max_by(image, side = 'insert') AS image")
     )
-    seen = lookup(by_head, role_holders(tables, HEAD_ROLE), ["fio"], "inner")
     return seen.selectExpr("login_name", "seq", "seen_as", "image.*")

@@ -6,10 +6,11 @@ from datetime import timedelta
 import pytest
 
 from tablewarden import Store
+from tablewarden.operators import replay
 from tablewarden.operators.audit import column_diff
-from tablewarden.plans import audit, history
-from tests.models import Database, in_order
-from tests.seeds import E1, E5, NOON, D, change, edited
+from tablewarden.plans import audit, history, view_writes
+from tests.models import FIELDS, Database, audit_line, in_order
+from tests.seeds import E1, E3, E5, NOON, OFFICE, D, change, edited, request
 from tests.support import assert_rows, read_store, rows_of, write_store
 
 
@@ -111,3 +112,42 @@ def test_undoing_the_log_leads_back_to_the_table_that_it_started_from(request, s
     assert set(original) != set(model.rows("employment"))
     assert_rows(history.table_before_snapshot(spark, source, at=NOON - timedelta(seconds=1)), original)
     assert_rows(history.table_before_snapshot(spark, source, at=NOON), model.rows("employment"))
+
+
+def test_interleaved_statements_are_logged_so_that_they_can_be_undone(spark, tmp_path, target):
+    def set_note(seq, row, statement):
+        return request(seq, "update", row, edited(row, descriptor=f"Note {seq}"), statement, columns=["descriptor"])
+
+    requests = [set_note(1, E1, 1), set_note(2, E5, 2), set_note(3, E5, 1)]
+    grants = [(1, NOON, "grant", "role_head", "v_employment_head_edit", "all", None)]
+    source = write_store(tmp_path / "source", {**OFFICE, "write_requests": requests, "grant_statements": grants})
+    view_writes.atomic_statement_replay(spark, source, target)
+    assert_rows(history.table_before_snapshot(spark, target, at=NOON - timedelta(days=1)), OFFICE["employment"])
+
+    write_store(tmp_path / "source", {"write_requests": [*requests, set_note(4, E5, 1)]})
+    view_writes.atomic_statement_replay(spark, target, target)
+    assert_rows(Store(spark, target)["late_requests"].select("seq", "reason"), [(4, "statement_decided")])
+    assert edited(E5, descriptor="Note 2") in rows_of(Store(spark, target)["employment"])
+
+
+@pytest.mark.parametrize("shortcut_rows", [0, 64])
+def test_entries_that_do_not_fit_are_listed_and_overwrite_nothing(spark, tmp_path, target, monkeypatch, shortcut_rows):
+    monkeypatch.setattr(replay, "MAX_SHORTCUT_ROWS", shortcut_rows)
+
+    def entry(number, action, old, new):
+        line = audit_line(action, *(row and dict(zip(FIELDS, row)) for row in (old, new)))
+        return number, "alice", action, line, NOON
+
+    # A note made up to hold the arrow, so that its entry has two readings.
+    moved = edited(E3, descriptor="moved 'a' -> 'b'")
+    log = [
+        entry(1, "delete", edited(E5, descriptor="Older"), None),
+        entry(2, "update", edited(E1, position="Cook"), edited(E1, position="Baker")),
+        entry(3, "update", moved, E3),
+        entry(4, "update", E1, E1),
+        (5, "alice", "update", "torn line", NOON),
+    ]
+    source = write_store(tmp_path / "source", {"employment": [E1, E3, E5], "audit_log": log})
+    assert_rows(history.table_before_snapshot(spark, source, target), [E1, moved, E5])
+    reasons = [(1, "key_taken"), (2, "row_missing"), (3, "guessed"), (5, "unreadable")]
+    assert_rows(Store(spark, target)["restore_misfits"], reasons)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tablewarden import Store
-from tablewarden.operators.graphs import connected_components
+from tablewarden.operators.components import connected_components
 from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordered import scan_in_order
 from tablewarden.operators.replay import replay
@@ -66,6 +66,32 @@ def test_a_hot_group_is_replayed_in_slices_with_the_sequential_result(large):
     assert max(row.cells_seen for row in result.collect()) <= max_group_rows(large)
 
 
+def test_the_work_on_a_hot_group_grows_with_its_length_not_with_the_square(large):
+    calls = large.sparkContext.accumulator(0)
+
+    def count_up(_args, cells, state):
+        calls.add(1)
+        return (state[cells[0]],), {cells[0]: state[cells[0]] + 1}
+
+    n_steps = 12 * max_group_rows(large)
+    steps = large.range(n_steps).selectExpr("id AS seq", "array('counter') AS cells", "0 AS args")
+    stored = summary_frame(large, [("counter", 0)], "cell string, value int")
+    assert_rows(replay(steps, stored, count_up, "seen int", group="cells[0]"), [(i, i) for i in range(n_steps)])
+    assert calls.value <= 5 * n_steps
+
+
+def test_groups_that_the_shortcut_decides_never_reach_the_rule(spark):
+    def by_rule(_args, cells, state):
+        return (f"rule {state[cells[0]]}",), {}
+
+    rows = [(1, ["a"], 0), (2, ["b"], 0), (3, ["b"], 0)]
+    steps = summary_frame(spark, rows, "seq int, cells array<string>, args int")
+    stored = summary_frame(spark, [("a", 7), ("b", 8)], "cell string, value int")
+    shortcut = "IF(size(earlier) = 0, struct('sql ' || state[cells[0]]), NULL)"
+    decided = replay(steps, stored, by_rule, "way string", "cells[0]", shortcut)
+    assert_rows(decided, [(1, "sql 7"), (2, "rule 8"), (3, "rule 8")])
+
+
 def test_components_of_a_chain_a_star_and_pairs(session):
     groups = [set(range(150)), set(range(200, 300)), *({i, i + 1} for i in range(400, 420, 2))]
     edges = [(i, i + 1) for i in range(149)] + [(200, i) for i in range(200, 300)] + [tuple(g) for g in groups[2:]]

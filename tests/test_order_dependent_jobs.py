@@ -17,12 +17,20 @@ def assert_published(spark, target, model, *tables):
 def assert_audited(spark, target, model):
     log = Store(spark, target)["audit_log"]
     stored = [row["id"] for row in model.tables["audit_log"]]
-    assert_rows(log.filter(f"id > {max(stored, default=0)}").drop("id"), model.audit)
+    entries = sorted(rows_of(log.filter(f"id > {max(stored, default=0)}")).elements())
+    assert [entry[1:] for entry in entries] == model.audit
     assert len(rows_of(log.select("id"))) == len(stored) + len(model.audit)
 
 
+def assert_quarantined(spark, target, table, seqs):
+    quarantine = Store(spark, target)[f"{table}_quarantine"]
+    assert_rows(quarantine.selectExpr("seq", "reason IS NOT NULL"), [(seq, True) for seq in seqs])
+
+
 def check_insert_ignore_logins(spark, source, target, model):
-    assert_rows(loads.insert_ignore_logins(spark, source, target), model.insert_logins())
+    verdicts = model.insert_logins()
+    assert_rows(loads.insert_ignore_logins(spark, source, target), verdicts)
+    assert_rows(Store(spark, target)["refused_logins"], [row for row in verdicts if row[-1] != "inserted"])
     assert_published(spark, target, model, "auth_user")
 
 
@@ -33,6 +41,9 @@ def check_insert_ignore_any(spark, source, target, model):
     feed = (row.values() for row in model.tables["department_feed"])
     assert_rows(result, stored + [(*values, seq) for seq, *values in feed if verdicts[seq] == "inserted"])
     assert_published(spark, target, model, "departments")
+    feed = model.tables["department_feed"]
+    faulty = [row["seq"] for row in feed if None in row.values() or row["head_fio"] not in model.people]
+    assert_quarantined(spark, target, "departments", faulty)
 
 
 def check_holdings_expansion_load(spark, source, target, model):
@@ -44,10 +55,15 @@ def check_holdings_expansion_load(spark, source, target, model):
     result = loads.holdings_expansion_load(spark, source, target)
     assert_rows(result, [(table, *item) for table, verdicts in expected.items() for item in verdicts.items()])
     assert_published(spark, target, model, *expected)
+    for table, verdicts in expected.items():
+        assert_quarantined(spark, target, table, [seq for seq in verdicts if verdicts[seq] in ("invalid", "orphan")])
 
 
 def check_capped_feed_load(spark, source, target, model):
-    assert_rows(loads.capped_feed_load(spark, source, target), model.load_under_cap())
+    verdicts = model.load_under_cap()
+    assert_rows(loads.capped_feed_load(spark, source, target), verdicts)
+    passed = {seq for seq, *_, verdict in verdicts if verdict != "over_cap"}
+    assert_quarantined(spark, target, "employment", {row["seq"] for row in model.tables["employment_feed"]} - passed)
     assert_published(spark, target, model, "employment")
 
 

@@ -8,7 +8,7 @@ from tablewarden import ConstraintViolation, PermissionDenied, Store
 from tablewarden.personnel import EMPLOYMENT
 from tablewarden.plans import edits, loads, people, view_writes, workload
 from tests.models import Database, audit_line, key_of, typed_upload
-from tests.seeds import D1, E1, E2, E3, E4, E5, OFFICE, D, edited, request
+from tests.seeds import D1, E1, E2, E3, E4, E5, NOON, OFFICE, D, edited, request
 from tests.support import assert_rows, read_store, rows_of, write_store
 
 
@@ -115,8 +115,8 @@ def test_the_retagged_table_holds_exactly_the_returned_tags(spark, sample, targe
     assert_rows(Store(spark, target)["employment"], model.rows("employment"))
 
 
-def update_as_alice(spark, source, condition, assignments, **options):
-    result = edits.rls_update_employment(spark, source, None, condition, assignments, "alice", **options)
+def update_as_alice(spark, source, condition, assignments):
+    result = edits.rls_update_employment(spark, source, None, condition, assignments, "alice")
     rows, outcomes = result.collect(), ("updated", "rolled_back", "untouched")
     return {outcome: {row[:6] for row in rows if row.outcome == outcome} for outcome in outcomes}
 
@@ -136,8 +136,9 @@ def test_a_head_may_not_update_a_share(spark, office):
     "assignments",
     [{"dept_name": "'Отдел 2'", "dept_no": "2"}, {"share": "share * 1.5"}, {"fio": "'Bob'"}, {"descriptor": "NULL"}],
 )
-def test_one_unacceptable_row_rolls_back_the_heads_whole_statement(spark, office, assignments):
-    result = update_as_alice(spark, office, "true", assignments, granted=EMPLOYMENT.columns)
+def test_one_unacceptable_row_rolls_back_the_heads_whole_statement(spark, tmp_path, assignments):
+    grants = {"grant_statements": [(1, NOON, "grant", "role_head", "employment", "all", None)]}
+    result = update_as_alice(spark, write_store(tmp_path, OFFICE | grants), "true", assignments)
     assert result == {"updated": set(), "rolled_back": {E1, E3, E5}, "untouched": {E2, E4}}
 
 

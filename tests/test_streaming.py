@@ -4,6 +4,7 @@ import shutil
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +13,9 @@ from tablewarden.definitions import definition
 from tablewarden.plans import history
 from tablewarden.session import in_background
 from tablewarden.streaming import monitors, replicas, runner, trails
+from tablewarden.streaming.lookups import Lookup
 from tablewarden.streaming.runner import StreamOptions
+from tests.models import Database, typed_upload
 from tests.support import assert_rows, read_store, rows_of, run_sql, write_file, write_store
 from tests.test_definitions import DEFINITIONS
 
@@ -45,11 +48,32 @@ def landing(tangled, tmp_path) -> Landing:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_restarted_stream_carries_on(spark, landing, target, job):
+def test_a_restarted_stream_carries_on(spark, tangled, landing, target, job):
     for files in ((0, 1, 2), (3,)):
         landing.deliver(*files)
         assert_rows(job(spark, landing.path, target, FILE_BY_FILE), landing.expected(job))
 
+    # Whoever follows the files of an append-only table gets each row once.
+    if job is trails.stream_head_change_feed:
+        assert_rows(spark.read.parquet(f"{target}/data/*/head_feed"), landing.expected(job))
+    if job is replicas.stream_feed_ingest:
+        model = Database(read_store(tangled))
+        feed = model.tables["employment_feed"]
+        invalid = [tuple(raw.values()) for raw in feed if not ((row := typed_upload(raw)) and model.has_parents(row))]
+        quarantine = spark.read.parquet(f"{target}/data/*/ingest_quarantine")
+        assert_rows(quarantine.dropna(subset="reason").drop("reason"), invalid)
+
+
+def test_a_batch_opens_only_the_buckets_that_it_names(large, target):
+    lookup = Lookup(large.range(1000).selectExpr("id", "-id AS value"), ["id"], target)
+    files = list(Path(target).glob("*/bucket=*/*.parquet"))
+    assert len(files) == 26
+    for file in files:
+        if not {5, 77}.intersection(pq.read_table(file)["id"].to_pylist()):
+            # Damage made up for the test: reading this file would fail.
+            file.write_bytes(b"?" * file.stat().st_size)
+    assert_rows(lookup.matching(large.sql("VALUES (5L), (5L), (77L) AS keys(id)")), [(5, -5), (77, -77)])
+
 
 @pytest.mark.parametrize("job", [monitors.stream_position_totals, trails.stream_head_change_feed])
 def test_a_batch_that_was_published_but_not_acknowledged_counts_once(spark, landing, target, monkeypatch, job):
@@ -67,7 +91,7 @@ def test_a_batch_that_was_published_but_not_acknowledged_counts_once(spark, land
 
 def test_the_archive_only_gains_files_and_can_be_restored_from(spark, landing, target):
     def archived() -> dict:
-        return {path: path.read_bytes() for path in Path(target).glob("employment_changes.parquet/*.parquet")}
+        return {path: path.read_bytes() for path in Path(target).glob("employment_changes.parquet/*/*.parquet")}
 
     landing.deliver(0, 1)
     trails.archive_changes_stream(spark, landing.path, target)
@@ -75,6 +99,7 @@ def test_the_archive_only_gains_files_and_can_be_restored_from(spark, landing, t
     landing.deliver(2, 3)
     trails.archive_changes_stream(spark, landing.path, target)
     assert earlier and earlier.items() < archived().items()
+    assert "change_date=2025-01-25" in {path.parent.name for path in earlier}
 
     shutil.copy(Path(landing.path, "employment.parquet"), target)
     assert rows_of(history.table_as_of(spark, target)) == rows_of(history.table_as_of(spark, landing.path))
