@@ -36,8 +36,8 @@ def texts(docs: DataFrame, *others: str) -> DataFrame:
     Spark cannot split a Parquet row group, so the rows of a few small files are dealt out to all cores first.
     """
     rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "nvl(CAST(text AS STRING), '') AS text", *others)
-    cores, n_files = docs.sparkSession.sparkContext.defaultParallelism, len(docs.inputFiles())
-    if 0 < 2 * n_files <= cores and _estimated_bytes(docs) < cores * _ROW_GROUP_BYTES:
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if _estimated_bytes(docs) < cores * _ROW_GROUP_BYTES and 0 < 2 * len(docs.inputFiles()) <= cores:
         return rows.repartition(cores)
     return rows
 
