@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewarden.errors import PermissionDenied
+from tablewarden.session import MAX_GROUP_ROWS
 
 _CALLS_JAVA = ("reflect", "try_reflect", "java_method")
 _READS_NOTHING = ("LocalTableScan", "Range", "Scan OneRowRelation", "ReusedExchange", "ReusedSubquery")
@@ -21,7 +22,8 @@ def confined_session(spark: SparkSession) -> SparkSession:
     """A session with the settings of ``spark`` but not its views and functions, nor a way to files or to Java."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        if session.conf.isModifiable(key) or key == MAX_GROUP_ROWS:
+            session.conf.set(key, value)
     session.conf.set("spark.sql.runSQLOnFiles", "false")
     state = session._jsparkSession.sessionState()
     for name in _CALLS_JAVA:
