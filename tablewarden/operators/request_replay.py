@@ -82,14 +82,13 @@ def replay_by_person(screened: DataFrame, tables: Tables) -> DataFrame:
 def with_notes_aside(run: Callable[[DataFrame, Tables], DataFrame], screened: DataFrame, tables: Tables) -> DataFrame:
     """``run`` with each note replaced by the key or ``seq`` that holds it, and the notes joined back to its images."""
     stored, sent = key_text(*EMPLOYMENT.key), "IF(written.descriptor IS NULL, NULL, string(seq))"
-    notes = tables["employment"].selectExpr(f"{stored} AS holder", "descriptor")
-    screened = checkpoint(screened)
-    notes = notes.union(screened.filter("settled IS NULL").selectExpr(sent, "written.descriptor"))
     judged = run(
         screened.withColumn("written", F.col("written").withField("descriptor", F.expr(sent))),
         ChainMap({"employment": tables["employment"].withColumn("descriptor", F.expr(stored))}, tables),
     )
     applied = judged.filter("verdict = 'applied'")
+    notes = tables["employment"].selectExpr(f"{stored} AS holder", "descriptor")
+    notes = notes.union(applied.selectExpr("string(seq)", "new_row.descriptor"))
     for name in ("old_image", "new_image"):
         applied = attach(applied, notes, {"holder": f"{name}.descriptor"}, "descriptor AS _note")
         applied = applied.withColumn(name, F.col(name).withField("descriptor", F.col("_note"))).drop("_note")

@@ -54,7 +54,7 @@ def committed_changes(judged: DataFrame) -> DataFrame:
 
 
 def _replay_by_size(screened: DataFrame, tables: Tables) -> DataFrame:
-    ordinary, oversized = split_hot_groups(screened, ["statement_id"], weight=str(CELLS_PER_REQUEST))
+    ordinary, oversized = split_hot_groups(checkpoint(screened), ["statement_id"], weight=str(CELLS_PER_REQUEST))
     return _replay_as_steps(ordinary, tables) if oversized is None else _replay_around(oversized, ordinary, tables)
 
 
