@@ -39,17 +39,53 @@ def publish_recorded(
     """
     if login is None or not statements:
         return store.publish(target, replace=replace, append=append)
-    last_seq = last_txn = 0
-    if "employment_changes" in store:
-        last_seq, last_txn = store["employment_changes"].selectExpr("nvl(max(seq), 0)", "nvl(max(txn_id), 0)").first()
-    now = F.lit(datetime.now(UTC))
-    stamp = {"txn_id": F.expr(f"{last_txn + 1}L"), "changed_on": now, "received_on": now, "username": F.lit(login)}
-    changes = in_statement_order(statements).withColumns({"seq": F.col("seq") + last_seq + 1, **stamp})
-    trail = {"audit_log": log_rows(changes, store), "employment_changes": changes.select(*EMPLOYMENT_CHANGES.columns)}
-    keep_as = {} if SNAPSHOT in store else {"employment": SNAPSHOT}
+    stamp = {"txn_id": F.expr("0L"), "changed_on": F.lit(datetime.now(UTC)), "username": F.lit(login)}
+    changes = in_statement_order(statements).withColumns(stamp)
+    return publish_audited(store, target, changes, archive=True, replace=replace, append=append)
+
+
+def publish_audited(
+    store: Store,
+    target: str | None,
+    changes: DataFrame,
+    *,
+    archive: bool,
+    replace: Tables | None = None,
+    append: Tables | None = None,
+) -> Store:
+    """``publish_recorded`` for ``changes`` that bring their own ``seq``, ``txn_id``, ``username`` and ``changed_on``.
+
+    They always enter the audit log, and with ``archive`` the change feed too.
+    """
+    trail, keep_as = {"audit_log": log_rows(changes, store)}, {}
+    if archive:
+        trail["employment_changes"] = _feed_rows(changes, store)
+        keep_as = {} if SNAPSHOT in store else {"employment": SNAPSHOT}
     return store.publish(target, replace=replace, append={**(append or {}), **trail}, keep_as=keep_as)
 
 
+def _feed_rows(changes: DataFrame, store: Store) -> DataFrame:
+    """``changes`` as received now, with ``seq`` and ``txn_id`` shifted behind all in the feed."""
+    last = {"seq": 0, "txn_id": 0}
+    if "employment_changes" in store:
+        last = store["employment_changes"].selectExpr(*(f"nvl(max({n}), 0) AS {n}" for n in last)).first().asDict()
+    shifted = {n: F.col(n) - changes.selectExpr(f"min({n})").scalar() + (last[n] + 1) for n in last}
+    return changes.withColumns({**shifted, "received_on": F.lit(datetime.now(UTC))}).select(*EMPLOYMENT_CHANGES.columns)
+
+
+def over_cap(assignments: DataFrame, departments: DataFrame, written: DataFrame, n_written: int) -> DataFrame:
+    """The ``fio`` of everyone among the ``written`` rows whose ``assignments`` add up to more than their cap."""
+    people = broadcast_if_small(written.selectExpr("fio").distinct(), n_written)
+    theirs = {"employment": lookup(assignments, people, ["fio"], "semi"), "departments": departments}
+    return person_facts(theirs).filter("total_share > share_limit").selectExpr("fio")
+
+
+def require_cap(assignments: DataFrame, departments: DataFrame, written: DataFrame, n_written: int) -> None:
+    """Raise ``ConstraintViolation`` if anyone is ``over_cap``."""
+    if n_over := over_cap(assignments, departments, written, n_written).count():
+        raise ConstraintViolation({_CAP_RULE: n_over})
+
+
 class AuditedTransaction(Transaction):
     """A ``Transaction`` that holds assignments to the workload cap and records each change to them under ``login``.
 
@@ -64,9 +100,7 @@ class AuditedTransaction(Transaction):
     def further_breaches(self, name: str, rows: DataFrame, n_rows: int, assigned: Collection[str]) -> DataFrame | None:
         if not self._capped or name != "employment" or not {"fio", "share"}.intersection(assigned):
             return None
-        people = broadcast_if_small(rows.selectExpr("fio").distinct(), n_rows)
-        theirs = {"employment": lookup(self[name], people, ["fio"], "semi"), "departments": self["departments"]}
-        over = person_facts(theirs).filter("total_share > share_limit")
+        over = over_cap(self[name], self["departments"], rows, n_rows)
         return over.selectExpr(f"'{_CAP_RULE}' AS rule", "fio AS row_key")
 
     def publish(self, target: str | None, **tables: Tables) -> Store:

@@ -165,9 +165,10 @@ def with_final_verdict(judged: DataFrame) -> DataFrame:
     return judged.selectExpr("* EXCEPT (settled, verdict)", "nvl(settled, verdict) AS verdict")
 
 
-def applied_changes(judged: DataFrame, order: str = "seq") -> DataFrame:
-    """The change set of the applied requests, with ``username`` and ``changed_on`` for the audit log."""
+def applied_changes(judged: DataFrame, order: str = "seq", transaction: str = "seq") -> DataFrame:
+    """The change set of the applied requests, with ``txn_id``, ``username`` and ``changed_on`` for the records."""
     return judged.filter("verdict = 'applied'").selectExpr(
+        f"{transaction} AS txn_id",
         f"{order} AS seq",
         "session_login AS username",
         "requested_on AS changed_on",

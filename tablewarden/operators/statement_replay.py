@@ -50,7 +50,8 @@ def committed_changes(judged: DataFrame) -> DataFrame:
     ranges = applied.groupBy("first_seq").agg(F.expr("max(seq) - first_seq + 1 AS width"), F.expr("true AS everything"))
     ranges = scan_in_order(checkpoint(ranges), ["everything"], "first_seq", totals={"reach": "width"})
     placed = lookup(applied, ranges, ["first_seq"], "inner")
-    return checkpoint(request_replay.applied_changes(placed, order="reach - width + (seq - first_seq)"))
+    order = "reach - width + (seq - first_seq)"
+    return checkpoint(request_replay.applied_changes(placed, order, transaction="first_seq"))
 
 
 def _replay_by_size(screened: DataFrame, tables: Tables) -> DataFrame:

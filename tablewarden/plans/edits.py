@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.errors import PermissionDenied
 from tablewarden.functions.predicates import all_present, is_true
-from tablewarden.operators.audited import AuditedTransaction, publish_recorded, run_transactions
+from tablewarden.operators.audited import AuditedTransaction, over_cap, publish_recorded, run_transactions
 from tablewarden.operators.changes import (
     Assignments,
     as_deletes,
@@ -99,8 +99,9 @@ def rls_update_employment(
 
     Heads in general may assign the position and the note, and a single login what the grant history gives it;
     anything else raises ``PermissionDenied``. A head's whole statement is rolled back if a new row breaks a rule,
-    leaves their departments, or takes a key that another row has or gets, even a hidden one. Returns the next table
-    with each row's ``outcome`` and the ``login_name`` that reached it.
+    leaves their departments, or takes a key that another row has or gets, even a hidden one. So is one that assigns
+    ``fio`` or ``share`` and leaves the holder above their cap. Returns the next table with each row's ``outcome`` and
+    the ``login_name`` that reached it.
     """
     store = Store(spark, source)
     if login is not None:
@@ -188,6 +189,10 @@ def _failing_logins(new: DataFrame, assigned: set[str], scopes: DataFrame, store
         offenders.append(lookup(new, scopes, scopes.columns, "anti"))
     if "fio" in assigned:
         offenders.append(lookup(new, store["employees"], ["fio"], "anti"))
+    if assigned.intersection(("fio", "share")):
+        given_up = new.selectExpr("old_row.fio", "-old_row.share AS share")
+        overworked = over_cap(union_all([store["employment"], given_up, new]), store["departments"], new, new.count())
+        offenders.append(lookup(new, overworked, ["fio"], "semi"))
     if assigned.intersection(key):
         moved = new.filter(" OR ".join(f"{column} <> old_row.{column}" for column in key))
         taken = store["employment"].selectExpr(*key).union(duplicate_keys(moved, key).selectExpr(*key))

@@ -2,7 +2,8 @@
 
 Rows that cannot be loaded go to a ``<table>_quarantine`` table of the same release, with a ``reason``.
 Loads that only add rows append them, so the stored table is not rewritten. Given ``audit_as``, a load of
-assignments also records its changes under that login in the audit log and the change feed.
+assignments also records its changes under that login in the audit log and the change feed. Given ``capped``, it
+raises ``ConstraintViolation`` and publishes nothing if someone for whom it writes a row would end above their cap.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tablewarden.errors import ConstraintViolation
 from tablewarden.functions.keys import key_text
 from tablewarden.model import Table
-from tablewarden.operators.audited import publish_recorded
+from tablewarden.operators.audited import publish_recorded, require_cap
 from tablewarden.operators.changes import as_inserts
 from tablewarden.operators.conflicts import mark_conflicts, new_rows, upsert_changes
 from tablewarden.operators.constraints import convert, key_profile, with_fault
@@ -83,14 +84,16 @@ def insert_rows_strict(spark: SparkSession, source: str, target: str | None = No
 
 
 def insert_ignore_key(
-    spark: SparkSession, source: str, target: str | None = None, audit_as: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, audit_as: str | None = None, capped: bool = False
 ) -> DataFrame:
     """Append the valid uploads whose primary key is new. Returns assignments with their ``source_seq``."""
     store = Store(spark, source)
     near = _near_uploads(store)
     rows = checkpoint(screen_uploads(store["employment_feed"], near))
     valid = rows.filter("fault IS NULL").selectExpr("seq", *EMPLOYMENT.columns)
-    added = checkpoint(new_rows(valid, near["employment"], ASSIGNMENT_KEY))
+    added, n_added = checkpoint_and_count(new_rows(valid, near["employment"], ASSIGNMENT_KEY))
+    if capped:
+        require_cap(union_all([store["employment"], added]), store["departments"], added, n_added)
     return _append(store, target, EMPLOYMENT, added, as_quarantined(rows), audit_as)
 
 
@@ -120,7 +123,7 @@ def insert_ignore_logins(spark: SparkSession, source: str, target: str | None =
 
 
 def feed_upsert(
-    spark: SparkSession, source: str, target: str | None = None, audit_as: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, audit_as: str | None = None, capped: bool = False
 ) -> DataFrame:
     """Merge valid uploads into the assignments; the latest row of a key wins.
 
@@ -138,6 +141,8 @@ def feed_upsert(
     keys = broadcast_if_small(merged.selectExpr(*ASSIGNMENT_KEY), n_changes)
     untouched = lookup(store["employment"], keys, ASSIGNMENT_KEY, "anti").selectExpr("*", "'untouched' AS outcome")
     after = merged.unionByName(untouched)
+    if capped:
+        require_cap(after, store["departments"], merged, n_changes)
     outputs = {
         "employment": after.drop("outcome"),
         "merged_changes": changes,

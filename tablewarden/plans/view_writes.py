@@ -1,4 +1,8 @@
-"""Write requests sent through the heads' view: judged statement by statement, or replayed in order."""
+"""Write requests sent through the heads' view: judged statement by statement, or replayed in order.
+
+Applied requests are always audited. Given ``archive``, a job adds them to the change feed as well, each under its own
+login and time, so that the history jobs can restore the table as it stood between them.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,7 @@ from tablewarden.errors import ConstraintViolation, PermissionDenied
 from tablewarden.functions.images import change_text
 from tablewarden.functions.predicates import all_present
 from tablewarden.operators import writable_view as view
-from tablewarden.operators.audit import log_rows
-from tablewarden.operators.audited import AuditedTransaction
+from tablewarden.operators.audited import AuditedTransaction, publish_audited
 from tablewarden.operators.changes import Assignments, as_deletes, each_once
 from tablewarden.operators.history import apply_changes
 from tablewarden.operators.joins import broadcast_if_small, first_per_key, flag_members, lookup, union_all
@@ -126,7 +129,7 @@ def view_insert(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def view_delete(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def view_delete(spark: SparkSession, source: str, target: str | None = None, archive: bool = False) -> DataFrame:
     """Apply the delete statements, refusing whole those that reach a department their sender does not head.
 
     Returns the remaining assignments, published with ``refused_statements`` and an audit row per removal.
@@ -147,13 +150,13 @@ def view_delete(spark: SparkSession, source: str, target: str | None = None) ->
     refused = reached.filter("is_foreign").groupBy("statement_id").agg(F.expr("min(seq) AS failed_seq"))
     accepted = lookup(reached, refused, ["statement_id"], "anti")
     removed, n_removed = checkpoint_and_count(first_per_key(accepted, key))
-    changes = as_deletes(removed, EMPLOYMENT, "seq", "username", "changed_on")
+    changes = as_deletes(removed, EMPLOYMENT, "seq", "statement_id AS txn_id", "username", "changed_on")
     remaining = lookup(store["employment"], broadcast_if_small(removed.selectExpr(*key), n_removed), key, "anti")
     outputs = {
         "employment": remaining.selectExpr(*EMPLOYMENT.columns),
         "refused_statements": refused.selectExpr("*", "'foreign_department' AS fault"),
     }
-    return store.publish(target, replace=outputs, append={"audit_log": log_rows(changes, store)})["employment"]
+    return publish_audited(store, target, changes, archive=archive, replace=outputs)["employment"]
 
 
 def share_limit_guard(spark: SparkSession, source: str) -> DataFrame:
@@ -186,7 +189,7 @@ def share_limit_guard(spark: SparkSession, source: str) -> DataFrame:
     return totals.filter("total_share > share_limit")
 
 
-def view_write_replay(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def view_write_replay(spark: SparkSession, source: str, target: str | None = None, archive: bool = False) -> DataFrame:
     """Apply requests one by one through the view, each seeing those before it, and give each its verdict.
 
     A request is checked for the head role, reach, identity, ownership, the workload cap and constraints. The
@@ -201,15 +204,16 @@ def view_write_replay(spark: SparkSession, source: str, target: str | None = Non
 
     changes = applied_changes(judged)
     logs = {
-        "audit_log": log_rows(changes, store),
         "refused_requests": judged.filter("verdict <> 'applied'").drop("old_image", "new_image"),
         "request_verdicts": judged.selectExpr("seq", "verdict"),
     }
-    employment = apply_changes(store["employment"], changes, EMPLOYMENT)
-    return store.publish(target, replace={"employment": employment}, append=logs)["request_verdicts"]
+    outputs = {"employment": apply_changes(store["employment"], changes, EMPLOYMENT)}
+    return publish_audited(store, target, changes, archive=archive, replace=outputs, append=logs)["request_verdicts"]
 
 
-def atomic_statement_replay(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def atomic_statement_replay(
+    spark: SparkSession, source: str, target: str | None = None, archive: bool = False
+) -> DataFrame:
     """Replay whole statements in order under the grants then in force, each all or nothing.
 
     Rows are checked as in ``view_write_replay``, but an update writes only the columns that it assigns. A row
@@ -238,7 +242,6 @@ def atomic_statement_replay(spark: SparkSession, source: str, target: str | None
     )
     changes = committed_changes(judged)
     logs = {
-        "audit_log": log_rows(changes, store),
         "statement_outcomes": outcomes,
         "statement_rows": judged.selectExpr("seq", "statement_id", "verdict"),
     }
@@ -246,7 +249,7 @@ def atomic_statement_replay(spark: SparkSession, source: str, target: str | None
     if "statement_rows" in store:
         late = lookup(_undecided(store, "statement_rows", "seq"), store["statement_outcomes"], ["statement_id"], "semi")
         outputs["late_requests"] = late.selectExpr("*", "'statement_decided' AS reason")
-    return store.publish(target, replace=outputs, append=logs)["statement_outcomes"]
+    return publish_audited(store, target, changes, archive=archive, replace=outputs, append=logs)["statement_outcomes"]
 
 
 def _requests(store: Store, condition: str) -> tuple[DataFrame, Tables]:

@@ -1,13 +1,14 @@
 """Writes are validated, audited and archived, so that the states before and after them can be restored."""
 
 from datetime import UTC, datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from tablewarden import AuditedTransaction, ConstraintViolation, Store, StoreError, Transaction
 from tablewarden.operators.audited import run_transactions
-from tablewarden.personnel import EMPLOYMENT
+from tablewarden.personnel import EMPLOYMENT, STAFF_CAP
 from tablewarden.plans import backups, edits, history, loads, people, view_writes
 from tablewarden.streaming import replicas
 from tests.seeds import E1, E2, E3, E4, E5, ENGINEER, NOON, OFFICE, change, edited
@@ -54,6 +55,42 @@ def test_an_audited_job_stores_six_columns_and_a_feed_that_replays_to_them(spark
     assert trails[0] == trails[1] and {login for login, _ in trails[0]} == {"clerk"}
 
 
+@pytest.mark.parametrize(
+    "job", [view_writes.view_delete, view_writes.view_write_replay, view_writes.atomic_statement_replay]
+)
+def test_archived_requests_continue_the_snapshot_and_replay_to_the_next_table(spark, without_history, target, job):
+    job(spark, without_history, target, archive=True)
+    after = Store(spark, target)
+    restored = rows_of(history.table_as_of(spark, target, at=datetime.now(UTC)))
+    assert rows_of(Store(spark, without_history)["employment"]) != restored == rows_of(after["employment"])
+    assert history.change_chain_check(spark, target).isEmpty()
+    log, feed = (after[name].select("username", "action", "changed_on") for name in ("audit_log", "employment_changes"))
+    assert rows_of(log) == rows_of(feed)
+
+
+@pytest.mark.parametrize("job", [loads.insert_ignore_key, loads.feed_upsert])
+def test_a_load_can_be_held_to_the_cap(spark, tmp_path, target, job):
+    def with_upload(share) -> str:
+        upload = (1, 1, E5[0], E5[1], str(E5[2]), str(share), "Tester", "")
+        return write_store(tmp_path / str(share), {**OFFICE, "employment_feed": [upload]})
+
+    room = STAFF_CAP - E5[3]
+    with pytest.raises(ConstraintViolation, match="share_limit"):
+        job(spark, with_upload(room + Decimal("0.01")), target, capped=True)
+    assert Store(spark, target).release == 0
+    assert job(spark, with_upload(room), target, capped=True).count() == len(OFFICE["employment"]) + 1
+
+
+def test_the_cap_on_a_heads_update_counts_hidden_assignments(spark, tmp_path):
+    grants = [(1, NOON, "grant", "role_head", "employment", "all", None)]
+    room = Decimal("0.70")
+    assignments = [E1, edited(E2, share=STAFF_CAP - room)]
+    source = write_store(tmp_path, {**OFFICE, "employment": assignments, "grant_statements": grants})
+    for share, outcome in ((room, "updated"), (room + Decimal("0.01"), "rolled_back")):
+        after = edits.rls_update_employment(spark, source, None, "fio = 'Cristian'", {"share": str(share)}, "alice")
+        assert_rows(after.filter("login_name = 'alice'").select("outcome"), [(outcome,)])
+
+
 def test_a_refused_transaction_leaves_table_and_log_as_they_were(spark, office, target):
     def overwork(transaction):
         transaction.delete("employment", "fio = 'Bob'")
