@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm import sketches
 from tablewarden.llm.documents import TEXT_HASH, WORDS, let, read_table, texts
-from tablewarden.operators.joins import broadcast_if_small, lookup
+from tablewarden.operators.joins import broadcast_if_small, lookup, union_all
 from tablewarden.session import checkpoint_and_count, spool
 
 MIN_WORDS = 20
@@ -22,6 +22,7 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
 _GROUP = ("lang", "source")
+_LEVELS = {"own": (*_GROUP, "signal"), "language": ("lang", "signal"), "corpus": ("signal",)}
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -112,12 +113,15 @@ def thresholds(sketched: DataFrame, signals: Mapping[str, Signal], tolerance: fl
     from a clean source. A group of fewer than ``min_group`` documents uses the merged sketch of its language, or
     failing that of the corpus.
     """
-    limits = sketched.selectExpr(*_GROUP, "signal").distinct()
-    for level, keys in {"own": [*_GROUP, "signal"], "language": ["lang", "signal"], "corpus": ["signal"]}.items():
-        found = sketches.quantiles(sketched, keys, {"q1": 0.25, "q2": 0.5, "q3": 0.75})
+    pooled = union_all(
+        sketched.selectExpr(f"'{level}' AS level", *keys, "bucket", "n") for level, keys in _LEVELS.items()
+    )
+    quartiles = spool(sketches.quantiles(pooled, ["level", *_LEVELS["own"]], {"q1": 0.25, "q2": 0.5, "q3": 0.75}))
+    limits = quartiles.filter("level = 'own'").selectExpr(*_LEVELS["own"])
+    for level, keys in _LEVELS.items():
         shape = f"struct(q2 AS median, 2 * least(q2 - q1, q3 - q2) AS spread) AS {level}"
-        enough = "true" if level == "corpus" else f"n >= {min_group}"
-        limits = lookup(limits, found.filter(enough).selectExpr(*keys, shape), keys)
+        usable = quartiles.filter(f"level = '{level}' AND (n >= {min_group} OR level = 'corpus')")
+        limits = lookup(limits, usable.selectExpr(*keys, shape), keys)
 
     settings = ", ".join(
         f"'{name}', struct({signal.min_spread}D AS min_spread, {signal.two_sided} AS two_sided)"
