@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.changes import each_once
 from tablewarden.operators.history import feed_start
-from tablewarden.operators.joins import broadcast_if_small, last_per_key
+from tablewarden.operators.joins import last_per_key
 from tablewarden.operators.people import person_facts, with_workload
 from tablewarden.operators.reports import position_totals
-from tablewarden.session import checkpoint_and_count, summary_frame
+from tablewarden.session import checkpoint
 from tablewarden.sources.store import Store
 from tablewarden.streaming.lookups import Lookup
 from tablewarden.streaming.merged import MergedTable, Outputs
 from tablewarden.streaming.runner import DRAIN, StreamOptions, publish_batches, read_stream
 
-_ALERT = "fio string, total_share decimal(16,2), share_limit decimal(8,2), was_over boolean"
+# The number of images that name a person only grows, so the row with the most is the current one.
+WATCHED = MergedTable(
+    "watched_workloads",
+    "fio string, total_share decimal(16,2), share_limit decimal(8,2), was_over boolean, n_images bigint",
+    partial(last_per_key, key=("fio",), order="n_images"),
+)
 
 # A window's count only grows, so the highest one written is the current one.
 BURSTS = MergedTable(
@@ -53,33 +58,36 @@ def stream_position_totals(
 def stream_share_limit_alerts(
     spark: SparkSession, source: str, target: str | None = None, options: StreamOptions = DRAIN
 ) -> DataFrame:
-    """Keep ``share_limit_alerts`` listing the changed people who are above their cap.
+    """Keep a list of the changed people who are above their cap, which ``read_share_limit_alerts`` reads.
 
-    Stored workloads are summed once. The stream keeps each person's net change since, and a batch judges only
-    the people it names, so that someone who drops back under the cap leaves the list.
+    Stored workloads are summed once. The stream keeps each person's net change since, and a batch judges and
+    writes only the people it names. Their rows supersede older ones, so whoever drops back leaves the list.
     """
     store = Store(spark, source)
     output = store.at(target)
     facts = person_facts({"employment": feed_start(store), "departments": store["departments"]})
     workloads = Lookup(facts.selectExpr("fio", "total_share", "n_headed"), ["fio"], f"{output.path}/_lookups/workloads")
-    if "share_limit_alerts" not in output:
-        output = output.publish(output.path, replace={"share_limit_alerts": summary_frame(spark, [], _ALERT)})
 
-    def judge(batch: DataFrame, current: Store) -> Outputs:
-        batch, n_people = checkpoint_and_count(batch)
-        named = broadcast_if_small(batch.selectExpr("fio"), n_people)
+    def judge(batch: DataFrame, _current: Store) -> Outputs:
+        batch = checkpoint(batch)
         judged = with_workload(batch, workloads.matching(batch)).selectExpr(
             "fio",
             "CAST(stored_share + moved AS DECIMAL(16,2)) AS total_share",
             "share_limit",
             "stored_share > share_limit AS was_over",
+            "n_images",
         )
-        others = current["share_limit_alerts"].join(named, "fio", "anti")
-        alerts = others.union(judged.filter("total_share > share_limit"))
-        return {"share_limit_alerts": alerts.hint("rebalance")}
+        return {WATCHED: judged}
+
+    moved = _movements(store, "fio", options).groupBy("fio").agg(
+        F.expr("sum(share) AS moved"), F.expr("count(*) AS n_images")
+    )
+    return read_share_limit_alerts(spark, publish_batches(moved, output, WATCHED.name, options, judge).path)
+
 
-    moved = _movements(store, "fio", options).groupBy("fio").agg(F.expr("sum(share) AS moved"))
-    return publish_batches(moved, output, "share_limit_alerts", options, judge)["share_limit_alerts"]
+def read_share_limit_alerts(spark: SparkSession, source: str) -> DataFrame:
+    """The open alerts in the target of ``stream_share_limit_alerts``, as of its last batch."""
+    return WATCHED.read(Store(spark, source)).filter("total_share > share_limit").drop("n_images")
 
 
 def stream_change_bursts(

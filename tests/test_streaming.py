@@ -2,6 +2,7 @@
 
 import shutil
 import time
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tablewarden.streaming import monitors, replicas, runner, trails
 from tablewarden.streaming.lookups import Lookup
 from tablewarden.streaming.runner import StreamOptions
 from tests.models import Database, typed_upload
+from tests.seeds import E3, E5, OFFICE, change, edited
 from tests.support import assert_rows, read_store, rows_of, run_sql, write_file, write_store
 from tests.test_definitions import DEFINITIONS
 
@@ -64,6 +66,19 @@ def test_a_restarted_stream_carries_on(spark, tangled, landing, target, job):
         assert_rows(quarantine.dropna(subset="reason").drop("reason"), invalid)
 
 
+def test_an_alert_clears_and_a_batch_writes_only_the_people_it_names(spark, tmp_path, target):
+    extra, heads_extra = (edited(row, position="Tester") for row in (E5, E3))
+    changes = [change(3, extra, None), change(2, None, heads_extra), change(1, None, extra)]
+    landing = Landing(tmp_path / "landing", {**OFFICE, "employment_changes": changes, "employment_feed": []})
+    head, staff = ("Alice", Decimal(2), Decimal(1), False), ("Denis", Decimal(2), Decimal("1.5"), False)
+    for files, alerts in (((0, 1), [head, staff]), ((2,), [head])):
+        landing.deliver(*files)
+        monitors.stream_share_limit_alerts(spark, landing.path, target, FILE_BY_FILE)
+        assert_rows(monitors.read_share_limit_alerts(spark, target), alerts)
+    newest = Store(spark, target).parts(monitors.WATCHED.name)[-1]
+    assert_rows(spark.read.parquet(newest).select("fio"), [("Denis",)])
+
+
 def test_a_batch_opens_only_the_buckets_that_it_names(large, target):
     lookup = Lookup(large.range(1000).selectExpr("id", "-id AS value"), ["id"], target)
     files = list(Path(target).glob("*/bucket=*/*.parquet"))
