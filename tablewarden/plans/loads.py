@@ -176,7 +176,9 @@ def capped_feed_load(
     return judged.filter("fault IS NULL").selectExpr("seq", "fio", "total_share", "verdict")
 
 
-def holdings_expansion_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def holdings_expansion_load(
+    spark: SparkSession, source: str, target: str | None = None, audit_as: str | None = None, capped: bool = False
+) -> DataFrame:
     """Move to the two-column department key, then load people, departments and assignments in that order.
 
     Each load sees what the one before it added. Every source row gets a verdict: invalid, skipped, orphan or
@@ -208,7 +210,11 @@ def holdings_expansion_load(spark: SparkSession, source: str, target: str | None
         quarantined[f"{table.name}_quarantine"] = _faulty(load(table, with_fault(rows, table, tables)), table)
     uploads = screen_uploads(store["employment_feed"], tables)
     quarantined["employment_quarantine"] = as_quarantined(load(EMPLOYMENT, uploads))
-    store.publish(target, append=added, replace=quarantined)
+    assignments = added["employment"]
+    if capped:
+        afterwards = (union_all([store[name], added[name]]) for name in ("employment", "departments"))
+        require_cap(*afterwards, assignments, assignments.count())
+    publish_recorded(store, target, [as_inserts(assignments, EMPLOYMENT)], audit_as, append=added, replace=quarantined)
     return union_all(verdicts)
 
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tablewarden.errors import ConstraintViolation, PermissionDenied
 from tablewarden.functions.keys import random_tag
 from tablewarden.functions.predicates import like
-from tablewarden.operators.audited import publish_recorded
+from tablewarden.operators.audited import AuditedTransaction, publish_recorded
 from tablewarden.operators.changes import update
 from tablewarden.operators.reports import position_totals
-from tablewarden.operators.transactions import Step, Transaction
+from tablewarden.operators.transactions import Step
 from tablewarden.operators.viewer import Viewer
 from tablewarden.personnel import (
     ASSIGNMENT_KEY,
@@ -50,13 +50,16 @@ def bulk_series_load(
     target: str | None = None,
     prefix: str = BULK_STAFF.prefix,
     count: int = BULK_STAFF.count,
+    audit_as: str | None = None,
+    capped: bool = False,
 ) -> DataFrame:
     """Add ``count`` numbered people with one assignment each, skipping keys that exist.
 
     If one of their departments is missing, only the people are added. Returns the assignments afterwards.
+    ``audit_as`` records the new ones under that login, and ``capped`` refuses a load that overworks anyone.
     """
     series = replace(BULK_STAFF, prefix=prefix, count=count)
-    transaction = Transaction(Store(spark, source))
+    transaction = AuditedTransaction(Store(spark, source), audit_as, capped)
     transaction.insert("employees", series.people(spark), skip_stored=True, n_rows=count)
     if series.has_departments(transaction["departments"]):
         transaction.insert("employment", series.assignments(spark), skip_stored=True, n_rows=count)
@@ -93,17 +96,24 @@ def count_and_retag(
 
 
 def contractor_insert_delete(
-    spark: SparkSession, source: str, target: str | None = None, login: str = OWNER, count: int = CONTRACTORS.count
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    login: str = OWNER,
+    count: int = CONTRACTORS.count,
+    audit_as: str | None = None,
+    capped: bool = False,
 ) -> DataFrame:
     """Add contractors with assignments and then purge all temporary staff, in one transaction.
 
     Returns what each of the five steps did and whether the whole was ``committed``. Only the owner may run it.
+    ``audit_as`` records the changes to assignments under that login, and ``capped`` rolls back if anyone is overworked.
     """
     if login != OWNER:
         raise PermissionDenied(f"{login} may not insert or delete people and assignments")
     store = Store(spark, source)
     sizes, (committed, steps) = concurrently(
-        spark, [lambda: _sizes(store), lambda: _contractor_spell(store, target, count)]
+        spark, [lambda: _sizes(store), lambda: _contractor_spell(store, target, count, audit_as, capped)]
     )
     report = []
     for number, step in enumerate(steps, start=1):
@@ -169,10 +179,12 @@ def _retag(
     return after, edit.changes, matched.get["n"]
 
 
-def _contractor_spell(store: Store, target: str | None, count: int) -> tuple[Store | None, list[Step]]:
+def _contractor_spell(
+    store: Store, target: str | None, count: int, audit_as: str | None = None, capped: bool = False
+) -> tuple[Store | None, list[Step]]:
     """The store after the transaction, or None if it was rolled back, and its steps either way."""
     series = replace(CONTRACTORS, count=count)
-    transaction = Transaction(store)
+    transaction = AuditedTransaction(store, audit_as, capped)
     transaction.insert("employees", series.people(store.spark), skip_stored=True, n_rows=count)
     transaction.insert("employment", series.assignments(store.spark), skip_stored=True, n_rows=count)
     transaction.delete("employment", F.col("descriptor") == series.descriptor)

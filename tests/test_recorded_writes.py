@@ -8,10 +8,10 @@ import pytest
 
 from tablewarden import AuditedTransaction, ConstraintViolation, Store, StoreError, Transaction
 from tablewarden.operators.audited import run_transactions
-from tablewarden.personnel import EMPLOYMENT, STAFF_CAP
-from tablewarden.plans import backups, edits, history, loads, people, view_writes
+from tablewarden.personnel import EMPLOYMENT, MAIN_HOLDING, STAFF_CAP
+from tablewarden.plans import backups, edits, history, loads, people, view_writes, workload
 from tablewarden.streaming import replicas
-from tests.seeds import E1, E2, E3, E4, E5, ENGINEER, NOON, OFFICE, change, edited
+from tests.seeds import D1, D2, E1, E2, E3, E4, E5, ENGINEER, NOON, OFFICE, change, edited
 from tests.support import assert_rows, read_store, rows_of, write_store
 
 
@@ -43,6 +43,7 @@ def without_history(tangled, tmp_path_factory) -> str:
         loads.insert_ignore_key,
         loads.feed_upsert,
         loads.capped_feed_load,
+        loads.holdings_expansion_load,
     ],
 )
 def test_an_audited_job_stores_six_columns_and_a_feed_that_replays_to_them(spark, without_history, target, job):
@@ -81,6 +82,46 @@ def test_a_load_can_be_held_to_the_cap(spark, tmp_path, target, job):
     assert job(spark, with_upload(room), target, capped=True).count() == len(OFFICE["employment"]) + 1
 
 
+def test_an_expansion_holds_a_new_head_to_the_lower_cap(spark, tmp_path, target):
+    feeds = {
+        "person_requests": [],
+        "department_feed": [(1, "Annex", 3, "Denis", *D1[3:])],
+        "employment_feed": [(1, 1, "Denis", "Annex", "3", "0.25", "Tester", "")],
+    }
+    source = write_store(tmp_path / "source", {**OFFICE, **feeds})
+    with pytest.raises(ConstraintViolation, match="share_limit"):
+        loads.holdings_expansion_load(spark, source, target, capped=True)
+    assert Store(spark, target).release == 0
+
+
+def with_main_holding(folder, *assignments) -> str:
+    departments = [D1, D2, (MAIN_HOLDING, 1, *D2[2:]), (MAIN_HOLDING, 2, *D1[2:])]
+    staff = {"employees": OFFICE["employees"] + [row[:1] for row in assignments], "employment": [E5, *assignments]}
+    return write_store(folder, {**OFFICE, **staff, "departments": departments})
+
+
+@pytest.mark.parametrize(
+    ("job", "actions"),
+    [(workload.bulk_series_load, ["insert"] * 3), (workload.contractor_insert_delete, ["insert"] * 3 + ["delete"] * 3)],
+)
+def test_generated_staff_can_be_audited(spark, tmp_path, target, job, actions):
+    job(spark, with_main_holding(tmp_path / "source"), target, count=3, audit_as="clerk")
+    after = Store(spark, target)
+    log = sorted(after["audit_log"].collect())
+    assert [(entry.username, entry.action) for entry in log] == [("clerk", action) for action in actions]
+    assert rows_of(history.table_as_of(spark, target, at=datetime.now(UTC))) == rows_of(after["employment"])
+
+
+def test_generated_staff_can_be_held_to_the_cap(spark, tmp_path, target):
+    names = (series.people(spark).first().fio for series in (workload.BULK_STAFF, workload.CONTRACTORS))
+    busy = [edited(E5, fio=name, share=STAFF_CAP, descriptor=workload.CONTRACTORS.descriptor) for name in names]
+    source = with_main_holding(tmp_path / "source", *busy)
+    with pytest.raises(ConstraintViolation, match="share_limit"):
+        workload.bulk_series_load(spark, source, target, count=3, capped=True)
+    assert not workload.contractor_insert_delete(spark, source, target, count=3, capped=True).first().committed
+    assert Store(spark, target).release == 0
+
+
 def test_the_cap_on_a_heads_update_counts_hidden_assignments(spark, tmp_path):
     grants = [(1, NOON, "grant", "role_head", "employment", "all", None)]
     room = Decimal("0.70")
