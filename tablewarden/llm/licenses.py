@@ -14,11 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewarden.llm.documents import let, read_table, texts
 from tablewarden.llm.license_templates import TEMPLATES
 
-_NORMALISED = r"replace(regexp_replace(lower(text), r'[^\p{L}\p{N}\n ]+', ' '), 'licence', 'license')"
+# A tab stands for the end of a sentence. Only a capital starts the next one, which leaves "v. 2.0" in one piece.
+_MARKED = r"regexp_replace(replace(text, '\t', ' '), r'[.!?] +(?=\p{Lu})', '\t')"
+_NORMALISED = rf"replace(regexp_replace(lower({_MARKED}), r'[^\p{{L}}\p{{N}}\n\t ]+', ' '), 'licence', 'license')"
 
+# A line's only sentence and a paragraph of one line are that line again, and are not compared twice.
 _PASSAGES = r"""concat(
-    transform(split(plain, '\n'), (passage, i) -> struct('line' AS scope, i + 1 AS number, passage AS passage)),
-    transform(paragraphs, (passage, i) -> struct('paragraph' AS scope, i + 1 AS number, passage AS passage)),
+    flatten(transform(lines, (line, i) -> transform(
+        IF(contains(line, '\t'), split(line, '\t'), array()),
+        passage -> struct('sentence' AS scope, i + 1 AS number, passage AS passage)))),
+    transform(lines, (passage, i) -> struct('line' AS scope, i + 1 AS number, passage AS passage)),
+    filter(
+        transform(paragraphs, (passage, i) -> struct('paragraph' AS scope, i + 1 AS number, passage AS passage)),
+        paragraph -> contains(paragraph.passage, '\n')),
     IF(size(paragraphs) > 1, array(struct('text' AS scope, 1 AS number, plain AS passage)), array()))"""
 
 
@@ -32,10 +40,10 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document: its best ``license`` and ``dice``, all its ``licenses``, and the ``matches``.
 
-    Text is lower-cased, cut into runs of letters and digits, and "licence" is respelled. Every line, every paragraph
-    and the whole text is a passage, so that a notice is found in a long document. A passage matches the template
-    with the highest coefficient if that reaches ``min_dice``; of equals, the first by name. A match names the
-    passage by ``scope`` and ``number``, and the best comes first.
+    Text is lower-cased, cut into runs of letters and digits, and "licence" is respelled. Every sentence, line and
+    paragraph and the whole text is a passage, so that a notice is found in a long document. A passage matches the
+    template with the highest coefficient if that reaches ``min_dice``; of equals, the first by name. A match names
+    the passage by ``scope`` and ``number``, a sentence by the number of its line, and the best comes first.
 
     A document without a match, such as a null, empty or one-word text, has a null ``license`` and empty lists.
     """
@@ -45,6 +53,7 @@ def scan_licenses(
     ranked = let(
         f"sort_array(filter(transform({_PASSAGES}, p -> {_best_match(wordings, min_dice)}), m -> m IS NOT NULL))",
         plain=_NORMALISED,
+        lines=r"split(plain, '\n')",
         paragraphs=r"split(plain, r'\n *+\n[ \n]*')",
     )
     match = "struct(m.license AS license, -m.negated_dice AS dice, m.scope AS scope, m.number AS number)"
@@ -83,7 +92,7 @@ def _best_match(wordings: Sequence[tuple[str, set[str]]], min_dice: float) -> st
     best = f"array_min(filter({scored}, m -> -m.negated_dice >= {min_dice}D))"
     return let(
         f"IF({dice('size(common)', smallest)} >= {min_dice}D, {best}, NULL)",
-        words=r"array_remove(split(replace(p.passage, '\n', ' '), ' '), '')",
+        words=r"array_remove(split(replace(replace(p.passage, '\n', ' '), '\t', ' '), ' '), '')",
         pairs="""IF(size(words) < 2, array(),
             array_distinct(transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))))""",
         common=f"filter(pairs, pair -> pair IN ({known}))",

@@ -4,6 +4,7 @@ import re
 import textwrap
 
 import pytest
+import regex
 
 from tablewarden.llm.license_templates import MIT_TEXT, TEMPLATES
 from tablewarden.llm.licenses import license_scan, scan_licenses
@@ -21,7 +22,8 @@ WORDINGS = [(name, pairs_of(wording)) for name, listed in TEMPLATES.items() for
 
 def brute_force(text: str | None) -> tuple:
     text = text or ""
-    passages = map(pairs_of, [*text.split("\n"), *re.split(r"\n *\n", text), text])
+    sentences = regex.split(r"\n|[.!?][ \t]+(?=\p{Lu})", text)
+    passages = map(pairs_of, {*sentences, *text.split("\n"), *re.split(r"\n *\n", text), text})
     best = [min((-2 * len(own & its) / (len(own) + len(its)), name) for name, its in WORDINGS) for own in passages]
     matches = sorted(match for match in best if -match[0] >= 0.8)
     top = (matches[0][1], -matches[0][0]) if matches else (None, None)
@@ -54,6 +56,21 @@ def test_notices_and_full_texts_are_found_however_they_are_laid_out(spark):
     assert_rows(scanned.select("doc_id", "license"), enumerate(cases.values()))
 
 
+def test_a_notice_in_the_middle_of_a_long_line_is_found_once(spark):
+    texts = [
+        f"Title\n{prose(1, 50)} Released under\tthe MIT License. {prose(2, 50)}",
+        f"{prose(3)} Licensed under the Apache License, Version 2.0! Übrigens {prose(4)}",
+        "Released under the MIT License.",
+        f"{prose(5)} The bird was released under the old bridge. The MIT has a license. {prose(6)}",
+    ]
+    assert dict(scan_licenses(corpus(spark, enumerate(texts))).select("doc_id", "matches").collect()) == {
+        0: [("MIT", 1.0, "sentence", 2)],
+        1: [("Apache-2.0", 1.0, "sentence", 1)],
+        2: [("MIT", 1.0, "line", 1)],
+        3: [],
+    }
+
+
 def test_the_threshold_is_inclusive_and_ties_go_to_the_first_name(spark):
     templates = {"Second's": ["a b c d e f"], "First": ["a b c d e g"], "Long": ["a b c d e h i j k l m"]}
     scanned = scan_licenses(corpus(spark, [(1, "x\nA b c d e z"), (2, "a b c d y z")]), templates)
