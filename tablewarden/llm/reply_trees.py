@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.joins import broadcast_if_small, lookup, union_all
+from tablewarden.operators.ordered import split_hot_groups
 from tablewarden.session import spool, spool_and_count
 
 # Structs with a null field are equal, so messages without a ``conv_id`` join as one tree.
@@ -21,11 +22,20 @@ _BRANCH = ["tree", "leaf_id"]
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Flat rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, each answering the one before.
 
-    No row is lost: a null turn comes last, and rows of the same turn follow each other by role and then text.
+    No row is lost: a null turn comes last, and rows of the same turn follow each other by role and then text. Only
+    conversations with such rows are numbered anew. In the others the turn is the id, so that no text is shuffled.
     """
-    number = "row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role NULLS LAST, nvl(text, ''))"
-    numbered = turns.selectExpr("conv_id", f"bigint({number}) AS message_id", "role", "text")
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "double(NULL) AS score")
+    rows = turns.selectExpr(_TREE, "bigint(turn) AS message_id", "role", "text")
+    unusable = rows.groupBy(*_MESSAGE).count().filter("count > 1 OR message_id IS NULL")
+    irregular, n_irregular = spool_and_count(unusable.select("tree").distinct())
+    if n_irregular:
+        irregular = broadcast_if_small(irregular, n_irregular)
+        order = "PARTITION BY tree ORDER BY message_id NULLS LAST, role NULLS LAST, nvl(text, '')"
+        number = F.expr(f"bigint(row_number() OVER ({order}))")
+        renumbered = lookup(rows, irregular, ["tree"], "semi").withColumn("message_id", number)
+        rows = union_all([lookup(rows, irregular, ["tree"], "anti"), renumbered])
+    parent = "lag(message_id) OVER (PARTITION BY tree ORDER BY message_id) AS parent_id"
+    return rows.selectExpr("tree.id AS conv_id", "message_id", parent, "role", "text", "double(NULL) AS score")
 
 
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -54,13 +64,23 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     chosen = lookup(paths, ranked.filter(f"n <= {int(per_tree)}"), _BRANCH, "inner").selectExpr(
         *_MESSAGE, "leaf_id", "n AS branch_rank", "branch_score", "n_turns - 1 - steps AS turn"
     )
+    return _with_texts(chosen, identified)
 
-    said = identified.selectExpr(_TREE, "message_id", "nvl(string(role), '') AS role", "nvl(string(text), '') AS text")
-    turns = lookup(said, broadcast_if_small(*spool_and_count(chosen)), _MESSAGE, "inner").selectExpr(
-        "tree.id AS conv_id", "leaf_id", "branch_rank", "branch_score", "turn", "role", "text"
-    )
-    is_first = "turn IS DISTINCT FROM lag(turn) OVER (PARTITION BY conv_id, leaf_id ORDER BY turn, role, text)"
-    return turns.selectExpr("*", f"{is_first} AS is_first").filter("is_first").drop("is_first")
+
+def _with_texts(chosen: DataFrame, messages: DataFrame) -> DataFrame:
+    """Bring texts to the ``chosen`` turns in one shuffle by tree, which later steps on whole branches reuse.
+
+    A tree too large for a task is first cut down, message by message across the cluster, to its chosen branches.
+    """
+    content = "struct(nvl(string(role), '') AS role, nvl(string(text), '') AS text) AS said"
+    said, hot = split_hot_groups(messages.selectExpr(_TREE, "message_id", content), ["tree"])
+    if hot is not None:
+        chosen = spool(chosen)
+        on_a_branch = lookup(hot, chosen, _MESSAGE, "semi").groupBy(*_MESSAGE).agg(F.expr("min(said) AS said"))
+        said = union_all([said, on_a_branch])
+    by_tree = union_all([said, chosen]).selectExpr("tree.id AS conv_id", "* EXCEPT (tree)").repartition("conv_id")
+    met = by_tree.withColumn("said", F.expr("min(said) OVER (PARTITION BY conv_id, message_id)"))
+    return met.filter("turn IS NOT NULL").select("conv_id", "leaf_id", "branch_rank", "branch_score", "turn", "said.*")
 
 
 def leaf_paths(links: DataFrame) -> DataFrame:

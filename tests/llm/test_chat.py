@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from itertools import groupby
 from statistics import mean
 
@@ -103,3 +104,20 @@ def test_flat_turns_all_stay_whatever_their_numbers(spark):
     rows = [(1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), *[(1, -3, None, None)] * 2]
     [found] = read_back(format_reply_trees(chain_turns(with_clashes(spark, rows, TURNS)))).collect()
     assert found.turns == [("", ""), ("", ""), ("user", "a"), ("user", "b"), ("user", "last")]
+
+
+def test_regular_and_irregular_conversations_are_chained_side_by_side(large):
+    rows = [(1, turn, "user", str(turn)) for turn in (90, -4, 7)]
+    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (None, None, "user", "late"), (None, 5, "user", "early")]
+    rows += [(3, 1, "user", "again")] * 50
+    found = read_back(format_reply_trees(chain_turns(with_clashes(large, rows, TURNS)))).collect()
+    expected = {1: ["-4", "7", "90"], 2: ["a", "b"], None: ["early", "late"], 3: ["again"] * 50}
+    assert {row.conv_id: [turn.text for turn in row.turns] for row in found} == expected
+
+
+def test_texts_are_shuffled_once_even_if_nothing_is_broadcast(large, tmp_path, capsys):
+    turns = large.range(400).selectExpr("id DIV 2 AS conv_id", "id % 2 AS turn", "'user' AS role", "string(id) AS text")
+    turns.write.parquet(str(tmp_path / "conversations.parquet"))
+    formatted_conversations(large, str(tmp_path)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|said|body|block|buf)#", columns)) for columns in shuffled) == 1
