@@ -1,11 +1,17 @@
-"""Removing repeated passages by sliding spans of sentences.
+"""Removing repeated passages by sliding spans of sentences and sliding windows of words.
 
-Every run of a few consecutive sentences is hashed. Only these hashes are joined across the corpus, and a sentence goes
-if it lies in a span that has occurred before. Texts are read twice and meet the sentence numbers only to be cut.
+Every run of a few consecutive sentences is hashed. Only hashes are joined across the corpus, and a sentence goes if it
+lies in a span that has occurred before. A word also goes if it lies in a window of words that has occurred before, so
+a long passage is cut whole wherever it starts and ends.
+
+Windows are too many to join one by one. Each has an *anchor*, the phrase in it that hashes lowest, and the consecutive
+windows around one anchor form a *stretch*, which is joined like a span. Equal windows have equal anchors, so single
+windows need comparing only between stretches that agree in their anchor and differ elsewhere.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -23,9 +29,16 @@ from tablewarden.operators.joins import lookup
 from tablewarden.operators.tasks import Batches, map_batches, tuples
 from tablewarden.session import spool
 
-_SPAN = "doc_id bigint, variant int, first int, stop int, high bigint, low bigint"
+_SPAN = "doc_id bigint, variant int, first int, stop int, in_words boolean, high bigint, low bigint"
+_WINDOWS = "doc_id bigint, variant int, first int, high bigint, lows array<bigint>"
+_PLACE = "doc_id, variant, first, stop, in_words"
 _RESULT = "doc_id bigint, text string, n_removed_sentences int, n_removed_chars int"
 _REMOVED = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+_WORD = re.compile(r"\S+\s*")
+
+# These two only divide the work. The result is the same for any values.
+_ANCHOR_WORDS = 16
+_MAX_RIVALS_IN_A_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -33,12 +46,13 @@ class SpanRule:
     """A span is a run of at least ``sentences`` sentences and ``min_words`` words, or any run of ``long_words``.
 
     The floor on words keeps short stock phrases from counting as a passage, and ``long_words`` lets a passage of one
-    or two long sentences count.
+    or two long sentences count. A window is any ``window_words`` consecutive words, whatever the sentences.
     """
 
     sentences: int = 3
     min_words: int = 25
     long_words: int = 40
+    window_words: int = 51
 
     def spans(self, n_words: Sequence[int]) -> set[tuple[int, int]]:
         """The shortest span that starts at each sentence and the shortest that ends at it, as ``(first, stop)``.
@@ -65,44 +79,127 @@ def repeated_passages(spark: SparkSession, source: str, span_sentences: int = 3)
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """One row per document: the remaining ``text``, how much was removed, and the ``removed`` ranges of characters.
 
-    Spans are equal if they differ only in case and white space. The first occurrence is the one in the smallest
-    ``doc_id``, null before all, and there the earliest, so repeats within a document go too. Rows with the same id
-    and text are one document and get the same result. A null text comes out empty, as does a whole copy, and a text
-    too short for a span is never changed.
+    Spans and windows are equal if they differ only in case and white space. The first occurrence is the one in the
+    smallest ``doc_id``, null before all, and there the earliest, so repeats within a document go too. Rows with the
+    same id and text are one document and get the same result. A null text comes out empty, as does a whole copy, and a
+    text too short for a span or window is never changed. A sentence counts as removed only if all of it is.
     """
     rows = texts(docs).selectExpr("doc_id", "hash(text) AS variant", "text")
-    later = _later_occurrences(spool(map_batches(rows, partial(_hash_spans, rule=rule), _SPAN)))
-    cuts = later.groupBy("doc_id", "variant").agg(F.expr("collect_list(struct(first, stop)) AS spans"))
-    cuts = cuts.toDF("cut_id", "cut_variant", "spans")
-    marked = rows.join(cuts, F.expr("doc_id <=> cut_id AND variant = cut_variant"), "left")
+    spans = _candidates(spool(map_batches(rows, partial(_hash_spans, rule=rule), _SPAN)))
+    firsts = spool(_first_occurrences(spans))
+    later = _later_occurrences(spans, firsts).union(_later_windows(rows, firsts, rule.window_words))
     schema = f"{_RESULT}, removed array<struct<start int, stop int>>"
-    return map_batches(marked.selectExpr("doc_id", "text", "spans"), _cut_spans, schema)
+    return map_batches(_with_spans(rows, later, "left"), _cut_spans, schema)
+
+
+def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Give each text the list of its ``spans``. All such joins in one plan share a single shuffle of the texts."""
+    fields = ", ".join(spans.drop("doc_id", "variant").columns)
+    lists = spans.groupBy("doc_id", "variant").agg(F.expr(f"collect_list(struct({fields}))"))
+    lists = lists.toDF("cut_id", "cut_variant", "spans")
+    return rows.join(lists, F.expr("doc_id <=> cut_id AND variant = cut_variant"), how).drop("cut_id", "cut_variant")
 
 
-def _later_occurrences(spans: DataFrame) -> DataFrame:
-    """Half of the 128-bit hash is enough to set aside the spans that occur once, which most do."""
+def _candidates(spans: DataFrame) -> DataFrame:
+    """``high``, half of a span's hash or the anchor of a stretch, sets aside those that occur once, which most do."""
     repeated = spans.groupBy("high").count().filter("count > 1").drop("count")
-    candidates = spool(spans.join(spool(repeated), "high", "semi"))
-    place = "struct(doc_id, variant, first)"
-    firsts = candidates.groupBy("high", "low").agg(F.expr(f"min({place}) AS earliest"))
-    return lookup(candidates, firsts, ["high", "low"], "inner").filter(f"{place} > earliest")
+    return spool(spans.join(spool(repeated), "high", "semi"))
+
+
+def _first_occurrences(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("high", "low").agg(F.expr(f"min(struct({_PLACE})) AS earliest"), F.expr("count(*) AS n"))
+
+
+def _later_occurrences(spans: DataFrame, firsts: DataFrame) -> DataFrame:
+    repeated = lookup(spans, firsts.filter("n > 1").drop("n"), ["high", "low"], "inner")
+    return repeated.filter(f"struct({_PLACE}) > earliest").select(*_PLACE.split(", "))
+
+
+def _later_windows(rows: DataFrame, firsts: DataFrame, width: int) -> DataFrame:
+    """The repeated windows of the stretches that do not go as a whole, which also hold every window's first occurrence.
+
+    The rivals for an anchor meet in one task if they are few. Otherwise their windows are dealt out one by one.
+    """
+    stretches = firsts.selectExpr("high", "earliest.*").filter("in_words").drop("in_words")
+    rivals = spool(lookup(stretches, stretches.groupBy("high").count().filter("count > 1"), ["high"], "inner"))
+
+    def hashed(condition: str) -> DataFrame:
+        wanted = _with_spans(rows, rivals.filter(condition).drop("count"), "inner")
+        return map_batches(wanted, partial(_hash_windows, width=width), _WINDOWS)
+
+    def one_by_one(lists: DataFrame) -> DataFrame:
+        place = ["doc_id", "variant", "first + i AS first", f"first + i + {width} AS stop", "true AS in_words"]
+        return lists.selectExpr("*", "posexplode(lows) AS (i, low)").selectExpr(*place, "high", "low")
+
+    few = one_by_one(hashed(f"count <= {_MAX_RIVALS_IN_A_TASK}").repartition("high"))
+    few = few.selectExpr("*", "row_number() OVER (PARTITION BY high, low ORDER BY doc_id, variant, first) AS n")
+    many = one_by_one(hashed(f"count > {_MAX_RIVALS_IN_A_TASK}"))
+    return few.filter("n > 1").drop("high", "low", "n").union(_later_occurrences(many, _first_occurrences(many)))
 
 
 def _hash_spans(batches: Batches, rule: SpanRule) -> Batches:
     for batch in in_small_batches(batches):
-        owners, places, digests = [], [], []
+        owners, places, in_words, digests = [], [], [], []
         for row, (text,) in enumerate(tuples(batch, "text")):
             words = [sentence.lower().split() for sentence in sentences(text)]
             plain = [" ".join([*sentence, ""]).encode() for sentence in words]
             spans = sorted(rule.spans([len(sentence) for sentence in words]))
-            owners += [row] * len(spans)
+            hashes = _word_hashes(text)
+            stretches = _stretches(hashes, rule.window_words)
+            owners += [row] * (len(spans) + len(stretches))
+            in_words += [False] * len(spans) + [True] * len(stretches)
             places += spans
             digests += [xxhash.xxh3_128_digest(b"".join(plain[first:stop])) for first, stop in spans]
+            for first, stop, anchor in stretches:
+                places.append((first, stop))
+                digests.append(anchor.to_bytes(8) + xxhash.xxh3_64_digest(hashes[first:stop]))
         if owners:
             first, stop = np.array(places, np.int32).T
             high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
-            columns = [*batch.select(["doc_id", "variant"]).take(owners).columns, first, stop, high, low]
-            yield pa.record_batch(columns, names=["doc_id", "variant", "first", "stop", "high", "low"])
+            columns = [*batch.select(["doc_id", "variant"]).take(owners).columns, first, stop, in_words, high, low]
+            yield pa.record_batch(columns, names=["doc_id", "variant", "first", "stop", "in_words", "high", "low"])
+
+
+def _word_hashes(text: str) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, text.lower().split())), np.uint64)
+
+
+def _stretches(hashes: np.ndarray, width: int) -> list[tuple[int, int, int]]:
+    """``(first, stop, anchor)`` for each stretch, in words. Of phrases that tie, the first is the anchor."""
+    if len(hashes) < width:
+        return []
+    phrases, length = hashes, min(_ANCHOR_WORDS, width)
+    for step in _doublings(length):
+        phrases = (phrases[:-step] ^ phrases[:-step] >> 29) * 0x9E3779B97F4A7C15 + phrases[step:]
+    lowest = np.arange(len(phrases))
+    for step in _doublings(width - length + 1):
+        values = phrases[lowest]
+        lowest = np.where(values[step:] < values[:-step], lowest[step:], lowest[:-step])
+    firsts = np.flatnonzero(np.diff(lowest, prepend=-1))
+    stops = [*(firsts[1:] + width - 1).tolist(), len(hashes)]
+    return list(zip(firsts.tolist(), stops, phrases[lowest[firsts]].tolist()))
+
+
+def _doublings(length: int) -> list[int]:
+    """The steps by which a run of one item grows to ``length``, each at most doubling it."""
+    return [min(1 << i, length - (1 << i)) for i in range((length - 1).bit_length())]
+
+
+def _hash_windows(batches: Batches, width: int) -> Batches:
+    for batch in in_small_batches(batches):
+        owners, firsts, anchors, offsets, digests = [], [], [], [0], bytearray()
+        for row, (text, stretches) in enumerate(tuples(batch, "text", "spans")):
+            hashes = _word_hashes(text).tobytes()
+            for stretch in stretches:
+                starts = range(stretch["first"], stretch["stop"] - width + 1)
+                digests += b"".join([xxhash.xxh3_64_digest(hashes[8 * i : 8 * (i + width)]) for i in starts])
+                owners.append(row)
+                firsts.append(stretch["first"])
+                anchors.append(stretch["high"])
+                offsets.append(offsets[-1] + len(starts))
+        lows = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(digests, "<i8")))
+        columns = [*batch.select(["doc_id", "variant"]).take(owners).columns, np.int32(firsts), anchors, lows]
+        yield pa.record_batch(columns, names=["doc_id", "variant", "first", "high", "lows"])
 
 
 def _cut_spans(batches: Batches) -> Batches:
@@ -121,13 +218,19 @@ def _cut_spans(batches: Batches) -> Batches:
 
 def _without(text: str, spans: list[dict[str, int]]) -> tuple[str, int, list[tuple[int, int]]]:
     """What is left of ``text``, the number of sentences that ``spans`` cover, and their merged character ranges."""
-    covered = {number for span in spans for number in range(span["first"], span["stop"])}
+    by_sentence = list(accumulate(map(len, sentences(text)), initial=0))
+    by_word = [0, *(word.end() for word in _WORD.finditer(text))]
+
+    def characters(span: dict[str, int]) -> tuple[int, int]:
+        borders = by_word if span["in_words"] else by_sentence
+        return borders[span["first"]], borders[span["stop"]]
+
     kept, ranges, position = [], [], 0
-    for number, sentence in enumerate(sentences(text)):
-        if number not in covered:
-            kept.append(sentence)
-        else:
-            start = ranges.pop()[0] if number - 1 in covered else position
-            ranges.append((start, position + len(sentence)))
-        position += len(sentence)
-    return "".join(kept), len(covered), ranges
+    for start, stop in sorted(map(characters, spans)):
+        kept.append(text[position:start])
+        if ranges and start <= position:
+            start = ranges.pop()[0]
+        position = max(position, stop)
+        ranges.append((start, position))
+    inside = (bisect_right(by_sentence, stop) - bisect_left(by_sentence, start) for start, stop in ranges)
+    return "".join([*kept, text[position:]]), sum(max(n_borders - 1, 0) for n_borders in inside), ranges
