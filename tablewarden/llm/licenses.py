@@ -29,6 +29,13 @@ _PASSAGES = r"""concat(
         paragraph -> contains(paragraph.passage, '\n')),
     IF(size(paragraphs) > 1, array(struct('text' AS scope, 1 AS number, plain AS passage)), array()))"""
 
+_PAIRS = """IF(size(words) < 2, array(),
+    array_distinct(transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))))"""
+
+_NO_RUNS = """CAST(struct(array(), array()) AS struct<
+    runs array<struct<scope string, number int, pairs array<string>>>,
+    found array<struct<best struct<negated_dice double, license string, scope string, number int>, stop int>>>)"""
+
 
 def license_scan(spark: SparkSession, source: str, min_dice: float = 0.8) -> DataFrame:
     """Find the licences that each document states."""
@@ -41,21 +48,24 @@ def scan_licenses(
     """One row per document: its best ``license`` and ``dice``, all its ``licenses``, and the ``matches``.
 
     Text is lower-cased, cut into runs of letters and digits, and "licence" is respelled. Every sentence, line and
-    paragraph and the whole text is a passage, so that a notice is found in a long document. A passage matches the
-    template with the highest coefficient if that reaches ``min_dice``; of equals, the first by name. A match names
-    the passage by ``scope`` and ``number``, a sentence by the number of its line, and the best comes first.
+    paragraph, every run of paragraphs and the whole text is a passage, so that a licence is found in a long document.
+    A passage matches the template with the highest coefficient if that reaches ``min_dice``; of equals, the first by
+    name. A match names the passage by ``scope`` and ``number``, a sentence by the number of its line and a run by its
+    first paragraph, and the best comes first. Of overlapping runs that match one licence, only the best is listed.
 
     A document without a match, such as a null, empty or one-word text, has a null ``license`` and empty lists.
     """
     wordings = [(name, bigrams(wording)) for name, listed in templates.items() for wording in listed]
     if not 0 < min_dice <= 1 or not wordings or not all(pairs for _, pairs in wordings):
         raise ValueError("a scan needs templates of two words or more, and a coefficient in (0, 1]")
-    ranked = let(
-        f"sort_array(filter(transform({_PASSAGES}, p -> {_best_match(wordings, min_dice)}), m -> m IS NOT NULL))",
-        plain=_NORMALISED,
+    best = let(_best_match(wordings, min_dice), words=_words("p.passage"), pairs=_PAIRS)
+    found = let(
+        f"sort_array(concat(array_compact(transform({_PASSAGES}, p -> {best})), {_run_matches(wordings, min_dice)}))",
         lines=r"split(plain, '\n')",
         paragraphs=r"split(plain, r'\n *+\n[ \n]*')",
     )
+    widest = let(_widest_match(wordings, min_dice), words=_words("plain"), pairs=_PAIRS)
+    ranked = let(f"IF(widest IS NULL, array(), {found})", plain=_NORMALISED, widest=widest)
     match = "struct(m.license AS license, -m.negated_dice AS dice, m.scope AS scope, m.number AS number)"
     return texts(docs).selectExpr("doc_id", f"transform({ranked}, m -> {match}) AS matches").selectExpr(
         "doc_id",
@@ -72,31 +82,82 @@ def bigrams(wording: str) -> set[str]:
     return {f"{first} {second}" for first, second in pairwise(words)}
 
 
+def _widest_match(wordings: Sequence[tuple[str, set[str]]], min_dice: float) -> str:
+    """SQL for the most bigrams that a matching passage of a text with ``pairs`` can have, or null if none can match.
+
+    At best a passage consists of just the bigrams that the whole text shares with a template.
+    """
+
+    def suffices(n_shared: str) -> str:
+        return f"2 * {n_shared} / ({n_shared} + size(t.pairs)) >= {min_dice}D"
+
+    possible = f"{suffices('size(common)')} AND {suffices('size(array_intersect(common, t.pairs))')}"
+    largest = f"array_max(transform({_listed(wordings)}, t -> IF({possible}, size(t.pairs), NULL)))"
+    return let(f"ceil({largest} * {2 / min_dice - 1}D)", common=_common(wordings))
+
+
+def _run_matches(wordings: Sequence[tuple[str, set[str]]], min_dice: float) -> str:
+    """SQL for the matches of the runs of ``paragraphs`` that are more than one of them and less than all.
+
+    One pass carries the runs that end at each paragraph until they outgrow ``widest``. Each holds the bigrams of the
+    next shorter one and is dropped if it has no more, which bounds their number however much the text repeats itself.
+    """
+    extended = "transform(so_far.runs, r -> struct(r.scope, r.number, array_union(r.pairs, added) AS pairs))"
+    begun = "array(struct('paragraphs' AS scope, n AS number, own AS pairs))"
+    judged = f"transform(runs, p -> struct({let(_best_match(wordings, min_dice), pairs='p.pairs')} AS best, n AS stop))"
+    step = let(
+        f"struct(runs AS runs, concat(so_far.found, filter({judged}, f -> f.best IS NOT NULL)) AS found)",
+        words="worded[n - 1]",
+        own=_PAIRS,
+        added="concat(own, array_compact(array(concat(try_element_at(get(worded, n - 2), -1), ' ', get(words, 0)))))",
+        fitting=f"filter(concat({extended}, {begun}), r -> size(r.pairs) <= widest)",
+        runs="filter(fitting, (r, k) -> NOT size(r.pairs) <=> size(get(fitting, k + 1).pairs))",
+    )
+
+    def rank(run: str) -> str:
+        return f"array({run}.best.negated_dice, {run}.stop - {run}.best.number, {run}.stop)"
+
+    rivals = "o.best.license = f.best.license AND o.best.number <= f.stop AND f.best.number <= o.stop"
+    is_beaten = f"exists(found, o -> {rivals} AND {rank('o')} < {rank('f')})"
+    is_run = "f.stop > f.best.number AND f.stop - f.best.number + 1 < size(paragraphs)"
+    return let(
+        f"transform(filter(found, f -> {is_run} AND NOT {is_beaten}), f -> f.best)",
+        worded=f"transform(paragraphs, paragraph -> {_words('paragraph')})",
+        found=f"aggregate(sequence(1, size(worded)), {_NO_RUNS}, (so_far, n) -> {step}).found",
+    )
+
+
 def _best_match(wordings: Sequence[tuple[str, set[str]]], min_dice: float) -> str:
-    """SQL for the best template of passage ``p``, or null.
+    """SQL for the best template of passage ``p`` with the bigrams ``pairs``, or null.
 
     A passage shares with a template at most as many bigrams as the template has, and at most as many as it has in
     common with all templates together. Only a template that could reach ``min_dice`` by these sizes is compared.
     """
-    known = ", ".join(f"'{pair}'" for pair in sorted(set().union(*(pairs for _, pairs in wordings))))
-    listed = ", ".join(f"struct({_quoted(name)} AS license, {_array(pairs)} AS pairs)" for name, pairs in wordings)
     smallest = min(len(pairs) for _, pairs in wordings)
 
     def dice(n_shared: str, n_template: str | int = "size(t.pairs)") -> str:
         return f"2 * {n_shared} / (size(pairs) + {n_template})"
 
-    candidates = f"filter(array({listed}), t -> {dice('least(size(common), size(t.pairs))')} >= {min_dice}D)"
+    candidates = f"filter({_listed(wordings)}, t -> {dice('least(size(common), size(t.pairs))')} >= {min_dice}D)"
     scored = f"""transform({candidates}, t -> struct(
         -({dice("size(array_intersect(common, t.pairs))")}) AS negated_dice,
         t.license AS license, p.scope AS scope, p.number AS number))"""
     best = f"array_min(filter({scored}, m -> -m.negated_dice >= {min_dice}D))"
-    return let(
-        f"IF({dice('size(common)', smallest)} >= {min_dice}D, {best}, NULL)",
-        words=r"array_remove(split(replace(replace(p.passage, '\n', ' '), '\t', ' '), ' '), '')",
-        pairs="""IF(size(words) < 2, array(),
-            array_distinct(transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))))""",
-        common=f"filter(pairs, pair -> pair IN ({known}))",
-    )
+    return let(f"IF({dice('size(common)', smallest)} >= {min_dice}D, {best}, NULL)", common=_common(wordings))
+
+
+def _words(passage: str) -> str:
+    return rf"array_remove(split(replace(replace({passage}, '\n', ' '), '\t', ' '), ' '), '')"
+
+
+def _common(wordings: Sequence[tuple[str, set[str]]]) -> str:
+    known = ", ".join(f"'{pair}'" for pair in sorted(set().union(*(pairs for _, pairs in wordings))))
+    return f"filter(pairs, pair -> pair IN ({known}))"
+
+
+def _listed(wordings: Sequence[tuple[str, set[str]]]) -> str:
+    listed = ", ".join(f"struct({_quoted(name)} AS license, {_array(pairs)} AS pairs)" for name, pairs in wordings)
+    return f"array({listed})"
 
 
 def _array(pairs: Iterable[str]) -> str:

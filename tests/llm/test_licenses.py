@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+from itertools import combinations
 
 import pytest
 import regex
@@ -20,10 +21,12 @@ def pairs_of(text: str) -> set:
 WORDINGS = [(name, pairs_of(wording)) for name, listed in TEMPLATES.items() for wording in listed]
 
 
-def brute_force(text: str | None) -> tuple:
+def brute_force(text: str | None, with_runs: bool = False) -> tuple:
     text = text or ""
     sentences = regex.split(r"\n|[.!?][ \t]+(?=\p{Lu})", text)
-    passages = map(pairs_of, {*sentences, *text.split("\n"), *re.split(r"\n *\n", text), text})
+    paragraphs = re.split(r"\n *\n", text)
+    runs = (" ".join(paragraphs[i:j]) for i, j in combinations(range(len(paragraphs) + 1), 2)) if with_runs else ()
+    passages = map(pairs_of, {*sentences, *text.split("\n"), *paragraphs, *runs, text})
     best = [min((-2 * len(own & its) / (len(own) + len(its)), name) for name, its in WORDINGS) for own in passages]
     matches = sorted(match for match in best if -match[0] >= 0.8)
     top = (matches[0][1], -matches[0][0]) if matches else (None, None)
@@ -71,6 +74,21 @@ def test_a_notice_in_the_middle_of_a_long_line_is_found_once(spark):
     }
 
 
+def test_a_licence_of_several_paragraphs_is_found_between_other_paragraphs(spark):
+    two, three = (TEMPLATES[f"BSD-{n}-Clause"][0].replace(" THIS SOFTWARE IS", "\n\nTHIS SOFTWARE IS") for n in (2, 3))
+    bodies = [two, three, "\n\n".join(textwrap.wrap(three, 80)), f"{two}\n\n{prose(3)}\n\n{three}", two[150:-150]]
+    bodies += ["Released under\n\nthe MIT License", "Released under the MIT License\n\nEnd", "\n\n".join(["Menu"] * 30)]
+    rows = [(i, f"{prose(1, 30)}\n\nTerms\n\n{body}\n\n{prose(2, 30)}") for i, body in enumerate(bodies)]
+    scanned = scan_licenses(corpus(spark, rows))
+    assert_rows(summary(scanned), [(i, *brute_force(text, with_runs=True)) for i, text in rows])
+
+    matches = dict(scanned.select("doc_id", "matches").collect())
+    assert matches[0] == [("BSD-2-Clause", 1.0, "paragraphs", 3)]
+    assert matches[1] == matches[2] == [("BSD-3-Clause", 1.0, "paragraphs", 3)]
+    assert matches[3] == [("BSD-2-Clause", 1.0, "paragraphs", 3), ("BSD-3-Clause", 1.0, "paragraphs", 6)]
+    assert matches[6] == [("MIT", 1.0, "line", 5)]
+
+
 def test_the_threshold_is_inclusive_and_ties_go_to_the_first_name(spark):
     templates = {"Second's": ["a b c d e f"], "First": ["a b c d e g"], "Long": ["a b c d e h i j k l m"]}
     scanned = scan_licenses(corpus(spark, [(1, "x\nA b c d e z"), (2, "a b c d y z")]), templates)
