@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators import request_replay
+from tablewarden.operators.components import with_component
 from tablewarden.operators.history import apply_changes
 from tablewarden.operators.joins import lookup, union_all
 from tablewarden.operators.ordered import scan_in_order, split_hot_groups
 from tablewarden.operators.replay import Decision, State, replay
 from tablewarden.personnel import EMPLOYMENT, WRITE_REQUESTS
-from tablewarden.session import checkpoint
+from tablewarden.session import checkpoint, checkpoint_and_count
 from tablewarden.sources.store import Tables
 
 # The verdicts that do not abort a statement.
@@ -62,27 +63,35 @@ def _replay_by_size(screened: DataFrame, tables: Tables) -> DataFrame:
 def _replay_around(oversized: DataFrame, ordinary: DataFrame, tables: Tables) -> DataFrame:
     """Apply all that precedes a statement too large for a task, then its own requests person by person.
 
+    Such statements are judged together, in one wave, unless a chain of shared people links them.
     Only the keys that have been written are carried from one part to the next, as an overlay on the stored table.
     """
     tables = {name: tables[name] for name in ("employees", "departments", "employment")}
     stored, judged = tables["employment"], []
 
-    def starts(requests: DataFrame) -> DataFrame:
-        return requests.groupBy("statement_id").agg(F.expr("min(seq) AS start"))
-
     def commit(requests: DataFrame) -> None:
         judged.append(requests)
         changes = request_replay.applied_changes(union_all(judged).filter("committed"), order="struct(first_seq, seq)")
         tables["employment"] = apply_changes(stored, changes, EMPLOYMENT)
 
-    pending = checkpoint(lookup(ordinary, starts(ordinary), ["statement_id"]))
-    for statement_id, start in starts(oversized).orderBy("start").toLocalIterator():
-        commit(_replay_as_steps(pending.filter(f"start < {start}"), tables))
-        alone = request_replay.replay_by_person(oversized.filter(f"statement_id = {statement_id}"), tables)
-        is_clean = alone.filter(f"verdict NOT IN {HARMLESS}").isEmpty()
-        commit(alone.selectExpr("*", f"{start}L AS first_seq", f"{is_clean} AS committed"))
-        pending = pending.filter(f"start > {start}")
-    return union_all([*judged, _replay_as_steps(pending, tables)])
+    waves, last_wave = checkpoint_and_count(_waves(oversized, ordinary), "max(wave * is_oversized)")
+    oversized, ordinary = (checkpoint(lookup(part, waves, ["statement_id"])) for part in (oversized, ordinary))
+    fate = F.expr("min(seq) AS first_seq"), F.expr(f"bool_and(verdict IN {HARMLESS}) AS committed")
+    for wave in range(last_wave + 1):
+        commit(_replay_as_steps(ordinary.filter(f"wave = {wave}"), tables))
+        alone = request_replay.replay_by_person(oversized.filter(f"wave = {wave}"), tables)
+        commit(checkpoint(lookup(alone, alone.groupBy("statement_id").agg(*fate), ["statement_id"])))
+    return union_all([*judged, _replay_as_steps(ordinary.filter(f"wave > {last_wave}"), tables)])
+
+
+def _waves(oversized: DataFrame, ordinary: DataFrame) -> DataFrame:
+    """Each statement's ``wave``: the number of earlier oversized statements that shared people link to it."""
+    requests = oversized.selectExpr("*", "1 AS is_oversized").unionByName(ordinary.selectExpr("*", "0 AS is_oversized"))
+    nodes = "array_compact(array(xxhash64(statement_id), IF(settled IS NULL, xxhash64(written.fio), NULL)))"
+    statements = with_component(requests, nodes, "component").groupBy("component", "statement_id", "is_oversized")
+    starts = checkpoint(statements.agg(F.expr("min(seq) AS start")))
+    counted = scan_in_order(starts, ["component"], "start", totals={"n_oversized": "is_oversized"})
+    return counted.selectExpr("statement_id", "is_oversized", "n_oversized - is_oversized AS wave")
 
 
 def _replay_as_steps(screened: DataFrame, tables: Tables) -> DataFrame:

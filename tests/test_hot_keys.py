@@ -2,11 +2,13 @@
 
 import random
 from itertools import accumulate, groupby
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
 from tablewarden import Store
+from tablewarden.operators import request_replay
 from tablewarden.operators.components import connected_components
 from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordered import scan_in_order
@@ -133,6 +135,28 @@ def test_a_statement_too_large_for_a_task_is_still_all_or_nothing(large, tmp_pat
     assert f"'{deleted_note}' -> ''" in Store(large, target)["audit_log"].filter("action = 'delete'").first().change
 
 
+def test_oversized_statements_about_different_people_are_judged_in_one_pass(large, tmp_path, target):
+    def set_note(seq, note, statement, row):
+        return request(seq, "update", row, edited(row, descriptor=note), statement, columns=["descriptor"])
+
+    # Each statement is made large by requests for people who have no such row.
+    requests = [set_note(100 * n + i, "Lost", n, edited(E5, fio=f"{n} {i}")) for n in (1, 2, 3) for i in range(14)]
+    requests += [set_note(150, "Kept", 1, E5), set_note(250, "Undone", 2, E1), set_note(251, None, 2, E1)]
+    requests += [request(260, "delete", E5), set_note(350, "Too late", 3, E5), request(400, "delete", E1)]
+    tables = {
+        "write_requests": requests,
+        "grant_statements": [(1, NOON, "grant", "role_head", "v_employment_head_edit", "all", None)],
+    }
+    with patch.object(request_replay, "replay_by_person", wraps=request_replay.replay_by_person) as passes:
+        outcomes = view_writes.atomic_statement_replay(large, write_store(tmp_path / "source", OFFICE | tables), target)
+
+    expected = [(1, "committed", 1), (2, "rolled_back", 0), (260, "committed", 1), (3, "committed", 0)]
+    assert_rows(outcomes.select("statement_id", "outcome", "n_applied"), [*expected, (400, "committed", 1)])
+    deleted = " ".join(row.change for row in Store(large, target)["audit_log"].filter("action = 'delete'").collect())
+    assert "'Kept' -> ''" in deleted and "'Backend' -> ''" in deleted
+    assert passes.call_count == 2
+
+
 def test_taint_follows_long_chains(session, tmp_path):
     changes, expected = [], []
     for chain, length in enumerate((15, 20, 36)):
