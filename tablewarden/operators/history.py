@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tablewarden.functions.predicates import all_present
 from tablewarden.model import Table
 from tablewarden.operators.changes import each_once
-from tablewarden.operators.joins import broadcast_if_small, last_per_key, lookup, union_all
+from tablewarden.operators.joins import last_per_key, lookup, union_all
 from tablewarden.operators.ordered import scan_in_order
+from tablewarden.operators.sieve import without_keys
 from tablewarden.personnel import SNAPSHOT
 from tablewarden.session import checkpoint_and_count
 from tablewarden.sources.store import Tables
@@ -53,9 +54,9 @@ def latest_events(changes: DataFrame, table: Table) -> DataFrame:
 
 
 def overlay(snapshot: DataFrame, latest: DataFrame, table: Table, n_keys: int | None = None) -> DataFrame:
-    """``snapshot`` with the keys of ``latest_events`` replaced or removed. For few keys it is not shuffled."""
+    """``snapshot`` with the keys of ``latest_events`` replaced or removed. If counted, they spare it a full shuffle."""
     keys = latest.selectExpr(*table.key)
-    untouched = lookup(snapshot, keys if n_keys is None else broadcast_if_small(keys, n_keys), table.key, "anti")
+    untouched = lookup(snapshot, keys, table.key, "anti") if n_keys is None else without_keys(snapshot, keys, n_keys)
     present = latest.filter("after IS NOT NULL")
     return untouched.selectExpr(*table.columns).union(present.selectExpr(*_flattened(table, "after")))
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.joins import attach, union_all
+from tablewarden.operators.sieve import Sieve
 from tablewarden.personnel import HEAD_CAP, STAFF_CAP
-from tablewarden.session import max_group_rows
 from tablewarden.sources.store import Tables
 
 _SHARE_LIMIT = f"CAST(IF(n_headed > 0, {HEAD_CAP}, {STAFF_CAP}) AS DECIMAL(8,2)) AS share_limit"
@@ -18,14 +18,12 @@ _SHARE_LIMIT = f"CAST(IF(n_headed > 0, {HEAD_CAP}, {STAFF_CAP}) AS DECIMAL(8,2))
 def concerning(tables: Tables, rows: DataFrame, *names: str) -> Tables:
     """``tables`` for judging ``rows``, whose SQL expressions ``names`` give the people that they concern.
 
-    If the rows are few, ``employees`` and ``employment`` are cut down to those people as they are scanned, so
-    a small batch never shuffles the large tables. Otherwise the tables are returned whole.
+    ``employees`` and ``employment`` are cut down as they are scanned, so a batch shuffles only its own part of the
+    large tables. All rows of those people are kept, and if the batch is large some of other people too.
     """
-    if rows.count() > max_group_rows(rows.sparkSession):
-        return tables
-    named = F.broadcast(rows.selectExpr(f"explode(array_distinct(array({', '.join(names)}))) AS fio"))
+    named = Sieve(rows.selectExpr(f"explode(array_distinct(array({', '.join(names)}))) AS fio"), rows.count())
     by_person = (name for name in ("employees", "employment") if name in tables)
-    return ChainMap({name: tables[name].join(named, "fio", "semi") for name in by_person}, tables)
+    return ChainMap({name: named.passed(tables[name]) for name in by_person}, tables)
 
 
 def person_facts(tables: Tables, directory: bool = False) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql.types import MapType, StringType, StructType
 from tablewarden.operators.components import with_component
 from tablewarden.operators.joins import broadcast_if_small, union_all
 from tablewarden.operators.ordered import scan_in_order, split_hot_groups
+from tablewarden.operators.sieve import Sieve
 from tablewarden.operators.tasks import Batches, map_batches, tuples
 from tablewarden.session import checkpoint, checkpoint_and_count, max_group_rows, spool_and_count
 
@@ -75,6 +76,7 @@ def replay(
 
     cold, hot = _with_group(steps.filter("cells IS NOT NULL"), group), None
     if load > limit:
+        stored = Sieve(steps.selectExpr("explode(cells) AS cell"), load).passed(stored)
         cold, hot = split_hot_groups(cold, ["_group"], "size(cells)")
     cold = cold.selectExpr("*", "0L AS _slice")
     decided = [steps.filter("cells IS NULL").drop(*_RULE_INPUT)]
