@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.predicates import as_column, is_true
 from tablewarden.model import Table
 from tablewarden.operators.joins import union_all
+from tablewarden.operators.sieve import Sieve
 from tablewarden.session import checkpoint_and_count
 
 Assignments = Mapping[str, Column | str]
@@ -100,3 +101,10 @@ def in_statement_order(statements: Sequence[DataFrame]) -> DataFrame:
 def each_once(deliveries: DataFrame) -> DataFrame:
     """Drop the repeats of an at-least-once feed, in which rows with one ``seq`` are copies."""
     return deliveries.dropDuplicates(["seq"])
+
+
+def each_once_in_place(deliveries: DataFrame) -> DataFrame:
+    """``each_once`` for a stored feed of wide rows: it is scanned three times, but only repeated rows are shuffled."""
+    marked = deliveries.selectExpr("*", "xxhash64(seq) AS _delivery")
+    repeated = Sieve(*checkpoint_and_count(marked.groupBy("_delivery").count().filter("count > 1").drop("count")))
+    return repeated.rest(marked).unionByName(each_once(repeated.passed(marked))).drop("_delivery")

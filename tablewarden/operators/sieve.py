@@ -46,11 +46,12 @@ class Sieve:
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
-    """An exact anti join that shuffles only the rows which a ``Sieve`` of ``keys`` passes."""
+    """An exact anti join that shuffles only the rows which a ``Sieve`` of ``keys`` passes, and those only once."""
     sieve = Sieve(keys, n_keys)
     if n_keys <= max_group_rows(keys.sparkSession):
         return sieve.rest(rows)
-    return sieve.rest(rows).unionByName(lookup(sieve.passed(rows), keys, keys.columns, "anti"))
+    passed_by_chance = checkpoint(lookup(sieve.passed(rows), keys, keys.columns, "anti"))
+    return sieve.rest(rows).unionByName(passed_by_chance)
 
 
 def _place(key: Sequence[str], n_blocks: int) -> tuple[str, str, str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.errors import StoreError
 from tablewarden.operators.audited import AuditedTransaction
-from tablewarden.operators.changes import each_once
+from tablewarden.operators.changes import each_once_in_place
 from tablewarden.operators.history import apply_changes
 from tablewarden.operators.joins import union_all
 from tablewarden.personnel import EMPLOYMENT
@@ -92,8 +92,8 @@ def recovery_drill(spark: SparkSession, source: str, target: str | None = None)
         export(store, backup.path, ["employment"])
     if not live.release:
         changes = store["employment_changes"]
-        latest = apply_changes(store["employment"], changes, EMPLOYMENT)
-        live = live.publish(live.path, replace={"employment": latest, "employment_changes": each_once(changes)})
+        latest, archive = apply_changes(store["employment"], changes, EMPLOYMENT), each_once_in_place(changes)
+        live = live.publish(live.path, replace={"employment": latest, "employment_changes": archive})
     for issue_statement in _DRILL[live.release - 1 :]:
         issue_statement(transaction := AuditedTransaction(live))
         live = transaction.commit(live.path)

@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 
 from tablewarden import Store
+from tablewarden.operators.changes import each_once_in_place
 from tablewarden.operators.sieve import Sieve, without_keys
-from tablewarden.plans import view_writes
+from tablewarden.plans import backups, view_writes
 from tablewarden.session import summary_frame
-from tests.seeds import E5, NOON, OFFICE, edited, request
+from tests.seeds import E5, NOON, OFFICE, change, edited, request
 from tests.support import assert_rows, write_store
 
 
@@ -87,3 +88,24 @@ def test_replayed_statements_do_not_shuffle_other_people(large, tmp_path, target
         outcomes = view_writes.atomic_statement_replay(large, source, target)
     assert_rows(outcomes.select("outcome", "n_applied"), [("committed", 2)] * 30)
     assert_rows(Store(large, target)["employment"], moved + BYSTANDERS)
+
+
+@pytest.mark.parametrize("n_repeated", [0, 5, 200])
+def test_a_feed_loses_exactly_its_repeats(large, n_repeated):
+    rows = [(seq, f"Note {seq}") for seq in (None, *range(500))]
+    feed = summary_frame(large, rows + rows[:n_repeated] * 2, "seq bigint, note string")
+    assert_rows(each_once_in_place(feed), rows)
+
+
+def test_a_drill_does_not_shuffle_unchanged_rows_and_restores_each_state_once(large, tmp_path, target):
+    moved = [edited(row, position="Technician", dept_no=1 + i % 2) for i, row in enumerate(CREW)]
+    changes = [change(1 + i, row, moved[i]) for i, row in enumerate(CREW)]
+    others = [edited(row, dept_no=2) for row in BYSTANDERS]
+    source = crowded_store(tmp_path, employment=CREW + others, employment_changes=changes + changes[:3])
+    with shuffling_at_most(large, BYSTANDER_BYTES / 4):
+        restored = backups.recovery_drill(large, source, target)
+
+    reviewed = [edited(row, descriptor="Reviewed") for row in moved]
+    states = enumerate([moved, reviewed, reviewed[1::2]])
+    with shuffling_at_most(large, 0):
+        assert_rows(restored, [(point, *row) for point, rows in states for row in rows + others])
