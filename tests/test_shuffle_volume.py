@@ -109,3 +109,16 @@ def test_a_drill_does_not_shuffle_unchanged_rows_and_restores_each_state_once(la
     states = enumerate([moved, reviewed, reviewed[1::2]])
     with shuffling_at_most(large, 0):
         assert_rows(restored, [(point, *row) for point, rows in states for row in rows + others])
+
+
+def test_replayed_requests_shuffle_only_the_notes_of_the_rows_that_they_change(large, tmp_path, target):
+    side_jobs = [edited(CREW[i % len(CREW)], position=f"Post {i}", descriptor=noise(i)) for i in range(1500)]
+    noted = [edited(row, descriptor=f"Note {i}") for i, row in enumerate(CREW)]
+    requests = [request(1 + i, "update", row, noted[i]) for i, row in enumerate(CREW)]
+    requests += [request(101 + i, "delete", row) for i, row in enumerate(CREW)]
+    source = crowded_store(tmp_path, employment=CREW + side_jobs, write_requests=requests)
+    with shuffling_at_most(large, sum(len(row[-1]) for row in side_jobs) / 2):
+        verdicts = view_writes.view_write_replay(large, source, target, archive=True)
+    assert_rows(verdicts.select("verdict"), [("applied",)] * 120)
+    recorded = Store(large, target)["employment_changes"].select("old_row.descriptor", "new_row.descriptor")
+    assert_rows(recorded.toDF("old", "new"), [pair for *_, note in noted for pair in ((E5[-1], note), (note, None))])
