@@ -32,6 +32,8 @@ from tablewarden.personnel import (
 from tablewarden.session import spool, summary_frame
 from tablewarden.sources.store import Store, Tables
 
+_ASSIGNMENT_VIEWS = {EMPLOYEE_ROLE: "v_employment_self", HEAD_ROLE: WRITABLE_VIEW}
+
 # A built store's files hold ranges of what one login's policies filter on, so that its reads skip most of them.
 _FILE_ORDER = {
     "employees": ("fio",),
@@ -198,13 +200,23 @@ def view_store_publish(spark: SparkSession, source: str, target: str | None = No
     """Publish the six per-user views for every login, and return their rows side by side.
 
     Each view is a table of its own, with ``login_name`` and only its own columns. Files are sorted by login,
-    so ``read_published_view`` skips most of each.
+    so ``read_published_view`` skips most of each. The assignments are joined to logins once for each role, and
+    the role's other views start from that result.
     """
     store = Store(spark, source)
-    views = {name: policies.view_rows(store, view).sortWithinPartitions("login_name") for name, view in VIEWS.items()}
     readers = store["role_members"].filter(f"role_name IN {POLICY_ROLES}").distinct()
+    tables = policies.tables_by_role(store, readers)
+
+    def by_login(name: str, assignments: DataFrame | None = None) -> DataFrame:
+        return policies.view_rows(tables[VIEWS[name].role], VIEWS[name], assignments).sortWithinPartitions("login_name")
+
+    def other_views(written: Tables) -> Tables:
+        roles = {name: view.role for name, view in VIEWS.items() if name not in written}
+        return {name: by_login(name, written[_ASSIGNMENT_VIEWS[role]]) for name, role in roles.items()}
+
+    views = {name: by_login(name) for name in _ASSIGNMENT_VIEWS.values()}
     destination = store.at(target)
-    published = destination.publish(destination.path, replace={**views, "view_readers": readers})
+    published = destination.publish(destination.path, replace={**views, "view_readers": readers}, derive=other_views)
     rows = union_all(published[name].selectExpr("*", f"'{name}' AS view_name") for name in VIEWS)
     return rows.selectExpr("login_name", "view_name", *dict.fromkeys((*EMPLOYMENT.columns, *DEPARTMENTS.columns)))
 

@@ -10,7 +10,7 @@ import pytest
 from tablewarden import Store
 from tablewarden.operators.changes import each_once_in_place
 from tablewarden.operators.sieve import Sieve, without_keys
-from tablewarden.plans import backups, view_writes
+from tablewarden.plans import access, backups, view_writes
 from tablewarden.session import summary_frame
 from tests.seeds import E5, NOON, OFFICE, change, edited, request
 from tests.support import assert_rows, write_store
@@ -122,3 +122,14 @@ def test_replayed_requests_shuffle_only_the_notes_of_the_rows_that_they_change(l
     assert_rows(verdicts.select("verdict"), [("applied",)] * 120)
     recorded = Store(large, target)["employment_changes"].select("old_row.descriptor", "new_row.descriptor")
     assert_rows(recorded.toDF("old", "new"), [pair for *_, note in noted for pair in ((E5[-1], note), (note, None))])
+
+
+def test_publishing_views_shuffles_the_assignments_of_people_without_a_login_once(large, tmp_path, target):
+    source = crowded_store(tmp_path, employment=[E5, *BYSTANDERS])
+    # Once whole to meet their head, and once as names to list each a single time.
+    with shuffling_at_most(large, BYSTANDER_BYTES * 1.75):
+        access.view_store_publish(large, source, target)
+    published = Store(large, target)
+    assert published.release == 1
+    assert_rows(published["v_employees_for_head"], [("alice", row[0]) for row in (E5, *BYSTANDERS)])
+    assert_rows(published["v_departments_for_employee"], [("denis", *E5[1:3], "Alice")])
