@@ -7,6 +7,7 @@ login and time, so that the history jobs can restore the table as it stood betwe
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +20,12 @@ from tablewarden.operators import writable_view as view
 from tablewarden.operators.audited import AuditedTransaction, publish_audited
 from tablewarden.operators.changes import Assignments, as_deletes, each_once
 from tablewarden.operators.history import apply_changes
-from tablewarden.operators.joins import broadcast_if_small, first_per_key, flag_members, lookup, union_all
+from tablewarden.operators.joins import first_per_key, flag_members, lookup, union_all
 from tablewarden.operators.ordered import scan_in_order
 from tablewarden.operators.people import concerning, person_facts, with_workload
 from tablewarden.operators.privileges import with_permission
 from tablewarden.operators.request_replay import applied_changes, replay_requests, screen
+from tablewarden.operators.sieve import Sieve, without_keys
 from tablewarden.operators.statement_replay import HARMLESS, committed_changes, replay_statements
 from tablewarden.operators.view_statement import update_through_view
 from tablewarden.personnel import (
@@ -137,7 +139,8 @@ def view_delete(spark: SparkSession, source: str, target: str | None = None, arc
     """
     store = Store(spark, source)
     key = list(ASSIGNMENT_KEY)
-    reached = view.reaching(*_requests(store, "action = 'delete'")).selectExpr(
+    deletes, tables = _requests(store, "action = 'delete'")
+    reached = view.reaching(deletes, _only_callers(tables, deletes)).selectExpr(
         "seq",
         "statement_id",
         "session_login AS username",
@@ -152,7 +155,7 @@ def view_delete(spark: SparkSession, source: str, target: str | None = None, arc
     accepted = lookup(reached, refused, ["statement_id"], "anti")
     removed, n_removed = checkpoint_and_count(first_per_key(accepted, key))
     changes = as_deletes(removed, EMPLOYMENT, "seq", "statement_id AS txn_id", "username", "changed_on")
-    remaining = lookup(store["employment"], broadcast_if_small(removed.selectExpr(*key), n_removed), key, "anti")
+    remaining = without_keys(store["employment"], removed.selectExpr(*key), n_removed)
     outputs = {
         "employment": remaining.selectExpr(*EMPLOYMENT.columns),
         "refused_statements": refused.selectExpr("*", "'foreign_department' AS fault"),
@@ -261,6 +264,12 @@ def _requests(store: Store, condition: str) -> tuple[DataFrame, Tables]:
     return requests, _near(store, requests)
 
 
+def _only_callers(tables: Tables, requests: DataFrame) -> Tables:
+    """``tables`` with ``auth_user`` cut down, as it is scanned, to about the logins that ``requests`` name."""
+    logins = requests.selectExpr("explode(array_distinct(array(current_login, session_login))) AS login_name")
+    return ChainMap({"auth_user": Sieve(logins, requests.count()).passed(tables["auth_user"])}, tables)
+
+
 def _near(store: Store, requests: DataFrame) -> Tables:
     return concerning(store, requests, "old_key.fio", "new_row.fio")
 

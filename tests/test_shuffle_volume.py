@@ -133,3 +133,14 @@ def test_publishing_views_shuffles_the_assignments_of_people_without_a_login_onc
     assert published.release == 1
     assert_rows(published["v_employees_for_head"], [("alice", row[0]) for row in (E5, *BYSTANDERS)])
     assert_rows(published["v_departments_for_employee"], [("denis", *E5[1:3], "Alice")])
+
+
+def test_deletes_shuffle_neither_the_remaining_assignments_nor_idle_logins(large, tmp_path, target):
+    requests = [request(1 + i, "delete", row, statement=1 + i // 2) for i, row in enumerate(CREW)]
+    requests.append(request(99, "delete", CREW[0], statement=1, session="bob"))
+    logins = OFFICE["auth_user"] + [(f"idle_{i}", row[0]) for i, row in enumerate(BYSTANDERS)]
+    source = crowded_store(tmp_path, write_requests=requests, auth_user=logins)
+    with shuffling_at_most(large, BYSTANDER_BYTES / 4):
+        remaining = view_writes.view_delete(large, source, target)
+    assert_rows(remaining, CREW[:2] + BYSTANDERS)
+    assert_rows(Store(large, target)["refused_statements"], [(1, 99, "foreign_department")])
